@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabtrail.functions.times import HOUR, MINUTE
-
 # Spark's trim removes only the plain space; this also covers tabs, line breaks and no-break spaces.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
-_NUMBER = r"\A\s*([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*\z"
+_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _DATE = r"(?!0000)\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d/\d\d/(?!0000)\d{4}"
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_INSTANT = rf"\A\s*({_DATE})[ T]({_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|([+-]{_HOUR_MINUTE}))?\s*\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_INSTANT = rf"\A\s*+(?:{_DATE})[ T]{_CLOCK}(?:Z|[+-]\d\d:[0-5]\d)?\s*+\z"
+_ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def strip(text: Column | str) -> Column:
@@ -38,18 +37,19 @@ def parse_number(text: Column | str) -> Column:
 
     A plain cast would also let through ``NaN``, ``inf``, hexadecimals and suffixes such as ``12d``.
     """
-    number = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    number = F.when(F.regexp_like(text, F.lit(_NUMBER)), F.btrim(text, F.lit(_ASCII_WHITE_SPACE))).try_cast("double")
+    # The remainder leaves a finite number as it is and turns one that overflowed into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_instant(text: Column | str) -> Column:
     """A date (``yyyy-MM-dd``, ``yyyy/MM/dd`` or ``MM/dd/yyyy``), a space or ``T``, and ``HH:mm:ss``.
 
-    Up to six decimals and ``Z`` or an offset such as ``+05:30`` may follow; no zone means UTC.
+    Up to six decimals and ``Z`` or an offset of at most 18 hours, such as ``+05:30``, may follow; no zone means UTC.
     """
-    date, clock, offset = (F.regexp_extract(text, _INSTANT, group) for group in (1, 2, 3))
-    iso_date = F.translate(F.regexp_replace(date, r"\A(\d\d/\d\d)/(\d{4})", "$2/$1"), "/", "-")
-    as_if_utc = F.concat(iso_date, F.lit(" "), clock, F.lit("Z")).try_cast("timestamp")
-    signed_hhmm = F.coalesce(F.translate(offset, ":", "").try_cast("bigint"), F.lit(0))
-    ahead_of_utc = (signed_hhmm / 100).cast("bigint") * HOUR + signed_hhmm % 100 * MINUTE
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - ahead_of_utc)
+    stamp = F.btrim(text, F.lit(_ASCII_WHITE_SPACE))
+    year_first = F.concat(F.substring(stamp, 7, 4), F.lit("/"), F.overlay(stamp, F.lit(""), 6, 5))
+    iso = F.replace(F.when(F.substring(stamp, 3, 1) == "/", year_first).otherwise(stamp), F.lit("/"), F.lit("-"))
+    has_zone = stamp.endswith("Z") | F.substring(stamp, -6, 1).isin("+", "-")
+    zoned = F.concat(iso, F.when(has_zone, "").otherwise("Z"))
+    return F.when(F.regexp_like(text, F.lit(_INSTANT)), zoned).try_cast("timestamp")

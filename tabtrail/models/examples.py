@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabtrail.errors import DataValidationError
 from tabtrail.models.scaling import Scaler, scaling_table
 from tabtrail.operators.features import SEQUENCE_FEATURES
-from tabtrail.operators.sequences import with_split
+from tabtrail.operators.sequences import SPLITS, with_split
 from tabtrail.operators.validation import require_columns
 
 # Every category is an output of the model, so their number is bounded.
@@ -80,7 +80,8 @@ class Examples:
         vocabulary = sorted({entry.target_category for entry in census})
         if len(vocabulary) > MAX_CATEGORIES:
             raise DataValidationError(f"there are more than {MAX_CATEGORIES} target categories")
-        return cls(rows, dict(sizes), Scaler.from_table(training_scaling(rows, names)), vocabulary, window_length)
+        scaler = Scaler.from_table(training_scaling(rows, names))
+        return cls(rows, {split: sizes[split] for split in SPLITS}, scaler, vocabulary, window_length)
 
     def split(self, name: str) -> DataFrame:
         """The rows of "train", "validation" or "test"."""

@@ -61,10 +61,9 @@ _CORE = _FeatureGroup(
 )
 
 _BEHAVIOR = _FeatureGroup(
-    needs=("previous_category",),
+    needs=(),
     measures={
         "max_gap": ("max", "if(session_event_index > 0, gap_seconds, 0D)"),
-        "switches": ("sum", "if(session_event_index > 0 AND category <> previous_category, 1, 0)"),
         **{f"{column}_events": ("sum", f"int({column} IS NOT NULL)") for column in ("domain", "category")},
     },
     features={
@@ -80,7 +79,7 @@ _BEHAVIOR = _FeatureGroup(
         "category_entropy": _entropy("category"),
         "domain_entropy": _entropy("domain"),
         "domain_diversity_index": "domain_values / event_count",
-        "category_switch_count": "switches",
+        "category_switch_count": "category_switches",
     },
 )
 
@@ -114,7 +113,7 @@ def _aggregate(events: DataFrame, groups: Sequence[_FeatureGroup]) -> DataFrame:
         measures |= group.measures
         features += [f"{formula} AS {name}" for name, formula in group.features.items()]
     require_columns(events, needs, "the sessionised events")
-    return summarize_sessions(events, measures, ["domain", "category"]).selectExpr(*SESSION_KEY, *bounds, *features)
+    return summarize_sessions(events, measures).selectExpr(*SESSION_KEY, *bounds, *features)
 
 
 def _with_calendar(sessions: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def core_features(events: DataFrame) -> DataFrame:
 
 
 def behavior_features(events: DataFrame) -> DataFrame:
-    """Repetition, pace, diversity and switching, from events sessionised with ``carry=["category"]``."""
+    """Repetition, pace, diversity and switching, from categorised, sessionised events."""
     return _aggregate(events, [_BEHAVIOR]).select(*SESSION_KEY, *_BEHAVIOR.features)
 
 
@@ -163,7 +162,7 @@ def events_from_feeds(
     width = session_cell_width(inactivity_minutes)
     events = with_cell(history, "event_time", width)
     aligned = align_nearest(events, samples, tolerance_seconds, _MEMORY_INPUTS, cell_width=width)
-    return sessionize(categorizer.categorize(aligned), inactivity_minutes, carry=["category"]).drop(cell_column(width))
+    return sessionize(categorizer.categorize(aligned), inactivity_minutes).drop(cell_column(width))
 
 
 def is_complete() -> Column:

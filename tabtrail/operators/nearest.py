@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.errors import require_setting
-from tabtrail.functions.times import SECOND
+from tabtrail.functions.times import SECOND, floor_to
 from tabtrail.operators.skew import with_neighbours
 from tabtrail.operators.timeline import CELL_WIDTH, DEVICE, cell_column, cells_between, with_cell
 from tabtrail.operators.validation import require_columns
@@ -20,7 +20,7 @@ _TRIAL_EVENTS = 256
 def tolerance_micros(tolerance_seconds: float) -> int:
     """The tolerance in microseconds; it must be positive."""
     require_setting(tolerance_seconds > 0, "tolerance_seconds must be positive")
-    return round(tolerance_seconds * SECOND)
+    return max(1, round(tolerance_seconds * SECOND))
 
 
 def align_nearest(
@@ -72,8 +72,12 @@ def has_any_match(events: DataFrame, samples: DataFrame, tolerance_seconds: floa
     Trying a few events almost always settles it without a shuffle; otherwise all of them are aligned.
     """
     tolerance = tolerance_micros(tolerance_seconds)
-    few = F.broadcast(events.selectExpr("device_id AS event_device", "event_time").limit(_TRIAL_EVENTS))
-    is_near = f"device_id = event_device AND abs(unix_micros(sample_time) - unix_micros(event_time)) <= {tolerance}"
-    if not samples.join(few, F.expr(is_near), "left_semi").isEmpty():
+    at, measured_at = F.unix_micros("event_time"), F.unix_micros("sample_time")
+    few = events.limit(_TRIAL_EVENTS).select(
+        F.col("device_id").alias("event_device"), "event_time", cells_between(at - tolerance, at + tolerance, tolerance)
+    )
+    in_reach = floor_to(measured_at, tolerance) == F.col(cell_column(tolerance))
+    is_near = F.expr("device_id = event_device") & in_reach & (F.abs(measured_at - at) <= tolerance)
+    if not samples.join(F.broadcast(few), is_near, "left_semi").isEmpty():
         return True
     return not align_nearest(events, samples, tolerance_seconds, ["sample_id"]).dropna(subset="sample_id").isEmpty()

@@ -76,7 +76,7 @@ def category_profiles(features: DataFrame) -> DataFrame:
 
 
 def _split_starts(count: int, train_percent: int, validation_percent: int) -> tuple[int, int]:
-    """The positions at which validation and test begin. Training and validation get at least a row each."""
+    """The positions at which validation and test begin. With five rows or fewer, validation may get none."""
     require_setting(
         train_percent > 0 and validation_percent > 0 and train_percent + validation_percent < 100,
         "the train and validation shares must be positive and leave room for a test share",

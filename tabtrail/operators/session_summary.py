@@ -1,4 +1,4 @@
-"""Per-session summaries that need whole distributions: value frequencies and exact medians.
+"""Per-session summaries that need more than running totals: value frequencies, switches and exact medians.
 
 Events are first packed into blocks of at most ``BLOCK_EVENTS`` consecutive events of one session. Nearly
 every session fits one block and is finished on the spot with array functions, after a single shuffle. The
@@ -8,57 +8,68 @@ step, so that a session of any size is never gathered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.operators.sessions import SESSION_KEY
-from tabtrail.operators.skew import fits_one_lane, lane_rows
+from tabtrail.operators.skew import is_small, lane_rows
 from tabtrail.sources.scratch import materialize
 
 BLOCK_EVENTS = 4_096
 
 Measures = Mapping[str, tuple[str, str]]
 
+_TALLIED = ("domain", "category")
 
-def summarize_sessions(events: DataFrame, measures: Measures, tallied: Sequence[str]) -> DataFrame:
-    """One row per session of sessionised events.
 
-    ``measures`` maps an output name to ``sum``, ``min`` or ``max`` and the SQL it is applied to. Each text
-    column X in ``tallied`` gives, over its non-null values, ``X_values`` (how many differ), ``X_top`` (the
-    highest frequency), ``X_mode`` (the smallest value with it) and ``X_bits`` (the sum of n log2 n over the
-    frequencies). ``event_count`` and ``median_gap`` are always there.
-    """
-    measures = {"event_count": ("sum", "1"), **measures}
-    lists = {name: name for name in tallied} | {"gap": "if(session_event_index > 0, gap_seconds, NULL)"}
-    packed = [
-        *(F.expr(f"{merge}({term}) AS {name}") for name, (merge, term) in measures.items()),
-        *(F.expr(f"sort_array(collect_list({term})) AS {name}_list") for name, term in lists.items()),
-    ]
-    if fits_one_lane(events):
-        return _finish_in_place(events.groupBy(*SESSION_KEY).agg(*packed), measures, tallied)
+def summarize_sessions(events: DataFrame, measures: Measures) -> DataFrame:
+    """One row per session of categorised, sessionised events.
 
+    ``measures`` maps an output name to ``sum``, ``min`` or ``max`` and the SQL it is applied to. Always there
+    are ``event_count``, ``category_switches``, ``median_gap`` and, with X for ``domain`` and ``category``, over
+    their non-null values: ``X_values`` (how many differ), ``X_top`` (the highest frequency), ``X_mode`` (the
+    smallest value that has it) and ``X_bits`` (the sum of n log2 n over the frequencies).
+    """
+    merges = {"event_count": "sum", "category_switches": "sum"} | {name: how for name, (how, _) in measures.items()}
+    if is_small(events):
+        return _finish_in_place(_pack(events, measures, "0"), merges)
     size = min(BLOCK_EVENTS, lane_rows(events.sparkSession))
-    blocks = materialize(events.groupBy(*SESSION_KEY, F.expr(f"session_event_index div {size} AS block")).agg(*packed))
+    blocks = materialize(_pack(events, measures, f"session_event_index div {size}"))
     is_whole_session = F.expr(f"block = 0 AND event_count < {size}")
-    short = _finish_in_place(blocks.where(is_whole_session), measures, tallied)
-    return short.unionByName(_merge_blocks(blocks.where(~is_whole_session), measures, tallied))
+    short = _finish_in_place(blocks.where(is_whole_session), merges)
+    return short.unionByName(_merge_blocks(blocks.where(~is_whole_session), merges))
+
+
+def _pack(events: DataFrame, measures: Measures, block: str) -> DataFrame:
+    switches = "size(filter(categories, (category, i) -> category <> get(categories, i - 1)))"
+    return (
+        events.groupBy(*SESSION_KEY, F.expr(f"{block} AS block"))
+        .agg(
+            F.count("*").alias("event_count"),
+            *(F.expr(f"{how}({term}) AS {name}") for name, (how, term) in measures.items()),
+            F.expr("sort_array(collect_list(domain)) AS domain_list"),
+            F.expr("sort_array(collect_list(if(session_event_index > 0, gap_seconds, NULL))) AS gap_list"),
+            F.expr("sort_array(collect_list((session_event_index, category))).category AS categories"),
+        )
+        .selectExpr("*", f"bigint({switches}) AS category_switches")
+    )
 
 
-def _finish_in_place(sessions: DataFrame, measures: Measures, tallied: Sequence[str]) -> DataFrame:
+def _finish_in_place(sessions: DataFrame, merges: Mapping[str, str]) -> DataFrame:
     """Read the frequencies off the runs of equal values in each sorted list."""
     run_ends = [
         f"array_compact(transform({x}_list, (value, i) -> if(value = get({x}_list, i + 1), NULL, i))) AS {x}_ends"
-        for x in tallied
+        for x in _TALLIED
     ]
     run_lengths = [
         f"transform({x}_ends, (last, i) -> bigint(last) - coalesce(get({x}_ends, i - 1), -1)) AS {x}_runs"
-        for x in tallied
+        for x in _TALLIED
     ]
     summaries = [
         summary
-        for x in tallied
+        for x in _TALLIED
         for summary in (
             f"bigint(size({x}_runs)) AS {x}_values",
             f"array_max({x}_runs) AS {x}_top",
@@ -68,39 +79,48 @@ def _finish_in_place(sessions: DataFrame, measures: Measures, tallied: Sequence[
     ]
     median = "(get(gap_list, int((size(gap_list) - 1) / 2)) + get(gap_list, int(size(gap_list) / 2))) / 2"
     return (
-        sessions.selectExpr("*", *run_ends)
+        sessions.selectExpr("*", "sort_array(array_compact(categories)) AS category_list")
+        .selectExpr("*", *run_ends)
         .selectExpr("*", *run_lengths)
-        .selectExpr(*SESSION_KEY, *measures, *summaries, f"{median} AS median_gap")
+        .selectExpr(*SESSION_KEY, *merges, *summaries, f"{median} AS median_gap")
     )
 
 
-def _merge_blocks(blocks: DataFrame, measures: Measures, tallied: Sequence[str]) -> DataFrame:
+def _with_switches_between(blocks: DataFrame) -> DataFrame:
+    """Count in each block the switch, if any, from the last event of the block before."""
+    left_off = blocks.selectExpr(*SESSION_KEY, "block + 1 AS block", "element_at(categories, -1) AS entered_from")
+    switches = F.expr("category_switches + if(categories[0] <> entered_from, 1, 0)")
+    return blocks.join(left_off, [*SESSION_KEY, "block"], "left").withColumn("category_switches", switches)
+
+
+def _merge_blocks(blocks: DataFrame, merges: Mapping[str, str]) -> DataFrame:
     """Tally values across blocks. Each block's measures ride along on one extra row of their own."""
-    items = [
-        "array(('measures', string(NULL), double(NULL)))",
-        "transform(gap_list, gap -> ('gap', string(NULL), gap AS col3))",
-        *(f"transform({x}_list, value -> ('{x}', value AS col2, double(NULL)))" for x in tallied),
-    ]
+    items = """concat(
+        array(('measures' AS kind, string(NULL) AS value, double(NULL) AS gap)),
+        transform(gap_list, x -> ('gap' AS kind, string(NULL) AS value, x AS gap)),
+        transform(domain_list, x -> ('domain' AS kind, x AS value, double(NULL) AS gap)),
+        transform(array_compact(categories), x -> ('category' AS kind, x AS value, double(NULL) AS gap)))"""
     tallies = (
-        blocks.selectExpr(*SESSION_KEY, *measures, f"inline(concat({', '.join(items)})) AS (kind, value, gap)")
+        _with_switches_between(blocks)
+        .selectExpr(*SESSION_KEY, *merges, f"inline({items})")
         .groupBy(*SESSION_KEY, "kind", "value", "gap")
         .agg(
-            F.expr("count(*) AS n"),
-            *(F.expr(f"{merge}(if(kind = 'measures', {name}, NULL)) AS {name}") for name, (merge, _) in measures.items()),
+            F.count("*").alias("n"),
+            *(F.expr(f"{how}(if(kind = 'measures', {name}, NULL)) AS {name}") for name, how in merges.items()),
         )
     )
     summaries = [
         f"{aggregate} FILTER (WHERE kind = '{x}') AS {x}_{name}"
-        for x in tallied
+        for x in _TALLIED
         for name, aggregate in (
             ("values", "count(*)"),
             ("top", "max(n)"),
-            ("mode", "min_by(value, struct(-n, value))"),
+            ("mode", "min_by(value, (-n, value))"),
             ("bits", "sum(n * log2(n))"),
         )
     ]
     # The exact median holds one entry per distinct gap. Gaps are whole microseconds that add up to the
     # session's length D, so at most sqrt(2 D) + 1 of them differ: about 400,000 for a whole day.
     median = "percentile(gap, 0.5, n) AS median_gap"
-    merged = [f"{merge}({name}) AS {name}" for name, (merge, _) in measures.items()]
+    merged = [f"{how}({name}) AS {name}" for name, how in merges.items()]
     return tallies.groupBy(*SESSION_KEY).agg(*map(F.expr, [*merged, *summaries, median]))

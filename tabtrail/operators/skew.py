@@ -1,28 +1,29 @@
 """Windows and joins that stay parallel when one group holds a large share of all rows.
 
-A window function puts each group into one task. Here a thin hash sample finds the groups that are too
-large for that, and they are cut into *lanes*: consecutive runs of about ``spark.tabtrail.laneRows`` rows.
-The window runs per lane, and a one-row summary of each lane carries what its neighbours need.
+A window function puts each group into one task. Here a thin hash sample finds the groups that are too large
+for that, and they are cut into *lanes*: consecutive runs of about ``spark.tabtrail.laneRows`` rows. The window
+runs per lane, and a one-row summary of each lane carries what its neighbours need.
 
-The sample only decides where the cuts fall, never what the result is. The cuts are constants in the
-plan, so a retried task finds every row in the same lane. Without an oversized group there are no cuts
-and the plan is a plain window or join.
+The sample only decides where the cuts fall, never what the result is. The cuts are stored, so a retried task
+finds every row in the same lane. Without an oversized group the plan is a plain window or join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
+from tabtrail.sources.scratch import materialize
+
 LANE_ROWS_SETTING = "spark.tabtrail.laneRows"
-DEFAULT_LANE_ROWS = 2_000_000
+DEFAULT_LANE_ROWS = 250_000
 
-# Bounds on what is collected and broadcast. Beyond MAX_CUTS the lanes grow instead.
-MAX_CUTS = 65_535
+# Bounds on what is broadcast or collected. Where more cuts would be needed, the lanes grow instead.
+MAX_CUTS = 250_000
 MAX_HOT_KEYS = 1_000
 
 SALTS = 1_024
@@ -30,7 +31,9 @@ LANE = "_lane"
 
 _SAMPLES_PER_LANE = 8
 _STORED_BYTES_PER_ROW = 16
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_SMALL_INPUT_LANES = 8
+_MAX_LANE_GROWTH = 32
+_BITS_PER_LOOKUP = 5
 
 
 def lane_rows(spark: SparkSession) -> int:
@@ -38,65 +41,90 @@ def lane_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LANE_ROWS_SETTING, str(DEFAULT_LANE_ROWS)))
 
 
-def fits_one_lane(rows: DataFrame) -> bool:
-    """Whether the stored size of all the tables behind ``rows`` rules out an oversized group. Runs no job."""
+def _estimated_rows(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     stored_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return stored_bytes <= lane_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
-
-
-def _thin_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A few rows for each lane's worth."""
-    return rows.where(F.xxhash64(*columns) % max(1, lane_rows(rows.sparkSession) // _SAMPLES_PER_LANE) == 0)
-
-
-def lane_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression for each row's lane, or None if no group needs cutting.
-
-    ``order`` must tell the rows of a group apart. The lane is 0 in groups that stay whole, and positive
-    and rising with ``order`` in the others.
-    """
-    if fits_one_lane(rows):
-        return None
-    group = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(group.alias("_group"), *order)
-    chosen = (
-        _thin_sample(rows, [*keys, *order])
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_rank") % _SAMPLES_PER_LANE == 0)
-        .orderBy(F.hash(*keys, *order))
-        .limit(MAX_CUTS)
-        .select(place.alias("cut"))
-    )
-    found = [cut for (cut,) in chosen.select(F.to_json("cut", _EXACT_TIMES)).collect()]
-    if not found:
-        return None
-    # One JSON constant, which the optimizer folds into an array, instead of a literal for every field.
-    cut_type = ArrayType(chosen.schema["cut"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(found)}]"), cut_type, _EXACT_TIMES))
+    return stored_bytes // _STORED_BYTES_PER_ROW
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
 
-    def lane(passed: Column) -> Column:
-        is_cut = group.isin(F.get(cuts, passed - 1)["_group"], F.get(cuts, passed)["_group"])
-        return F.when(is_cut, passed + 1).otherwise(0)
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the tables behind ``rows`` together are no burden for one task: 32 MB by default. Runs no job."""
+    return _estimated_rows(rows) <= _SMALL_INPUT_LANES * lane_rows(rows.sparkSession)
 
-    steps = [2**power for power in reversed(range(len(found).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), bisect, lane)
 
-
-def _lane_summary(laned: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
-    """One row per lane of the groups that were cut: at most two for each cut."""
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return laned.where(F.col(LANE) > 0).groupBy(*keys, LANE).agg(*named)
-
-
-def _attach(laned: DataFrame, summary: DataFrame, keys: Sequence[str], carried: dict[str, Column]) -> DataFrame:
-    """Give every row the struct ``_carried`` of its lane; null in groups that stayed whole."""
-    lane_key = F.struct(*keys, LANE).alias("_lane_key")
-    carry = F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried")
-    return laned.select("*", lane_key).join(F.broadcast(summary.select(lane_key, carry)), "_lane_key", "left")
+def _thin_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A few rows for each lane's worth."""
+    least = lane_rows(rows.sparkSession)
+    size = min(max(least, _estimated_rows(rows) // MAX_CUTS), _MAX_LANE_GROWTH * least)
+    return rows.where(F.xxhash64(*columns) % max(1, size // _SAMPLES_PER_LANE) == 0)
+
+
+def _group(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys).alias("_group")
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """The places at which oversized groups are cut. A row's lane is the number of cuts at or before it."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: DataFrame
+    most_cuts: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lanes | None:
+        """None if no group needs cutting. ``order`` must tell the rows of a group apart."""
+        if is_small(rows):
+            return None
+        rank = F.row_number().over(Window.partitionBy("_group").orderBy("_place"))
+        cuts = materialize(
+            _thin_sample(rows, [*keys, *order])
+            .select(_group(keys), F.struct(*order).alias("_place"))
+            .withColumn("rank", rank)
+            .where(f"rank % {_SAMPLES_PER_LANE} = 0")
+            .orderBy(F.hash("_group", "_place"))
+            .limit(MAX_CUTS)
+            .withColumn("rank", rank)
+        )
+        (most_cuts,) = cuts.agg(F.max("rank")).first()
+        return cls(keys, order, cuts, most_cuts) if most_cuts else None
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the lane by binary search. Each broadcast lookup fetches the few cuts that settle its next bits."""
+        laned = rows.select("*", _group(self.keys), F.struct(*self.order).alias("_place"), F.lit(0).alias(LANE))
+        bits = self.most_cuts.bit_length()
+        for low_bit in reversed(range(0, bits, _BITS_PER_LOOKUP)):
+            stride = 2**low_bit
+            level = (
+                self.cuts.withColumn(LANE, F.expr(f"rank - rank % {stride * 2**_BITS_PER_LOOKUP}"))
+                .where(f"rank % {stride} = 0 AND rank > {LANE}")
+                .groupBy("_group", LANE)
+                .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+            )
+            laned = laned.join(F.broadcast(level), ["_group", LANE], "left").withColumn("_passed", F.lit(0))
+            for bit in reversed(range(min(_BITS_PER_LOOKUP, bits - low_bit))):
+                leap = f"if(get(_cuts, _passed + {2**bit - 1}) <= _place, {2**bit}, 0)"
+                laned = laned.withColumn("_passed", F.expr(f"_passed + {leap}"))
+            laned = laned.withColumn(LANE, F.expr(f"{LANE} + {stride} * _passed")).drop("_cuts")
+        return laned.select(*rows.columns, LANE)
+
+    def window(
+        self, rows: DataFrame, inside: dict[str, Column], summary: dict[str, Column], across: dict[str, Column]
+    ) -> DataFrame:
+        """Add the columns ``inside``, and the struct ``_carried`` of the columns ``across``, null in uncut groups.
+
+        ``across`` is computed on the ``summary`` aggregates of the lanes: at most two rows for each cut.
+        """
+        lane_key = F.struct(*self.keys, LANE).alias("_lane_key")
+        cut_groups = F.broadcast(self.cuts.select("_group").distinct())
+        carried = materialize(
+            self.assign(rows.select("*", _group(self.keys)).join(cut_groups, "_group", "left_semi").drop("_group"))
+            .groupBy(*self.keys, LANE)
+            .agg(*(aggregate.alias(name) for name, aggregate in summary.items()))
+            .select(lane_key, F.struct(*(value.alias(name) for name, value in across.items())).alias("_carried"))
+        )
+        return self.assign(rows).withColumns(inside).select("*", lane_key).join(F.broadcast(carried), "_lane_key", "left")
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -108,17 +136,18 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
             "_after": F.expr(f"lead({ahead}) IGNORE NULLS").over(window),
         }
 
-    lane = lane_of(rows, keys, order)
-    if lane is None:
+    lanes = Lanes.find(rows, keys, order)
+    if lanes is None:
         return rows.withColumns(look_around(Window.partitionBy(*keys).orderBy(*order), value, value))
-
-    laned = rows.withColumn(LANE, lane)
     place = F.when(F.col(value).isNotNull(), F.struct(*order))
-    summary = _lane_summary(laned, keys, {"head": F.min_by(value, place), "tail": F.max_by(value, place)})
-    inside = look_around(Window.partitionBy(*keys, LANE).orderBy(*order), value, value)
-    across = look_around(Window.partitionBy(*keys).orderBy(LANE), "tail", "head")
-    joined = _attach(laned.withColumns(inside), summary, keys, across)
-    return joined.select(*rows.columns, *(F.coalesce(name, f"_carried.{name}").alias(name) for name in inside))
+    laned = lanes.window(
+        rows,
+        inside=look_around(Window.partitionBy(*keys, LANE).orderBy(*order), value, value),
+        summary={"head": F.min_by(value, place), "tail": F.max_by(value, place)},
+        across=look_around(Window.partitionBy(*keys).orderBy(LANE), "tail", "head"),
+    )
+    closest = (F.coalesce(side, f"_carried.{side}").alias(side) for side in ("_before", "_after"))
+    return laned.select(*rows.columns, *closest)
 
 
 def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], terms: Sequence[str]) -> DataFrame:
@@ -130,15 +159,16 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
         before = {f"{term}_before": F.coalesce(F.sum(term).over(earlier), F.lit(0)) for term in terms}
         return before | {f"{term}_total": F.sum(term).over(whole) for term in terms}
 
-    lane = lane_of(rows, keys, order)
-    if lane is None:
+    lanes = Lanes.find(rows, keys, order)
+    if lanes is None:
         return rows.withColumns(sums(Window.partitionBy(*keys).orderBy(*order)))
-
-    laned = rows.withColumn(LANE, lane)
-    summary = _lane_summary(laned, keys, {term: F.sum(term) for term in terms})
-    inside = sums(Window.partitionBy(*keys, LANE).orderBy(*order))
-    joined = _attach(laned.withColumns(inside), summary, keys, sums(Window.partitionBy(*keys).orderBy(LANE)))
-    return joined.selectExpr(
+    laned = lanes.window(
+        rows,
+        inside=sums(Window.partitionBy(*keys, LANE).orderBy(*order)),
+        summary={term: F.sum(term) for term in terms},
+        across=sums(Window.partitionBy(*keys).orderBy(LANE)),
+    )
+    return laned.selectExpr(
         *rows.columns,
         *(f"{term}_before + coalesce(_carried.{term}_before, 0) AS {term}_before" for term in terms),
         *(f"coalesce(_carried.{term}_total, {term}_total) AS {term}_total" for term in terms),
@@ -153,7 +183,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id:
     """
     key_hash = F.xxhash64(*keys)
     hot = []
-    if not fits_one_lane(rows):
+    if not is_small(rows):
         sizes = _thin_sample(rows, [*keys, row_id]).groupBy(key_hash.alias("key")).count()
         largest = sizes.where(F.col("count") >= _SAMPLES_PER_LANE).orderBy(F.desc("count"), "key")
         hot = [row.key for row in largest.limit(MAX_HOT_KEYS).collect()]

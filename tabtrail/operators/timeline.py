@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabtrail.functions.times import MINUTE, floor_to
-from tabtrail.operators.skew import LANE, lane_of
+from tabtrail.operators.skew import LANE, Lanes
 
 DEVICE = ("device_id",)
 CELL_WIDTH = 15 * MINUTE
@@ -48,9 +48,9 @@ class Timeline:
     def __init__(self, rows: DataFrame, keys: Sequence[str], time: str, tie: str, width: int = CELL_WIDTH):
         self._rows = with_cell(rows, time, width)
         slice_order = [cell_column(width)]
-        lane = lane_of(self._rows, [*keys, *slice_order], [time, tie])
-        if lane is not None:
-            self._rows = self._rows.withColumn(LANE, lane)
+        lanes = Lanes.find(self._rows, [*keys, *slice_order], [time, tie])
+        if lanes is not None:
+            self._rows = lanes.assign(self._rows)
             slice_order.append(LANE)
         self._slice = [*keys, *slice_order]
         self.within_slice = Window.partitionBy(*self._slice).orderBy(time, tie)

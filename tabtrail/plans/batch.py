@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.config import RunConfig, Settings
+from tabtrail.errors import MissingInputError
 from tabtrail.models.examples import Examples
+from tabtrail.models.forecaster import Forecaster
 from tabtrail.models.training import Trainer
+from tabtrail.operators.sequences import latest_windows
 from tabtrail.plans import lake as datasets
-from tabtrail.plans.forecasting import prediction_stage, sequence_stage, training_stage
+from tabtrail.plans.forecasting import prediction_stage, sequence_stage, training_stage, tuning_stage
 from tabtrail.plans.ingest import (
     ingest_history,
     ingest_memory_log,
@@ -84,11 +87,26 @@ def run_from_exports(spark: SparkSession, config: RunConfig) -> Lake:
         readings = lake.read(datasets.RAM_USAGE)
     else:
         readings = ingest_memory_log(lake, inputs.memory_log(settings.multiline_logs), settings.strict)
-    history = ingest_history(lake, inputs.visits, inputs.urls)
+    history = ingest_history(lake, inputs.exported_history)
     run_stages(lake, visits_as_events(history), readings_as_samples(readings), inputs.site_list, settings)
     return lake
 
 
+def run_tuning(spark: SparkSession, config: RunConfig) -> Lake:
+    """Tune the forecaster on the stored sequences, and replace the model and its predictions with the best."""
+    lake, settings = Lake(spark, config.locations), config.settings
+    tuning_stage(lake, prepare_examples(lake.read(datasets.SEQUENCES), settings), settings.forecast, settings.tuning)
+    return lake
+
+
+def run_latest_forecast(spark: SparkSession, config: RunConfig) -> DataFrame:
+    """Store a forecast of every device's coming session, from the stored features and the saved model."""
+    lake = Lake(spark, config.locations)
+    model = Forecaster.load(spark, lake.path(datasets.FORECASTER))
+    windows = latest_windows(lake.read(datasets.FEATURES), model.window_length)
+    return lake.write(datasets.LATEST_FORECASTS, model.distribution(windows.select("device_id", "feature_vectors")))
+
+
 def manifest(lake: Lake) -> DataFrame:
     """The rows and devices in each stored table of a run; of the recommendations, only first ranks count.
 
@@ -104,6 +122,8 @@ def manifest(lake: Lake) -> DataFrame:
         return rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS dataset", "device_id")
 
     present = [dataset for dataset in DELIVERED if is_written(lake.spark, lake.path(dataset))]
+    if not present:
+        raise MissingInputError("the lake holds no tables yet")
     return (
         reduce(DataFrame.union, map(devices, present))
         .groupBy("layer", "dataset")

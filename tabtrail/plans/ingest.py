@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from tabtrail.errors import DataValidationError
 from tabtrail.operators.validation import require_rows
 from tabtrail.plans.lake import HISTORY, RAM_QUARANTINE, RAM_USAGE, REPEATED_DOMAINS, SITE_LOOKUP, Lake
-from tabtrail.sources.history import collect_history
 from tabtrail.sources.memory_log import parse_lines, quarantined_lines, valid_readings
 from tabtrail.sources.scratch import materialize
 from tabtrail.sources.site_list import repeated_domains, site_lookup
 
 
-def ingest_history(lake: Lake, visits: DataFrame, urls: DataFrame) -> DataFrame:
-    """Store the visits of browser exports in time order. Empty exports give an empty table."""
-    return lake.write(HISTORY, collect_history(visits, urls).orderBy("event_time", "visit_id"))
+def ingest_history(lake: Lake, visits: DataFrame) -> DataFrame:
+    """Store the visits collected from browser exports in time order. Empty exports give an empty table."""
+    return lake.write(HISTORY, visits.orderBy("event_time", "visit_id"))
 
 
 def ingest_memory_log(lake: Lake, lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -33,6 +33,8 @@ SEQUENCES = "gold/behavior_sequences"
 SEQUENCE_NAMES = "gold/sequence_features.json"
 PREDICTIONS = "gold/predictions"
 RECOMMENDATIONS = "gold/recommendations"
+LATEST_FORECASTS = "gold/latest_forecasts"
+LIVE = "gold/live"
 
 SCALER = "models/segment_scaler.json"
 COMPONENTS = "models/principal_components.json"

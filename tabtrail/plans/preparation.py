@@ -51,11 +51,10 @@ def categorize_stage(lake: Lake, events: DataFrame, lookup: DataFrame) -> DataFr
 
 
 def session_stage(lake: Lake, events: DataFrame, inactivity_minutes: float = 15) -> DataFrame:
-    """Store the events with their sessions, and with what the feature stage needs from each one's predecessor."""
+    """Store the events with their sessions, and record the number, sizes and median duration of those."""
     threshold_micros(inactivity_minutes)
     require_filled(events, ["event_id", "device_id", "event_time"], "the event table")
-    carry = ["category"] if "category" in events.columns else []
-    stored = lake.write(SESSIONS, sessionize(events, inactivity_minutes, carry=carry))
+    stored = lake.write(SESSIONS, sessionize(events, inactivity_minutes))
     sessions = stored.groupBy(*SESSION_KEY, "session_start", "session_end").agg(F.count("*").alias("event_count"))
     lake.record("sessions", {"inactivity_minutes": inactivity_minutes}, **session_statistics(sessions).first().asDict())
     return stored

@@ -63,11 +63,8 @@ def stages_to_gold(spark: SparkSession, config: RunConfig) -> Iterator[Stage]:
     """Bring each table up to date in turn and yield it. The caller may stop after any of them."""
     inputs, lake, settings = Inputs(spark, config.input_dir), Lake(spark, config.locations), config.settings
 
-    def digests(*names: str) -> list:
-        return [_file_digest(spark, inputs.path(name)) for name in names]
-
     def collect(lake: Lake) -> DataFrame:
-        return ingest.ingest_history(lake, inputs.visits, inputs.urls)
+        return ingest.ingest_history(lake, inputs.exported_history)
 
     def convert(lake: Lake) -> DataFrame:
         return ingest.ingest_memory_log(lake, inputs.memory_log(settings.multiline_logs), settings.strict)
@@ -82,10 +79,12 @@ def stages_to_gold(spark: SparkSession, config: RunConfig) -> Iterator[Stage]:
     def cut(lake: Lake, events: DataFrame) -> DataFrame:
         return preparation.session_stage(lake, events, settings.inactivity_minutes)
 
-    log_options = [settings.strict, settings.multiline_logs]
-    yield (visits := _stage(lake, datasets.HISTORY, collect, given=digests("history_visits", "history_urls")))
-    yield (readings := _stage(lake, datasets.RAM_USAGE, convert, given=[digests("ram_log"), log_options]))
-    yield (lookup := _stage(lake, datasets.SITE_LOOKUP, clean, given=[digests("domain_category_map"), settings.strict]))
+    exports = [_file_digest(spark, path) for path in inputs.export_paths]
+    log = [_file_digest(spark, inputs.path("ram_log")), settings.strict, settings.multiline_logs]
+    site_list = [_file_digest(spark, inputs.path("domain_category_map")), settings.strict]
+    yield (visits := _stage(lake, datasets.HISTORY, collect, given=exports))
+    yield (readings := _stage(lake, datasets.RAM_USAGE, convert, given=log))
+    yield (lookup := _stage(lake, datasets.SITE_LOOKUP, clean, given=site_list))
     yield (aligned := _stage(lake, datasets.ALIGNED, align, visits, readings, given=settings.tolerance_seconds))
     yield (categorized := _stage(lake, datasets.CATEGORIZED, preparation.categorize_stage, aligned, lookup))
     yield (sessions := _stage(lake, datasets.SESSIONS, cut, categorized, given=settings.inactivity_minutes))
@@ -94,7 +93,10 @@ def stages_to_gold(spark: SparkSession, config: RunConfig) -> Iterator[Stage]:
 
 
 def run_to_gold(spark: SparkSession, config: RunConfig, stop_after: str = datasets.FEATURES) -> list[Stage]:
-    """Run the stages up to and including the one that writes ``stop_after``."""
+    """Take exports and logs to gold features, skipping the stages that are up to date.
+
+    The run ends with the stage that writes ``stop_after``.
+    """
     done = []
     for stage in stages_to_gold(spark, config):
         done.append(stage)

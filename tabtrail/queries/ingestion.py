@@ -15,8 +15,7 @@ from tabtrail.sources.site_list import repeated_domains
 
 def history_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw history that the browser exports hold: one row per visit, with its UTC time and domain."""
-    inputs = Inputs(spark, data_dir)
-    return ingest_history(Lake.scratch(spark), inputs.visits, inputs.urls)
+    return ingest_history(Lake.scratch(spark), Inputs(spark, data_dir).exported_history)
 
 
 COLLECTED_HISTORY_SQL = """
@@ -54,7 +53,7 @@ WITH trimmed AS (
                 AND isfinite(try_cast(field AS DOUBLE)) THEN try_cast(field AS DOUBLE) END) AS numbers
     FROM trimmed
 ), parsed AS (
-    SELECT *, CASE WHEN NOT contains(part.day, '0000') THEN
+    SELECT *, CASE WHEN NOT contains(part.day, '0000') AND part.hours || part.minutes <= '1800' THEN
         try_strptime(part.day, ['%Y-%m-%d', '%m/%d/%Y', '%Y/%m/%d'])::DATE + try_cast(part.clock AS TIME)
         - to_minutes(coalesce(
             if(part.sign = '-', -1, 1) * (try_cast(part.hours AS INT) * 60 + try_cast(part.minutes AS INT)), 0))

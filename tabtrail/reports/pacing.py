@@ -44,7 +44,7 @@ def threshold_sweep(history: DataFrame, thresholds_minutes: Sequence[int] = (5,
 def describe_sessions(categorized: DataFrame, inactivity_minutes: float = 15) -> DataFrame:
     """Exact summary statistics of session size, variety and duration."""
     micros = {"first_micros": ("min", "unix_micros(event_time)"), "last_micros": ("max", "unix_micros(event_time)")}
-    sessions = summarize_sessions(sessionize(categorized, inactivity_minutes), micros, ["domain", "category"])
+    sessions = summarize_sessions(sessionize(categorized, inactivity_minutes), micros)
     measures = {
         "event_count": "event_count",
         "unique_domains": "domain_values",

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature build alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

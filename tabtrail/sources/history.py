@@ -10,22 +10,25 @@ from tabtrail.functions.urls import url_domain
 from tabtrail.operators.skew import join_lookup
 from tabtrail.operators.validation import require_columns
 from tabtrail.operators.versions import latest_rows
-from tabtrail.sources.schemas import HISTORY_URLS, HISTORY_VISITS
+from tabtrail.sources.schemas import COLLECTED_HISTORY, HISTORY_URLS, HISTORY_VISITS
 
 # Times outside these years come from unset or broken clocks.
 _PLAUSIBLE_TIME = "event_time >= TIMESTAMP '1970-01-01 00:00:00Z' AND event_time < TIMESTAMP '2262-01-01 00:00:00Z'"
 
 
+def as_history(visits: DataFrame) -> DataFrame:
+    """Give visits that carry their url a UTC time and a domain; drop those without a url or a plausible time."""
+    return (
+        visits.withColumns({"event_time": from_browser_time(F.col("visit_time")), "domain": url_domain("url")})
+        .where(f"url IS NOT NULL AND {_PLAUSIBLE_TIME}")
+        .select(*COLLECTED_HISTORY.names)
+    )
+
+
 def collect_history(visits: DataFrame, urls: DataFrame) -> DataFrame:
     """One row per visit with a url and a plausible time. The latest export of a visit or url wins."""
     require_columns(visits, HISTORY_VISITS.names, "the visits export")
     require_columns(urls, HISTORY_URLS.names, "the urls export")
-    timed = (
-        latest_rows(visits.select(*HISTORY_VISITS.names), ["visit_id"], ["synced_at"])
-        .select("visit_id", "device_id", "url_id", from_browser_time(F.col("visit_time")).alias("event_time"))
-        .where(_PLAUSIBLE_TIME)
-    )
-    pages = latest_rows(urls.select(*HISTORY_URLS.names), ["url_id"], ["synced_at"]).dropna(subset="url")
-    return join_lookup(timed, pages.withColumn("domain", url_domain("url")), ["url_id"], "visit_id").select(
-        "visit_id", "device_id", "event_time", "url", "title", "domain", "visit_count"
-    )
+    latest_visits = latest_rows(visits.select(*HISTORY_VISITS.names), ["visit_id"], ["synced_at"])
+    latest_urls = latest_rows(urls.select(*HISTORY_URLS.names), ["url_id"], ["synced_at"]).drop("synced_at")
+    return as_history(join_lookup(latest_visits, latest_urls, ["url_id"], "visit_id"))

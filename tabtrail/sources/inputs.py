@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tabtrail.sources import files, schemas
+from tabtrail.sources.browser_database import read_browser_databases
+from tabtrail.sources.history import collect_history
 from tabtrail.sources.memory_log import read_memory_log
 from tabtrail.sources.tables import read_csv_text, read_table
 
@@ -14,7 +16,8 @@ from tabtrail.sources.tables import read_csv_text, read_table
 class Inputs:
     """Input tables, each read with its declared schema when first asked for.
 
-    A table is a file or folder ``NAME.parquet``. The site list and the memory log may be ``NAME.csv`` instead.
+    A table is a file or folder ``NAME.parquet``. The site list and the memory log may be ``NAME.csv`` instead,
+    and a folder ``browser_databases`` may stand in for the two browser exports.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,6 +49,21 @@ class Inputs:
         """The exported ``urls`` rows of the same databases."""
         return read_table(self.spark, self.path("history_urls"), schemas.HISTORY_URLS)
 
+    @cached_property
+    def export_paths(self) -> list[str]:
+        """Where the browsers' own records lie: their database files, or else the two tables exported from them."""
+        databases = f"{self._folder}/browser_databases"
+        if files.exists(self.spark, databases):
+            return [databases]
+        return [self.path("history_visits"), self.path("history_urls")]
+
+    @cached_property
+    def exported_history(self) -> DataFrame:
+        """One row per visit in those records."""
+        if len(self.export_paths) == 1:
+            return read_browser_databases(self.spark, self.export_paths[0])
+        return collect_history(self.visits, self.urls)
+
     @cached_property
     def forecast_log(self) -> DataFrame:
         """Forecasts that were served earlier."""

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabtrail.errors import require_setting
+from tabtrail.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -38,4 +44,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` itself created inside the block, and nothing else.
+
+    Use it where all results end up in other tables, so that a long-running job does not pile up scratch data.
+    """
+    written: list[str] = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for path in written:
+            file_system, own_table = files.locate(spark, path)
+            file_system.delete(own_table, True)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tabtrail.functions.times import epoch_day
 from tabtrail.sources import files
+from tabtrail.sources.scratch import scratch_scope
 from tabtrail.sources.tables import small_table
 
 # Recent folders are merged once this many of comparable size have piled up.
@@ -149,7 +150,8 @@ class Store:
         if self.is_done(batch_name):
             return False
         parts, version = self._live_parts(self._commits), len(self._commits)
-        change(Batch(self.spark, self.root, parts, version))
+        with scratch_scope(self.spark):
+            change(Batch(self.spark, self.root, parts, version))
         commit = f"{version:010d}-{quote(batch_name, safe='')}.json"
         live = {table: [asdict(part) for part in folders] for table, folders in parts.items()}
         files.publish_json(self.spark, f"{self._log}/{commit}", live)

@@ -44,14 +44,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(StructType([*schema, *others])).parquet(path)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like ``read_table``, for callers that would rather show nothing than fail."""
-    try:
-        return read_table(spark, path, schema)
-    except (MissingInputError, DataValidationError):
-        return small_table(spark, [], schema)
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
