@@ -28,7 +28,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def ready_made_queries() -> dict[str, Query]:
     """Every public function of ``tabtrail.queries``, by name."""
-    modules = (importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__))
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

@@ -13,7 +13,7 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _DATE = r"(?!0000)\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d/\d\d/(?!0000)\d{4}"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_INSTANT = rf"\A\s*+(?:{_DATE})[ T]{_CLOCK}(?:Z|[+-]\d\d:[0-5]\d)?\s*+\z"
+_INSTANT = rf"\A(?:{_DATE})[ T]{_CLOCK}(?:Z|[+-]\d\d:[0-5]\d)?\z"
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -29,7 +29,7 @@ def is_blank(text: Column | str) -> Column:
 
 def null_if_empty(text: Column) -> Column:
     """Null in place of empty text."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def parse_number(text: Column | str) -> Column:
@@ -51,5 +51,5 @@ def parse_instant(text: Column | str) -> Column:
     year_first = F.concat(F.substring(stamp, 7, 4), F.lit("/"), F.overlay(stamp, F.lit(""), 6, 5))
     iso = F.replace(F.when(F.substring(stamp, 3, 1) == "/", year_first).otherwise(stamp), F.lit("/"), F.lit("-"))
     has_zone = stamp.endswith("Z") | F.substring(stamp, -6, 1).isin("+", "-")
-    zoned = F.concat(iso, F.when(has_zone, "").otherwise("Z"))
-    return F.when(F.regexp_like(text, F.lit(_INSTANT)), zoned).try_cast("timestamp")
+    zone_if_valid = F.when(F.regexp_like(stamp, F.lit(_INSTANT)), F.when(has_zone, "").otherwise("Z"))
+    return F.concat(iso, zone_if_valid).try_cast("timestamp")

@@ -12,27 +12,29 @@ from pyspark.sql import functions as F
 from tabtrail.functions.text import WHITE_SPACE, null_if_empty
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*+:"
-_SITE = rf"(?s)\A{WHITE_SPACE}*+(?:https?://)?+(?:www\.)?+(.*?)(?::[0-9]++)?/*+{WHITE_SPACE}*+\z"
+_SITE = (
+    rf"(?s)\A{WHITE_SPACE}*+(?:https?://)?+(?:www\.)?+"
+    # Ordinary host characters are taken in one go, which spares the lazy part nearly all of its work.
+    r"([a-z0-9.\-]*+.*?)"
+    rf"(?::[0-9]++)?/*+{WHITE_SPACE}*+\z"
+)
+_PATH = rf"\A(?:{_SCHEME}//[^/?#]*+)?+(?:/(?![^?#]))?+([^?#]*+)"
 
 
 def url_domain(url: Column | str) -> Column:
     """The host with its case, port and user info; null if there is none or a bracket lacks its mate."""
-    host = F.regexp_extract(url, rf"\A(?:{_SCHEME})?//([^/?#]*)", 1)
-    return F.when((host != "") & (host.contains("[") == host.contains("]")), host)
+    host = F.regexp_extract(url, rf"\A(?:{_SCHEME})?//([^/?#]*+)", 1)
+    return F.when((host.contains("[") == host.contains("]")) & (host != ""), host)
 
 
 def normalize_domain(domain: Column | str) -> Column:
     """The lower-case site without scheme, trailing slashes, port and one ``www.``; null if nothing is left."""
-    lowered = F.lower(domain)
-    # Most domains have no padding, scheme, port or slash to drop, and can skip the far slower pattern.
-    is_bare = lowered.between("0", "{") & F.right(lowered, F.lit(1)).between("0", "z") & ~lowered.contains(":")
-    bare = F.substr(lowered, F.when(lowered.startswith("www."), 5).otherwise(1))
-    return F.when(is_bare, bare).otherwise(null_if_empty(F.regexp_extract(lowered, _SITE, 1)))
+    return null_if_empty(F.regexp_extract(F.lower(domain), _SITE, 1))
 
 
-def without_query(url: Column | str) -> Column:
-    """The url up to its query string or fragment."""
-    return F.regexp_extract(url, r"\A[^?#]*", 0)
+def has_query(url: Column | str) -> Column:
+    """Whether the url has a query string or a fragment."""
+    return F.contains(url, F.lit("?")) | F.contains(url, F.lit("#"))
 
 
 def url_origin(url: Column | str) -> Column:
@@ -46,5 +48,4 @@ def path_token(url: Column | str, secret: str = "") -> Column:
 
     Without a ``secret``, whoever guesses a path can confirm the guess.
     """
-    path = F.regexp_extract(url, rf"\A(?:{_SCHEME}//[^/?#]*)?([^?#]*)", 1)
-    return F.when(~path.isin("", "/"), F.sha2(F.concat(path, F.lit(secret)), 256))
+    return F.sha2(F.concat(null_if_empty(F.regexp_extract(url, _PATH, 1)), F.lit(secret)), 256)

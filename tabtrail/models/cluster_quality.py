@@ -10,7 +10,7 @@ corrects it. The result is exact wherever all members of a group are probes.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -59,6 +59,11 @@ class Grouping:
         """The mean squared distance of each group's members from its mean."""
         return (self.moments[:, 1] / self.sizes - np.square(self.means).sum(axis=1)).clip(min=0)
 
+    @property
+    def inertia(self) -> float:
+        """The sum of all squared distances from the own group's mean."""
+        return float(self.sizes @ self.variances)
+
     def stand_in_silhouettes(self, vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Silhouettes with root mean square distances in place of mean distances."""
         reach = np.sqrt(squared_distances(vectors, self.means) + self.variances)
@@ -85,11 +90,12 @@ def silhouettes(distance_sums: np.ndarray, labels: np.ndarray, sizes: np.ndarray
     return np.divide(between - within, wider, out=np.zeros(len(labels)), where=(sizes[labels] > 1) & (wider > 0))
 
 
-def _indices(grouping: Grouping, distances: np.ndarray, squares: np.ndarray) -> tuple[float, float | None, float | None]:
+def _exact_measures(grouping: Grouping, distances: np.ndarray, squares: np.ndarray) -> Quality:
+    """From each group's summed distances, and squared distances, to its mean."""
     sizes, means = grouping.sizes, grouping.means
     count, groups, inertia = sizes.sum(), len(sizes), float(squares.sum())
     if groups < 2:
-        return inertia, None, None
+        return Quality(inertia, None, None)
     apart = np.linalg.norm(means[:, None] - means, axis=2) + np.diag(np.full(groups, np.inf))
     spreads = distances / sizes
     davies_bouldin = calinski_harabasz = None
@@ -98,7 +104,15 @@ def _indices(grouping: Grouping, distances: np.ndarray, squares: np.ndarray) ->
     if inertia > count * _FLOAT_NOISE**2:
         between = sizes @ np.square(means - sizes @ means / count).sum(axis=1)
         calinski_harabasz = float(between * (count - groups) / (inertia * (groups - 1)))
-    return inertia, davies_bouldin, calinski_harabasz
+    return Quality(inertia, davies_bouldin, calinski_harabasz)
+
+
+def _group_silhouettes(grouping: Grouping, probes: Batch, stand_ins: np.ndarray, to_probes: np.ndarray) -> np.ndarray:
+    """Each group's mean stand-in silhouette, corrected by the mean error that its probes show."""
+    sizes, labels = grouping.sizes, grouping.label(probes)
+    errors = silhouettes(to_probes, labels, sizes) - grouping.stand_in_silhouettes(probes["features"], labels)
+    corrections = np.bincount(labels, errors, len(sizes)) / np.bincount(labels, minlength=len(sizes)).clip(min=1)
+    return (stand_ins / sizes + corrections).clip(-1, 1)
 
 
 def score_groupings(passes: Passes, groupings: Sequence[Grouping], probes: Batch | None = None) -> list[Quality]:
@@ -119,16 +133,12 @@ def score_groupings(passes: Passes, groupings: Sequence[Grouping], probes: Batch
 
     sums, qualities = passes.total(measure), []
     for number, grouping in enumerate(groupings):
-        indices = _indices(grouping, sums[number, "distances"], sums[number, "squares"])
-        if not probes:
-            qualities.append(Quality(*indices))
-            continue
-        sizes, labels = grouping.sizes, grouping.label(probes)
-        exact = silhouettes(sums[number, "to_probes"], labels, sizes)
-        errors = exact - grouping.stand_in_silhouettes(probes["features"], labels)
-        corrections = np.bincount(labels, errors, len(sizes)) / np.bincount(labels, minlength=len(sizes)).clip(min=1)
-        by_group = (sums[number, "stand_ins"] / sizes + corrections).clip(-1, 1)
-        qualities.append(Quality(*indices, float(np.average(by_group, weights=sizes)), by_group.tolist()))
+        quality = _exact_measures(grouping, sums[number, "distances"], sums[number, "squares"])
+        if probes:
+            by_group = _group_silhouettes(grouping, probes, sums[number, "stand_ins"], sums[number, "to_probes"])
+            overall = float(np.average(by_group, weights=grouping.sizes))
+            quality = replace(quality, silhouette=overall, group_silhouettes=by_group.tolist())
+        qualities.append(quality)
     return qualities
 
 
@@ -150,9 +160,10 @@ def segmentation_quality(labelled: DataFrame) -> DataFrame:
     passes = Passes(labelled.select("segment_id", "features"))
     segments, grouping = _given_grouping(passes)
     (quality,) = score_groupings(passes, [grouping])
+    counts = int(grouping.sizes.sum()), len(segments)
     return small_table(
         labelled.sparkSession,
-        [(int(grouping.sizes.sum()), len(segments), quality.inertia, quality.davies_bouldin, quality.calinski_harabasz)],
+        [(*counts, quality.inertia, quality.davies_bouldin, quality.calinski_harabasz)],
         "session_count bigint, segment_count bigint, inertia double, davies_bouldin double, calinski_harabasz double",
     )
 

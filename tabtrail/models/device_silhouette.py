@@ -35,7 +35,10 @@ def _sum_tile(device: int, rows: pa.StructArray, columns: pa.StructArray) -> lis
 def _sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [column.split()[0] for column in _SUMS.split(", ")]
     for batch in batches:
-        tiles = [_sum_tile(device.as_py(), rows.values, columns.values) for device, rows, columns in zip(*batch.columns)]
+        tiles = [
+            _sum_tile(device.as_py(), rows.values, columns.values)
+            for device, rows, columns in zip(*batch.columns, strict=True)
+        ]
         if tiles:
             yield pa.record_batch([np.concatenate(parts) for parts in zip(*tiles, strict=True)], names)
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,11 +26,21 @@ from tabtrail.operators.sessions import SESSION_KEY
 MAX_PASSES = 300
 SEEDING_ROWS = 2_048
 
-# A fit has settled when no centre lies further than this from the mean of its members.
+# How far a centre may still lie from the mean of its members: while starts are compared, and in the end.
+RIVAL_SHIFT = 0.06
 SETTLED_SHIFT = 0.02
 
 _SEEDING_STEPS = 25
 
+# A fit is named by its k and the number of its start.
+_FitId = tuple[int, int]
+_Fits = dict[_FitId, np.ndarray]
+
+
+class _Settled(NamedTuple):
+    centres: np.ndarray
+    grouping: Grouping
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -103,11 +115,27 @@ def _move(moments: np.ndarray, spare_points: np.ndarray) -> np.ndarray:
     return moved
 
 
-def _moments_of_fits(fits: dict[tuple[int, int], np.ndarray], batch: Batch) -> Sums:
+def _moments_of_fits(fits: _Fits, batch: Batch) -> Sums:
     moments = with_moments(batch["features"])
     return {fit: _group_sums(_label(centres, batch), len(centres), moments) for fit, centres in fits.items()}
 
 
+def _settle(passes: Passes, fits: _Fits, shift: float, spare_points: np.ndarray) -> dict[_FitId, _Settled]:
+    """Advance each fit until no centre lies further than ``shift`` from the mean of its members."""
+    moving, settled = dict(fits), {}
+    for passes_left in reversed(range(MAX_PASSES)):
+        for fit, moments in passes.total(partial(_moments_of_fits, moving)).items():
+            centres, moving[fit] = moving[fit], _move(moments, spare_points)
+            is_calm = np.linalg.norm(moving[fit] - centres, axis=1).max() <= shift
+            if moments[:, 0].all() and (is_calm or not passes_left):
+                del moving[fit]
+                by_size = np.argsort(-moments[:, 0], kind="stable")
+                settled[fit] = _Settled(centres[by_size], Grouping(partial(_label, centres[by_size]), moments[by_size]))
+        if not moving:
+            break
+    return settled
+
+
 def sweep(vectors: DataFrame, width: int, settings: SegmentSettings) -> dict[int, Candidate]:
     """The lowest-inertia fit, and its quality, for each k in range that is below the number of distinct vectors.
 
@@ -118,33 +146,20 @@ def sweep(vectors: DataFrame, width: int, settings: SegmentSettings) -> dict[int
     sizes = range(settings.min_clusters, min(settings.max_clusters, len(points) - 1) + 1)
     if not sizes:
         raise ModelError(f"{len(points)} distinct sessions are too few for {settings.min_clusters} segments")
-    moving = {
+    starts = {
         (k, start): _starting_centres(points, weights, k, np.random.default_rng([settings.seed, k, start]))
         for k in sizes
         for start in range(settings.starts)
     }
-    best: dict[int, tuple[float, np.ndarray, Grouping]] = {}
     with Passes(vectors.select("features")) as passes:
-        for passes_left in reversed(range(MAX_PASSES)):
-            for fit, moments in sorted(passes.total(partial(_moments_of_fits, moving)).items()):
-                centres = moving[fit]
-                moving[fit] = _move(moments, points)
-                shift = np.linalg.norm(moving[fit] - centres, axis=1).max()
-                if moments[:, 0].all() and (shift <= SETTLED_SHIFT or not passes_left):
-                    del moving[fit]
-                    _keep_if_better(best, centres, moments)
-            if not moving:
-                break
-        qualities = score_groupings(passes, [best[k][2] for k in sorted(best)], probes)
-    return {k: Candidate(best[k][1], quality) for k, quality in zip(sorted(best), qualities, strict=True)}
-
-
-def _keep_if_better(best: dict[int, tuple[float, np.ndarray, Grouping]], centres: np.ndarray, moments: np.ndarray):
-    by_size = np.argsort(-moments[:, 0], kind="stable")
-    grouping = Grouping(partial(_label, centres[by_size]), moments[by_size])
-    inertia = float(grouping.sizes @ grouping.variances)
-    if len(centres) not in best or inertia < best[len(centres)][0]:
-        best[len(centres)] = inertia, centres[by_size], grouping
+        rivals = _settle(passes, starts, RIVAL_SHIFT, points)
+        winners = [
+            min(fits, key=lambda fit: rivals[fit].grouping.inertia)
+            for _, fits in groupby(sorted(rivals), key=lambda fit: fit[0])
+        ]
+        best = _settle(passes, {fit: rivals[fit].grouping.means for fit in winners}, SETTLED_SHIFT, points)
+        qualities = score_groupings(passes, [best[fit].grouping for fit in winners], probes)
+    return {fit[0]: Candidate(best[fit].centres, quality) for fit, quality in zip(winners, qualities, strict=True)}
 
 
 def best_size(candidates: dict[int, Candidate]) -> int:

@@ -48,7 +48,9 @@ class Categorizer:
         """Add ``category``, the normalised ``site``, and ``match_kind``: "exact", "parent" or null."""
         require_columns(events, [row_id, "domain"], "the events")
         sited = events.withColumn("site", normalize_domain("domain"))
-        matched = self._probe(sited) if self._broadcast else self._resolve_by_shuffle(sited, row_id)
+        # A stream cannot be joined to its own distinct sites, so it probes a lookup of any size.
+        can_probe = self._broadcast or events.isStreaming
+        matched = self._probe(sited) if can_probe else self._resolve_by_shuffle(sited, row_id)
         return matched.select(
             *sited.columns,
             F.coalesce("_entry.category", F.lit(UNCATEGORIZED)).alias("category"),
@@ -58,7 +60,8 @@ class Categorizer:
     def _probe(self, sited: DataFrame) -> DataFrame:
         for depth in self._depths:
             entries = self._entries.selectExpr(f"domain AS _key_{depth}", f"struct(domain, category) AS _entry_{depth}")
-            sited = sited.join(F.broadcast(entries), _last_labels(depth) == F.col(f"_key_{depth}"), "left")
+            is_listed = _last_labels(depth) == F.col(f"_key_{depth}")
+            sited = sited.join(F.broadcast(entries) if self._broadcast else entries, is_listed, "left")
         return sited.withColumn("_entry", F.coalesce(*(f"_entry_{depth}" for depth in self._depths)))
 
     def _resolve_by_shuffle(self, sited: DataFrame, row_id: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.functions.times import DAY, epoch_day
@@ -31,25 +31,35 @@ def days_around(days: Collection[int], margin: int) -> set[int]:
     return {day + offset for day in days for offset in range(-reach, reach + 1)}
 
 
+def session_cells(width: int) -> Column:
+    """Generator: a row for every cell that a session runs through."""
+    return cells_between(F.unix_micros("session_start"), F.unix_micros("session_end"), width)
+
+
 def session_days(sessions: DataFrame) -> set[int]:
     """The days on which any of the sessions runs. The calendar bounds their number."""
     days = sessions.select(F.explode(F.sequence(epoch_day("session_start"), epoch_day("session_end"))))
     return {day for (day,) in days.distinct().collect()}
 
 
-def regroup_sessions(stored: DataFrame, spans: DataFrame, cells: DataFrame, inactivity_minutes: float) -> DataFrame:
-    """The sessions that result when new activity ``spans`` join the ``stored`` sessions of their devices.
+def regroup_sessions(stored: DataFrame, spans: DataFrame, inactivity_minutes: float) -> DataFrame:
+    """The sessions that result when new ``activity_spans`` join the ``stored`` sessions of their devices.
 
     New events only ever add, extend or join sessions, so the stored bounds are enough and no stored event is
-    read. ``is_changed`` marks the sessions that reach into one of the ``touched_cells``, which are as wide as
-    the threshold.
+    read. Each session tells whether it ``has_new_events``, and the ``stored_starts`` of those it came from.
     """
     width = threshold_micros(inactivity_minutes)
-    earlier = stored.selectExpr("device_id", "session_start AS span_start", "session_end AS span_end", "event_count")
-    sessions = merge_spans(number_spans(earlier.union(spans.select(*earlier.columns)), width), SESSION_KEY)
-    return (
-        sessions.select("*", cells_between(F.unix_micros("session_start"), F.unix_micros("session_end"), width))
-        .join(cells.distinct().withColumn("is_touched", F.lit(True)), ["device_id", cell_column(width)], "left")
-        .groupBy(*sessions.columns)
-        .agg(F.expr("count(is_touched) > 0 AS is_changed"))
+    new = merge_spans(with_cell(spans, "span_start", width), ["device_id", cell_column(width)])
+    bounds = stored.select("device_id", "session_start", "session_end", "event_count")
+    pieces = bounds.withColumn("stored_start", F.col("session_start")).unionByName(new, allowMissingColumns=True)
+    return merge_spans(
+        number_spans(pieces.withColumnsRenamed({"session_start": "span_start", "session_end": "span_end"}), width),
+        SESSION_KEY,
+        F.expr("bool_or(stored_start IS NULL) AS has_new_events"),
+        F.collect_list("stored_start").alias("stored_starts"),
     )
+
+
+def replaced_sessions(regrouped: DataFrame) -> DataFrame:
+    """The device and start of each stored session that now belongs to one that starts earlier."""
+    return regrouped.selectExpr("device_id", "explode(array_remove(stored_starts, session_start)) AS session_start")

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tabtrail.functions.urls import path_token, url_origin, without_query
+from tabtrail.functions.urls import has_query, path_token, url_origin
 from tabtrail.operators.validation import require_columns
 
 
@@ -17,5 +16,5 @@ def scrub_history(history: DataFrame, secret: str = "") -> DataFrame:
         *kept,
         url_origin("url").alias("origin"),
         path_token("url", secret).alias("path_token"),
-        (without_query("url") != F.col("url")).alias("was_cut"),
+        has_query("url").alias("was_cut"),
     )

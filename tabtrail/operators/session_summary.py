@@ -82,7 +82,9 @@ def _finish_in_place(sessions: DataFrame, merges: Mapping[str, str]) -> DataFram
         sessions.selectExpr("*", "sort_array(array_compact(categories)) AS category_list")
         .selectExpr("*", *run_ends)
         .selectExpr("*", *run_lengths)
-        .selectExpr(*SESSION_KEY, *merges, *summaries, f"{median} AS median_gap")
+        # Filters are not pushed through a generator. Without it, a later filter on a summary would get the steps
+        # above inlined into each other's lambdas, and repeat them for every element.
+        .selectExpr(*SESSION_KEY, *merges, f"inline(array(({', '.join(summaries)}, {median} AS median_gap)))")
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabtrail.errors import require_setting
@@ -110,12 +110,13 @@ def number_spans(spans: DataFrame, threshold: int | str, keys: Sequence[str] = D
     return numbered.drop("_reached")
 
 
-def merge_spans(spans: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge numbered spans into ``session_start``, ``session_end`` and ``event_count`` per value of ``by``."""
+def merge_spans(spans: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
+    """Merge spans per value of ``by`` into ``session_start``, ``session_end``, ``event_count`` and ``extra``."""
     return spans.groupBy(*by).agg(
         F.min("span_start").alias("session_start"),
         F.max("span_end").alias("session_end"),
         F.sum("event_count").alias("event_count"),
+        *extra,
     )
 
 

@@ -124,7 +124,8 @@ class Lanes:
             .agg(*(aggregate.alias(name) for name, aggregate in summary.items()))
             .select(lane_key, F.struct(*(value.alias(name) for name, value in across.items())).alias("_carried"))
         )
-        return self.assign(rows).withColumns(inside).select("*", lane_key).join(F.broadcast(carried), "_lane_key", "left")
+        windowed = self.assign(rows).withColumns(inside)
+        return windowed.select("*", lane_key).join(F.broadcast(carried), "_lane_key", "left")
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

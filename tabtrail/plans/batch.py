@@ -58,11 +58,10 @@ def run_stages(lake: Lake, history: DataFrame, samples: DataFrame, site_list: Da
     categorized = categorize_stage(lake, aligned, lookup)
     sessionized = session_stage(lake, categorized, settings.inactivity_minutes)
     features = publish_stage(lake, feature_stage(lake, sessionized))
-    complete = screen_sessions(lake, features, settings.strict)
-    segment_stage(lake, complete, settings.segments)
-    examples = prepare_examples(sequence_stage(lake, complete, settings.window_length), settings)
-    predictions = prediction_stage(lake, examples, training_stage(lake, Trainer(examples), settings.forecast).model)
-    recommendation_stage(lake, predictions, features, "target_session_id", settings.top_k, settings.min_catalog_sessions)
+    segment_stage(lake, screen_sessions(lake, features, settings.strict), settings.segments)
+    examples = prepare_examples(sequence_stage(lake, features, settings.window_length), settings)
+    forecasts = prediction_stage(lake, examples, training_stage(lake, Trainer(examples), settings.forecast).model)
+    recommendation_stage(lake, forecasts, features, "target_session_id", settings.top_k, settings.min_catalog_sessions)
 
 
 def prepare_examples(sequences: DataFrame, settings: Settings) -> Examples:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tabtrail.operators.skew import join_lookup
+from tabtrail.operators.versions import latest_rows
 from tabtrail.sources import schemas
 from tabtrail.sources.history import collect_history
+from tabtrail.sources.scratch import materialize
 from tabtrail.sources.store import Batch, Store, Table
 
-# All exported versions are kept, so visits can wait for their url and exports can come in any order.
+# Each export's versions are kept, so visits can wait for their url and exports can come in any order.
 VISITS = Table("visits", schemas.HISTORY_VISITS)
 URLS = Table("urls", schemas.HISTORY_URLS)
 HISTORY = Table("history", schemas.COLLECTED_HISTORY, key=("visit_id",))
@@ -21,11 +24,11 @@ def sync_export(store: Store, export_name: str, visits: DataFrame, urls: DataFra
     """
 
     def merge(batch: Batch) -> None:
-        new_visits, new_urls = batch.write(VISITS, visits).rows, batch.write(URLS, urls).rows
-        with_new_url = batch.read(VISITS, matching=new_urls.select("url_id"))
-        affected = new_visits.select("visit_id").union(with_new_url.select("visit_id")).distinct()
-        versions = batch.read(VISITS, matching=affected)
-        current = collect_history(versions, batch.read(URLS, matching=versions.select("url_id")))
+        new_visits = batch.write(VISITS, latest_rows(visits, ["visit_id"], ["synced_at"])).rows.select("visit_id")
+        new_urls = batch.write(URLS, latest_rows(urls, ["url_id"], ["synced_at"])).rows.select("url_id")
+        with_new_url = join_lookup(batch.read(VISITS), new_urls, ["url_id"], "visit_id").select("visit_id")
+        affected = materialize(batch.read(VISITS, matching=new_visits.union(with_new_url)))
+        current = collect_history(affected, batch.read(URLS, matching=affected.select("url_id")))
         batch.write(HISTORY, current, deleted=affected)
 
     return store.apply(export_name, merge)

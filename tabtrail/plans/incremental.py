@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabtrail.functions.times import MINUTE
 from tabtrail.operators.categories import Categorizer
-from tabtrail.operators.changes import days_around, regroup_sessions, session_days, touched_cells, within_cells
+from tabtrail.operators.changes import (
+    days_around,
+    regroup_sessions,
+    replaced_sessions,
+    session_cells,
+    session_days,
+    touched_cells,
+    within_cells,
+)
 from tabtrail.operators.features import events_from_feeds, session_features
 from tabtrail.operators.nearest import align_nearest, tolerance_micros
 from tabtrail.operators.sessions import SESSION_KEY, activity_spans, threshold_micros
+from tabtrail.operators.timeline import cell_column
 from tabtrail.operators.validation import require_unique_key
 from tabtrail.sources import schemas
 from tabtrail.sources.scratch import materialize
@@ -74,12 +84,12 @@ def _update_features(
 ) -> None:
     tolerance, width = tolerance_micros(tolerance_seconds), threshold_micros(inactivity_minutes)
     new_events, new_samples = batch.write(EVENTS, events).rows, batch.write(SAMPLES, samples).rows
-    cells = _reached_cells(new_events, new_samples, width, tolerance)
     devices = new_events.select("device_id").union(new_samples.select("device_id"))
-    before = batch.read(FEATURES, matching=devices)
     spans = activity_spans(new_events, inactivity_minutes)
-    sessions = materialize(regroup_sessions(before, spans, cells, inactivity_minutes))
-    changed = sessions.where("is_changed")
+    regrouped = regroup_sessions(batch.read(FEATURES, matching=devices), spans, inactivity_minutes)
+    sampled = touched_cells(new_samples, "sample_time", "sample_time", width, tolerance)
+    sessions = materialize(_mark_changed(regrouped, sampled, width))
+    changed, devices = sessions.where("is_changed"), sessions.select("device_id")
     days = session_days(changed)
 
     def stored(table: Table, row_id: str, margin: int) -> DataFrame:
@@ -88,13 +98,23 @@ def _update_features(
 
     feeds = stored(EVENTS, "event_id", 0), stored(SAMPLES, "sample_id", tolerance)
     measured = session_features(events_from_feeds(*feeds, categorizer, tolerance_seconds, inactivity_minutes))
-    key = list(FEATURES.key)
+    numbers = sessions.select(*FEATURES.key, "is_changed", "session_id")
     updates = (
         measured.selectExpr("*", "true AS is_changed")
-        .unionByName(before.selectExpr("*", "false AS is_changed"))
+        .unionByName(batch.read(FEATURES, matching=devices).selectExpr("*", "false AS is_changed"))
         .withColumnRenamed("session_id", "stored_id")
-        .join(sessions.select(*key, "is_changed", "session_id"), [*key, "is_changed"])
+        .join(numbers, [*FEATURES.key, "is_changed"])
         .where("is_changed OR session_id <> stored_id")
     )
-    batch.write(FEATURES, updates, deleted=before.join(sessions, key, "left_anti"))
-    require_unique_key(batch.read(FEATURES, matching=sessions.select("device_id")), SESSION_KEY, "the feature table")
+    batch.write(FEATURES, updates, deleted=replaced_sessions(sessions))
+    require_unique_key(batch.read(FEATURES, matching=devices), SESSION_KEY, "the feature table")
+
+
+def _mark_changed(regrouped: DataFrame, sampled_cells: DataFrame, width: int) -> DataFrame:
+    """Add ``is_changed``: whether a session has new events or runs through a cell that new samples reach."""
+    return (
+        regrouped.select("*", session_cells(width))
+        .join(sampled_cells.distinct().selectExpr("*", "true AS is_sampled"), ["device_id", cell_column(width)], "left")
+        .groupBy(*regrouped.columns)
+        .agg(F.expr("has_new_events OR count(is_sampled) > 0 AS is_changed"))
+    )

@@ -11,7 +11,8 @@ from tabtrail.reports import pacing
 # Statistics of the column x of {values}, by measure.
 DESCRIBE_SQL = """
 SELECT measure, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
-    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median_value, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median_value, quantile_cont(x, 0.75) AS q3,
+    max(x) AS max_value
 FROM ({values}) GROUP BY measure
 """
 

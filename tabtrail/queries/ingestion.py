@@ -64,6 +64,12 @@ SELECT * EXCLUDE (fields, part), instant IS NOT NULL AS has_valid_time, list_cou
 FROM parsed
 """
 
+READINGS_SQL = f"""
+SELECT line_id, device_id, instant AS sample_time, numbers[1] AS total_mb, numbers[2] AS used_mb,
+    numbers[3] AS available_mb, numbers[4] AS usage_percent
+FROM ({PARSED_LOG_SQL}) WHERE has_valid_time AND has_valid_numbers
+"""
+
 LOG_QUALITY_SQL = f"""
 SELECT device_id, count(*) AS line_count,
     count(*) FILTER (NOT has_valid_time) AS invalid_times,

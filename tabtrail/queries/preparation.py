@@ -13,6 +13,7 @@ from tabtrail.queries.ingestion import NORMALIZED_DOMAIN_SQL, SITE_LOOKUP_SQL
 from tabtrail.sources.schemas import MEMORY_COLUMNS
 from tabtrail.sources.site_list import site_lookup
 
+_PAGE_VIEW = ("event_id", "device_id", "event_time", "url", "title", "domain", "visit_count")
 _PLACE_IN_SESSION = ("session_id", "session_event_index", "session_start", "session_end")
 
 
@@ -20,7 +21,7 @@ def browser_ram_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each page view with its device's nearest memory sample within five seconds."""
     frames = Frames(spark, data_dir)
     aligned = align_stage(Lake.scratch(spark), frames.history, frames.samples)
-    return aligned.select("event_id", "device_id", "event_time", "url", "title", "domain", "visit_count", *MEMORY_COLUMNS)
+    return aligned.select(*_PAGE_VIEW, *MEMORY_COLUMNS)
 
 
 NEAREST_SAMPLE_SQL = """
@@ -40,7 +41,8 @@ FROM flanked
 """
 
 ALIGNED_EVENTS_SQL = f"""
-SELECT event_id, e.device_id, event_time, url, title, domain, visit_count, total_mb, used_mb, available_mb, usage_percent
+SELECT event_id, e.device_id, event_time, url, title, domain, visit_count,
+    total_mb, used_mb, available_mb, usage_percent
 FROM browser_history e JOIN ({NEAREST_SAMPLE_SQL}) USING (event_id) LEFT JOIN ram_usage USING (sample_id)
 """
 
@@ -80,7 +82,8 @@ FROM browser_history
 """
 
 EVENTS_IN_SESSIONS_SQL = f"""
-SELECT *, row_number() OVER (PARTITION BY device_id, session_id ORDER BY event_time, event_id) - 1 AS session_event_index,
+SELECT *,
+    row_number() OVER (PARTITION BY device_id, session_id ORDER BY event_time, event_id) - 1 AS session_event_index,
     min(event_time) OVER (PARTITION BY device_id, session_id) AS session_start,
     max(event_time) OVER (PARTITION BY device_id, session_id) AS session_end
 FROM (
@@ -114,7 +117,8 @@ WITH gaps AS (
         (epoch_us(event_time) - lag(epoch_us(event_time)) OVER (ORDER BY event_time, event_id)) / 1e6 AS gap_seconds
     FROM browser_history
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap_seconds IS NULL OR gap_seconds > 900) OVER (ORDER BY event_time, event_id) AS session_id
+    SELECT *, count(*) FILTER (gap_seconds IS NULL OR gap_seconds > 900)
+        OVER (ORDER BY event_time, event_id) AS session_id
     FROM gaps
 )
 SELECT event_id, event_time, session_id,
@@ -164,7 +168,8 @@ SELECT e.device_id, e.session_id,
     count(*) AS event_count, count(DISTINCT e.domain) AS unique_domains, count(DISTINCT category) AS unique_categories,
     min(dominant_category) AS dominant_category, coalesce(sum(e.visit_count), 0)::BIGINT AS total_visit_count,
     min(used_mb) AS min_used_mb, avg(used_mb) AS avg_used_mb, max(used_mb) AS max_used_mb,
-    avg(available_mb) AS avg_available_mb, avg(usage_percent) AS avg_usage_percent, max(usage_percent) AS max_usage_percent
+    avg(available_mb) AS avg_available_mb, avg(usage_percent) AS avg_usage_percent,
+    max(usage_percent) AS max_usage_percent
 FROM ({CATEGORIZED_SESSION_EVENTS_SQL}) e
 JOIN ({DOMINANT_CATEGORIES_SQL}) USING (device_id, session_id) JOIN ({ALIGNED_EVENTS_SQL}) USING (event_id)
 GROUP BY e.device_id, e.session_id
@@ -192,7 +197,8 @@ SELECT device_id, session_id,
     coalesce(count(*) / (nullif(sum(gap), 0) / 60), 0) AS events_per_minute,
     coalesce(avg(gap), 0) AS avg_gap_seconds, coalesce(median(gap), 0) AS median_gap_seconds,
     coalesce(max(gap), 0) AS max_gap_seconds,
-    avg(log2(size / same_category)) AS category_entropy, coalesce(avg(log2(with_domain / same_domain)), 0) AS domain_entropy,
+    avg(log2(size / same_category)) AS category_entropy,
+    coalesce(avg(log2(with_domain / same_domain)), 0) AS domain_entropy,
     count(DISTINCT domain) / count(*) AS domain_diversity_index,
     count(*) FILTER (category <> previous) AS category_switch_count
 FROM counted GROUP BY device_id, session_id

@@ -22,9 +22,11 @@ SELECT *, history_start IS NOT NULL AND ram_start IS NOT NULL
         AND greatest(history_start, ram_start) <= least(history_end, ram_end) AS has_overlap,
     if(has_overlap, greatest(history_start, ram_start), NULL) AS overlap_start,
     if(has_overlap, least(history_end, ram_end), NULL) AS overlap_end
-FROM (SELECT device_id, min(event_time) AS history_start, max(event_time) AS history_end FROM browser_history GROUP BY 1)
-FULL JOIN (SELECT device_id, min(sample_time) AS ram_start, max(sample_time) AS ram_end FROM ram_usage GROUP BY 1)
-USING (device_id)
+FROM (
+    SELECT device_id, min(event_time) AS history_start, max(event_time) AS history_end FROM browser_history GROUP BY 1
+) FULL JOIN (
+    SELECT device_id, min(sample_time) AS ram_start, max(sample_time) AS ram_end FROM ram_usage GROUP BY 1
+) USING (device_id)
 """
 
 

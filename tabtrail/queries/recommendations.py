@@ -45,7 +45,8 @@ WITH habits AS (
     GROUP BY forecast_id, device_id, predicted_category, category
 )
 SELECT forecast_id, device_id, predicted_category,
-    row_number() OVER (PARTITION BY forecast_id ORDER BY score DESC, sessions DESC, category)::INT AS recommendation_rank,
+    row_number() OVER (PARTITION BY forecast_id ORDER BY score DESC, sessions DESC, category)::INT
+        AS recommendation_rank,
     category AS recommended_category, score,
     if(category = predicted_category, '{FORECAST_REASON}', '{HABIT_REASON}') AS reason
 FROM scored QUALIFY recommendation_rank <= 5
@@ -82,7 +83,8 @@ def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 RECOMMENDATION_SUMMARY_SQL = f"""
 SELECT count(*) AS total_recommendations, count(DISTINCT forecast_id) AS forecast_count,
     count(DISTINCT recommended_category) AS category_count, max(recommendation_rank) AS max_rank,
-    round_even(1000 * count(*) FILTER (reason ILIKE '%forecast%') / nullif(count(*), 0), 0) / 1000 AS forecast_reason_share
+    round_even(1000 * count(*) FILTER (reason ILIKE '%forecast%') / nullif(count(*), 0), 0) / 1000
+        AS forecast_reason_share
 FROM ({RECOMMENDATIONS_SQL})
 """
 
@@ -109,7 +111,8 @@ def dominant_site_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOMINANT_SITES_SQL = f"""
-SELECT device_id, site AS domain, count(*) AS event_count, total_events, count(*) / total_events AS share, 'low' AS severity
+SELECT device_id, site AS domain, count(*) AS event_count, total_events,
+    count(*) / total_events AS share, 'low' AS severity
 FROM (
     SELECT device_id, {NORMALIZED_DOMAIN_SQL} AS site, count(*) OVER (PARTITION BY device_id) AS total_events
     FROM browser_history

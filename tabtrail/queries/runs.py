@@ -10,8 +10,10 @@ from tabtrail.operators.outcomes import forecast_outcomes
 from tabtrail.plans.batch import run_from_feeds
 from tabtrail.plans.dashboard import headline_figures
 from tabtrail.plans.lake import CATEGORIZED, PREDICTIONS, RECOMMENDATIONS, Lake
+from tabtrail.plans.resume import run_to_gold
 from tabtrail.plans.segmentation import assign_stage
 from tabtrail.queries.frames import Frames
+from tabtrail.queries.ingestion import COLLECTED_HISTORY_SQL, READINGS_SQL
 from tabtrail.queries.memory import USAGE_OUTLIERS_SQL
 from tabtrail.queries.outcomes import OUTCOMES_SQL
 from tabtrail.queries.preparation import (
@@ -19,6 +21,7 @@ from tabtrail.queries.preparation import (
     CATEGORIZED_EVENTS_SQL,
     DOMINANT_CATEGORIES_SQL,
     SESSION_BOUNDS_SQL,
+    SESSION_FEATURES_SQL,
 )
 from tabtrail.queries.segments import ASSIGNED_SEGMENTS_SQL
 from tabtrail.reports.overview import history_overview
@@ -29,6 +32,21 @@ def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_from_feeds(spark, RunConfig(data_dir, Lake.scratch(spark).locations)).read(RECOMMENDATIONS)
 
 
+def exports_to_gold_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take exports and logs to gold features in two sittings; the second picks up after categorisation."""
+    config = RunConfig(data_dir, Lake.scratch(spark).locations)
+    run_to_gold(spark, config, stop_after=CATEGORIZED)
+    return run_to_gold(spark, config)[-1].rows
+
+
+EXPORTS_AS_FEEDS_SQL = f"""
+WITH browser_history AS (SELECT visit_id AS event_id, * FROM ({COLLECTED_HISTORY_SQL})),
+ram_usage AS (SELECT line_id AS sample_id, * FROM ({READINGS_SQL}))
+"""
+
+EXPORT_FEATURES_SQL = f"{EXPORTS_AS_FEEDS_SQL} SELECT * FROM ({SESSION_FEATURES_SQL})"
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store events, segments and scored forecasts, and serve the dashboard's headline figures from them."""
     frames, lake = Frames(spark, data_dir), Lake.scratch(spark)
@@ -62,7 +80,7 @@ SELECT count(*) AS total_events, count(DISTINCT domain) AS unique_domains, count
     count(*) - count(DISTINCT (device_id, event_time, url, title, domain, visit_count)) AS duplicate_rows,
     count(*) - count(DISTINCT (device_id, event_time, url)) AS duplicate_events,
     count(*) - count(domain) AS missing_domains, count(*) - count(url) AS missing_urls,
-    avg(usage_percent) AS mean_ram_usage, median(usage_percent) AS median_ram_usage, max(usage_percent) AS max_ram_usage,
-    (SELECT count(*) FROM ({USAGE_OUTLIERS_SQL})) AS ram_outliers
+    avg(usage_percent) AS mean_ram_usage, median(usage_percent) AS median_ram_usage,
+    max(usage_percent) AS max_ram_usage, (SELECT count(*) FROM ({USAGE_OUTLIERS_SQL})) AS ram_outliers
 FROM ({ALIGNED_EVENTS_SQL})
 """

@@ -32,7 +32,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_CELLS_SQL = f"""
-SELECT device_id, session_id, unnest(range({len(SEGMENT_FEATURES)})) AS place, unnest({list(SEGMENT_FEATURES)}) AS feature,
+SELECT device_id, session_id,
+    unnest(range({len(SEGMENT_FEATURES)})) AS place, unnest({list(SEGMENT_FEATURES)}) AS feature,
     unnest([{", ".join(f"{name}::DOUBLE" for name in SEGMENT_FEATURES)}]) AS x
 FROM ({COMPLETE_SESSIONS_SQL})
 """

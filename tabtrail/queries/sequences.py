@@ -21,7 +21,9 @@ from tabtrail.sources.scratch import materialize
 def behavior_sequences_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store training examples of five consecutive sessions of a device, with the next session as the target."""
     lake = Lake.scratch(spark)
-    return sequence_stage(lake, screen_sessions(lake, publish_stage(lake, Frames(spark, data_dir).stored_features)))
+    features = publish_stage(lake, Frames(spark, data_dir).stored_features)
+    screen_sessions(lake, features)
+    return sequence_stage(lake, features)
 
 
 SESSION_VECTORS_SQL = f"""
@@ -103,8 +105,9 @@ def forecast_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NAIVE_BASELINES_SQL = f"""
 WITH examples AS ({SPLIT_SEQUENCES_SQL}),
-commonest AS (SELECT target_category FROM examples WHERE split_name = 'train' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
-guesses AS (
+commonest AS (
+    SELECT target_category FROM examples WHERE split_name = 'train' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+), guesses AS (
     SELECT target_category AS actual, (FROM commonest) AS usual,
         lag(target_category) OVER (PARTITION BY device_id ORDER BY time_index) AS previous
     FROM examples WHERE split_name = 'test'

@@ -71,7 +71,8 @@ def explained_variance(spark: SparkSession, components: Components, names: Seque
     shares = components.variance_shares
     leading = [names[axis.index(max(axis))] for axis in components.loadings]
     rows = zip(range(1, len(shares) + 1), shares, accumulate(shares), leading, strict=True)
-    return small_table(spark, rows, "component int, variance_share double, cumulative_share double, leading_feature string")
+    columns = "component int, variance_share double, cumulative_share double, leading_feature string"
+    return small_table(spark, rows, columns)
 
 
 def segment_scatter(segments: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ _HLL_LOG_REGISTERS = 15
 # The rank of an estimated quantile is off by at most 1 / accuracy of the rows.
 _QUANTILE_ACCURACY = 1_000
 
+# One task merges the frequent-items sketches of all the others, so their number is bounded.
+_MAX_SKETCHES = 8_192
+
 _COUNTED = ("domain", "url", "title")
 
 
@@ -58,7 +61,7 @@ def frequent_urls(history: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     require_setting(0.0002 <= min_share <= 1, "min_share must lie between 0.0002 and 1")
     hashed = history.select("url", F.xxhash64("url").alias("url_hash"))
-    (found,) = hashed.freqItems(["url_hash"], min_share / 2).first()
+    (found,) = hashed.coalesce(_MAX_SKETCHES).freqItems(["url_hash"], min_share / 2).first()
     candidates = small_table(history.sparkSession, [(url_hash,) for url_hash in found], "url_hash bigint")
     total = history.count()
     return (

@@ -31,7 +31,9 @@ _VISITS = pa.schema(
         "visit_count": pa.int64(),
     }
 )
-_READ_VISITS = "SELECT ?, ?, v.id, v.visit_time, u.url, u.title, u.visit_count FROM visits v JOIN urls u ON u.id = v.url"
+_READ_VISITS = """
+    SELECT ?, ?, visit.id, visit.visit_time, page.url, page.title, page.visit_count
+    FROM visits AS visit JOIN urls AS page ON page.id = visit.url"""
 _ROWS_AT_ONCE = 10_000
 
 

@@ -17,10 +17,18 @@ MALFORMED_LINE = "malformed_line"
 def read_memory_log(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The lines of one CSV file or a folder of them, every field still text.
 
+    Files straight from a logger, with just ``timestamp`` and the four numbers, go into folders ``device_id=N``;
+    their lines are numbered as they are read.
+
     Set ``multiline`` only if quoted fields hold line breaks: such files cannot be split between tasks,
     and in them a stray quote swallows the lines after it.
     """
-    return read_csv_text(spark, path, RAM_LOG.names, multiLine=multiline, columnNameOfCorruptRecord=MALFORMED_LINE)
+    lines = read_csv_text(spark, path, MEMORY_COLUMNS, multiLine=multiline, columnNameOfCorruptRecord=MALFORMED_LINE)
+    if "sample_time" not in lines.columns and "timestamp" in lines.columns:
+        lines = lines.withColumnRenamed("timestamp", "sample_time")
+        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    require_columns(lines, RAM_LOG.names, path)
+    return lines
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

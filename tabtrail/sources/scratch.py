@@ -35,7 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tabtrail-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, **write_options: int) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     They are written as Parquet, so each later reader scans only its own columns and the optimizer
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path, partitionBy=partition_by)
     _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 

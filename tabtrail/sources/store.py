@@ -59,17 +59,15 @@ class Snapshot:
     def read(self, table: Table, days: Collection[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of some ``days`` since 1970, or those that equal a row of ``matching``.
 
-        The columns of ``matching`` must be ones that never change for a key.
+        The columns of ``matching`` must never change for a key, and must not be shared by a large part of the table.
         """
-        parts = self._parts.get(table.name, [])
-        if days is None:
-            rows = self._scan(table, parts)
-        else:
-            rows = self._scan(table, [part for part in parts if not set(days).isdisjoint(part.days)])
-            rows = rows.where(f"_day IN ({', '.join(map(str, sorted(days))) or 'NULL'})")
-        if matching is not None:
+        parts = [part for part in self._parts.get(table.name, []) if days is None or set(days) & set(part.days)]
+        rows = self._scan(table, parts)
+        if days:
+            rows = rows.where(f"_day IN ({', '.join(map(str, sorted(days)))})")
+        if matching is not None and parts:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return _newest(table, rows).where("NOT _deleted").select(*table.schema.names)
+        return _live(table, _newest(table, rows) if len(parts) > 1 else rows)
 
     def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
         schema = StructType([*table.schema]).add("_version", "long").add("_deleted", "boolean").add("_day", "integer")
@@ -84,6 +82,10 @@ def _newest(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+def _live(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _deleted").select(*table.schema.names)
+
+
 @dataclass(frozen=True)
 class Written:
     """The rows that a write stored, and the days on which they fall."""
@@ -106,8 +108,9 @@ class Batch(Snapshot):
             changes = changes.unionByName(deleted.selectExpr(*table.key, "true AS _deleted"), allowMissingColumns=True)
         day = epoch_day(table.time) if table.time else F.lit(None).cast("int")
         part = self._store(table, changes.withColumns({"_version": F.lit(self._version).cast("long"), "_day": day}))
-        self._parts[table.name] = self._merge_recent(table, [*self._parts.get(table.name, []), part])
-        return Written(self._scan(table, [part]).where("NOT _deleted").select(*table.schema.names), frozenset(part.days))
+        if part.rows:
+            self._parts[table.name] = self._merge_recent(table, [*self._parts.get(table.name, []), part])
+        return Written(_live(table, self._scan(table, [part])), frozenset(part.days))
 
     def _store(self, table: Table, rows: DataFrame) -> _Part:
         folder, seen = f"{table.name}/{self._version:010d}-{uuid.uuid4().hex}", Observation()

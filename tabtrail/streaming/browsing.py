@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabtrail.operators.categories import Categorizer
-from tabtrail.operators.changes import regroup_sessions, session_days, touched_cells
+from tabtrail.operators.changes import regroup_sessions, replaced_sessions, session_cells, session_days
 from tabtrail.operators.sessions import activity_spans, threshold_micros
 from tabtrail.operators.skew import join_lookup
-from tabtrail.operators.timeline import cell_column, cells_between, with_cell
+from tabtrail.operators.timeline import cell_column, with_cell
 from tabtrail.operators.versions import earliest_rows
 from tabtrail.sources import schemas
 from tabtrail.sources.scratch import materialize
 from tabtrail.sources.store import Batch, Store, Table
-from tabtrail.streaming.runner import feed_store
+from tabtrail.streaming.runner import feed_store, state_partitions
 
 _SAME_VIEW = ["device_id", "event_time", "url"]
+_COUNT_PARTITIONS = 8
 
 VIEWS = Table("views", schemas.BROWSER_HISTORY, time="event_time")
 DOMAIN_SPANS = Table("domain_spans", schemas.DOMAIN_SPANS, time="span_start")
@@ -42,7 +43,7 @@ def drop_resent_views(history: DataFrame, store: Store, interval: str | None = N
 def _measure_sessions(sessions: DataFrame, spans: DataFrame, categorizer: Categorizer, width: int) -> DataFrame:
     """Add ``unique_domains`` and ``dominant_category`` to sessions from the domain spans in their cells."""
     session = ["device_id", "session_start", "session_end", "event_count"]
-    cells = sessions.select(*session, cells_between(F.unix_micros("session_start"), F.unix_micros("session_end"), width))
+    cells = sessions.select(*session, session_cells(width))
     views = with_cell(spans, "span_start", width).withColumnRenamed("event_count", "views")
     domains = (
         join_lookup(views, cells, ["device_id", cell_column(width)], "domain")
@@ -54,7 +55,10 @@ def _measure_sessions(sessions: DataFrame, spans: DataFrame, categorizer: Catego
         .groupBy(*session, "category")
         .agg(F.sum("views").alias("views"), F.count("domain").alias("domains"))
         .groupBy(*session)
-        .agg(F.expr("sum(domains) AS unique_domains"), F.expr("min_by(category, (-views, category)) AS dominant_category"))
+        .agg(
+            F.sum("domains").alias("unique_domains"),
+            F.expr("min_by(category, (-views, category)) AS dominant_category"),
+        )
     )
 
 
@@ -75,11 +79,10 @@ def track_sessions(
     def update(batch: Batch, events: DataFrame) -> None:
         spans = batch.write(DOMAIN_SPANS, activity_spans(events, inactivity_minutes, ["device_id", "domain"])).rows
         before = batch.read(SESSIONS, matching=spans.select("device_id"))
-        cells = touched_cells(spans, "span_start", "span_end", width)
-        sessions = materialize(regroup_sessions(before, spans, cells, inactivity_minutes))
-        changed = sessions.where("is_changed")
+        sessions = materialize(regroup_sessions(before, spans, inactivity_minutes))
+        changed = sessions.where("has_new_events")
         measured = _measure_sessions(changed, batch.read(DOMAIN_SPANS, session_days(changed)), categorizer, width)
-        batch.write(SESSIONS, measured, deleted=before.join(sessions, list(SESSIONS.key), "left_anti"))
+        batch.write(SESSIONS, measured, deleted=replaced_sessions(sessions))
 
     return feed_store(history.select("device_id", "event_time", "domain"), store, update, interval)
 
@@ -97,4 +100,5 @@ def count_categories(
         .agg(F.count("*").alias("event_count"))
         .selectExpr("window.start AS window_start", "category", "event_count")
     )
-    return feed_store(counts, store, lambda batch, changed: batch.write(ACTIVITY, changed), interval, "update")
+    with state_partitions(history.sparkSession, _COUNT_PARTITIONS):
+        return feed_store(counts, store, lambda batch, changed: batch.write(ACTIVITY, changed), interval, "update")

@@ -7,7 +7,8 @@ grow. A micro-batch changes its tables in one commit under its own id, which mak
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -24,7 +25,9 @@ def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of Parquet files as they land in a folder."""
     return _reader(spark, schema, files_per_batch).parquet(folder)
 
@@ -38,6 +41,18 @@ def watch_memory_logs(
     return _reader(spark, schema, files_per_batch).options(**CSV_DIALECT, **options).csv(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Streams first started inside the block keep their state in ``count`` parts, not one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def feed_store(
     stream: DataFrame,
     store: Store,

@@ -50,7 +50,8 @@ ODD_DOMAINS = [
     *("WWW.News.Example:8080", "a.b.news.example", "xnews.example", "news.example.", "guest@news.example"),
     *("jobs.social.example", "x.deep.jobs.social.example", "Café.EXAMPLE", "wide.example", "high.example"),
     *("lines.example", "both.example", "other.example", "example", "unlisted.example", "www.www.twice.example"),
-    *(" code.example/ ", "http://code.example", "www.", "www.:80", ".news.example", "[2001:db8::7]:8443", "", " ", None),
+    *(" code.example/ ", "http://code.example", "www.", "www.:80", ".news.example", "[2001:db8::7]:8443"),
+    *("", " ", None),
 ]
 
 ODD_URLS = [
@@ -61,8 +62,9 @@ ODD_URLS = [
 ]
 
 ODD_TIMES = [
-    *("2025-03-14 10:00:00", "2025/03/14T10:00:00.5Z", "03/14/2025 10:00:00.123456+05:30", "\t2024-02-29 23:59:59-04:00\n"),
-    *("2025-03-14 10:00:00-00:30", "2025-02-30 10:00:00", "2025-03-14 24:00:00", "2025-03-14 10:00:60", "14/03/2025 10:00:00"),
+    *("2025-03-14 10:00:00", "2025/03/14T10:00:00.5Z", "03/14/2025 10:00:00.123456+05:30"),
+    *("\t2024-02-29 23:59:59-04:00\n", "2025-03-14 10:00:00-00:30"),
+    *("2025-02-30 10:00:00", "2025-03-14 24:00:00", "2025-03-14 10:00:60", "14/03/2025 10:00:00"),
     *("2025-03-14", "2025-03-14 10:00", "2025-3-14 10:00:00", "2025-03/14 10:00:00", "2025-03-14  10:00:00"),
     *("2025-03-14 10:00:00.1234567", "2025-03-14 10:00:00.", "2025-03-14 10:00:00+0530", "2025-03-14 10:00:00+25:00"),
     *("2025-03-14t10:00:00", "\xa02025-03-14 10:00:00", "0000-01-01 00:00:00", "sample_time", "", None),
@@ -102,7 +104,8 @@ def _feeds(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
     history, samples = [], []
     for device, seconds, domain in _views(chance):
         url = chance.choice(ODD_URLS) if chance.random() < 0.15 else f"https://{domain}/{chance.randint(1, 9)}"
-        view = (device, at(seconds), url, chance.choice(["Title", "title", "", None]), domain, chance.choice([1, 7, None]))
+        title, visit_count = chance.choice(["Title", "title", "", None]), chance.choice([1, 7, None])
+        view = (device, at(seconds), url, title, domain, visit_count)
         for _ in range(chance.choices([1, 2, 3], [20, 2, 1])[0]):
             history.append((*view, at(max(seconds, 0) + chance.choices([1, 9 * DAY], [5, 1])[0])))
         for offset in chance.choices([-5.000001, -5, -2, -2, 0, 0, 2, 2, 5, 5.000001], k=0 if device == 7 else 2):
@@ -136,7 +139,9 @@ def _exports(history: list[tuple], chance: random.Random) -> tuple[list[tuple],
 
 def _log(samples: list[tuple], chance: random.Random) -> list[tuple]:
     formats = ["%Y-%m-%d %H:%M:%S.%f", "%Y/%m/%dT%H:%M:%S.%fZ", " %m/%d/%Y %H:%M:%S.%f+00:00 "]
-    lines = [(device, time.strftime(chance.choice(formats)), *map(str, values)) for _, device, time, *values, _ in samples]
+    lines = [
+        (device, time.strftime(chance.choice(formats)), *map(str, values)) for _, device, time, *values, _ in samples
+    ]
     lines += [(12, time, "1", "1", "1", "1") for time in ODD_TIMES]
     lines += [(13, ODD_TIMES[0], *chance.sample([number, "1", "1", "1"], 4)) for number in ODD_NUMBERS]
     return [(line_id, *line) for line_id, line in enumerate(lines)]
@@ -149,7 +154,8 @@ def _forecasts(chance: random.Random) -> list[tuple]:
         device = chance.choice([1, 1, 1, 2, 3, 4, 7, 7, 9, 99])
         issued = DAY if forecast_id < 80 else chance.randrange(-1, 13) * DAY + chance.choice([9, 13, 22, 23]) * 3_600
         numbers = {name: chance.choice([-5.0, 12.5, 3_000.0, None]) for name in schemas.SERVED_FEATURES}
-        outputs = chance.choice(categories), chance.choice([0.0, 0.25, 0.7, 1.0, None]), chance.choice([numbers] * 4 + [None])
+        category, confidence = chance.choice(categories), chance.choice([0.0, 0.25, 0.7, 1.0, None])
+        outputs = category, confidence, chance.choice([numbers] * 4 + [None])
         forecasts.append((forecast_id, device, at(issued), chance.choice(["v1", "V1", "v2"]), *outputs))
     return forecasts + forecasts[::5]
 

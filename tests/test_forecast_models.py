@@ -37,7 +37,8 @@ NAMES = ["signal", "noise"]
 def echoes(spark):
     """Windows of three whose target echoes the oldest session, so a model has to look all the way back."""
     windows = np.random.default_rng(5).normal(50, 10, (800, 3, 2)).tolist()
-    rows = [(n % 7, n, at(n), window, "high" if window[0][0] > 50 else "low", window[0]) for n, window in enumerate(windows)]
+    categories = ["high" if window[0][0] > 50 else "low" for window in windows]
+    rows = [(n % 7, n, at(n), window, categories[n], window[0]) for n, window in enumerate(windows)]
     columns = """device_id long, target_session_id long, end_time timestamp, feature_vectors array<array<double>>,
         target_category string, target_features array<double>"""
     return materialize(small_table(spark, rows, columns))
@@ -66,7 +67,8 @@ def test_gradients_equal_finite_differences(architecture, layers):
     def at_weights(point):
         return network.loss_and_gradient(point, *batch, np.random.default_rng(1))
 
-    slopes = [(at_weights(weights + step)[0] - at_weights(weights - step)[0]) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(at_weights(weights + step)[0] - at_weights(weights - step)[0]) / 2e-6 for step in steps]
     assert at_weights(weights)[1] == pytest.approx(slopes, abs=1e-7)
 
 
@@ -88,7 +90,8 @@ def test_networks_learn_and_reload_with_their_best_validation_loss(lake, trainer
     predictions = prediction_stage(lake, trainer.examples, training.model).toPandas()
     errors = np.stack(predictions.predicted_features) - np.stack(predictions.actual_features)
     figures = {"mse": np.mean(errors**2), "rmse": np.mean(errors**2) ** 0.5, "mae": np.mean(abs(errors))}
-    assert lake.metrics["predictions"] == pytest.approx(figures | {"category_accuracy": predictions.category_correct.mean()})
+    figures["category_accuracy"] = predictions.category_correct.mean()
+    assert lake.metrics["predictions"] == pytest.approx(figures)
     assert predictions.category_correct.mean() > 0.9 and figures["mae"] < 3
     assert {"actual_signal", "predicted_noise"} <= set(lake.read(PREDICTIONS).columns)
 
@@ -101,12 +104,14 @@ def test_training_stops_after_the_set_number_of_epochs_without_improvement(train
 def test_an_epoch_of_several_steps_learns_too(trainer):
     training = Trainer(trainer.examples, block_rows=(110, 110), blocks_per_step=2).train(replace(QUICK, epochs=4))
     assert training.history[-1].train_loss < training.history[0].train_loss / 2
-    assert training.model.loss(trainer.examples.split("validation")) == pytest.approx(training.kept.validation_loss, rel=1e-5)
+    validation_loss = training.model.loss(trainer.examples.split("validation"))
+    assert validation_loss == pytest.approx(training.kept.validation_loss, rel=1e-5)
 
 
 def test_weights_depend_neither_on_partitions_nor_on_test_rows(echoes, trainer):
     is_test = F.col("target_session_id") >= 720
-    altered = echoes.withColumn("target_features", F.when(is_test, F.lit([9e9, 9e9])).otherwise(F.col("target_features")))
+    targets = F.when(is_test, F.lit([9e9, 9e9])).otherwise(F.col("target_features"))
+    altered = echoes.withColumn("target_features", targets)
     other = Trainer(Examples.prepare(materialize(altered.repartition(5)), 3, names=NAMES), block_rows=(320, 320))
     brief = replace(QUICK, epochs=2)
     assert other.train(brief).model.weights == pytest.approx(trainer.train(brief).model.weights, abs=1e-5)
@@ -214,7 +219,8 @@ def test_latest_forecasts_are_full_ranked_distributions(spark, fleet_dir, fleet_
 
 def test_what_if_answers_equal_lists_equally_and_explains_refusals(spark, fleet_dir):
     answers = materialize(forecasting.forecast_what_if(spark, fleet_dir))
-    first, same, reversed_list = (sorted(answers.where(f"request_id = {n}").drop("request_id").collect()) for n in range(3))
+    answered = (answers.where(f"request_id = {request}").drop("request_id") for request in range(3))
+    first, same, reversed_list = (sorted(rows.collect()) for rows in answered)
     assert first == same != reversed_list
     assert {row.status for row in first} == {"ok"} and sum(row.probability for row in first) <= 1 + 1e-9
     statuses = ["bad_length"] * 4 + ["unknown_category"] * 2
@@ -231,7 +237,7 @@ def test_ridge_equals_a_least_squares_solution(spark, fleet_dir, fleet_examples)
     padded = np.vstack([inputs[is_train], np.eye(160)]), np.vstack([outputs[is_train] - level, np.zeros((160, 32))])
     expected = (inputs[is_test] @ np.linalg.lstsq(*padded)[0] + level) * scale + mean
 
-    result = forecasting.forecast_features_linear(spark, fleet_dir).toPandas().sort_values(["device_id", "target_session_id"])
+    result = forecasting.forecast_features_linear(spark, fleet_dir).orderBy("device_id", "target_session_id").toPandas()
     assert np.stack(result.predicted_features) == pytest.approx(expected, rel=1e-7, abs=1e-7)
     errors = forecasting.forecast_feature_errors(spark, fleet_dir).toPandas().sort_values("feature_index")
     assert errors.mae.to_numpy() == pytest.approx(abs(expected - targets[is_test]).mean(axis=0), abs=1e-6)

@@ -47,7 +47,11 @@ def test_normalize_domain_applies_each_step_once(spark):
 
 def test_origin_drops_user_info_and_everything_after_the_host(spark):
     # The user name and password are made up.
-    cases = {"HTTP://ann:p@ss@Host.example:81/a@b": "HTTP://Host.example:81", "a://h?x=@y": "a://h", "about:blank": None}
+    cases = {
+        "HTTP://ann:p@ss@Host.example:81/a@b": "HTTP://Host.example:81",
+        "a://h?x=@y": "a://h",
+        "about:blank": None,
+    }
     check(spark, urls.url_origin, cases)
 
 
@@ -73,12 +77,17 @@ def test_parse_instant_reads_three_date_orders_and_zones(spark):
         "03/04/2025 10:00:00.000001+05:30": utc(2025, 3, 4, 4, 30, 0, 1),
         "2024-02-29T23:00:00-04:00": utc(2024, 3, 1, 3),
     }
-    invalid = ["2025-02-29 10:00:00", "2025-03-04 24:00:00", "13/04/2025 10:00:00", "2025-03-04", "2025-03-04 10:00:00 Z"]
+    unreal = ["2025-02-29 10:00:00", "2025-03-04 24:00:00", "13/04/2025 10:00:00"]
+    invalid = [*unreal, "2025-03-04", "2025-03-04 10:00:00 Z"]
     check(spark, text.parse_instant, valid | dict.fromkeys([*invalid, "", None]))
 
 
 def test_browser_time_is_converted_to_the_microsecond(spark):
-    cases = {11_644_473_600_000_000: utc(1970, 1, 1), 13_385_520_000_000_001: utc(2025, 3, 4, 0, 0, 0, 1), -(2**63): None}
+    cases = {
+        11_644_473_600_000_000: utc(1970, 1, 1),
+        13_385_520_000_000_001: utc(2025, 3, 4, 0, 0, 0, 1),
+        -(2**63): None,
+    }
     check(spark, times.from_browser_time, cases, "bigint")
 
 

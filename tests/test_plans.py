@@ -85,7 +85,7 @@ def test_the_site_list_reports_rejected_domains(lake, fleet, fleet_dir):
     [
         (lambda samples: samples.limit(0), "is empty"),
         (lambda samples: samples.drop("sample_time"), "lacks the columns sample_time"),
-        (lambda samples: samples.withColumn("sample_time", F.expr("if(device_id = 8, NULL, sample_time)")), "1 rows without"),
+        (lambda rows: rows.withColumn("sample_time", F.expr("if(device_id = 8, NULL, sample_time)")), "1 rows without"),
         (lambda samples: shifted(samples, "sample_time", 100 * 365 * 86_400), "do not overlap"),
         (lambda samples: samples.withColumn("device_id", F.lit(404)), "no page view has a memory sample"),
     ],
@@ -120,7 +120,8 @@ def test_incomplete_sessions_are_set_aside_with_their_null_columns(lake, fleet):
     complete = screen_sessions(lake, fleet.stored_features)
     aside = lake.read(datasets.INCOMPLETE_SESSIONS)
     assert complete.count() + aside.count() == fleet.stored_features.count()
-    assert aside.where("device_id = 9 AND session_id = 1").first().null_columns.endswith("max_domain_repeats, top_domain_share")
+    without_domains = aside.where("device_id = 9 AND session_id = 1").first()
+    assert without_domains.null_columns.endswith("max_domain_repeats, top_domain_share")
 
 
 def test_the_dashboard_counts_missing_and_damaged_tables_as_empty(lake, fleet):
@@ -134,7 +135,8 @@ def test_the_dashboard_counts_missing_and_damaged_tables_as_empty(lake, fleet):
 
 def test_the_command_line_runs_tunes_and_forecasts(spark, fleet_dir, tmp_path, capsys):
     config = tmp_path / "run.toml"
-    config.write_text(f'input_dir = "{fleet_dir}"\n[locations]\nroot = "{tmp_path}/lake"\ngold = "{tmp_path}/out"\n{BRIEF_TOML}')
+    locations = f'[locations]\nroot = "{tmp_path}/lake"\ngold = "{tmp_path}/out"'
+    config.write_text(f'input_dir = "{fleet_dir}"\n{locations}\n{BRIEF_TOML}')
     assert cli.main(["forecast", str(config)]) == 1
     for command in ("run", "tune", "forecast", "status"):
         assert cli.main([command, str(config)]) == 0
@@ -150,7 +152,8 @@ def test_the_command_line_runs_tunes_and_forecasts(spark, fleet_dir, tmp_path, c
     profile = spark.read.csv(lake.path(datasets.SEGMENT_PROFILE), header=True, inferSchema=True)
     assert profile.agg(F.sum("session_count")).first()[0] == segments.count()
     records = {row.stage: row for row in lake.runs().collect()}
-    assert {"run", "align", "categorize", "sessions", "training", "tuning", "predictions", "recommendations"} <= set(records)
+    assert {"run", "align", "categorize", "sessions"} <= set(records)
+    assert {"training", "tuning", "predictions", "recommendations"} <= set(records)
     assert set(json.loads(records["segments"].metrics["quality_by_k"])) == {"2", "3"}
 
 

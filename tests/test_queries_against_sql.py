@@ -90,6 +90,7 @@ STATEMENTS = {
     recommendations.recommendation_summary: recommendations.RECOMMENDATION_SUMMARY_SQL,
     recommendations.advice_cards: recommendations.ADVICE_CARDS_SQL,
     recommendations.dominant_site_advice: recommendations.DOMINANT_SITES_SQL,
+    runs.exports_to_gold_resume: runs.EXPORT_FEATURES_SQL,
     runs.dashboard_kpis: runs.HEADLINE_FIGURES_SQL,
     runs.eda_summary: runs.HISTORY_OVERVIEW_SQL,
 }

@@ -27,7 +27,8 @@ def numbers(spark, *values):
 
 def test_histogram_of_one_value_and_of_none(spark):
     counted = {"n": F.count("*")}
-    assert_rows(histogram(numbers(spark, 3.0, 3.0, None), F.col("x"), 2, **counted), [(0, 2.5, 3.0, 0), (1, 3.0, 3.5, 2)])
+    widened = [(0, 2.5, 3.0, 0), (1, 3.0, 3.5, 2)]
+    assert_rows(histogram(numbers(spark, 3.0, 3.0, None), F.col("x"), 2, **counted), widened)
     assert_rows(histogram(numbers(spark, None), F.col("x"), 2, **counted), [])
 
 
@@ -44,7 +45,8 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
 
 def test_equal_readings_give_no_correlation_despite_float_noise(spark):
     readings = [(1, at(hour * 3_600), 0.1) for hour, views in enumerate([1, 3, 7]) for _ in range(views)]
-    aligned = small_table(spark, [*readings, (2, at(0), None)], "device_id long, event_time timestamp, usage_percent double")
+    columns = "device_id long, event_time timestamp, usage_percent double"
+    aligned = small_table(spark, [*readings, (2, at(0), None)], columns)
     assert_rows(memory.activity_correlation(aligned), [(1, 3, None), (2, 0, None)])
 
 
@@ -52,7 +54,8 @@ def test_the_forecast_ranks_first_unless_a_sole_habit_ties_with_it(spark):
     habits = [(1, "Work")] * 3 + [(2, "Work")] * 6 + [(2, "News")] * 3 + [(2, "Mail")] * 3 + [(3, "Work")] * 2
     catalog = category_catalog(small_table(spark, habits, "device_id long, dominant_category string"))
     asked = [(1, 1, "Games"), (2, 2, "Games"), (3, 3, "Work"), (4, 2, None)]
-    ranked = recommend(small_table(spark, asked, "id long, device_id long, predicted_category string"), catalog, "id", 3)
+    served = small_table(spark, asked, "id long, device_id long, predicted_category string")
+    ranked = recommend(served, catalog, "id", 3)
     expected = [
         (1, 1, "Work", 1.0, HABIT_REASON),
         (1, 2, "Games", 1.0, FORECAST_REASON),
@@ -64,7 +67,8 @@ def test_the_forecast_ranks_first_unless_a_sole_habit_ties_with_it(spark):
 
 
 def test_summary_of_no_recommendations(spark):
-    assert_rows(forecasts.recommendation_summary(small_table(spark, [], schemas.RECOMMENDATIONS)), [(0, 0, 0, None, None)])
+    none = small_table(spark, [], schemas.RECOMMENDATIONS)
+    assert_rows(forecasts.recommendation_summary(none), [(0, 0, 0, None, None)])
 
 
 @pytest.mark.parametrize(("count", "sizes"), [(1, [1, 0, 0]), (3, [2, 0, 1]), (19, [15, 2, 2])])
@@ -84,8 +88,10 @@ def test_split_shares_must_leave_a_test_set(spark):
 def test_distinct_counts_are_within_five_percent(spark, request, folder):
     tables = request.getfixturevalue(folder)
     _, exact = run_sql(
-        """SELECT coalesce(day::VARCHAR, 'all'), count(*), count(DISTINCT domain), count(DISTINCT url), count(DISTINCT title)
-        FROM (SELECT *, make_timestamp(epoch_us(event_time))::DATE AS day FROM browser_history) GROUP BY ROLLUP (day)""",
+        """SELECT coalesce(day::VARCHAR, 'all'), count(*),
+            count(DISTINCT domain), count(DISTINCT url), count(DISTINCT title)
+        FROM (SELECT *, make_timestamp(epoch_us(event_time))::DATE AS day FROM browser_history)
+        GROUP BY ROLLUP (day)""",
         tables,
     )
     for estimate, truth in zip(sorted(approx_distinct_counts(spark, tables).collect()), sorted(exact), strict=True):

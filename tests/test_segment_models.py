@@ -34,7 +34,8 @@ def labelled(fleet_dir) -> tuple[np.ndarray, np.ndarray]:
 def vector_table(spark, vectors, labels=None):
     labels = np.zeros(len(vectors), int) if labels is None else labels
     rows = [(n % 2, n, int(label), list(map(float, vector))) for n, (vector, label) in enumerate(zip(vectors, labels))]
-    return materialize(small_table(spark, rows, "device_id long, session_id long, segment_id long, features array<double>"))
+    columns = "device_id long, session_id long, segment_id long, features array<double>"
+    return materialize(small_table(spark, rows, columns))
 
 
 def blobs(sizes, spread=1.0):
@@ -64,7 +65,8 @@ def exact_quality(vectors, labels):
     spreads = [np.linalg.norm(group - group.mean(axis=0), axis=1).mean() for group in groups]
     inertia, k = sum(len(group) * group.var(axis=0).sum() for group in groups), len(groups)
     worst = [
-        max((spreads[i] + spreads[j]) / np.linalg.norm(centres[i] - centres[j]) for j in range(k) if j != i) for i in range(k)
+        max((spreads[i] + spreads[j]) / np.linalg.norm(centres[i] - centres[j]) for j in range(k) if j != i)
+        for i in range(k)
     ]
     between = len(vectors) * vectors.var(axis=0).sum() - inertia
     return float(inertia), float(np.mean(worst)), float(between * (len(vectors) - k) / (inertia * (k - 1)))
@@ -92,7 +94,8 @@ def test_sums_are_merged_in_a_tree(spark, monkeypatch):
 
 
 def test_scaler_gives_unit_variance_and_zeros_for_constants(spark, tmp_path):
-    rows = small_table(spark, [(1.0, 0.1, True), (2.0, 0.1, False), (6.0, 0.1, False)], "x double, flat double, flag boolean")
+    values = [(1.0, 0.1, True), (2.0, 0.1, False), (6.0, 0.1, False)]
+    rows = small_table(spark, values, "x double, flat double, flag boolean")
     Scaler.fit(rows, rows.columns).save(spark, f"{tmp_path}/scaler.json")
     scaled = np.array(rows.select(Scaler.load(spark, f"{tmp_path}/scaler.json").vector()).collect())[:, 0]
     assert scaled.mean(axis=0) == pytest.approx(0) and scaled.var(axis=0) == pytest.approx([1, 0, 1])
@@ -115,7 +118,8 @@ def test_components_centre_their_input_and_survive_saving(spark, tmp_path):
     table = vector_table(spark, vectors)
     Components.fit(table).first(2).save(spark, f"{tmp_path}/components.json")
     placed = table.orderBy("session_id").select(Components.load(spark, f"{tmp_path}/components.json").coordinates())
-    assert np.array(placed.collect())[:, 0] == pytest.approx(principal_coordinates(vectors - vectors.mean(axis=0))[0][:, :2])
+    expected, _ = principal_coordinates(vectors - vectors.mean(axis=0))
+    assert np.array(placed.collect())[:, 0] == pytest.approx(expected[:, :2])
 
 
 def test_scatter_lies_on_the_first_two_components(spark, fleet_dir, labelled):
@@ -128,11 +132,13 @@ def test_scatter_lies_on_the_first_two_components(spark, fleet_dir, labelled):
 
 def test_quality_indices_are_exact(spark, fleet_dir, labelled):
     vectors, labels = labelled
-    assert_rows(segments.cluster_quality(spark, fleet_dir), [(len(labels), len(set(labels)), *exact_quality(*labelled))])
+    expected = (len(labels), len(set(labels)), *exact_quality(*labelled))
+    assert_rows(segments.cluster_quality(spark, fleet_dir), [expected])
     estimates = segments.approx_segment_silhouette(spark, fleet_dir).collect()
     scores = exact_silhouettes(vectors, labels)
     for segment, count, estimate in estimates:
-        assert (count, estimate) == pytest.approx((np.sum(labels == segment), scores[labels == segment].mean()), abs=1e-6)
+        assert count == np.sum(labels == segment)
+        assert estimate == pytest.approx(scores[labels == segment].mean(), abs=1e-6)
 
 
 def test_undefined_measures_are_null(spark):
@@ -155,8 +161,8 @@ def test_estimated_silhouettes_hold_for_large_small_and_single_segments(spark):
 def test_device_silhouettes_do_not_depend_on_the_tile_size(spark):
     vectors, labels = blobs([40, 25, 1], spread=3.0)
     expected = [
-        (device, 33, len(set(labels[device::2])), float(exact_silhouettes(vectors[device::2], labels[device::2]).mean()))
-        for device in (0, 1)
+        (device, 33, len(set(labels[own])), float(exact_silhouettes(vectors[own], labels[own]).mean()))
+        for device, own in enumerate([np.s_[0::2], np.s_[1::2]])
     ]
     assert_rows(device_silhouettes(vector_table(spark, vectors, labels), block_sessions=7), expected)
 
@@ -188,10 +194,12 @@ def test_sweep_and_segmentation_agree_with_independent_fits(spark, fleet_dir, la
     result = in_key_order(segments.segment_sessions(spark, fleet_dir))
     labels = result.segment_id.to_numpy()
     assert set(labels) == set(range(chosen.k))
-    assert (chosen.inertia, chosen.davies_bouldin, chosen.calinski_harabasz) == pytest.approx(exact_quality(vectors, labels))
+    measures = chosen.inertia, chosen.davies_bouldin, chosen.calinski_harabasz
+    assert measures == pytest.approx(exact_quality(vectors, labels))
     assert chosen.silhouette == pytest.approx(exact_silhouettes(vectors, labels).mean(), abs=1e-6)
     means = np.array([vectors[labels == label].mean(axis=0) for label in range(chosen.k)])
-    assert result.distance_to_centroid.to_numpy() == pytest.approx(np.linalg.norm(vectors - means[labels], axis=1), abs=0.05)
+    from_means = np.linalg.norm(vectors - means[labels], axis=1)
+    assert result.distance_to_centroid.to_numpy() == pytest.approx(from_means, abs=0.05)
 
 
 def test_sweep_finds_planted_groups_in_more_rows_than_it_seeds_from(spark):

@@ -22,7 +22,7 @@ def lopsided(spark):
     chance = random.Random(1)
     keys = ["hot"] * 2_400 + [None] * 300 + [f"cold-{number}" for number in range(100)] * 3
     rows = [
-        (key, chance.choice([50, chance.randrange(100), chance.randrange(100)]), row_id, chance.choice([row_id] + [None] * 30))
+        (key, chance.choice([50, *chance.choices(range(100), k=2)]), row_id, chance.choice([row_id] + [None] * 30))
         for row_id, key in enumerate(keys)
     ]
     return materialize(small_table(spark, rows, "key string, time bigint, id bigint, value bigint").repartition(3))

@@ -65,6 +65,16 @@ def test_every_log_line_is_either_read_or_quarantined(spark, tmp_path):
     assert_rows(set_aside, [("2", lines[2]), ("3", lines[3]), ("x", None), ("5", lines[5])])
 
 
+def test_files_straight_from_a_logger_take_their_device_from_the_folder(spark, tmp_path):
+    header = "timestamp,total_mb,used_mb,available_mb,usage_percent\n"
+    for device in (1, 2):
+        (tmp_path / f"device_id={device}").mkdir()
+        (tmp_path / f"device_id={device}/log.csv").write_text(header + "2025-03-03 00:00:01,8,4,4,50\n" * device)
+    readings = valid_readings(parse_lines(read_memory_log(spark, str(tmp_path)))).collect()
+    assert sorted(row.device_id for row in readings) == [1, 2, 2]
+    assert len({row.line_id for row in readings}) == 3
+
+
 def test_a_missing_log_file_or_column_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_memory_log(spark, f"{tmp_path}/log.csv")
@@ -93,7 +103,8 @@ def test_browser_databases_give_each_visit_once_as_last_uploaded(spark, tmp_path
     _write_database(uploads / "device_id=2/monday", 1_000, "other", [(1, 1, 50)])
     _write_database(uploads / "device_id=3/monday", 1_000, "unused", [])
     visits = [(1, 1, 10, "old"), (2, 1, 21, "new"), (1, 2, 50, "other")]
-    expected = [(visit, device, at(time), "https://A.example/x", title, "A.example", 3) for visit, device, time, title in visits]
+    url = "https://A.example/x"
+    expected = [(visit, device, at(time), url, title, "A.example", 3) for visit, device, time, title in visits]
     assert_rows(Inputs(spark, tmp_path).exported_history, expected)
 
 

@@ -22,7 +22,8 @@ from tests.fleet import at
 
 def events(spark, *rows):
     """Page views of one device from (seconds, domain) pairs."""
-    return small_table(spark, [(n, 1, at(time), domain, n + 1) for n, (time, domain) in enumerate(rows)], schemas.EVENTS)
+    views = [(n, 1, at(time), domain, n + 1) for n, (time, domain) in enumerate(rows)]
+    return small_table(spark, views, schemas.EVENTS)
 
 
 def samples(spark, *rows):
@@ -107,7 +108,8 @@ def test_features_of_a_worked_example(spark):
 
 
 def test_next_session_starts_strictly_later_even_within_one_cell(spark):
-    sessions = small_table(spark, [(1, at(t), t) for t in (60, 200, 90_000)], "device_id long, session_start timestamp, s int")
+    starts = [(1, at(time), time) for time in (60, 200, 90_000)]
+    sessions = small_table(spark, starts, "device_id long, session_start timestamp, s int")
     asked = [(time, 1, at(time)) for time in (-5_000, 59, 60, 200, 90_000)]
     forecasts = small_table(spark, asked, "forecast_id long, device_id long, issued_at timestamp")
     matched = with_next_session(forecasts, sessions).select("forecast_id", "target.s")

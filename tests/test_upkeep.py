@@ -71,7 +71,10 @@ def test_a_new_lookup_rewrites_only_the_events_that_it_changes(store, fleet, fle
     lookup = site_lookup(fleet.site_list)
     recategorize.add_events(store, "history", fleet.history, lookup.where("domain NOT LIKE '%jobs.social.example'"))
     report = recategorize.apply_lookup(store, "jobs", lookup)
-    changes = [("jobs.social.example", "Social Media", "Work"), ("x.deep.jobs.social.example", "Social Media", "social media")]
+    changes = [
+        ("jobs.social.example", "Social Media", "Work"),
+        ("x.deep.jobs.social.example", "Social Media", "social media"),
+    ]
     assert_rows(report.select("domain", "old_category", "new_category").distinct(), changes)
     assert_rows(recategorize.apply_lookup(store, "jobs", lookup), report)
     assert_rows(recategorize.apply_lookup(store, "jobs again", lookup), [])
@@ -141,7 +144,8 @@ def test_late_views_count_in_their_own_hour(stream, fleet):
 
 def test_late_samples_raise_and_update_alerts(stream, fleet, fleet_dir):
     alerts = """
-        SELECT device_id, to_timestamp(floor(epoch_us(sample_time) / 3e8) * 300) AS window_start, count(*) AS sample_count,
+        SELECT device_id, to_timestamp(floor(epoch_us(sample_time) / 3e8) * 300) AS window_start,
+            count(*) AS sample_count,
             count(*) FILTER (usage_percent > 75) AS heavy_samples, max(usage_percent) AS max_usage_percent,
             avg(used_mb) AS avg_used_mb
         FROM ram_usage GROUP BY 1, 2 HAVING heavy_samples > 0"""
