@@ -13,6 +13,7 @@ from tabtrail.operators.skew import with_neighbours
 from tabtrail.operators.timeline import CELL_WIDTH, DEVICE, cell_column, cells_between, with_cell
 from tabtrail.operators.validation import require_columns
 from tabtrail.sources.schemas import MEMORY_COLUMNS
+from tabtrail.sources.tables import small_table
 
 _TRIAL_EVENTS = 256
 
@@ -72,10 +73,10 @@ def has_any_match(events: DataFrame, samples: DataFrame, tolerance_seconds: floa
     Trying a few events almost always settles it without a shuffle; otherwise all of them are aligned.
     """
     tolerance = tolerance_micros(tolerance_seconds)
-    at, measured_at = F.unix_micros("event_time"), F.unix_micros("sample_time")
-    few = events.limit(_TRIAL_EVENTS).select(
-        F.col("device_id").alias("event_device"), "event_time", cells_between(at - tolerance, at + tolerance, tolerance)
-    )
+    at, measured_at = F.col("event_micros"), F.unix_micros("sample_time")
+    first_events = events.select("device_id", F.unix_micros("event_time")).take(_TRIAL_EVENTS)
+    few = small_table(events.sparkSession, first_events, "event_device bigint, event_micros bigint")
+    few = few.select("*", cells_between(at - tolerance, at + tolerance, tolerance))
     in_reach = floor_to(measured_at, tolerance) == F.col(cell_column(tolerance))
     is_near = F.expr("device_id = event_device") & in_reach & (F.abs(measured_at - at) <= tolerance)
     if not samples.join(F.broadcast(few), is_near, "left_semi").isEmpty():

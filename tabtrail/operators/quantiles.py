@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.operators.skew import join_lookup, with_running_sums
+from tabtrail.operators.tallies import for_each_label
 from tabtrail.sources.scratch import materialize
 
 FENCE_FACTOR = 1.5
@@ -65,8 +66,7 @@ def describe(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    every_measure = rows.sparkSession.range(1).select(F.explode(F.lit(list(measures))).alias("measure"))
-    return every_measure.join(statistics, "measure", "left").fillna(0, ["value_count"])
+    return for_each_label(statistics, "measure", list(measures), ["value_count"])
 
 
 def _fences(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,6 +18,12 @@ def on_axis(counts: DataFrame, axis: str, size: int, zero: Sequence[str]) -> Dat
     return ticks.join(counts, axis, "left").fillna(0, list(zero))
 
 
+def for_each_label(counts: DataFrame, column: str, labels: Sequence[str], zero: Sequence[str]) -> DataFrame:
+    """Give each of the ``labels`` a row, if it has none; in added rows the ``zero`` columns are 0."""
+    wanted = counts.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(labels))).alias(column))
+    return wanted.join(counts, column, "full").fillna(0, list(zero))
+
+
 def histogram(rows: DataFrame, value: Column, bins: int, **counts: Column) -> DataFrame:
     """Equal-width bins from the smallest to the largest non-null value; no rows if there is none.
 

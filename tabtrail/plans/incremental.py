@@ -66,7 +66,8 @@ def sync_features(
     """Apply one delivery of both feeds to ``FEATURES``, unless that is done already. Tells whether it was applied.
 
     Only sessions that the new rows reach are measured again. Later sessions of the same device may get a new
-    id, sessions that were swallowed are deleted, and all other rows stay where they are.
+    id, sessions that were swallowed are deleted, and all other rows stay where they are. A store must be
+    given the same tolerance and threshold throughout its life.
     """
     return store.apply(
         delivery_name,

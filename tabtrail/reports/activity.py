@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabtrail.functions.times import DAY_NAMES, utc_date, utc_hour, utc_weekday
@@ -18,7 +18,7 @@ def _events_and_starts(history: DataFrame, inactivity_minutes: float) -> DataFra
     return history.selectExpr("device_id", "event_time", "false AS is_start").union(starts)
 
 
-def _both_counts() -> list:
+def _both_counts() -> list[Column]:
     return [F.expr("count_if(NOT is_start) AS event_count"), F.expr("count_if(is_start) AS session_count")]
 
 

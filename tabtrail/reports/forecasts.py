@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabtrail.operators.outcomes import served_forecasts, with_next_session
@@ -84,7 +84,7 @@ def naive_baselines(examples: DataFrame) -> DataFrame:
     test = examples.where("split_name = 'test'")
     previous = F.lag("target_category").over(Window.partitionBy("device_id").orderBy("end_time"))
 
-    def score(baseline: str, guess, shown) -> DataFrame:
+    def score(baseline: str, guess: Column, shown: Column) -> DataFrame:
         return (
             test.withColumn("guess", guess)
             .agg(F.count("guess").alias("scored_count"), F.expr("count_if(guess = target_category) AS correct_count"))

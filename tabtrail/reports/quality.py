@@ -9,6 +9,7 @@ from tabtrail.functions.text import is_blank
 from tabtrail.functions.vectors import is_finite
 from tabtrail.operators.categories import Categorizer, coverage_figures
 from tabtrail.operators.features import NUMERIC_FEATURES
+from tabtrail.operators.tallies import for_each_label
 from tabtrail.sources.memory_log import parse_lines
 
 
@@ -106,7 +107,7 @@ def feature_audit(features: DataFrame) -> DataFrame:
         F.count("*").alias("sessions"),
         *(F.expr(f"count_if(NOT {is_finite(name)}) AS {name}") for name in NUMERIC_FEATURES),
     )
-    return (
+    per_feature = (
         per_device.unpivot("sessions", list(NUMERIC_FEATURES), "feature", "bad")
         .groupBy("feature")
         .agg(
@@ -114,5 +115,6 @@ def feature_audit(features: DataFrame) -> DataFrame:
             F.sum("bad").alias("bad_sessions"),
             F.expr("count_if(bad > 0) AS bad_devices"),
         )
-        .selectExpr("*", "bad_sessions = 0 AS is_usable")
     )
+    audit = for_each_label(per_feature, "feature", NUMERIC_FEATURES, per_feature.columns[1:])
+    return audit.selectExpr("*", "bad_sessions = 0 AS is_usable")

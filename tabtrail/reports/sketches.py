@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabtrail.errors import require_setting
 from tabtrail.functions.times import utc_date
+from tabtrail.operators.tallies import for_each_label
 from tabtrail.sources.tables import small_table
 
 # 2^15 registers: a standard error of 0.6% for 16 KB per sketch.
@@ -30,7 +31,7 @@ def distinct_counts(history: DataFrame) -> DataFrame:
         F.expr(f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {_HLL_LOG_REGISTERS}) AS {name}")
         for name in _COUNTED
     ]
-    return (
+    estimates = (
         history.groupBy(utc_date("event_time").alias("date"))
         .agg(F.count("*").alias("views"), *sketches)
         .selectExpr("*", "explode(array(string(date), 'all')) AS period_label")
@@ -40,6 +41,7 @@ def distinct_counts(history: DataFrame) -> DataFrame:
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}s") for name in _COUNTED),
         )
     )
+    return for_each_label(estimates, "period_label", ["all"], estimates.columns[1:])
 
 
 def usage_quantiles(samples: DataFrame, percent_points: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:

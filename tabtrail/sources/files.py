@@ -25,12 +25,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, hidden ones left out; none if the folder is absent."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern, hidden ones left out; none if the folder is absent."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
+    names = (status.getPath().getName() for status in file_system.globStatus(location) or [])
     return sorted(name for name in names if not name.startswith("."))
 
 

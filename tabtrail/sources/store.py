@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabtrail.errors import TabtrailError
 from tabtrail.functions.times import epoch_day
 from tabtrail.sources import files
 from tabtrail.sources.scratch import scratch_scope
@@ -114,9 +115,8 @@ class Batch(Snapshot):
 
     def _store(self, table: Table, rows: DataFrame) -> _Part:
         folder, seen = f"{table.name}/{self._version:010d}-{uuid.uuid4().hex}", Observation()
-        rows.observe(seen, F.count("*").alias("rows"), F.collect_set("_day").alias("days")).write.parquet(
-            f"{self._root}/{folder}"
-        )
+        observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set("_day").alias("days"))
+        observed.write.parquet(f"{self._root}/{folder}")
         return _Part(folder, seen.get["rows"], sorted(seen.get["days"]))
 
     def _merge_recent(self, table: Table, parts: list[_Part]) -> list[_Part]:
@@ -141,10 +141,12 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table as of the latest commit."""
-        return Snapshot(self.spark, self.root, self._live_parts(files.list_names(self.spark, self._log))).read(table)
+        self._catch_up()
+        return Snapshot(self.spark, self.root, self._live_parts()).read(table)
 
     def is_done(self, batch_name: str) -> bool:
         """Whether a batch of this name has been committed."""
+        self._catch_up()
         record = f"{quote(batch_name, safe='')}.json"
         return any(commit.split("-", 1)[1] == record for commit in reversed(self._commits))
 
@@ -152,15 +154,20 @@ class Store:
         """Run ``change`` and commit what it wrote, unless the batch is done already. Tells whether it ran."""
         if self.is_done(batch_name):
             return False
-        parts, version = self._live_parts(self._commits), len(self._commits)
+        parts, version = self._live_parts(), len(self._commits)
         with scratch_scope(self.spark):
             change(Batch(self.spark, self.root, parts, version))
-        commit = f"{version:010d}-{quote(batch_name, safe='')}.json"
+        self._catch_up()
+        if len(self._commits) != version:
+            raise TabtrailError(f"another writer changed {self.root} while {batch_name} was being applied")
         live = {table: [asdict(part) for part in folders] for table, folders in parts.items()}
-        files.publish_json(self.spark, f"{self._log}/{commit}", live)
-        self._commits.append(commit)
+        files.publish_json(self.spark, f"{self._log}/{version:010d}-{quote(batch_name, safe='')}.json", live)
         return True
 
-    def _live_parts(self, commits: list[str]) -> dict[str, list[_Part]]:
-        live = files.read_json(self.spark, f"{self._log}/{commits[-1]}") if commits else {}
+    def _catch_up(self) -> None:
+        while following := files.list_names(self.spark, self._log, f"{len(self._commits):010d}-*"):
+            self._commits.append(following[0])
+
+    def _live_parts(self) -> dict[str, list[_Part]]:
+        live = files.read_json(self.spark, f"{self._log}/{self._commits[-1]}") if self._commits else {}
         return {table: [_Part(**part) for part in parts] for table, parts in live.items()}

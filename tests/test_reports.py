@@ -14,7 +14,7 @@ from tabtrail.operators.recommend import FORECAST_REASON, HABIT_REASON, category
 from tabtrail.operators.tallies import histogram
 from tabtrail.queries.activity import approx_distinct_counts
 from tabtrail.queries.memory import approx_ram_quantiles
-from tabtrail.reports import forecasts, memory, sketches
+from tabtrail.reports import activity, forecasts, memory, quality, sketches
 from tabtrail.sources import schemas
 from tabtrail.sources.tables import small_table
 from tests.comparison import assert_rows, run_sql
@@ -66,6 +66,14 @@ def test_the_forecast_ranks_first_unless_a_sole_habit_ties_with_it(spark):
     assert_rows(ranked.drop("device_id", "predicted_category"), expected)
 
 
+def test_fixed_rows_are_there_for_an_empty_history(spark):
+    history = small_table(spark, [], schemas.BROWSER_HISTORY)
+    features = small_table(spark, [], schemas.SESSION_FEATURES)
+    assert_rows(activity.hourly_activity(history), [(hour, 0, 0) for hour in range(24)])
+    assert_rows(sketches.distinct_counts(history), [("all", 0, 0, 0, 0)])
+    assert_rows(quality.feature_audit(features).drop("feature"), [(0, 0, 0, True)] * 28)
+
+
 def test_summary_of_no_recommendations(spark):
     none = small_table(spark, [], schemas.RECOMMENDATIONS)
     assert_rows(forecasts.recommendation_summary(none), [(0, 0, 0, None, None)])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabtrail.errors import DataValidationError, MissingInputError, SettingError
+from tabtrail.errors import DataValidationError, MissingInputError, SettingError, TabtrailError
 from tabtrail.functions.times import BROWSER_EPOCH_OFFSET
 from tabtrail.sources import files, schemas, scratch, store
 from tabtrail.sources.inputs import Inputs
@@ -163,6 +163,15 @@ def test_a_batch_that_fails_halfway_is_invisible_and_can_be_retried(spark, tmp_p
     assert_rows(target.read(notes), [(at(5 * DAY), "whole")])
 
 
+def test_a_second_writer_cannot_undo_a_commit(spark, tmp_path, notes):
+    one, other = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    put(one, notes, "a", {1: "one"})
+    put(other, notes, "b", {2: "other"})
+    with pytest.raises(TabtrailError, match="another writer"):
+        one.apply("c", lambda batch: put(other, notes, "d", {3: "in between"}))
+    assert one.read(notes).count() == 3
+
+
 def test_reads_by_day_skip_the_other_folders(spark, tmp_path, notes):
     target = Store(spark, str(tmp_path))
     put(target, notes, "a", {1: "early"})
