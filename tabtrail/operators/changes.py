@@ -19,6 +19,12 @@ def touched_cells(rows: DataFrame, first: str, last: str, width: int, margin: in
     return rows.select("device_id", cells_between(F.unix_micros(first) - margin, F.unix_micros(last) + margin, width))
 
 
+def widened(cells: DataFrame, width: int) -> DataFrame:
+    """The cells and their neighbours on both sides."""
+    cell = F.col(cell_column(width))
+    return cells.select("device_id", cells_between(cell - width, cell + width, width))
+
+
 def within_cells(rows: DataFrame, time: str, row_id: str, cells: DataFrame, width: int) -> DataFrame:
     """The rows that fall into one of the ``touched_cells``."""
     keys = ["device_id", cell_column(width)]

@@ -162,7 +162,7 @@ def events_from_feeds(
     width = session_cell_width(inactivity_minutes)
     events = with_cell(history, "event_time", width)
     aligned = align_nearest(events, samples, tolerance_seconds, _MEMORY_INPUTS, cell_width=width)
-    return sessionize(categorizer.categorize(aligned), inactivity_minutes).drop(cell_column(width))
+    return categorizer.categorize(sessionize(aligned, inactivity_minutes).drop(cell_column(width)))
 
 
 def is_complete() -> Column:

@@ -8,7 +8,7 @@ step, so that a session of any size is never gathered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tabtrail.operators.sessions import SESSION_KEY
 from tabtrail.operators.skew import is_small, lane_rows
 from tabtrail.sources.scratch import materialize
 
-BLOCK_EVENTS = 4_096
+BLOCK_EVENTS = 1_024
 
 Measures = Mapping[str, tuple[str, str]]
 
@@ -36,10 +36,11 @@ def summarize_sessions(events: DataFrame, measures: Measures) -> DataFrame:
     if is_small(events):
         return _finish_in_place(_pack(events, measures, "0"), merges)
     size = min(BLOCK_EVENTS, lane_rows(events.sparkSession))
-    blocks = materialize(_pack(events, measures, f"session_event_index div {size}"))
-    is_whole_session = F.expr(f"block = 0 AND event_count < {size}")
-    short = _finish_in_place(blocks.where(is_whole_session), merges)
-    return short.unionByName(_merge_blocks(blocks.where(~is_whole_session), merges))
+    blocks = _pack(events, measures, f"session_event_index div {size}")
+    unfinished = F.expr(f"if(block = 0 AND event_count < {size}, NULL, (block, domain_list, gap_list, categories))")
+    stored = materialize(_finish_in_place(blocks.withColumn("unfinished", unfinished), [*merges, "unfinished"]))
+    long_blocks = stored.where("unfinished.block IS NOT NULL").select(*SESSION_KEY, *merges, "unfinished.*")
+    return stored.where("unfinished.block IS NULL").drop("unfinished").unionByName(_merge_blocks(long_blocks, merges))
 
 
 def _pack(events: DataFrame, measures: Measures, block: str) -> DataFrame:
@@ -57,7 +58,7 @@ def _pack(events: DataFrame, measures: Measures, block: str) -> DataFrame:
     )
 
 
-def _finish_in_place(sessions: DataFrame, merges: Mapping[str, str]) -> DataFrame:
+def _finish_in_place(sessions: DataFrame, kept: Iterable[str]) -> DataFrame:
     """Read the frequencies off the runs of equal values in each sorted list."""
     run_ends = [
         f"array_compact(transform({x}_list, (value, i) -> if(value = get({x}_list, i + 1), NULL, i))) AS {x}_ends"
@@ -84,7 +85,7 @@ def _finish_in_place(sessions: DataFrame, merges: Mapping[str, str]) -> DataFram
         .selectExpr("*", *run_lengths)
         # Filters are not pushed through a generator. Without it, a later filter on a summary would get the steps
         # above inlined into each other's lambdas, and repeat them for every element.
-        .selectExpr(*SESSION_KEY, *merges, f"inline(array(({', '.join(summaries)}, {median} AS median_gap)))")
+        .selectExpr(*SESSION_KEY, *kept, f"inline(array(({', '.join(summaries)}, {median} AS median_gap)))")
     )
 
 

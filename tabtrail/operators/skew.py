@@ -63,6 +63,15 @@ def _group(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys).alias("_group")
 
 
+def _hot_groups(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> list[int]:
+    """The hashes of the largest groups that exceed one lane. ``identity`` tells the rows of a group apart."""
+    if is_small(rows):
+        return []
+    sizes = _thin_sample(rows, [*keys, *identity]).groupBy(_group(keys)).count()
+    largest = sizes.where(f"count >= {_SAMPLES_PER_LANE}").orderBy(F.desc("count"), "_group")
+    return [group for group, _ in largest.limit(MAX_HOT_KEYS).collect()]
+
+
 @dataclass(frozen=True)
 class Lanes:
     """The places at which oversized groups are cut. A row's lane is the number of cuts at or before it."""
@@ -75,7 +84,7 @@ class Lanes:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lanes | None:
         """None if no group needs cutting. ``order`` must tell the rows of a group apart."""
-        if is_small(rows):
+        if not _hot_groups(rows, keys, order):
             return None
         rank = F.row_number().over(Window.partitionBy("_group").orderBy("_place"))
         cuts = materialize(
@@ -182,15 +191,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id:
     Adaptive execution does not split a skewed join whose other side was just aggregated by the join key,
     which is how lookups come about. ``row_id`` must differ between the rows of a key.
     """
-    key_hash = F.xxhash64(*keys)
-    hot = []
-    if not is_small(rows):
-        sizes = _thin_sample(rows, [*keys, row_id]).groupBy(key_hash.alias("key")).count()
-        largest = sizes.where(F.col("count") >= _SAMPLES_PER_LANE).orderBy(F.desc("count"), "key")
-        hot = [row.key for row in largest.limit(MAX_HOT_KEYS).collect()]
+    hot = _hot_groups(rows, keys, [row_id])
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
+    salts = F.when(_group(keys).isin(hot), SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

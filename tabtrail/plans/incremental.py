@@ -14,6 +14,7 @@ from tabtrail.operators.changes import (
     session_cells,
     session_days,
     touched_cells,
+    widened,
     within_cells,
 )
 from tabtrail.operators.features import events_from_feeds, session_features
@@ -33,24 +34,17 @@ MATCHES = Table("matches", schemas.MATCHES, key=("event_id",), time="event_time"
 FEATURES = Table("session_features", schemas.SESSION_FEATURES, key=("device_id", "session_start"), time="session_start")
 
 
-def _reached_cells(events: DataFrame, samples: DataFrame, width: int, tolerance: int, margin: int = 0) -> DataFrame:
-    """The cells of new events and those in which a new sample may be nearest, widened by ``margin``."""
-    near_samples = touched_cells(samples, "sample_time", "sample_time", width, tolerance + margin)
-    return touched_cells(events, "event_time", "event_time", width, margin).union(near_samples)
-
-
 def update_matches(batch: Batch, events: DataFrame, samples: DataFrame, tolerance_seconds: float = 5) -> None:
     """Store new rows of both feeds, and match again only the events in the minutes that they reach."""
     tolerance = tolerance_micros(tolerance_seconds)
     width = max(MINUTE, tolerance)
     new_events, new_samples = batch.write(EVENTS, events), batch.write(SAMPLES, samples)
     days = days_around(new_events.days | new_samples.days, width + 2 * tolerance)
-
-    def stored(table: Table, row_id: str, margin: int) -> DataFrame:
-        cells = _reached_cells(new_events.rows, new_samples.rows, width, tolerance, margin)
-        return within_cells(batch.read(table, days), table.time, row_id, cells, width)
-
-    affected, candidates = stored(EVENTS, "event_id", 0), stored(SAMPLES, "sample_id", width)
+    with_events = touched_cells(new_events.rows, "event_time", "event_time", width)
+    near_samples = touched_cells(new_samples.rows, "sample_time", "sample_time", width, tolerance)
+    reached = materialize(with_events.union(near_samples).distinct())
+    affected = within_cells(batch.read(EVENTS, days), "event_time", "event_id", reached, width)
+    candidates = within_cells(batch.read(SAMPLES, days), "sample_time", "sample_id", widened(reached, width), width)
     batch.write(MATCHES, align_nearest(affected, candidates, tolerance_seconds, ["sample_id", *schemas.MEMORY_COLUMNS]))
 
 

@@ -53,7 +53,7 @@ FROM sessions GROUP BY threshold_minutes
 
 def session_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of session size, variety and duration."""
-    return pacing.describe_sessions(Frames(spark, data_dir).categorized)
+    return pacing.describe_sessions(Frames(spark, data_dir).sessionized)
 
 
 SESSION_STATISTICS_SQL = DESCRIBE_SQL.format(

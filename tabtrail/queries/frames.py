@@ -15,7 +15,7 @@ from tabtrail.operators.nearest import align_nearest
 from tabtrail.operators.outcomes import forecast_outcomes, served_forecasts
 from tabtrail.operators.recommend import category_catalog, recommend
 from tabtrail.operators.sequences import behavior_sequences
-from tabtrail.operators.sessions import dominant_categories, session_bounds
+from tabtrail.operators.sessions import dominant_categories, session_bounds, sessionize
 from tabtrail.sources.inputs import Inputs
 from tabtrail.sources.scratch import materialize
 from tabtrail.sources.site_list import site_lookup
@@ -39,6 +39,11 @@ class Frames(Inputs):
         """Page views with their category."""
         return self.categorizer.categorize(self.history)
 
+    @cached_property
+    def sessionized(self) -> DataFrame:
+        """Page views with their session and category."""
+        return self.categorizer.categorize(sessionize(self.history))
+
     @cached_property
     def sessions(self) -> DataFrame:
         """Sessions with their bounds and size."""

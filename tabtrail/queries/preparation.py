@@ -178,7 +178,7 @@ GROUP BY e.device_id, e.session_id
 
 def session_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each session's repetition, pace, diversity and category switching."""
-    return behavior_features(sessionize(Frames(spark, data_dir).categorized, carry=["category"]))
+    return behavior_features(Frames(spark, data_dir).sessionized)
 
 
 BEHAVIOR_FEATURES_SQL = f"""

@@ -67,7 +67,7 @@ FROM ({ASSIGNED_SEGMENTS_SQL}) JOIN ({DOMINANT_CATEGORIES_SQL}) USING (device_id
 def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the whole history in fifteen figures on volume, duplicates, missing values and memory."""
     frames = Frames(spark, data_dir)
-    return history_overview(frames.categorizer.categorize(frames.aligned))
+    return history_overview(frames.history, frames.aligned, frames.categorizer)
 
 
 HISTORY_OVERVIEW_SQL = f"""

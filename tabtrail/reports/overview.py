@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabtrail.functions.times import seconds_between
 from tabtrail.operators import quantiles
+from tabtrail.operators.categories import Categorizer
 from tabtrail.operators.sessions import session_bounds
 from tabtrail.operators.tallies import side_by_side
 from tabtrail.reports.quality import history_quality
@@ -14,26 +15,24 @@ from tabtrail.reports.quality import history_quality
 _FAULTS = ("duplicate_rows", "duplicate_events", "missing_domains", "missing_urls")
 
 
-def history_overview(events: DataFrame, inactivity_minutes: float = 15) -> DataFrame:
-    """Fifteen figures on volume, sessions, duplicates, missing values and memory.
-
-    ``events`` are aligned and categorised. Only the memory figures need the alignment, and the optimizer
-    drops it from the other branches.
-    """
-    volume = events.agg(
+def history_overview(
+    history: DataFrame, aligned: DataFrame, categorizer: Categorizer, inactivity_minutes: float = 15
+) -> DataFrame:
+    """Fifteen figures on volume, sessions, duplicates, missing values and, from the ``aligned`` views, memory."""
+    volume = categorizer.categorize(history).agg(
         F.count("*").alias("total_events"),
         F.count_distinct("domain").alias("unique_domains"),
         F.count_distinct("url").alias("unique_urls"),
         F.count_distinct("category").alias("unique_categories"),
     )
     minutes = seconds_between("session_start", "session_end") / 60
-    sessions = session_bounds(events, inactivity_minutes).agg(
+    sessions = session_bounds(history, inactivity_minutes).agg(
         F.count("*").alias("total_sessions"),
         F.bround(F.avg("event_count"), 2).alias("avg_events_per_session"),
         F.bround(F.avg(minutes), 2).alias("avg_session_duration_minutes"),
     )
-    faults = history_quality(events).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _FAULTS))
-    usage = quantiles.ranked_values(events, [], "usage_percent")
+    faults = history_quality(history).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _FAULTS))
+    usage = quantiles.ranked_values(aligned, [], "usage_percent")
     memory = usage.agg(
         quantiles.mean().alias("mean_ram_usage"),
         quantiles.quantile(0.5).alias("median_ram_usage"),

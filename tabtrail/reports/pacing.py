@@ -41,10 +41,10 @@ def threshold_sweep(history: DataFrame, thresholds_minutes: Sequence[int] = (5,
     return session_statistics(merge_spans(numbered, [*timeline, "session_id"]), ["threshold_minutes"])
 
 
-def describe_sessions(categorized: DataFrame, inactivity_minutes: float = 15) -> DataFrame:
-    """Exact summary statistics of session size, variety and duration."""
+def describe_sessions(events: DataFrame) -> DataFrame:
+    """Exact summary statistics of session size, variety and duration, from categorised, sessionised events."""
     micros = {"first_micros": ("min", "unix_micros(event_time)"), "last_micros": ("max", "unix_micros(event_time)")}
-    sessions = summarize_sessions(sessionize(categorized, inactivity_minutes), micros)
+    sessions = summarize_sessions(events, micros)
     measures = {
         "event_count": "event_count",
         "unique_domains": "domain_values",
