@@ -7,7 +7,7 @@ whose size is fixed, then scores every session.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +57,17 @@ def _mean_depth(forest: Batch, height: int, vectors: np.ndarray) -> np.ndarray:
 
 
 def anomaly_scores(
-    vectors: DataFrame, trees: int = 100, tree_rows: int = 256, threshold: float = ANOMALY_THRESHOLD, seed: int = 42
+    vectors: DataFrame,
+    names: Sequence[str],
+    trees: int = 100,
+    tree_rows: int = 256,
+    threshold: float = ANOMALY_THRESHOLD,
+    seed: int = 42,
 ) -> DataFrame:
-    """Per session of a stored table of ``features``: ``anomaly_score``, from 0 to 1, and ``is_anomaly``."""
+    """Per session of a stored table of standardised ``features``: ``anomaly_score``, 0 to 1, and ``is_anomaly``.
+
+    ``most_unusual_feature`` names the one furthest from the fleet's mean, as a first hint of why.
+    """
     require_setting(trees >= 1 and tree_rows >= 2, "a forest needs at least one tree of at least two rows")
     vectors = vectors.select(*SESSION_KEY, "features")
     count = vectors.count()
@@ -89,8 +97,11 @@ def anomaly_scores(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            scores = 2 ** (-_mean_depth(forest, height, to_numpy(batch["features"])) / expected_depth(size))
-            yield batch.drop_columns("features").append_column("anomaly_score", pa.array(scores))
-
-    scored = vectors.mapInArrow(score, "device_id bigint, session_id bigint, anomaly_score double")
-    return scored.withColumn("is_anomaly", F.col("anomaly_score") > threshold)
+            features = to_numpy(batch["features"])
+            scores = 2 ** (-_mean_depth(forest, height, features) / expected_depth(size))
+            hints = pa.array(names).take(np.abs(features).argmax(axis=1))
+            columns = {"anomaly_score": scores, "is_anomaly": scores > threshold, "most_unusual_feature": hints}
+            yield pa.record_batch({name: batch[name] for name in SESSION_KEY} | columns)
+
+    outputs = "anomaly_score double, is_anomaly boolean, most_unusual_feature string"
+    return vectors.mapInArrow(score, f"device_id bigint, session_id bigint, {outputs}")

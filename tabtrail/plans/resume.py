@@ -23,6 +23,7 @@ from tabtrail.plans import lake as datasets
 from tabtrail.plans.lake import Lake
 from tabtrail.sources import files
 from tabtrail.sources.inputs import Inputs
+from tabtrail.sources.scratch import scratch_scope
 from tabtrail.sources.tables import READ_ERRORS
 
 MARKER = "_FINISHED.json"
@@ -54,7 +55,8 @@ def _stage(lake: Lake, dataset: str, build: Callable[..., DataFrame], *sources:
         finished = files.read_json(lake.spark, marker)
         if finished["digest"] == digest:
             return Stage(dataset, lake.read(dataset), finished["build"], True)
-    rows, token = build(lake, *(source.rows for source in sources)), uuid.uuid4().hex
+    with scratch_scope(lake.spark):
+        rows, token = build(lake, *(source.rows for source in sources)), uuid.uuid4().hex
     files.publish_json(lake.spark, marker, {"digest": digest, "build": token})
     return Stage(dataset, rows, token, False)
 

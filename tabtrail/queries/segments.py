@@ -188,4 +188,4 @@ WINDOW w AS (PARTITION BY segment_id)
 
 def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and flag unusual sessions with an isolation forest over the standardised features."""
-    return anomaly_scores(Frames(spark, data_dir).vectors)
+    return anomaly_scores(Frames(spark, data_dir).vectors, SEGMENT_FEATURES)

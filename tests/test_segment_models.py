@@ -14,6 +14,7 @@ from tabtrail.models.isolation import anomaly_scores
 from tabtrail.models.pca import Components
 from tabtrail.models.scaling import Scaler
 from tabtrail.models.segments import SegmentModel
+from tabtrail.operators.features import SEGMENT_FEATURES
 from tabtrail.queries import segments
 from tabtrail.sources.scratch import materialize
 from tabtrail.sources.tables import small_table
@@ -232,14 +233,16 @@ def test_planted_outliers_get_the_highest_anomaly_scores(spark):
     vectors = blobs([3_000])[0]
     vectors[:5] += np.random.default_rng(1).choice([-9, 9], (5, 6))
     table = vector_table(spark, vectors)
-    scored = anomaly_scores(table)
+    scored = anomaly_scores(table, list("abcdef"))
     ranked = scored.toPandas().sort_values("anomaly_score", ascending=False)
     assert set(ranked.session_id[:5]) == set(range(5)) and ranked.is_anomaly[:5].all()
     assert ranked.is_anomaly.mean() < 0.15
-    assert_rows(anomaly_scores(table.repartition(5)), scored)
+    assert_rows(anomaly_scores(table.repartition(5), list("abcdef")), scored)
 
 
 def test_the_hot_devices_endless_session_is_the_fleets_strangest(spark, fleet_dir, labelled):
     result = in_key_order(segments.session_anomaly_scores(spark, fleet_dir))
     assert result.anomaly_score.between(0, 1).all()
+    hinted = [SEGMENT_FEATURES.index(name) for name in result.most_unusual_feature]
+    assert abs(labelled[0])[range(len(hinted)), hinted] == pytest.approx(abs(labelled[0]).max(axis=1))
     assert result.anomaly_score.to_numpy().argmax() == np.linalg.norm(labelled[0], axis=1).argmax()
