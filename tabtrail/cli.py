@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabtrail import queries
 from tabtrail.config import RunConfig, load_config
 from tabtrail.errors import TabtrailError
-from tabtrail.plans import batch
+from tabtrail.plans import batch, deliveries
 from tabtrail.plans.dashboard import headline_figures
 from tabtrail.plans.lake import Lake
 from tabtrail.plans.resume import run_to_gold
@@ -53,6 +53,7 @@ _BATCH_COMMANDS: dict[str, Callable[[SparkSession, RunConfig], object]] = {
     "forecast": batch.run_latest_forecast,
     "status": _show_status,
 }
+_DELIVERY_COMMANDS = {"sync-history": deliveries.deliver_exports, "sync-features": deliveries.deliver_feeds}
 
 
 def _summary(function: Callable) -> str:
@@ -64,10 +65,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, job in _BATCH_COMMANDS.items():
         commands.add_parser(name, help=_summary(job)).add_argument("config", help="a TOML file")
+    for name, job in _DELIVERY_COMMANDS.items():
+        delivery = commands.add_parser(name, help=_summary(job))
+        delivery.add_argument("config", help="a TOML file")
+        delivery.add_argument("folder", help="the folder with the newly delivered tables")
     stream = commands.add_parser("stream", help="Keep a live table current from files as they land.")
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("config", help="a TOML file")
     stream.add_argument("--interval", help='keep running, such as every "10 minutes"; by default catch up and end')
+    stream.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
     query = commands.add_parser("query", help="Run one ready-made query.")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder with the input tables")
@@ -84,7 +90,10 @@ def _execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
         else:
             result.show(truncate=40)
     elif arguments.command == "stream":
-        start_job(spark, load_config(arguments.config), arguments.job, arguments.interval).awaitTermination()
+        pace = arguments.interval, arguments.files_per_batch
+        start_job(spark, load_config(arguments.config), arguments.job, *pace).awaitTermination()
+    elif arguments.command in _DELIVERY_COMMANDS:
+        _DELIVERY_COMMANDS[arguments.command](spark, load_config(arguments.config), arguments.folder)
     else:
         _BATCH_COMMANDS[arguments.command](spark, load_config(arguments.config))
 

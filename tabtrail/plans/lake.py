@@ -11,9 +11,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tabtrail.config import Locations
+from tabtrail.errors import MissingInputError
 from tabtrail.sources import files
 from tabtrail.sources.scratch import new_folder
-from tabtrail.sources.tables import read_table, write_table
+from tabtrail.sources.store import Store
+from tabtrail.sources.tables import is_written, read_table, write_table
 
 HISTORY = "raw/history"
 RAM_USAGE = "raw/ram_usage"
@@ -74,13 +76,19 @@ class Lake:
         return f"{getattr(self.locations, layer).rstrip('/')}/{name}"
 
     def read(self, dataset: str) -> DataFrame:
-        """A stored table."""
+        """A stored table. One whose writing was cut short counts as missing."""
+        if not is_written(self.spark, self.path(dataset)):
+            raise MissingInputError(f"{self.path(dataset)} is missing or was not written to its end")
         return read_table(self.spark, self.path(dataset))
 
     def write(self, dataset: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
         return write_table(rows, self.path(dataset))
 
+    def store(self, name: str) -> Store:
+        """The store in which an incremental or streaming job keeps its tables."""
+        return Store(self.spark, f"{self.path(LIVE)}/{name}")
+
     def record(self, stage: str, parameters: Mapping[str, Any], **metrics: Any) -> None:
         """Log and store what a stage was given and what it found."""
         _log.info("%s: %s", stage, metrics)

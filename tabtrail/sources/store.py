@@ -8,10 +8,10 @@ has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,6 +131,11 @@ class Batch(Snapshot):
         return [*parts[:first], self._store(table, _newest(table, self._scan(table, recent)))]
 
 
+def _commit_ending(batch_name: str) -> str:
+    """A digest, since a batch name may be too long for a file name."""
+    return f"-{hashlib.sha256(batch_name.encode()).hexdigest()[:32]}.json"
+
+
 class Store:
     """A folder of tables that batches change together."""
 
@@ -147,8 +152,8 @@ class Store:
     def is_done(self, batch_name: str) -> bool:
         """Whether a batch of this name has been committed."""
         self._catch_up()
-        record = f"{quote(batch_name, safe='')}.json"
-        return any(commit.split("-", 1)[1] == record for commit in reversed(self._commits))
+        ending = _commit_ending(batch_name)
+        return any(commit.endswith(ending) for commit in reversed(self._commits))
 
     def apply(self, batch_name: str, change: Callable[[Batch], object]) -> bool:
         """Run ``change`` and commit what it wrote, unless the batch is done already. Tells whether it ran."""
@@ -161,7 +166,8 @@ class Store:
         if len(self._commits) != version:
             raise TabtrailError(f"another writer changed {self.root} while {batch_name} was being applied")
         live = {table: [asdict(part) for part in folders] for table, folders in parts.items()}
-        files.publish_json(self.spark, f"{self._log}/{version:010d}-{quote(batch_name, safe='')}.json", live)
+        commit = f"{self._log}/{version:010d}{_commit_ending(batch_name)}"
+        files.publish_json(self.spark, commit, {"batch": batch_name, "tables": live})
         return True
 
     def _catch_up(self) -> None:
@@ -169,5 +175,5 @@ class Store:
             self._commits.append(following[0])
 
     def _live_parts(self) -> dict[str, list[_Part]]:
-        live = files.read_json(self.spark, f"{self._log}/{self._commits[-1]}") if self._commits else {}
+        live = files.read_json(self.spark, f"{self._log}/{self._commits[-1]}")["tables"] if self._commits else {}
         return {table: [_Part(**part) for part in parts] for table, parts in live.items()}

@@ -9,39 +9,36 @@ from tabtrail.config import RunConfig
 from tabtrail.errors import SettingError
 from tabtrail.operators.categories import Categorizer
 from tabtrail.operators.recommend import category_catalog
-from tabtrail.plans.lake import FEATURES, LIVE, Lake
+from tabtrail.plans.lake import FEATURES, Lake
 from tabtrail.sources import schemas
 from tabtrail.sources.inputs import Inputs
 from tabtrail.sources.scratch import materialize
 from tabtrail.sources.site_list import site_lookup
-from tabtrail.sources.store import Store
 from tabtrail.streaming import browsing, memory, recommendations
 from tabtrail.streaming.runner import watch_memory_logs, watch_parquet
 
 JOBS = ("logs", "dedupe", "align", "sessions", "activity", "alerts", "recommendations")
 
 
-def live_store(spark: SparkSession, config: RunConfig, job: str) -> Store:
-    """The store in which a job keeps its tables."""
-    return Store(spark, f"{Lake(spark, config.locations).path(LIVE)}/{job}")
-
-
-def start_job(spark: SparkSession, config: RunConfig, job: str, interval: str | None = None) -> StreamingQuery:
-    """Watch the input tables, which must be folders, for new files and keep the job's store current."""
-    inputs, store, settings = Inputs(spark, config.input_dir), live_store(spark, config, job), config.settings
+def start_job(
+    spark: SparkSession, config: RunConfig, job: str, interval: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Watch the input tables, which must be folders, for new files and keep the lake's store of that name current."""
+    inputs, lake, settings = Inputs(spark, config.input_dir), Lake(spark, config.locations), config.settings
+    store = lake.store(job)
 
     def history() -> DataFrame:
-        return watch_parquet(spark, inputs.path("browser_history"), schemas.BROWSER_HISTORY)
+        return watch_parquet(spark, inputs.path("browser_history"), schemas.BROWSER_HISTORY, files_per_batch)
 
     def samples() -> DataFrame:
-        return watch_parquet(spark, inputs.path("ram_usage"), schemas.RAM_USAGE)
+        return watch_parquet(spark, inputs.path("ram_usage"), schemas.RAM_USAGE, files_per_batch)
 
     def categorizer() -> Categorizer:
         return Categorizer(site_lookup(inputs.site_list))
 
     match job:
         case "logs":
-            lines = watch_memory_logs(spark, inputs.path("ram_log"), multiline=settings.multiline_logs)
+            lines = watch_memory_logs(spark, inputs.path("ram_log"), files_per_batch, settings.multiline_logs)
             return memory.ingest_logs(lines, store, interval)
         case "dedupe":
             return browsing.drop_resent_views(history(), store, interval)
@@ -54,7 +51,7 @@ def start_job(spark: SparkSession, config: RunConfig, job: str, interval: str |
         case "alerts":
             return memory.alert_on_heavy_use(samples(), store, interval=interval)
         case "recommendations":
-            catalog = category_catalog(Lake(spark, config.locations).read(FEATURES), settings.min_catalog_sessions)
-            forecasts = watch_parquet(spark, inputs.path("forecast_log"), schemas.FORECAST_LOG)
+            catalog = category_catalog(lake.read(FEATURES), settings.min_catalog_sessions)
+            forecasts = watch_parquet(spark, inputs.path("forecast_log"), schemas.FORECAST_LOG, files_per_batch)
             return recommendations.recommend_live(forecasts, materialize(catalog), store, settings.top_k, interval)
     raise SettingError(f"the streaming jobs are {', '.join(JOBS)}, not {job}")

@@ -188,6 +188,8 @@ def test_a_second_run_from_exports_reuses_the_converted_log_and_replaces_the_res
     half_written = Path(Lake(spark, config.locations).path(datasets.RAM_USAGE))
     half_written.mkdir(parents=True)
     shutil.copy(f"{fleet_dir}/ram_usage.parquet", half_written)
+    with pytest.raises(MissingInputError, match="not written to its end"):
+        Lake(spark, config.locations).read(datasets.RAM_USAGE)
     with pytest.raises(MissingInputError, match="ram_log"):
         batch.run_from_exports(spark, replace(config, input_dir=str(without_log)))
 

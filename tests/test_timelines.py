@@ -12,6 +12,7 @@ from tabtrail.operators.categories import Categorizer
 from tabtrail.operators.features import events_from_feeds, session_features
 from tabtrail.operators.nearest import align_nearest, has_any_match
 from tabtrail.operators.outcomes import with_next_session
+from tabtrail.operators.sequences import behavior_sequences
 from tabtrail.operators.sessions import session_bounds, sessionize
 from tabtrail.sources import schemas
 from tabtrail.sources.site_list import site_lookup
@@ -107,6 +108,18 @@ def test_features_of_a_worked_example(spark):
     assert_rows(features, [busy, lone])
 
 
+@pytest.mark.parametrize(("length", "windows"), [(1, 6), (3, 4), (6, 1), (7, 0)])
+def test_windows_of_any_length_skip_incomplete_sessions(spark, fleet, length, windows):
+    hours = [hour * 3_600 for hour in range(8)]
+    views = events(spark, *[(time, "news.example") for time in hours])
+    readings = samples(spark, *[(time, 500.0) for time in hours if time != hours[1]])
+    features = session_features(events_from_feeds(views, readings, fleet.categorizer))
+    complete = [1, 3, 4, 5, 6, 7, 8]
+    expected = [(n, complete[n : n + length], complete[n + length]) for n in range(windows)]
+    examples = behavior_sequences(features, length)
+    assert_rows(examples.select("sequence_id", "session_ids", "target_session_id"), expected)
+
+
 def test_next_session_starts_strictly_later_even_within_one_cell(spark):
     starts = [(1, at(time), time) for time in (60, 200, 90_000)]
     sessions = small_table(spark, starts, "device_id long, session_start timestamp, s int")

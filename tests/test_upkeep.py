@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tabtrail import cli
 from tabtrail.config import Locations, RunConfig, Settings
 from tabtrail.operators.nearest import align_nearest
-from tabtrail.plans import history_sync, incremental, recategorize
+from tabtrail.plans import deliveries, history_sync, incremental, recategorize
 from tabtrail.plans.lake import FEATURES, Lake
 from tabtrail.queries.ingestion import COLLECTED_HISTORY_SQL
 from tabtrail.queries.preparation import CATEGORIZED_EVENTS_SQL, SESSION_FEATURES_SQL
@@ -106,11 +107,26 @@ def stream(spark, config, monkeypatch):
                     patched.setattr(files, "publish_json", publish_and_die)
                     jobs.start_job(spark, config, job).awaitTermination()
             jobs.start_job(spark, config, job).awaitTermination()
-        return jobs.live_store(spark, config, job)
+        return Lake(spark, config.locations).store(job)
 
     return run
 
 
+def test_the_command_line_applies_deliveries_and_works_off_a_backlog(spark, config, fleet, fleet_dir, tmp_path):
+    toml, lake = tmp_path / "run.toml", Lake(spark, config.locations)
+    toml.write_text(f'input_dir = "{config.input_dir}"\n[locations]\nroot = "{tmp_path}/lake"')
+    for command in ("sync-history", "sync-features", "sync-features"):
+        assert cli.main([command, str(toml), fleet_dir]) == 0
+    assert_rows(lake.store(deliveries.HISTORY_STORE).read(history_sync.HISTORY), fleet.exported_history)
+    assert_rows(lake.store(deliveries.FEATURE_STORE).read(incremental.FEATURES), fleet.stored_features)
+
+    fleet.history.repartition(2).write.parquet(f"{config.input_dir}/browser_history.parquet")
+    assert cli.main(["stream", "activity", str(toml), "--files-per-batch", "1"]) == 0
+    counts = lake.store("activity")
+    assert counts.is_done("micro-batch-1")
+    assert counts.read(browsing.ACTIVITY).agg(F.sum("event_count")).first()[0] == fleet.history.count()
+
+
 def test_every_streamed_log_line_lands_exactly_once(stream, fleet):
     lines = fleet.memory_log()
     store = stream("logs", ram_log=scattered(lines))
