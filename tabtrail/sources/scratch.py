@@ -15,6 +15,7 @@ from tabtrail.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
@@ -35,15 +36,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tabtrail-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one of Spark's own settings for the length of a block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None, **write_options: int) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     They are written as Parquet, so each later reader scans only its own columns and the optimizer
-    knows their true size.
+    knows their true size. The shuffle files behind them are of no more use, so Spark frees those at once.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.options(**write_options).parquet(path, partitionBy=partition_by)
+    with session_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+        rows.write.options(**write_options).parquet(path, partitionBy=partition_by)
     _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
