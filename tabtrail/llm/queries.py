@@ -6,16 +6,29 @@ and ``pages`` (page_id, url, html), each as ``NAME.parquet``.
 
 from __future__ import annotations
 
+import math
+import os
+
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabtrail.errors import require_setting
+from tabtrail.llm.bpe import decode_documents, encode_documents, load_vocabulary
 from tabtrail.llm.columns import or_empty, texts_of
-from tabtrail.llm.line_dedup import remove_repeated_lines
+from tabtrail.llm.decontamination import find_contamination
+from tabtrail.llm.extraction import extract_main_text
+from tabtrail.llm.importance import fit_log_ratios, resample, target_documents
+from tabtrail.llm.line_dedup import remove_repeated_lines, repeated_line_edits
 from tabtrail.llm.quality_rules import apply_quality_rules
 from tabtrail.llm.simhash import simhash_groups
+from tabtrail.llm.substring_dedup import remove_repeated_substrings
+from tabtrail.llm.token_counts import apply_edits, count_tokens
 from tabtrail.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, host_reputations, url_path
 from tabtrail.sources.tables import read_table
 
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -30,6 +43,24 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet")
 
 
+def multilingual_vocabulary(spark: SparkSession, folder: str | None = None) -> Broadcast:
+    """The byte-level vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    require_setting(bool(folder), f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
+    return load_vocabulary(spark, f"{folder}/{VOCABULARY_FILE}")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards good, harmless text, and whether resampling keeps it.
+
+    The sample is as large a share of the corpus as good documents are of the labelled ones.
+    """
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    target = target_documents(docs, labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)))
+    (good_share,) = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()
+    return resample(docs, fit_log_ratios(target, docs), math.ceil(good_share * docs.count()))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the quality rules keep it."""
     judged = apply_quality_rules(corpus_table(spark, data_dir, "documents"))
@@ -60,3 +91,59 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = labelled.select("url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     judged = filter_urls(pages, host_reputations(pages, outcomes), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    vocabulary = multilingual_vocabulary(spark)
+    encoded = encode_documents(corpus_table(spark, data_dir, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokens_after_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens before and after line deduplication, and how little had to be encoded twice."""
+    docs, vocabulary = corpus_table(spark, data_dir, "documents"), multilingual_vocabulary(spark)
+    edited = apply_edits(count_tokens(docs, vocabulary), repeated_line_edits(docs), vocabulary)
+    return edited.select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_after"),
+        "n_edits",
+        "n_reencoded_chars",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of benchmark items, and of which items."""
+    found = find_contamination(*(corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its site's menus, adverts and other furniture."""
+    extracted = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes lie in 50-byte strings of earlier documents, and a digest of the rest."""
+    return remove_repeated_substrings(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
