@@ -42,7 +42,7 @@ def dominant_sites(history: DataFrame, percent: float = DOMINANT_SITE_PERCENT) -
     )
     totals = history.groupBy("device_id").agg(F.count("*").alias("total_events"))
     return (
-        join_lookup(sites, totals, ["device_id"], "domain")
+        join_lookup(sites, totals, ["device_id"])
         .where(F.col("domain").isNotNull() & (F.col("event_count") * 100 > F.col("total_events") * percent))
         .selectExpr("*", "event_count / total_events AS share", "'low' AS severity")
     )

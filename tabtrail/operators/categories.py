@@ -40,17 +40,17 @@ class Categorizer:
         self._depths = sorted(depths, reverse=True) or [2]
         self._broadcast = is_small and len(self._depths) <= MAX_BROADCAST_DEPTHS
 
-    def categorize(self, events: DataFrame, row_id: str = "event_id") -> DataFrame:
-        """Add ``category``, which is never null. ``row_id`` spreads a hot site if the lookup is shuffled."""
-        return self.match(events, row_id).select(*events.columns, "category")
+    def categorize(self, events: DataFrame) -> DataFrame:
+        """Add ``category``, which is never null."""
+        return self.match(events).select(*events.columns, "category")
 
-    def match(self, events: DataFrame, row_id: str = "event_id") -> DataFrame:
+    def match(self, events: DataFrame) -> DataFrame:
         """Add ``category``, the normalised ``site``, and ``match_kind``: "exact", "parent" or null."""
-        require_columns(events, [row_id, "domain"], "the events")
+        require_columns(events, ["domain"], "the events")
         sited = events.withColumn("site", normalize_domain("domain"))
         # A stream cannot be joined to its own distinct sites, so it probes a lookup of any size.
         can_probe = self._broadcast or events.isStreaming
-        matched = self._probe(sited) if can_probe else self._resolve_by_shuffle(sited, row_id)
+        matched = self._probe(sited) if can_probe else self._resolve_by_shuffle(sited)
         return matched.select(
             *sited.columns,
             F.coalesce("_entry.category", F.lit(UNCATEGORIZED)).alias("category"),
@@ -64,15 +64,15 @@ class Categorizer:
             sited = sited.join(F.broadcast(entries) if self._broadcast else entries, is_listed, "left")
         return sited.withColumn("_entry", F.coalesce(*(f"_entry_{depth}" for depth in self._depths)))
 
-    def _resolve_by_shuffle(self, sited: DataFrame, row_id: str) -> DataFrame:
+    def _resolve_by_shuffle(self, sited: DataFrame) -> DataFrame:
         suffixes = F.array_distinct(F.array(*map(_last_labels, self._depths)))
         candidates = sited.select("site").distinct().withColumn("domain", F.explode(suffixes))
         resolved = (
-            join_lookup(candidates, self._entries, ["domain"], "site")
+            join_lookup(candidates, self._entries, ["domain"])
             .groupBy("site")
             .agg(F.max_by(F.struct("domain", "category"), F.length("domain")).alias("_entry"))
         )
-        return join_lookup(sited, resolved, ["site"], row_id, "left")
+        return join_lookup(sited, resolved, ["site"], "left")
 
 
 def _last_labels(count: int) -> Column:

@@ -25,10 +25,10 @@ def widened(cells: DataFrame, width: int) -> DataFrame:
     return cells.select("device_id", cells_between(cell - width, cell + width, width))
 
 
-def within_cells(rows: DataFrame, time: str, row_id: str, cells: DataFrame, width: int) -> DataFrame:
+def within_cells(rows: DataFrame, time: str, cells: DataFrame, width: int) -> DataFrame:
     """The rows that fall into one of the ``touched_cells``."""
     keys = ["device_id", cell_column(width)]
-    return join_lookup(with_cell(rows, time, width), cells.distinct(), keys, row_id).select(*rows.columns)
+    return join_lookup(with_cell(rows, time, width), cells.distinct(), keys).select(*rows.columns)
 
 
 def days_around(days: Collection[int], margin: int) -> set[int]:

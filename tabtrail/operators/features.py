@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from tabtrail.errors import require_setting
 from tabtrail.functions.times import TIMES_OF_DAY, epoch_day, seconds_between, time_of_day, utc_hour, utc_weekday
 from tabtrail.functions.vectors import as_vector, is_finite
 from tabtrail.operators.categories import Categorizer
-from tabtrail.operators.nearest import align_nearest
+from tabtrail.operators.nearest import align_nearest, event_lanes, feed_lanes
 from tabtrail.operators.session_summary import summarize_sessions
 from tabtrail.operators.sessions import SESSION_KEY, session_cell_width, sessionize
+from tabtrail.operators.skew import is_sampled
 from tabtrail.operators.timeline import cell_column, with_cell
 from tabtrail.operators.validation import require_columns
 
@@ -94,9 +95,10 @@ TEMPORAL_FEATURES = (
     "crosses_midnight",
 )
 ALL_FEATURES = (*TEMPORAL_FEATURES, *_CORE.features, *_BEHAVIOR.features)
+MEMORY_FEATURES = tuple(name for name in _CORE.features if name.endswith(_MEMORY_INPUTS))
 
 # The 28 numeric or boolean features; the 26 of them that describe behaviour rather than the clock, which
-# segments are built on; and the 32 numbers that stand for a session in a forecast.
+# segments are built on by default; and the 32 numbers that stand for a session in a forecast.
 NUMERIC_FEATURES = tuple(
     name for name in ALL_FEATURES if name not in ("session_start", "session_end", "time_of_day", "dominant_category")
 )
@@ -158,22 +160,30 @@ def events_from_feeds(
     tolerance_seconds: float = 5,
     inactivity_minutes: float = 15,
 ) -> DataFrame:
-    """The input of the feature functions, straight from the feeds. Alignment and sessions share one shuffle."""
-    width = session_cell_width(inactivity_minutes)
+    """The input of the feature functions, straight from the feeds.
+
+    Alignment and sessions share one search for hot cells and one shuffle.
+    """
+    spark, width = history.sparkSession, session_cell_width(inactivity_minutes)
     events = with_cell(history, "event_time", width)
-    aligned = align_nearest(events, samples, tolerance_seconds, _MEMORY_INPUTS, cell_width=width)
-    return categorizer.categorize(sessionize(aligned, inactivity_minutes).drop(cell_column(width)))
+    sampled = events.where(is_sampled(spark, ["event_id"])), samples.where(is_sampled(spark, ["sample_id"]))
+    lanes = feed_lanes(*sampled, tolerance_seconds, width)
+    aligned = align_nearest(events, samples, tolerance_seconds, _MEMORY_INPUTS, cell_width=width, lanes=lanes)
+    sessionized = sessionize(aligned, inactivity_minutes, lanes=event_lanes(lanes))
+    return categorizer.categorize(sessionized.drop(cell_column(width)))
 
 
-def is_complete() -> Column:
-    """Whether every numeric feature of a session is a usable number."""
-    return F.expr(" AND ".join(map(is_finite, NUMERIC_FEATURES)))
+def segment_features(exclude: Collection[str]) -> tuple[str, ...]:
+    """The numeric and boolean features that are not excluded. Unknown names are ignored."""
+    chosen = tuple(name for name in NUMERIC_FEATURES if name not in exclude)
+    require_setting(bool(chosen), "the exclusion list leaves no feature to segment by")
+    return chosen
 
 
-def complete_sessions(features: DataFrame) -> DataFrame:
-    """The sessions that models can use. The others had no memory sample or no domain at all."""
+def complete_sessions(features: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """The sessions whose features ``names`` are all usable numbers. Others had no memory sample or no domain."""
     require_columns(features, [*SESSION_KEY, *ALL_FEATURES], "the session features")
-    return features.where(is_complete())
+    return features.where(" AND ".join(map(is_finite, names)))
 
 
 def sequence_vector() -> Column:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.errors import require_setting
 from tabtrail.functions.times import SECOND, floor_to
-from tabtrail.operators.skew import with_neighbours
+from tabtrail.operators.skew import Lanes, with_neighbours
 from tabtrail.operators.timeline import CELL_WIDTH, DEVICE, cell_column, cells_between, with_cell
 from tabtrail.operators.validation import require_columns
 from tabtrail.sources.schemas import MEMORY_COLUMNS
@@ -17,6 +18,9 @@ from tabtrail.sources.tables import small_table
 
 _TRIAL_EVENTS = 256
 
+# The order in which events and samples are sorted together, and an event's place in it.
+_PLACE = {"_at": "unix_micros(event_time)", "_is_event": "true", "_tie": "event_id"}
+
 
 def tolerance_micros(tolerance_seconds: float) -> int:
     """The tolerance in microseconds; it must be positive."""
@@ -24,6 +28,39 @@ def tolerance_micros(tolerance_seconds: float) -> int:
     return max(1, round(tolerance_seconds * SECOND))
 
 
+def _event_place() -> list[Column]:
+    return [F.expr(value).alias(name) for name, value in _PLACE.items()]
+
+
+def _interleave(
+    events: DataFrame, samples: DataFrame, tolerance: int, values: Sequence[str], keys: Sequence[str], cell_width: int
+) -> DataFrame:
+    measured_at = F.unix_micros("sample_time")
+    sample_rows = samples.select(
+        *keys,
+        cells_between(measured_at - tolerance, measured_at + tolerance, cell_width),
+        measured_at.alias("_at"),
+        F.lit(False).alias("_is_event"),
+        F.col("sample_id").alias("_tie"),
+        F.struct(measured_at.alias("_at"), *values).alias("_sample"),
+    )
+    event_rows = with_cell(events, "event_time", cell_width).select("*", *_event_place())
+    return event_rows.unionByName(sample_rows, allowMissingColumns=True)
+
+
+def feed_lanes(
+    sampled_events: DataFrame, sampled_samples: DataFrame, tolerance_seconds: float, cell_width: int = CELL_WIDTH
+) -> Lanes:
+    """The lanes for aligning two feeds by device, from the rows of each that ``is_sampled`` chose."""
+    merged = _interleave(sampled_events, sampled_samples, tolerance_micros(tolerance_seconds), (), DEVICE, cell_width)
+    return Lanes.from_sample(merged, [*DEVICE, cell_column(cell_width)], list(_PLACE))
+
+
+def event_lanes(lanes: Lanes) -> Lanes:
+    """The same cuts, for later steps that see only the events."""
+    return replace(lanes, order=_event_place())
+
+
 def align_nearest(
     events: DataFrame,
     samples: DataFrame,
@@ -31,6 +68,7 @@ def align_nearest(
     values: Sequence[str] = MEMORY_COLUMNS,
     keys: Sequence[str] = DEVICE,
     cell_width: int = CELL_WIDTH,
+    lanes: Lanes | None = None,
 ) -> DataFrame:
     """Add to every event the ``values`` of the nearest sample within the tolerance, or nulls.
 
@@ -45,20 +83,8 @@ def align_nearest(
     require_columns(events, [*keys, "event_id", "event_time"], "the events")
     require_columns(samples, [*keys, "sample_id", "sample_time", *values], "the samples")
 
-    measured_at = F.unix_micros("sample_time")
-    sample_rows = samples.select(
-        *keys,
-        cells_between(measured_at - tolerance, measured_at + tolerance, cell_width),
-        measured_at.alias("_at"),
-        F.lit(False).alias("_is_event"),
-        F.col("sample_id").alias("_tie"),
-        F.struct(measured_at.alias("_at"), *values).alias("_sample"),
-    )
-    event_rows = with_cell(events, "event_time", cell_width).selectExpr(
-        "*", "unix_micros(event_time) AS _at", "true AS _is_event", "event_id AS _tie"
-    )
-    merged = event_rows.unionByName(sample_rows, allowMissingColumns=True)
-    flanked = with_neighbours(merged, [*keys, cell_column(cell_width)], ["_at", "_is_event", "_tie"], "_sample")
+    merged = _interleave(events, samples, tolerance, values, keys, cell_width)
+    flanked = with_neighbours(merged, [*keys, cell_column(cell_width)], list(_PLACE), "_sample", lanes)
     nearest = F.expr(
         f"""CASE WHEN _at - _before._at <= least({tolerance}, _after._at - _at) THEN _before
                  WHEN _after._at - _at <= {tolerance} THEN _after END"""

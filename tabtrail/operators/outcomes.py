@@ -43,7 +43,7 @@ def with_next_session(forecasts: DataFrame, sessions: DataFrame) -> DataFrame:
         .select("device_id", cell, "_candidates")
     )
     target = F.expr("get(filter(_candidates, session -> session.session_start > issued_at), 0)")
-    matched = join_lookup(forecasts, candidates, ["device_id", cell], "forecast_id").withColumn("target", target)
+    matched = join_lookup(forecasts, candidates, ["device_id", cell]).withColumn("target", target)
     return matched.where("target IS NOT NULL").drop(cell, "_candidates")
 
 

@@ -92,7 +92,7 @@ def iqr_outliers(rows: DataFrame, value: str) -> DataFrame:
 def box_stats(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each group with values: quartiles, whiskers (the extremes within the fences) and outlier count."""
     ranked = ranked_values(rows.dropna(subset=value), keys, value)
-    fenced = join_lookup(ranked.select(*keys, "value", "n"), _fences(ranked, keys), keys, "value")
+    fenced = join_lookup(ranked.select(*keys, "value", "n"), _fences(ranked, keys), keys)
     return fenced.groupBy(*keys).agg(
         F.sum("n").alias("value_count"),
         *(F.max(name).alias(name) for name in ("q1", "median_value", "q3")),

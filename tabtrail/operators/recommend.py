@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabtrail.errors import require_setting
+from tabtrail.operators.outcomes import served_forecasts, with_next_session
+from tabtrail.operators.sessions import threshold_micros
 from tabtrail.operators.skew import join_lookup
 from tabtrail.operators.validation import require_columns
 
@@ -13,6 +17,17 @@ from tabtrail.operators.validation import require_columns
 FORECAST_REASON = "Matches the LSTM next-session forecast"
 HABIT_REASON = "Frequently observed in your browsing history"
 
+# SQL over a row's ``_habits`` and ``predicted_category``.
+_CANDIDATES = """
+    if(array_contains(_habits.category, predicted_category), _habits,
+       array_append(_habits, (predicted_category AS category, 0L AS session_count, 0D AS historical_affinity)))"""
+_BEST_FIRST = f"""
+    sort_array(transform({_CANDIDATES}, candidate -> named_struct(
+        'penalty', -(candidate.historical_affinity + int(candidate.category = predicted_category)),
+        'rarity', -candidate.session_count,
+        'category', candidate.category)))"""
+_COMMONEST_FIRST = "sort_array(transform(_habits, own -> (-own.session_count AS rarity, own.category AS category)))"
+
 
 def category_catalog(sessions: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Each device's habits: the categories that dominate at least ``min_sessions`` of its sessions.
@@ -30,6 +45,11 @@ def category_catalog(sessions: DataFrame, min_sessions: int = 3) -> DataFrame:
     )
 
 
+def _habits(catalog: DataFrame, keys: Sequence[str]) -> DataFrame:
+    habit = F.struct("category", "session_count", "historical_affinity")
+    return catalog.groupBy(*keys).agg(F.collect_list(habit).alias("_habits"))
+
+
 def recommend(forecasts: DataFrame, catalog: DataFrame, forecast_id: str, top_k: int = 5) -> DataFrame:
     """Rank up to ``top_k`` categories for each forecast; devices without a catalogue get none.
 
@@ -39,20 +59,10 @@ def recommend(forecasts: DataFrame, catalog: DataFrame, forecast_id: str, top_k:
     """
     require_setting(top_k >= 1, "top_k must be at least 1")
     require_columns(forecasts, ["device_id", forecast_id, "predicted_category"], "the forecasts")
-    habits = catalog.groupBy("device_id").agg(
-        F.collect_list(F.struct("category", "session_count", "historical_affinity")).alias("_habits")
-    )
-    candidates = """
-        if(array_contains(_habits.category, predicted_category), _habits,
-           array_append(_habits, (predicted_category AS category, 0L AS session_count, 0D AS historical_affinity)))"""
-    best_first = f"""
-        sort_array(transform({candidates}, candidate -> named_struct(
-            'penalty', -(candidate.historical_affinity + int(candidate.category = predicted_category)),
-            'rarity', -candidate.session_count,
-            'category', candidate.category)))"""
+    habits = _habits(catalog, ["device_id"])
     return (
-        join_lookup(forecasts.dropna(subset="predicted_category"), habits, ["device_id"], forecast_id)
-        .selectExpr("*", f"posexplode(slice({best_first}, 1, {top_k})) AS (_position, _choice)")
+        join_lookup(forecasts.dropna(subset="predicted_category"), habits, ["device_id"])
+        .selectExpr("*", f"posexplode(slice({_BEST_FIRST}, 1, {top_k})) AS (_position, _choice)")
         .selectExpr(
             *forecasts.columns,
             "_position + 1 AS recommendation_rank",
@@ -61,3 +71,49 @@ def recommend(forecasts: DataFrame, catalog: DataFrame, forecast_id: str, top_k:
             f"if(_choice.category = predicted_category, '{FORECAST_REASON}', '{HABIT_REASON}') AS reason",
         )
     )
+
+
+def _earlier_catalogs(sessions: DataFrame, moments: DataFrame, min_sessions: int) -> DataFrame:
+    """The catalogue of a device's first ``known`` sessions, for each such pair in ``moments``.
+
+    A category's running count holds from one of its sessions until its next, so a device makes at most one row per
+    session and category, however many forecasts it was served.
+    """
+    same_category = Window.partitionBy("device_id", "dominant_category").orderBy("session_id")
+    last = F.max("session_id").over(Window.partitionBy("device_id"))
+    counts = sessions.withColumn("last", last).select(
+        "device_id",
+        F.col("dominant_category").alias("category"),
+        F.count("*").over(same_category).alias("session_count"),
+        F.sequence("session_id", F.coalesce(F.lead("session_id").over(same_category) - 1, "last")).alias("known"),
+    )
+    habitual = counts.dropna(subset="category").where(F.col("session_count") >= min_sessions)
+    asked = habitual.withColumn("known", F.explode("known")).join(moments.distinct(), moments.columns, "left_semi")
+    catalogued = F.sum("session_count").over(Window.partitionBy(*moments.columns))
+    return asked.withColumn("historical_affinity", F.col("session_count") / catalogued)
+
+
+def replay_recommendations(
+    forecast_log: DataFrame, sessions: DataFrame, min_sessions: int = 3, inactivity_minutes: float = 15
+) -> DataFrame:
+    """Rank each served forecast's categories by only the sessions known to be over when it was issued.
+
+    Gives the ``rank`` of the category that really came next, and its ``habit_rank`` without the forecast. Both
+    are 0 if it was no candidate, and null if the device had no habits yet.
+    """
+    previous_end = F.lag("session_end").over(Window.partitionBy("device_id").orderBy("session_id"))
+    matched = with_next_session(
+        served_forecasts(forecast_log, ["issued_at", "model_version"]),
+        sessions.select("device_id", "session_start", "session_id", "dominant_category", previous_end.alias("after")),
+    )
+    # Only the session just before the target can still have been open.
+    is_over = F.unix_micros("issued_at") - F.unix_micros("target.after") > threshold_micros(inactivity_minutes)
+    asked = matched.withColumn("known", F.col("target.session_id") - F.when(is_over, 1).otherwise(2))
+    moment = ["device_id", "known"]
+    habits = _habits(_earlier_catalogs(sessions, asked.select(*moment), min_sessions), moment)
+    return join_lookup(asked, habits, moment, "left").selectExpr(
+        "forecast_id",
+        "model_version",
+        f"array_position({_BEST_FIRST}.category, target.dominant_category) AS rank",
+        f"array_position({_COMMONEST_FIRST}.category, target.dominant_category) AS habit_rank",
+    )

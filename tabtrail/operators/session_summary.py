@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.operators.sessions import SESSION_KEY
-from tabtrail.operators.skew import is_small, lane_rows
+from tabtrail.operators.skew import lane_rows
 from tabtrail.sources.scratch import materialize
 
 BLOCK_EVENTS = 1_024
@@ -33,20 +33,18 @@ def summarize_sessions(events: DataFrame, measures: Measures) -> DataFrame:
     smallest value that has it) and ``X_bits`` (the sum of n log2 n over the frequencies).
     """
     merges = {"event_count": "sum", "category_switches": "sum"} | {name: how for name, (how, _) in measures.items()}
-    if is_small(events):
-        return _finish_in_place(_pack(events, measures, "0"), merges)
     size = min(BLOCK_EVENTS, lane_rows(events.sparkSession))
-    blocks = _pack(events, measures, f"session_event_index div {size}")
+    blocks = _pack(events, measures, size)
     unfinished = F.expr(f"if(block = 0 AND event_count < {size}, NULL, (block, domain_list, gap_list, categories))")
     stored = materialize(_finish_in_place(blocks.withColumn("unfinished", unfinished), [*merges, "unfinished"]))
     long_blocks = stored.where("unfinished.block IS NOT NULL").select(*SESSION_KEY, *merges, "unfinished.*")
     return stored.where("unfinished.block IS NULL").drop("unfinished").unionByName(_merge_blocks(long_blocks, merges))
 
 
-def _pack(events: DataFrame, measures: Measures, block: str) -> DataFrame:
+def _pack(events: DataFrame, measures: Measures, size: int) -> DataFrame:
     switches = "size(filter(categories, (category, i) -> category <> get(categories, i - 1)))"
     return (
-        events.groupBy(*SESSION_KEY, F.expr(f"{block} AS block"))
+        events.groupBy(*SESSION_KEY, F.expr(f"session_event_index div {size} AS block"))
         .agg(
             F.count("*").alias("event_count"),
             *(F.expr(f"{how}({term}) AS {name}") for name, (how, term) in measures.items()),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabtrail.errors import require_setting
 from tabtrail.functions.times import MINUTE, seconds_between
+from tabtrail.operators.skew import Lanes
 from tabtrail.operators.timeline import CELL_WIDTH, DEVICE, Timeline, cell_column, with_cell
 from tabtrail.operators.validation import require_columns
 
@@ -32,7 +33,11 @@ def session_cell_width(inactivity_minutes: float) -> int:
 
 
 def sessionize(
-    events: DataFrame, inactivity_minutes: float = 15, keys: Sequence[str] = DEVICE, carry: Sequence[str] = ()
+    events: DataFrame,
+    inactivity_minutes: float = 15,
+    keys: Sequence[str] = DEVICE,
+    carry: Sequence[str] = (),
+    lanes: Lanes | None = None,
 ) -> DataFrame:
     """Add each event's session and its place in it. A pause of exactly the threshold is no break.
 
@@ -43,7 +48,7 @@ def sessionize(
     """
     threshold = threshold_micros(inactivity_minutes)
     require_columns(events, [*keys, "event_id", "event_time", *carry], "the events")
-    timeline = Timeline(events, keys, "event_time", "event_id", session_cell_width(inactivity_minutes))
+    timeline = Timeline(events, keys, "event_time", "event_id", session_cell_width(inactivity_minutes), lanes)
     lagged = ["event_time", *carry]
 
     last_values = {f"_last_{name}": F.max_by(name, F.struct("event_time", "event_id")) for name in carry}
@@ -129,7 +134,7 @@ def session_bounds(events: DataFrame, inactivity_minutes: float = 15, keys: Sequ
 def session_categories(events: DataFrame, inactivity_minutes: float = 15) -> DataFrame:
     """One row per session and category in it, with its ``event_count`` and whether it ``is_dominant``.
 
-    The most frequent category dominates, the smallest on ties. ``session_start`` is the session's own.
+    The most frequent category dominates, the smallest on ties. The bounds are the whole session's.
     """
     spans = activity_spans(events, inactivity_minutes, [*DEVICE, "category"])
     tallies = merge_spans(number_spans(spans, threshold_micros(inactivity_minutes)), [*SESSION_KEY, "category"])
@@ -138,6 +143,7 @@ def session_categories(events: DataFrame, inactivity_minutes: float = 15) -> Dat
     return tallies.select(
         *SESSION_KEY,
         F.min("session_start").over(whole_session).alias("session_start"),
+        F.max("session_end").over(whole_session).alias("session_end"),
         "category",
         "event_count",
         (F.row_number().over(by_frequency) == 1).alias("is_dominant"),
@@ -145,6 +151,6 @@ def session_categories(events: DataFrame, inactivity_minutes: float = 15) -> Dat
 
 
 def dominant_categories(events: DataFrame, inactivity_minutes: float = 15) -> DataFrame:
-    """One row per session with its start and its ``dominant_category``."""
+    """One row per session with its bounds and its ``dominant_category``."""
     dominant = session_categories(events, inactivity_minutes).where("is_dominant")
-    return dominant.selectExpr(*SESSION_KEY, "session_start", "category AS dominant_category")
+    return dominant.selectExpr(*SESSION_KEY, "session_start", "session_end", "category AS dominant_category")

@@ -5,11 +5,12 @@ for that, and they are cut into *lanes*: consecutive runs of about ``spark.tabtr
 runs per lane, and a one-row summary of each lane carries what its neighbours need.
 
 The sample only decides where the cuts fall, never what the result is. The cuts are stored, so a retried task
-finds every row in the same lane. Without an oversized group the plan is a plain window or join.
+finds every row in the same lane. Without an oversized group the plan is a plain window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,17 +23,12 @@ from tabtrail.sources.scratch import materialize
 LANE_ROWS_SETTING = "spark.tabtrail.laneRows"
 DEFAULT_LANE_ROWS = 250_000
 
-# Bounds on what is broadcast or collected. Where more cuts would be needed, the lanes grow instead.
+# The cuts are broadcast. Where more than this would be needed, all lanes grow instead.
 MAX_CUTS = 250_000
-MAX_HOT_KEYS = 1_000
 
-SALTS = 1_024
 LANE = "_lane"
 
 _SAMPLES_PER_LANE = 8
-_STORED_BYTES_PER_ROW = 16
-_SMALL_INPUT_LANES = 8
-_MAX_LANE_GROWTH = 32
 _BITS_PER_LOOKUP = 5
 
 
@@ -41,63 +37,42 @@ def lane_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LANE_ROWS_SETTING, str(DEFAULT_LANE_ROWS)))
 
 
-def _estimated_rows(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return stored_bytes // _STORED_BYTES_PER_ROW
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the tables behind ``rows`` together are no burden for one task: 32 MB by default. Runs no job."""
-    return _estimated_rows(rows) <= _SMALL_INPUT_LANES * lane_rows(rows.sparkSession)
-
-
-def _thin_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A few rows for each lane's worth."""
-    least = lane_rows(rows.sparkSession)
-    size = min(max(least, _estimated_rows(rows) // MAX_CUTS), _MAX_LANE_GROWTH * least)
-    return rows.where(F.xxhash64(*columns) % max(1, size // _SAMPLES_PER_LANE) == 0)
+def is_sampled(spark: SparkSession, identity: Sequence[str]) -> Column:
+    """True for a few rows of each lane's worth. ``identity`` tells the rows of a group apart."""
+    return F.xxhash64(*identity) % max(1, lane_rows(spark) // _SAMPLES_PER_LANE) == 0
 
 
 def _group(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys).alias("_group")
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> list[int]:
-    """The hashes of the largest groups that exceed one lane. ``identity`` tells the rows of a group apart."""
-    if is_small(rows):
-        return []
-    sizes = _thin_sample(rows, [*keys, *identity]).groupBy(_group(keys)).count()
-    largest = sizes.where(f"count >= {_SAMPLES_PER_LANE}").orderBy(F.desc("count"), "_group")
-    return [group for group, _ in largest.limit(MAX_HOT_KEYS).collect()]
-
-
 @dataclass(frozen=True)
 class Lanes:
-    """The places at which oversized groups are cut. A row's lane is the number of cuts at or before it."""
+    """The places, if any, at which oversized groups are cut. A row's lane is the number of cuts at or before it."""
 
     keys: Sequence[str]
-    order: Sequence[str]
-    cuts: DataFrame
-    most_cuts: int
+    order: Sequence[str | Column]
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lanes | None:
-        """None if no group needs cutting. ``order`` must tell the rows of a group apart."""
-        if not _hot_groups(rows, keys, order):
-            return None
-        rank = F.row_number().over(Window.partitionBy("_group").orderBy("_place"))
-        cuts = materialize(
-            _thin_sample(rows, [*keys, *order])
-            .select(_group(keys), F.struct(*order).alias("_place"))
-            .withColumn("rank", rank)
-            .where(f"rank % {_SAMPLES_PER_LANE} = 0")
-            .orderBy(F.hash("_group", "_place"))
-            .limit(MAX_CUTS)
-            .withColumn("rank", rank)
-        )
-        (most_cuts,) = cuts.agg(F.max("rank")).first()
-        return cls(keys, order, cuts, most_cuts) if most_cuts else None
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lanes:
+        """The lanes of some rows. ``order`` must tell the rows of a group apart."""
+        return cls.from_sample(rows.where(is_sampled(rows.sparkSession, [*keys, *order])), keys, order)
+
+    @classmethod
+    def from_sample(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lanes:
+        """The lanes of the rows out of which ``is_sampled`` chose the sample."""
+        places = sample.select(_group(keys), F.struct(*order).alias("_place"))
+        needed = F.expr(f"count div {_SAMPLES_PER_LANE}")
+        total, most = places.groupBy("_group").count().agg(F.sum(needed), F.max(needed)).first()
+        growth = math.ceil((total or 1) / MAX_CUTS)
+        if (most or 0) < growth:
+            return cls(keys, order)
+        stride = growth * _SAMPLES_PER_LANE
+        ranked = places.withColumn("rank", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
+        cuts = ranked.where(f"rank % {stride} = 0").withColumn("rank", F.expr(f"int(rank div {stride})"))
+        return cls(keys, order, materialize(cuts), most // growth)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the lane by binary search. Each broadcast lookup fetches the few cuts that settle its next bits."""
@@ -137,7 +112,9 @@ class Lanes:
         return windowed.select("*", lane_key).join(F.broadcast(carried), "_lane_key", "left")
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, lanes: Lanes | None = None
+) -> DataFrame:
     """Add ``_before`` and ``_after``: the closest non-null ``value`` on either side within the group."""
 
     def look_around(window: WindowSpec, behind: str, ahead: str) -> dict[str, Column]:
@@ -146,8 +123,8 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
             "_after": F.expr(f"lead({ahead}) IGNORE NULLS").over(window),
         }
 
-    lanes = Lanes.find(rows, keys, order)
-    if lanes is None:
+    lanes = lanes or Lanes.find(rows, keys, order)
+    if not lanes.most_cuts:
         return rows.withColumns(look_around(Window.partitionBy(*keys).orderBy(*order), value, value))
     place = F.when(F.col(value).isNotNull(), F.struct(*order))
     laned = lanes.window(
@@ -170,7 +147,7 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
         return before | {f"{term}_total": F.sum(term).over(whole) for term in terms}
 
     lanes = Lanes.find(rows, keys, order)
-    if lanes is None:
+    if not lanes.most_cuts:
         return rows.withColumns(sums(Window.partitionBy(*keys).orderBy(*order)))
     laned = lanes.window(
         rows,
@@ -185,16 +162,13 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     )
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
-    """Inner- or left-join a table of any size that has few rows per key, salting the hot keys of ``rows``.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table of any size that has few rows per key, however many keys of ``rows`` are hot.
 
-    Adaptive execution does not split a skewed join whose other side was just aggregated by the join key,
-    which is how lookups come about. ``row_id`` must differ between the rows of a key.
+    Adaptive execution splits each oversized partition of a join into as many pieces as its measured size asks
+    for, but not if a neighbouring aggregation shares the join's partitioning, which is how lookups come about.
+    Joining on a hash of the keys as well gives the join a partitioning that nothing else can share.
     """
-    hot = _hot_groups(rows, keys, [row_id])
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    salts = F.when(_group(keys).isin(hot), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    key_hash = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")

@@ -43,13 +43,24 @@ def cells_between(first_micros: Column, last_micros: Column, width: int) -> Colu
 
 
 class Timeline:
-    """Rows ordered by ``time``, then by the unique ``tie``, for each value of ``keys``, cut into slices."""
+    """Rows ordered by ``time``, then by the unique ``tie``, for each value of ``keys``, cut into slices.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], time: str, tie: str, width: int = CELL_WIDTH):
+    Finding the lanes takes a pass over the rows, unless an earlier step hands on its own.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        time: str,
+        tie: str,
+        width: int = CELL_WIDTH,
+        lanes: Lanes | None = None,
+    ):
         self._rows = with_cell(rows, time, width)
         slice_order = [cell_column(width)]
-        lanes = Lanes.find(self._rows, [*keys, *slice_order], [time, tie])
-        if lanes is not None:
+        lanes = lanes or Lanes.find(self._rows, [*keys, *slice_order], [time, tie])
+        if lanes.most_cuts:
             self._rows = lanes.assign(self._rows)
             slice_order.append(LANE)
         self._slice = [*keys, *slice_order]

@@ -24,15 +24,15 @@ def require_rows(rows: DataFrame, name: str) -> None:
         raise DataValidationError(f"{name} is empty")
 
 
-def require_filled(rows: DataFrame, columns: Sequence[str], name: str, **figures: Column) -> Row:
-    """Fail on absent columns, an empty table or nulls in ``columns``.
+def require_filled(rows: DataFrame, columns: Sequence[str], name: str, copies: str = "1", **figures: Column) -> Row:
+    """Fail on absent columns, an empty table or nulls in ``columns``. Each row stands for ``copies`` rows.
 
     Returns ``row_count`` and any other aggregate ``figures``, which share the one scan.
     """
     require_columns(rows, columns, name)
     found = rows.agg(
-        F.count("*").alias("row_count"),
-        F.array(*map(F.count, columns)).alias("filled"),
+        F.expr(f"sum({copies}) AS row_count"),
+        F.array(*(F.expr(f"sum(if({column} IS NULL, 0, {copies}))") for column in columns)).alias("filled"),
         *(figure.alias(label) for label, figure in figures.items()),
     ).first()
     if not found.row_count:

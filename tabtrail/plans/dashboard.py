@@ -7,23 +7,25 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tabtrail.errors import TabtrailError
+from tabtrail.errors import DataValidationError, MissingInputError
 from tabtrail.operators.tallies import side_by_side
 from tabtrail.plans.lake import CATEGORIZED, PREDICTIONS, SEGMENTS, Lake
-from tabtrail.sources.scratch import materialize
-from tabtrail.sources.tables import READ_ERRORS, read_table, small_table
+from tabtrail.sources.tables import read_table, small_table, unreadable_as_missing
 
 _log = logging.getLogger("tabtrail")
 
 
 def _figures(lake: Lake, dataset: str, columns: str, *aggregates: str) -> DataFrame:
-    """Computed here and now, because a damaged file shows only when it is read."""
-    schema = StructType.fromDDL(columns)
+    """Computed here and now, because a damaged file shows only when it is read. Other failures are raised."""
+    path, schema = lake.path(dataset), StructType.fromDDL(columns)
+    if_empty = small_table(lake.spark, [], schema).selectExpr(*aggregates)
     try:
-        return materialize(read_table(lake.spark, lake.path(dataset), schema).selectExpr(*aggregates))
-    except (TabtrailError, *READ_ERRORS):
-        _log.warning("%s is missing or unreadable and counts as empty", lake.path(dataset))
-        return small_table(lake.spark, [], schema).selectExpr(*aggregates)
+        with unreadable_as_missing(path):
+            found = read_table(lake.spark, path, schema).selectExpr(*aggregates).first()
+    except (MissingInputError, DataValidationError) as error:
+        _log.warning("%s, and counts as empty", error)
+        return if_empty
+    return small_table(lake.spark, [found], if_empty.schema)
 
 
 def headline_figures(lake: Lake) -> DataFrame:

@@ -1,6 +1,7 @@
 """The incremental jobs as a scheduler calls them: one folder of new input tables at a time.
 
-The folder's path names the batch, so calling a job again for the same folder changes nothing.
+A batch is named after the files that it is made of. So calling a job again for the same folder does nothing,
+unless files have been added since, and then only their rows change anything.
 """
 
 from __future__ import annotations
@@ -14,15 +15,20 @@ from tabtrail.plans.incremental import sync_features
 from tabtrail.plans.lake import Lake
 from tabtrail.sources.inputs import Inputs
 from tabtrail.sources.site_list import site_lookup
+from tabtrail.sources.tables import listing_digest
 
 HISTORY_STORE = "history"
 FEATURE_STORE = "features"
 
 
+def _batch_name(delivery: Inputs, *tables: str) -> str:
+    return " ".join(f"{path} {listing_digest(delivery.spark, path)}" for path in map(delivery.path, tables))
+
+
 def deliver_exports(spark: SparkSession, config: RunConfig, folder: str) -> bool:
     """Merge the browser exports in a folder into the live history."""
     new, store = Inputs(spark, folder), Lake(spark, config.locations).store(HISTORY_STORE)
-    return sync_export(store, folder.rstrip("/"), new.visits, new.urls)
+    return sync_export(store, _batch_name(new, "history_visits", "history_urls"), new.visits, new.urls)
 
 
 def deliver_feeds(spark: SparkSession, config: RunConfig, folder: str) -> bool:
@@ -30,4 +36,5 @@ def deliver_feeds(spark: SparkSession, config: RunConfig, folder: str) -> bool:
     new, store = Inputs(spark, folder), Lake(spark, config.locations).store(FEATURE_STORE)
     categorizer = Categorizer(site_lookup(Inputs(spark, config.input_dir).site_list))
     timing = config.settings.tolerance_seconds, config.settings.inactivity_minutes
-    return sync_features(store, folder.rstrip("/"), new.history, new.samples, categorizer, *timing)
+    name = _batch_name(new, "browser_history", "ram_usage")
+    return sync_features(store, name, new.history, new.samples, categorizer, *timing)

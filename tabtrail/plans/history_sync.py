@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabtrail.operators.skew import join_lookup
 from tabtrail.operators.versions import latest_rows
 from tabtrail.sources import schemas
 from tabtrail.sources.history import collect_history
@@ -12,23 +11,27 @@ from tabtrail.sources.scratch import materialize
 from tabtrail.sources.store import Batch, Store, Table
 
 # Each export's versions are kept, so visits can wait for their url and exports can come in any order.
-VISITS = Table("visits", schemas.HISTORY_VISITS)
-URLS = Table("urls", schemas.HISTORY_URLS)
-HISTORY = Table("history", schemas.COLLECTED_HISTORY, key=("visit_id",))
+VISITS = Table("visits", schemas.HISTORY_VISITS, bucket="visit_id")
+URLS = Table("urls", schemas.HISTORY_URLS, bucket="url_id")
+VISITS_BY_URL = Table("visits_by_url", schemas.VISITS_BY_URL, bucket="url_id")
+HISTORY = Table("history", schemas.COLLECTED_HISTORY, key=("visit_id",), bucket="visit_id")
 
 
 def sync_export(store: Store, export_name: str, visits: DataFrame, urls: DataFrame) -> bool:
     """Merge one export into the stored history, unless that is done already. Tells whether it was applied.
 
-    Only the visits that the export names, or whose url it names, are worked out again and rewritten.
+    Only the visits that the export names, or whose url it names, are worked out again and rewritten. Of those,
+    the stored ones that have lost their url or their time are deleted.
     """
 
     def merge(batch: Batch) -> None:
-        new_visits = batch.write(VISITS, latest_rows(visits, ["visit_id"], ["synced_at"])).rows.select("visit_id")
+        new_visits = batch.write(VISITS, latest_rows(visits, ["visit_id"], ["synced_at"])).rows
         new_urls = batch.write(URLS, latest_rows(urls, ["url_id"], ["synced_at"])).rows.select("url_id")
-        with_new_url = join_lookup(batch.read(VISITS), new_urls, ["url_id"], "visit_id").select("visit_id")
-        affected = materialize(batch.read(VISITS, matching=new_visits.union(with_new_url)))
-        current = collect_history(affected, batch.read(URLS, matching=affected.select("url_id")))
-        batch.write(HISTORY, current, deleted=affected)
+        named = new_visits.select("visit_id").union(batch.read(VISITS_BY_URL, matching=new_urls).select("visit_id"))
+        batch.write(VISITS_BY_URL, new_visits)
+        affected = materialize(batch.read(VISITS, matching=named))
+        current = materialize(collect_history(affected, batch.read(URLS, matching=affected.select("url_id"))))
+        unusable = affected.select("visit_id").join(current, "visit_id", "left_anti")
+        batch.write(HISTORY, current, deleted=batch.read(HISTORY, matching=unusable))
 
     return store.apply(export_name, merge)

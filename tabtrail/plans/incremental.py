@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabtrail.functions.times import MINUTE
+from tabtrail.functions.times import MINUTE, epoch_day
 from tabtrail.operators.categories import Categorizer
 from tabtrail.operators.changes import (
     days_around,
@@ -24,27 +24,46 @@ from tabtrail.operators.timeline import cell_column
 from tabtrail.operators.validation import require_unique_key
 from tabtrail.sources import schemas
 from tabtrail.sources.scratch import materialize
-from tabtrail.sources.store import Batch, Store, Table
+from tabtrail.sources.store import Batch, Store, Table, Written
 
 EVENTS = Table("events", schemas.EVENTS, time="event_time")
 SAMPLES = Table("samples", schemas.SAMPLES, time="sample_time")
 MATCHES = Table("matches", schemas.MATCHES, key=("event_id",), time="event_time")
 
 # Keyed by start rather than by id, so that renumbering a session is an update of one row.
-FEATURES = Table("session_features", schemas.SESSION_FEATURES, key=("device_id", "session_start"), time="session_start")
+FEATURES = Table(
+    "session_features",
+    schemas.SESSION_FEATURES,
+    key=("device_id", "session_start"),
+    time="session_start",
+    until="session_end",
+)
+# Lets a device's new sessions be numbered without reading its old ones.
+SESSION_COUNTS = Table("session_counts", schemas.SESSION_COUNTS, key=("device_id",))
+
+
+def _store_new(batch: Batch, table: Table, rows: DataFrame, row_id: str) -> Written:
+    """Append the rows that are not stored yet, so that delivering a row again changes nothing."""
+    identity, rows = ["device_id", row_id], rows.select(*table.schema.names)
+    stored = batch.read(table, table.days_of(rows))
+    return batch.write(table, rows.dropDuplicates(identity).join(stored, identity, "left_anti"))
+
+
+def _store_feeds(batch: Batch, events: DataFrame, samples: DataFrame) -> tuple[Written, Written]:
+    return _store_new(batch, EVENTS, events, "event_id"), _store_new(batch, SAMPLES, samples, "sample_id")
 
 
 def update_matches(batch: Batch, events: DataFrame, samples: DataFrame, tolerance_seconds: float = 5) -> None:
     """Store new rows of both feeds, and match again only the events in the minutes that they reach."""
     tolerance = tolerance_micros(tolerance_seconds)
     width = max(MINUTE, tolerance)
-    new_events, new_samples = batch.write(EVENTS, events), batch.write(SAMPLES, samples)
+    new_events, new_samples = _store_feeds(batch, events, samples)
     days = days_around(new_events.days | new_samples.days, width + 2 * tolerance)
     with_events = touched_cells(new_events.rows, "event_time", "event_time", width)
     near_samples = touched_cells(new_samples.rows, "sample_time", "sample_time", width, tolerance)
     reached = materialize(with_events.union(near_samples).distinct())
-    affected = within_cells(batch.read(EVENTS, days), "event_time", "event_id", reached, width)
-    candidates = within_cells(batch.read(SAMPLES, days), "sample_time", "sample_id", widened(reached, width), width)
+    affected = within_cells(batch.read(EVENTS, days), "event_time", reached, width)
+    candidates = within_cells(batch.read(SAMPLES, days), "sample_time", widened(reached, width), width)
     batch.write(MATCHES, align_nearest(affected, candidates, tolerance_seconds, ["sample_id", *schemas.MEMORY_COLUMNS]))
 
 
@@ -60,8 +79,9 @@ def sync_features(
     """Apply one delivery of both feeds to ``FEATURES``, unless that is done already. Tells whether it was applied.
 
     Only sessions that the new rows reach are measured again. Later sessions of the same device may get a new
-    id, sessions that were swallowed are deleted, and all other rows stay where they are. A store must be
-    given the same tolerance and threshold throughout its life.
+    id, sessions that were swallowed are deleted, and all other rows stay where they are. Sessions that ended
+    before the delivery's first day are not read. Rows that were delivered before, under any name, are ignored.
+    A store must be given the same tolerance and threshold throughout its life.
     """
     return store.apply(
         delivery_name,
@@ -78,31 +98,43 @@ def _update_features(
     inactivity_minutes: float,
 ) -> None:
     tolerance, width = tolerance_micros(tolerance_seconds), threshold_micros(inactivity_minutes)
-    new_events, new_samples = batch.write(EVENTS, events).rows, batch.write(SAMPLES, samples).rows
-    devices = new_events.select("device_id").union(new_samples.select("device_id"))
-    spans = activity_spans(new_events, inactivity_minutes)
-    regrouped = regroup_sessions(batch.read(FEATURES, matching=devices), spans, inactivity_minutes)
-    sampled = touched_cells(new_samples, "sample_time", "sample_time", width, tolerance)
-    sessions = materialize(_mark_changed(regrouped, sampled, width))
-    changed, devices = sessions.where("is_changed"), sessions.select("device_id")
+    new_events, new_samples = _store_feeds(batch, events, samples)
+    if not new_events.days and not new_samples.days:
+        return
+    since = min(days_around(new_events.days | new_samples.days, max(width, tolerance)))
+    devices = new_events.rows.select("device_id").union(new_samples.rows.select("device_id"))
+    recent = batch.read(FEATURES, {max(day, since) for day in batch.days(FEATURES)}, devices)
+    before = materialize(recent.where(epoch_day("session_end") >= since))
+
+    regrouped = regroup_sessions(before, activity_spans(new_events.rows, inactivity_minutes), inactivity_minutes)
+    sampled = touched_cells(new_samples.rows, "sample_time", "sample_time", width, tolerance)
+    sessions = materialize(_renumber(_mark_changed(regrouped, sampled, width), before, batch.read(SESSION_COUNTS)))
+    changed = sessions.where("is_changed")
     days = session_days(changed)
 
-    def stored(table: Table, row_id: str, margin: int) -> DataFrame:
+    def stored(table: Table, margin: int) -> DataFrame:
         covered = touched_cells(changed, "session_start", "session_end", width, margin)
-        return within_cells(batch.read(table, days_around(days, margin)), table.time, row_id, covered, width)
+        return materialize(within_cells(batch.read(table, days_around(days, margin)), table.time, covered, width))
 
-    feeds = stored(EVENTS, "event_id", 0), stored(SAMPLES, "sample_id", tolerance)
+    feeds = stored(EVENTS, 0), stored(SAMPLES, tolerance)
     measured = session_features(events_from_feeds(*feeds, categorizer, tolerance_seconds, inactivity_minutes))
-    numbers = sessions.select(*FEATURES.key, "is_changed", "session_id")
-    updates = (
+    after = materialize(
         measured.selectExpr("*", "true AS is_changed")
-        .unionByName(batch.read(FEATURES, matching=devices).selectExpr("*", "false AS is_changed"))
+        .unionByName(before.selectExpr("*", "false AS is_changed"))
         .withColumnRenamed("session_id", "stored_id")
-        .join(numbers, [*FEATURES.key, "is_changed"])
-        .where("is_changed OR session_id <> stored_id")
+        .join(sessions.select(*FEATURES.key, "is_changed", "session_id"), [*FEATURES.key, "is_changed"])
     )
-    batch.write(FEATURES, updates, deleted=replaced_sessions(sessions))
-    require_unique_key(batch.read(FEATURES, matching=devices), SESSION_KEY, "the feature table")
+    require_unique_key(after, SESSION_KEY, "the feature table")
+    batch.write(FEATURES, after.where("is_changed OR session_id <> stored_id"), deleted=replaced_sessions(sessions))
+    batch.write(SESSION_COUNTS, sessions.groupBy("device_id").agg(F.max("session_id").alias("session_count")))
+
+
+def _renumber(sessions: DataFrame, before: DataFrame, counts: DataFrame) -> DataFrame:
+    """Continue each device's session ids after those of its sessions that are too old to be in ``before``."""
+    older = before.selectExpr("device_id", "session_id - 1 AS session_count").unionByName(counts)
+    offsets = older.groupBy("device_id").agg(F.min("session_count").alias("offset"))
+    numbered = sessions.join(offsets, "device_id", "left")
+    return numbered.withColumn("session_id", F.expr("session_id + coalesce(offset, 0)")).drop("offset")
 
 
 def _mark_changed(regrouped: DataFrame, sampled_cells: DataFrame, width: int) -> DataFrame:

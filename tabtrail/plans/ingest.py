@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from tabtrail.errors import DataValidationError
 from tabtrail.operators.validation import require_rows
-from tabtrail.plans.lake import HISTORY, RAM_QUARANTINE, RAM_USAGE, REPEATED_DOMAINS, SITE_LOOKUP, Lake
+from tabtrail.plans.lake import (
+    HISTORY,
+    RAM_QUARANTINE,
+    RAM_USAGE,
+    REPEATED_DOMAINS,
+    SITE_LOOKUP,
+    UPLOAD_QUARANTINE,
+    Lake,
+)
+from tabtrail.sources.browser_database import refused_uploads, unpack_uploads, uploaded_history
 from tabtrail.sources.memory_log import parse_lines, quarantined_lines, valid_readings
 from tabtrail.sources.scratch import materialize
 from tabtrail.sources.site_list import repeated_domains, site_lookup
@@ -18,6 +27,15 @@ def ingest_history(lake: Lake, visits: DataFrame) -> DataFrame:
     return lake.write(HISTORY, visits.orderBy("event_time", "visit_id"))
 
 
+def ingest_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
+    """Store the visits in uploaded database files in time order, and quarantine the uploads that are unreadable."""
+    unpacked = materialize(unpack_uploads(uploads))
+    refused = lake.write(UPLOAD_QUARANTINE, refused_uploads(unpacked))
+    history = ingest_history(lake, uploaded_history(unpacked))
+    lake.record("uploads", {}, unreadable_uploads=refused.count())
+    return history
+
+
 def ingest_memory_log(lake: Lake, lines: DataFrame, strict: bool = False) -> DataFrame:
     """Store the valid lines as readings in time order and quarantine the rest, or fail on any if ``strict``."""
     seen = Observation()

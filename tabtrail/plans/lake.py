@@ -20,6 +20,7 @@ from tabtrail.sources.tables import is_written, read_table, write_table
 HISTORY = "raw/history"
 RAM_USAGE = "raw/ram_usage"
 RAM_QUARANTINE = "raw/ram_quarantine"
+UPLOAD_QUARANTINE = "raw/upload_quarantine"
 SITE_LOOKUP = "raw/site_lookup"
 
 ALIGNED = "silver/aligned"
@@ -48,6 +49,7 @@ STUDIES = "models/studies"
 SEGMENT_PROFILE = "reports/segment_profile"
 REPEATED_DOMAINS = "reports/repeated_domains"
 ROWS_BY_FORECAST = "reports/recommendations_by_forecast"
+SKIPPED_DEVICES = "reports/skipped_devices"
 RUNS = "reports/runs"
 
 _RECORD_SCHEMA = (

@@ -11,30 +11,41 @@ from pyspark.sql import functions as F
 from tabtrail.errors import DataValidationError
 from tabtrail.operators.categories import Categorizer, coverage_figures
 from tabtrail.operators.features import session_features
-from tabtrail.operators.nearest import align_nearest, has_any_match, tolerance_micros
+from tabtrail.operators.nearest import align_nearest, feed_lanes, has_any_match, tolerance_micros
 from tabtrail.operators.sessions import SESSION_KEY, sessionize, threshold_micros
-from tabtrail.operators.validation import require_filled, require_rows, require_unique_key
+from tabtrail.operators.skew import is_sampled
+from tabtrail.operators.validation import require_columns, require_filled, require_rows, require_unique_key
 from tabtrail.plans.lake import ALIGNED, CATEGORIZED, FEATURES, SESSIONS, SILVER_FEATURES, Lake
 from tabtrail.reports.pacing import session_statistics
+from tabtrail.sources.scratch import materialize
 
 
-def _checked_period(feed: DataFrame, row_id: str, time: str, name: str) -> Row:
-    micros = F.unix_micros(time)
-    return require_filled(feed, [row_id, "device_id", time], name, start=F.min(micros), end=F.max(micros))
+def _survey(feed: DataFrame, row_id: str, time: str, name: str) -> tuple[Row, DataFrame]:
+    """Check a feed, and return its size and period, and the sample that shows its hot cells, all from one scan.
+
+    Outside the sample, rows collapse to one for each pattern of nulls.
+    """
+    columns, micros = [row_id, "device_id", time], F.unix_micros(time)
+    require_columns(feed, columns, name)
+    sampled = F.when(is_sampled(feed.sparkSession, [row_id]), F.struct(*columns)).alias("sampled")
+    patterns = feed.groupBy(sampled, *(F.when(F.col(column).isNotNull(), True).alias(column) for column in columns))
+    found = materialize(patterns.agg(F.count("*").alias("n"), F.min(micros).alias("start"), F.max(micros).alias("end")))
+    period = require_filled(found, columns, name, "n", start=F.min("start"), end=F.max("end"))
+    return period, found.dropna(subset="sampled").select("sampled.*")
 
 
 def align_stage(lake: Lake, history: DataFrame, samples: DataFrame, tolerance_seconds: float = 5) -> DataFrame:
     """Store each page view with its nearest memory sample. Feeds that never meet are an error."""
     tolerance_micros(tolerance_seconds)
-    views = _checked_period(history, "event_id", "event_time", "the browser history")
-    readings = _checked_period(samples, "sample_id", "sample_time", "the memory feed")
+    views, some_views = _survey(history, "event_id", "event_time", "the browser history")
+    readings, some_readings = _survey(samples, "sample_id", "sample_time", "the memory feed")
     if max(views.start, readings.start) > min(views.end, readings.end):
         raise DataValidationError("the browser history and the memory feed do not overlap in time")
     if not has_any_match(history, samples, tolerance_seconds):
         raise DataValidationError(f"no page view has a memory sample within {tolerance_seconds} seconds")
 
-    seen = Observation()
-    aligned = align_nearest(history, samples, tolerance_seconds)
+    seen, lanes = Observation(), feed_lanes(some_views, some_readings, tolerance_seconds)
+    aligned = align_nearest(history, samples, tolerance_seconds, lanes=lanes)
     stored = lake.write(ALIGNED, aligned.observe(seen, F.count("usage_percent").alias("matched")))
     matched, parameters = seen.get["matched"], {"tolerance_seconds": tolerance_seconds}
     lake.record("align", parameters, events=views.row_count, matched=matched, match_rate=matched / views.row_count)
@@ -67,11 +78,12 @@ def feature_stage(lake: Lake, sessionized: DataFrame) -> DataFrame:
 
 
 def store_features(lake: Lake, features: DataFrame) -> DataFrame:
-    """Store the silver feature table, and let it through only if it has sessions and each of them once."""
-    stored = lake.write(SILVER_FEATURES, features)
-    sessions = require_unique_key(stored, SESSION_KEY, "the feature table")
+    """Replace the silver feature table, but only by one that has sessions and each of them once."""
+    draft = materialize(features)
+    sessions = require_unique_key(draft, SESSION_KEY, "the feature table")
     if not sessions:
         raise DataValidationError("the table of sessionised events is empty")
+    stored = lake.write(SILVER_FEATURES, draft)
     lake.record("features", {}, sessions=sessions)
     return stored
 

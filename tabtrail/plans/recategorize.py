@@ -9,8 +9,8 @@ from tabtrail.operators.categories import Categorizer
 from tabtrail.sources import schemas
 from tabtrail.sources.store import Batch, Store, Table
 
-EVENTS = Table("categorized", schemas.CATEGORIZED, key=("event_id",))
-CHANGES = Table("category_changes", schemas.CATEGORY_CHANGES)
+EVENTS = Table("categorized", schemas.CATEGORIZED, key=("event_id",), bucket="event_id")
+CHANGES = Table("category_changes", schemas.CATEGORY_CHANGES, bucket="change")
 
 
 def add_events(store: Store, batch_name: str, events: DataFrame, lookup: DataFrame) -> bool:

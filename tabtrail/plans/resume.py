@@ -14,17 +14,15 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabtrail.config import RunConfig
-from tabtrail.errors import MissingInputError
 from tabtrail.plans import ingest, preparation
 from tabtrail.plans import lake as datasets
 from tabtrail.plans.lake import Lake
 from tabtrail.sources import files
 from tabtrail.sources.inputs import Inputs
 from tabtrail.sources.scratch import scratch_scope
-from tabtrail.sources.tables import READ_ERRORS
+from tabtrail.sources.tables import listing_digest
 
 MARKER = "_FINISHED.json"
 
@@ -38,15 +36,6 @@ class Stage(NamedTuple):
     was_skipped: bool
 
 
-def _file_digest(spark: SparkSession, path: str) -> list[int]:
-    """Changes whenever a file below ``path`` comes, goes or is rewritten. No content is read."""
-    try:
-        listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    except READ_ERRORS as error:
-        raise MissingInputError(f"{path} is missing or unreadable") from error
-    return list(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
-
-
 def _stage(lake: Lake, dataset: str, build: Callable[..., DataFrame], *sources: Stage, given: object = None) -> Stage:
     """Call ``build`` with the lake and the rows of the ``sources``, unless that was done before."""
     marker = f"{lake.path(dataset)}/{MARKER}"
@@ -81,9 +70,9 @@ def stages_to_gold(spark: SparkSession, config: RunConfig) -> Iterator[Stage]:
     def cut(lake: Lake, events: DataFrame) -> DataFrame:
         return preparation.session_stage(lake, events, settings.inactivity_minutes)
 
-    exports = [_file_digest(spark, path) for path in inputs.export_paths]
-    log = [_file_digest(spark, inputs.path("ram_log")), settings.strict, settings.multiline_logs]
-    site_list = [_file_digest(spark, inputs.path("domain_category_map")), settings.strict]
+    exports = [listing_digest(spark, inputs.path(name)) for name in ("history_visits", "history_urls")]
+    log = [listing_digest(spark, inputs.path("ram_log")), settings.strict, settings.multiline_logs]
+    site_list = [listing_digest(spark, inputs.path("domain_category_map")), settings.strict]
     yield (visits := _stage(lake, datasets.HISTORY, collect, given=exports))
     yield (readings := _stage(lake, datasets.RAM_USAGE, convert, given=log))
     yield (lookup := _stage(lake, datasets.SITE_LOOKUP, clean, given=site_list))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabtrail.operators.privacy import scrub_history
-from tabtrail.plans.ingest import ingest_history
+from tabtrail.plans.ingest import ingest_history, ingest_uploads
 from tabtrail.plans.lake import SHAREABLE_HISTORY, Lake
 from tabtrail.reports.quality import memory_log_quality
 from tabtrail.sources.inputs import Inputs
@@ -33,6 +33,11 @@ WHERE url IS NOT NULL AND micros >= 0 AND micros < epoch_us(TIMESTAMP '2262-01-0
 """
 
 
+def browser_database_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw history that uploaded SQLite files hold, merging each device's and setting bad files aside."""
+    return ingest_uploads(Lake.scratch(spark), Inputs(spark, data_dir).uploads)
+
+
 def ram_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each device's unparseable log lines, to find broken loggers before loading."""
     return memory_log_quality(Inputs(spark, data_dir).memory_log())

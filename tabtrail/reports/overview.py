@@ -10,20 +10,36 @@ from tabtrail.operators import quantiles
 from tabtrail.operators.categories import Categorizer
 from tabtrail.operators.sessions import session_bounds
 from tabtrail.operators.tallies import side_by_side
-from tabtrail.reports.quality import history_quality
 
-_FAULTS = ("duplicate_rows", "duplicate_events", "missing_domains", "missing_urls")
+
+def _view_figures(history: DataFrame) -> DataFrame:
+    """The only scan of the urls. Rows shrink to views and views to urls, and travel as 256-bit digests."""
+    details = F.to_json(F.struct("title", "domain", "visit_count"))
+    digests = (F.unhex(F.sha2(text, 256)).alias(name) for name, text in {"url": "url", "details": details}.items())
+    views = (
+        history.groupBy("device_id", "event_time", *digests)
+        .agg(F.count("*").alias("events"))
+        .groupBy("device_id", "event_time", "url")
+        .agg(F.sum("events").alias("events"), F.count("*").alias("variants"))
+    )
+    urls = views.groupBy("url").agg(*(F.sum(n).alias(n) for n in ("events", "variants")), F.count("*").alias("views"))
+    return urls.selectExpr(
+        "count(url) AS unique_urls",
+        "coalesce(sum(events - variants), 0) AS duplicate_rows",
+        "coalesce(sum(events - views), 0) AS duplicate_events",
+        "coalesce(sum(events) FILTER (WHERE url IS NULL), 0) AS missing_urls",
+    )
 
 
 def history_overview(
     history: DataFrame, aligned: DataFrame, categorizer: Categorizer, inactivity_minutes: float = 15
 ) -> DataFrame:
     """Fifteen figures on volume, sessions, duplicates, missing values and, from the ``aligned`` views, memory."""
-    volume = categorizer.categorize(history).agg(
-        F.count("*").alias("total_events"),
-        F.count_distinct("domain").alias("unique_domains"),
-        F.count_distinct("url").alias("unique_urls"),
-        F.count_distinct("category").alias("unique_categories"),
+    volume = categorizer.categorize(history.groupBy("domain").count()).selectExpr(
+        "coalesce(sum(count), 0) AS total_events",
+        "count(domain) AS unique_domains",
+        "count(DISTINCT category) AS unique_categories",
+        "coalesce(sum(count) FILTER (WHERE domain IS NULL), 0) AS missing_domains",
     )
     minutes = seconds_between("session_start", "session_end") / 60
     sessions = session_bounds(history, inactivity_minutes).agg(
@@ -31,7 +47,6 @@ def history_overview(
         F.bround(F.avg("event_count"), 2).alias("avg_events_per_session"),
         F.bround(F.avg(minutes), 2).alias("avg_session_duration_minutes"),
     )
-    faults = history_quality(history).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _FAULTS))
     usage = quantiles.ranked_values(aligned, [], "usage_percent")
     memory = usage.agg(
         quantiles.mean().alias("mean_ram_usage"),
@@ -39,4 +54,9 @@ def history_overview(
         F.max("value").alias("max_ram_usage"),
         quantiles.count_outliers(usage).alias("ram_outliers"),
     )
-    return side_by_side(volume, sessions, faults, memory)
+    return side_by_side(volume, sessions, _view_figures(history), memory).select(
+        *("total_events", "unique_domains", "unique_urls", "unique_categories"),
+        *sessions.columns,
+        *("duplicate_rows", "duplicate_events", "missing_domains", "missing_urls"),
+        *memory.columns,
+    )

@@ -1,7 +1,7 @@
-"""Page views straight from uploaded copies of the browsers' own SQLite history files.
+"""Page views from uploaded copies of the browsers' own SQLite history files.
 
-Each file is one row of Spark's binary file source and is opened in memory by the task that reads it, so a fleet
-of files spreads over the cluster and a browser's lock on its live file never matters.
+The task that reads an upload only unpacks its two tables. Joining visits to urls, merging a device's overlapping
+uploads and everything after that is done by Spark.
 """
 
 from __future__ import annotations
@@ -9,65 +9,89 @@ from __future__ import annotations
 import sqlite3
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabtrail.errors import MissingInputError
+from tabtrail.operators.skew import join_lookup
 from tabtrail.operators.validation import require_columns
 from tabtrail.operators.versions import latest_rows
 from tabtrail.sources.history import as_history
-from tabtrail.sources.tables import READ_ERRORS
-
-_VISITS = pa.schema(
-    {
-        "device_id": pa.int64(),
-        "uploaded_at": pa.int64(),
-        "visit_id": pa.int64(),
-        "visit_time": pa.int64(),
-        "url": pa.string(),
-        "title": pa.string(),
-        "visit_count": pa.int64(),
-    }
+from tabtrail.sources.schemas import HISTORY_UPLOADS
+
+# Visits, urls and refusals share one shape, told apart by ``kind``.
+_RECORDS = pa.schema(
+    dict.fromkeys(("upload_id", "device_id", "uploaded_micros"), pa.int64())
+    | {"kind": pa.string()}
+    | dict.fromkeys(("url_id", "visit_id", "visit_time", "visit_count"), pa.int64())
+    | dict.fromkeys(("url", "title", "reason"), pa.string())
 )
-_READ_VISITS = """
-    SELECT ?, ?, visit.id, visit.visit_time, page.url, page.title, page.visit_count
-    FROM visits AS visit JOIN urls AS page ON page.id = visit.url"""
-_ROWS_AT_ONCE = 10_000
+_BOTH_TABLES = """
+    SELECT 'visit', CAST(url AS INT), CAST(id AS INT), CAST(visit_time AS INT), NULL, NULL, NULL, NULL FROM visits
+    UNION ALL
+    SELECT 'url', CAST(id AS INT), NULL, NULL, CAST(visit_count AS INT), CAST(url AS TEXT), CAST(title AS TEXT), NULL
+    FROM urls"""
+_MAGIC = b"SQLite format 3\0"
+_RECORDS_PER_BATCH = 10_000
 
 
-def _visits_in(content: bytes, device_id: int, uploaded_at: int) -> Iterator[pa.RecordBatch]:
-    image = bytearray(content)
-    # These two header bytes may announce a write-ahead log, which a database in memory cannot have.
-    image[18:20] = b"\x01\x01"
+def _read_database(content: bytes | None) -> list[tuple]:
+    if not content:
+        raise sqlite3.DatabaseError("no content")
+    if not content.startswith(_MAGIC):
+        raise sqlite3.DatabaseError("not a database")
     with closing(sqlite3.connect(":memory:")) as database:
-        database.deserialize(image)
+        # Header bytes 18 and 19 may announce a write-ahead log, which a database in memory cannot have.
+        database.deserialize(content[:18] + b"\x01\x01" + content[20:])
         database.text_factory = lambda text: text.decode(errors="replace")
-        cursor = database.execute(_READ_VISITS, (device_id, uploaded_at))
-        while rows := cursor.fetchmany(_ROWS_AT_ONCE):
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_VISITS)
+        page_size, pages, verdict = (
+            database.execute(f"PRAGMA {name}").fetchone()[0] for name in ("page_size", "page_count", "quick_check")
+        )
+        if len(content) < page_size * pages or verdict != "ok":
+            raise sqlite3.DatabaseError("cut short or damaged")
+        # Uploads are untrusted, and a view could run for ever.
+        database.setconfig(sqlite3.SQLITE_DBCONFIG_ENABLE_VIEW, False)
+        return database.execute(_BOTH_TABLES).fetchall()
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for file in batch.to_pylist():
+        for row in zip(*batch.columns, strict=True):
+            *upload, content = (value.as_py() for value in row)
             try:
-                yield from _visits_in(file["content"], file["device_id"], file["uploaded_at"])
+                found = _read_database(content)
             except sqlite3.Error as error:
-                raise ValueError(f"{file['path']} is not a readable browser history: {error}") from error
+                found = [("refusal", *[None] * 6, str(error))]
+            yield from ((*upload, *record) for record in found)
+
+
+def unpack_uploads(uploads: DataFrame) -> DataFrame:
+    """The visits and urls of every intact upload, and one refusal for each of the others. Store it before use."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in batched(_records(batches), _RECORDS_PER_BATCH):
+            yield pa.record_batch(list(zip(*records, strict=True)), schema=_RECORDS)
+
+    require_columns(uploads, HISTORY_UPLOADS.names, "the uploads")
+    files = uploads.selectExpr("upload_id", "device_id", "unix_micros(uploaded_at) AS uploaded_micros", "content")
+    return files.mapInArrow(unpack, from_arrow_schema(_RECORDS))
+
+
+def refused_uploads(unpacked: DataFrame) -> DataFrame:
+    """Each unreadable upload with the reason."""
+    return unpacked.where("kind = 'refusal'").select("upload_id", "device_id", "reason")
 
 
-def read_browser_databases(spark: SparkSession, folder: str) -> DataFrame:
-    """The visits in the files ``folder/device_id=N/*``, each as its device's latest upload has it.
+def uploaded_history(unpacked: DataFrame) -> DataFrame:
+    """One row per visit with a url and a plausible time, as the latest upload that holds it has it.
 
-    ``visit_id`` is the browser's own number, so it is unique only within a device.
+    Browsers delete old visits and start new profiles that reuse ids, so a visit is named by its device, id and
+    time together, and stays when later uploads lack it.
     """
-    try:
-        uploads = spark.read.load(folder, format="binaryFile")
-    except READ_ERRORS as error:
-        raise MissingInputError(f"{folder} is missing or unreadable") from error
-    require_columns(uploads, ["device_id"], folder)
-    files = uploads.selectExpr("path", "content", "bigint(device_id)", "unix_micros(modificationTime) AS uploaded_at")
-    visits = files.mapInArrow(_read_files, from_arrow_schema(_VISITS))
-    return as_history(latest_rows(visits, ["device_id", "visit_id"], ["uploaded_at", "visit_count"]))
+    visit = ["device_id", "visit_id", "visit_time"]
+    visits = unpacked.where("kind = 'visit'").select(*visit, "upload_id", "uploaded_micros", "url_id")
+    urls = unpacked.where("url IS NOT NULL").select("upload_id", "url_id", "url", "title", "visit_count")
+    latest = latest_rows(join_lookup(visits, urls, ["upload_id", "url_id"]), visit, ["uploaded_micros", "upload_id"])
+    return as_history(latest).select("device_id", "visit_id", "event_time", "url", "title", "domain", "visit_count")

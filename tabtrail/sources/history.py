@@ -31,4 +31,4 @@ def collect_history(visits: DataFrame, urls: DataFrame) -> DataFrame:
     require_columns(urls, HISTORY_URLS.names, "the urls export")
     latest_visits = latest_rows(visits.select(*HISTORY_VISITS.names), ["visit_id"], ["synced_at"])
     latest_urls = latest_rows(urls.select(*HISTORY_URLS.names), ["url_id"], ["synced_at"]).drop("synced_at")
-    return as_history(join_lookup(latest_visits, latest_urls, ["url_id"], "visit_id"))
+    return as_history(join_lookup(latest_visits, latest_urls, ["url_id"]))

@@ -6,8 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabtrail.errors import DataValidationError
 from tabtrail.sources import files, schemas
-from tabtrail.sources.browser_database import read_browser_databases
 from tabtrail.sources.history import collect_history
 from tabtrail.sources.memory_log import read_memory_log
 from tabtrail.sources.tables import read_csv_text, read_table
@@ -16,18 +16,20 @@ from tabtrail.sources.tables import read_csv_text, read_table
 class Inputs:
     """Input tables, each read with its declared schema when first asked for.
 
-    A table is a file or folder ``NAME.parquet``. The site list and the memory log may be ``NAME.csv`` instead,
-    and a folder ``browser_databases`` may stand in for the two browser exports.
+    A table is a file or folder ``NAME.parquet``. The site list and the memory log may be ``NAME.csv`` instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self._folder = spark, str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
-        csv = f"{self._folder}/{name}.csv"
-        is_csv = name in ("domain_category_map", "ram_log") and files.exists(self.spark, csv)
-        return csv if is_csv else f"{self._folder}/{name}.parquet"
+        """Where a table lies. One that is there in both forms is an error, since either choice would drop data."""
+        csv, parquet = (f"{self._folder}/{name}.{kind}" for kind in ("csv", "parquet"))
+        if name not in ("domain_category_map", "ram_log") or not files.exists(self.spark, csv):
+            return parquet
+        if files.exists(self.spark, parquet):
+            raise DataValidationError(f"{self._folder} holds {name} both as CSV and as Parquet")
+        return csv
 
     @cached_property
     def history(self) -> DataFrame:
@@ -49,21 +51,16 @@ class Inputs:
         """The exported ``urls`` rows of the same databases."""
         return read_table(self.spark, self.path("history_urls"), schemas.HISTORY_URLS)
 
-    @cached_property
-    def export_paths(self) -> list[str]:
-        """Where the browsers' own records lie: their database files, or else the two tables exported from them."""
-        databases = f"{self._folder}/browser_databases"
-        if files.exists(self.spark, databases):
-            return [databases]
-        return [self.path("history_visits"), self.path("history_urls")]
-
     @cached_property
     def exported_history(self) -> DataFrame:
-        """One row per visit in those records."""
-        if len(self.export_paths) == 1:
-            return read_browser_databases(self.spark, self.export_paths[0])
+        """One row per visit in those exports."""
         return collect_history(self.visits, self.urls)
 
+    @cached_property
+    def uploads(self) -> DataFrame:
+        """Whole database files of the browsers, one per row."""
+        return read_table(self.spark, self.path("history_uploads"), schemas.HISTORY_UPLOADS)
+
     @cached_property
     def forecast_log(self) -> DataFrame:
         """Forecasts that were served earlier."""

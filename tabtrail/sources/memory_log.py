@@ -2,33 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.functions.text import parse_instant, parse_number
 from tabtrail.operators.validation import require_columns
+from tabtrail.sources import files
 from tabtrail.sources.schemas import MEMORY_COLUMNS, RAM_LOG
 from tabtrail.sources.tables import read_csv_text
 
 # Holds the whole text of a line with too few or too many fields.
 MALFORMED_LINE = "malformed_line"
 
+LOGGER_FILES = "value string, device_id string"
 
-def read_memory_log(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The lines of one CSV file or a folder of them, every field still text.
 
-    Files straight from a logger, with just ``timestamp`` and the four numbers, go into folders ``device_id=N``;
-    their lines are numbered as they are read.
+def has_device_folders(spark: SparkSession, path: str) -> bool:
+    """Whether a log consists of the loggers' own files, in folders ``device_id=N``."""
+    return bool(files.list_names(spark, path, "device_id=*"))
+
+
+def logger_lines(whole_files: DataFrame) -> DataFrame:
+    """The lines of logger files, given as rows of the text source with ``wholetext``, in batch or streaming.
+
+    A logger writes ``timestamp`` and the four numbers, in any order; a file with another header fails the job.
+    A line's id is a hash of its device and file name plus its line number, so it never depends on other files.
+    """
+
+    def fields(line: Column) -> Column:
+        return F.split(F.translate(line, '"\ufeff', ""), ",")
+
+    text = F.split("value", "\r?\n")
+    numbered = whole_files.select(
+        "device_id",
+        F.shiftrightunsigned(F.xxhash64("device_id", "_metadata.file_name"), 2).alias("file"),
+        fields(text[0]).alias("header"),
+        text.alias("lines"),
+    ).select("device_id", "file", "header", F.posexplode("lines").alias("number", "line"))
+    lines = numbered.where("number > 0 AND line <> ''").withColumn("fields", fields(F.col("line")))
+
+    def field(name: str) -> Column:
+        place = F.array_position("header", name).cast("int")
+        return F.when(place > 0, F.get("fields", place - 1)).otherwise(F.raise_error(f"a logger file lacks {name}"))
+
+    return lines.select(
+        F.expr("string(file + number) AS line_id"),
+        "device_id",
+        field("timestamp").alias("sample_time"),
+        *(field(name).alias(name) for name in MEMORY_COLUMNS),
+        F.when(F.size("fields") != F.size("header"), F.col("line")).alias(MALFORMED_LINE),
+    )
+
+
+def read_memory_log(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The lines of one CSV file, a folder of them, or a folder of ``logger_lines``, every field still text.
 
     Set ``multiline`` only if quoted fields hold line breaks: such files cannot be split between tasks,
     and in them a stray quote swallows the lines after it.
     """
-    lines = read_csv_text(spark, path, MEMORY_COLUMNS, multiLine=multiline, columnNameOfCorruptRecord=MALFORMED_LINE)
-    if "sample_time" not in lines.columns and "timestamp" in lines.columns:
-        lines = lines.withColumnRenamed("timestamp", "sample_time")
-        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    require_columns(lines, RAM_LOG.names, path)
-    return lines
+    if has_device_folders(spark, path):
+        return logger_lines(spark.read.schema(LOGGER_FILES).text(path, wholetext=True))
+    return read_csv_text(spark, path, RAM_LOG.names, multiLine=multiline, columnNameOfCorruptRecord=MALFORMED_LINE)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

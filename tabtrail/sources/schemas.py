@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DoubleType,
@@ -42,6 +43,7 @@ RAM_LOG = _struct(line_id=_LONG, device_id=_LONG, sample_time=_TEXT, **dict.from
 SITE_LIST = _struct(domain=_TEXT, category=_TEXT)
 HISTORY_VISITS = _struct(visit_id=_LONG, device_id=_LONG, url_id=_LONG, visit_time=_LONG, synced_at=_TIME)
 HISTORY_URLS = _struct(url_id=_LONG, url=_TEXT, title=_TEXT, visit_count=_LONG, synced_at=_TIME)
+HISTORY_UPLOADS = _struct(upload_id=_LONG, device_id=_LONG, uploaded_at=_TIME, content=BinaryType())
 FORECAST_LOG = _struct(
     forecast_id=_LONG,
     device_id=_LONG,
@@ -57,6 +59,8 @@ SEGMENT_MODEL = _struct(segment_id=_LONG, feature=_TEXT, feature_mean=_DOUBLE, f
 COLLECTED_HISTORY = _struct(
     visit_id=_LONG, device_id=_LONG, event_time=_TIME, url=_TEXT, title=_TEXT, domain=_TEXT, visit_count=_LONG
 )
+VISITS_BY_URL = _struct(url_id=_LONG, visit_id=_LONG)
+SESSION_COUNTS = _struct(device_id=_LONG, session_count=_LONG)
 READINGS = _struct(line_id=_LONG, device_id=_LONG, sample_time=_TIME, **_MEMORY)
 QUARANTINE = _struct(
     **dict.fromkeys(RAM_LOG.names, _TEXT),

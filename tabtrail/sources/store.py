@@ -1,9 +1,9 @@
 """Parquet tables that change batch by batch, for the incremental and streaming jobs.
 
-A batch writes only the rows that it adds, changes or deletes, into new folders, and then publishes one small
-commit record that lists the live folders of all tables. Readers go by the latest record, so they see a batch
-whole or not at all, and the names of the records tell which batches are done. Nothing is overwritten. A store
-has one writer at a time.
+A batch writes only the rows that it adds, changes or deletes, into a new folder partitioned by day or by key
+bucket, and reads only the partitions that it needs. It then publishes one small commit record that lists the live
+folders of each partition. Readers go by the latest record, so they see a batch whole or not at all, and the names
+of the records tell which batches are done. Nothing is overwritten. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,19 +11,25 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabtrail.errors import TabtrailError
 from tabtrail.functions.times import epoch_day
+from tabtrail.operators.skew import join_lookup
 from tabtrail.sources import files
 from tabtrail.sources.scratch import scratch_scope
 from tabtrail.sources.tables import small_table
 
-# Recent folders are merged once this many of comparable size have piled up.
+# The number of partitions of tables without a time. A store keeps the value that it was begun with.
+BUCKETS_SETTING = "spark.tabtrail.storeBuckets"
+DEFAULT_BUCKETS = 16
+
+# A partition's newest folders are merged once this many that were merged equally often have piled up.
 MERGE_AFTER = 16
 
 
@@ -31,49 +37,42 @@ MERGE_AFTER = 16
 class Table:
     """A table of a store. With a ``key``, a row replaces earlier ones; without, rows only accumulate.
 
-    ``time`` names a timestamp that never changes for a key, by whose day reads can skip data.
+    It is partitioned by the day of the timestamp ``time``, or else by a hash of the column ``bucket``; neither may
+    change for a key. Rows that last ``until`` a later timestamp are also found under the days up to that.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     time: str | None = None
+    until: str | None = None
+    bucket: str | None = None
 
     def days_of(self, rows: DataFrame) -> set[int]:
         """The days on which rows meant for this table fall. The calendar bounds their number."""
-        return {day for (day,) in rows.select(epoch_day(self.time)).distinct().collect()}
+        return self.partitions_of(rows, 1)
 
+    def partitions_of(self, rows: DataFrame, buckets: int) -> set[int]:
+        """The partitions that some rows belong to."""
+        return {number for (number,) in rows.select(self.partition(buckets)).distinct().collect()}
 
-@dataclass(frozen=True)
-class _Part:
-    folder: str
-    rows: int
-    days: list[int]
+    def partition(self, buckets: int) -> Column:
+        """The number of a row's partition."""
+        if self.bucket:
+            return F.pmod(F.hash(F.col(self.bucket).cast(self.schema[self.bucket].dataType)), F.lit(buckets))
+        return F.coalesce(epoch_day(self.time), F.lit(0)) if self.time else F.lit(0)
 
 
-class Snapshot:
-    """The tables of a store at one moment."""
+class _Part(NamedTuple):
+    """One write's share of a partition, with the last day that its rows reach."""
 
-    def __init__(self, spark: SparkSession, root: str, parts: dict[str, list[_Part]]):
-        self.spark, self._root, self._parts = spark, root, parts
+    folder: str
+    merges: int
+    reach: int
 
-    def read(self, table: Table, days: Collection[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of some ``days`` since 1970, or those that equal a row of ``matching``.
 
-        The columns of ``matching`` must never change for a key, and must not be shared by a large part of the table.
-        """
-        parts = [part for part in self._parts.get(table.name, []) if days is None or set(days) & set(part.days)]
-        rows = self._scan(table, parts)
-        if days:
-            rows = rows.where(f"_day IN ({', '.join(map(str, sorted(days)))})")
-        if matching is not None and parts:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return _live(table, _newest(table, rows) if len(parts) > 1 else rows)
-
-    def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
-        schema = StructType([*table.schema]).add("_version", "long").add("_deleted", "boolean").add("_day", "integer")
-        folders = [f"{self._root}/{part.folder}" for part in parts if part.rows]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
+# The parts of each partition, oldest first.
+_Partitions = dict[int, list[_Part]]
 
 
 def _newest(table: Table, rows: DataFrame) -> DataFrame:
@@ -87,6 +86,45 @@ def _live(table: Table, rows: DataFrame) -> DataFrame:
     return rows.where("NOT _deleted").select(*table.schema.names)
 
 
+class Snapshot:
+    """The tables of a store at one moment."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int, tables: dict[str, _Partitions]):
+        self.spark, self._root, self._buckets, self._tables = spark, root, buckets, tables
+
+    def days(self, table: Table) -> set[int]:
+        """The days since 1970 on which stored rows fall."""
+        return set(self._tables.get(table.name, {}))
+
+    def read(self, table: Table, days: Collection[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of the partitions that reach some ``days``, or that equal a row of ``matching``, or all.
+
+        The columns of ``matching`` must never change for a key. If one is the bucket column, other buckets are
+        not read. Versions are ranked only among a partition's newer parts, whose keys then mask its oldest part.
+        """
+        chosen = self._tables.get(table.name, {})
+        if days is not None:
+            reach = {number: max(part.reach for part in parts) for number, parts in chosen.items()}
+            chosen = {number: chosen[number] for number in chosen if any(number <= d <= reach[number] for d in days)}
+        if chosen and matching is not None and table.bucket in matching.columns:
+            chosen = {number: chosen[number] for number in table.partitions_of(matching, self._buckets) & set(chosen)}
+
+        def scan(ages: slice) -> DataFrame:
+            rows = self._scan(table, {number: parts[ages] for number, parts in chosen.items()})
+            return rows if matching is None else join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
+
+        if not table.key or all(len(parts) == 1 for parts in chosen.values()):
+            return _live(table, scan(slice(None)))
+        newer = scan(slice(1, None))
+        unchanged = scan(slice(1)).join(newer.select(*table.key), list(table.key), "left_anti")
+        return _live(table, unchanged.unionByName(_newest(table, newer)))
+
+    def _scan(self, table: Table, partitions: _Partitions) -> DataFrame:
+        schema = StructType([*table.schema]).add("_version", "long").add("_deleted", "boolean")
+        folders = [f"{self._root}/{part.folder}/part={n}" for n, parts in partitions.items() for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
+
+
 @dataclass(frozen=True)
 class Written:
     """The rows that a write stored, and the days on which they fall."""
@@ -98,37 +136,48 @@ class Written:
 class Batch(Snapshot):
     """A batch being applied. It reads its own writes; nobody else does before the commit."""
 
-    def __init__(self, spark: SparkSession, root: str, parts: dict[str, list[_Part]], version: int):
-        super().__init__(spark, root, parts)
+    def __init__(self, spark: SparkSession, root: str, buckets: int, tables: dict[str, _Partitions], version: int):
+        super().__init__(spark, root, buckets, tables)
         self._version = version
 
     def write(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> Written:
-        """Append or upsert ``rows``, and delete the keys in ``deleted`` that are not among them."""
+        """Append or upsert ``rows``, and delete the keys in ``deleted`` that are not among them.
+
+        To delete, the key must include the column that the table is partitioned by.
+        """
         changes = rows.selectExpr(*table.schema.names, "false AS _deleted")
         if deleted is not None:
             changes = changes.unionByName(deleted.selectExpr(*table.key, "true AS _deleted"), allowMissingColumns=True)
-        day = epoch_day(table.time) if table.time else F.lit(None).cast("int")
-        part = self._store(table, changes.withColumns({"_version": F.lit(self._version).cast("long"), "_day": day}))
-        if part.rows:
-            self._parts[table.name] = self._merge_recent(table, [*self._parts.get(table.name, []), part])
-        return Written(_live(table, self._scan(table, [part])), frozenset(part.days))
-
-    def _store(self, table: Table, rows: DataFrame) -> _Part:
+        partitions = self._tables.setdefault(table.name, {})
+        written = self._store(table, changes.withColumn("_version", F.lit(self._version).cast("long")), 0)
+        partitions |= {number: partitions.get(number, []) + parts for number, parts in written.items()}
+        self._merge_recent(table, partitions, 0)
+        return Written(_live(table, self._scan(table, written)), frozenset(written if table.time else ()))
+
+    def _store(self, table: Table, rows: DataFrame, merges: int) -> _Partitions:
+        """Rebalancing gives each partition few files, and still spreads a large one over many tasks."""
         folder, seen = f"{table.name}/{self._version:010d}-{uuid.uuid4().hex}", Observation()
-        observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set("_day").alias("days"))
-        observed.write.parquet(f"{self._root}/{folder}")
-        return _Part(folder, seen.get["rows"], sorted(seen.get["days"]))
-
-    def _merge_recent(self, table: Table, parts: list[_Part]) -> list[_Part]:
-        """A folder is rewritten only with at least as many newer rows, so no row is rewritten often."""
-        first, rows = len(parts) - 1, parts[-1].rows
-        while first and (len(parts) - first < MERGE_AFTER or parts[first - 1].rows <= rows):
-            first -= 1
-            rows += parts[first].rows
-        recent = parts[first:]
-        if len(recent) < MERGE_AFTER or 2 * max(part.rows for part in recent) > rows:
-            return parts
-        return [*parts[:first], self._store(table, _newest(table, self._scan(table, recent)))]
+        reach = F.greatest("part", epoch_day(table.until)) if table.until else F.col("part")
+        (
+            rows.withColumn("part", table.partition(self._buckets))
+            .hint("rebalance", "part")
+            .observe(seen, F.collect_set(F.array("part", reach)).alias("extents"))
+            .sortWithinPartitions("part", *(table.key or filter(None, [table.bucket, table.time])))
+            .write.parquet(f"{self._root}/{folder}", partitionBy="part")
+        )
+        return {number: [_Part(folder, merges, last)] for number, last in sorted(seen.get["extents"])}
+
+    def _merge_recent(self, table: Table, partitions: _Partitions, merges: int) -> None:
+        """A row is rewritten once for every power of ``MERGE_AFTER`` in the writes to its partition."""
+        due = {
+            number: parts[-MERGE_AFTER:]
+            for number, parts in partitions.items()
+            if [part.merges for part in parts[-MERGE_AFTER:]] == [merges] * MERGE_AFTER
+        }
+        if due:
+            merged = self._store(table, _newest(table, self._scan(table, due)), merges + 1)
+            partitions |= {number: partitions[number][:-MERGE_AFTER] + merged[number] for number in due}
+            self._merge_recent(table, partitions, merges + 1)
 
 
 def _commit_ending(batch_name: str) -> str:
@@ -147,7 +196,7 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The rows of a table as of the latest commit."""
         self._catch_up()
-        return Snapshot(self.spark, self.root, self._live_parts()).read(table)
+        return Snapshot(self.spark, self.root, *self._latest()).read(table)
 
     def is_done(self, batch_name: str) -> bool:
         """Whether a batch of this name has been committed."""
@@ -159,21 +208,25 @@ class Store:
         """Run ``change`` and commit what it wrote, unless the batch is done already. Tells whether it ran."""
         if self.is_done(batch_name):
             return False
-        parts, version = self._live_parts(), len(self._commits)
+        (buckets, tables), version = self._latest(), len(self._commits)
         with scratch_scope(self.spark):
-            change(Batch(self.spark, self.root, parts, version))
+            change(Batch(self.spark, self.root, buckets, tables, version))
         self._catch_up()
         if len(self._commits) != version:
             raise TabtrailError(f"another writer changed {self.root} while {batch_name} was being applied")
-        live = {table: [asdict(part) for part in folders] for table, folders in parts.items()}
         commit = f"{self._log}/{version:010d}{_commit_ending(batch_name)}"
-        files.publish_json(self.spark, commit, {"batch": batch_name, "tables": live})
+        files.publish_json(self.spark, commit, {"batch": batch_name, "buckets": buckets, "tables": tables})
         return True
 
     def _catch_up(self) -> None:
         while following := files.list_names(self.spark, self._log, f"{len(self._commits):010d}-*"):
             self._commits.append(following[0])
 
-    def _live_parts(self) -> dict[str, list[_Part]]:
-        live = files.read_json(self.spark, f"{self._log}/{self._commits[-1]}")["tables"] if self._commits else {}
-        return {table: [_Part(**part) for part in parts] for table, parts in live.items()}
+    def _latest(self) -> tuple[int, dict[str, _Partitions]]:
+        if not self._commits:
+            return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), {}
+        record = files.read_json(self.spark, f"{self._log}/{self._commits[-1]}")
+        return record["buckets"], {
+            table: {int(number): [_Part(*part) for part in parts] for number, parts in partitions.items()}
+            for table, partitions in record["tables"].items()
+        }

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,7 +17,8 @@ from tabtrail.errors import DataValidationError, MissingInputError
 from tabtrail.operators.validation import require_columns
 from tabtrail.sources import files
 
-READ_ERRORS = (PySparkException, Py4JJavaError)
+# Spark's error conditions for a path that is absent, holds no table, or holds a damaged file.
+_UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
 
 # Common CSV: a header, quotes doubled inside quoted fields, and white space left as it is.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -24,15 +27,31 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _WIDENS_TO = {"byte": "long", "short": "long", "integer": "long", "float": "double", "timestamp_ntz": "timestamp"}
 
 
+@contextmanager
+def unreadable_as_missing(path: str) -> Iterator[None]:
+    """Turn Spark's errors about the files themselves into ``MissingInputError``, and let all others pass."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if any(f"[{condition}" in str(error) for condition in _UNREADABLE):
+            raise MissingInputError(f"{path} is missing or unreadable") from error
+        raise
+
+
+def listing_digest(spark: SparkSession, path: str) -> list[int]:
+    """Changes whenever a file below ``path`` comes, goes or is rewritten. No content is read."""
+    with unreadable_as_missing(path):
+        listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return list(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet table, with the declared columns first and any others after them.
 
     Given a schema, Spark fills absent columns with nulls, so the stored schema is checked beforehand.
     """
-    try:
+    with unreadable_as_missing(path):
         stored = spark.read.parquet(path)
-    except READ_ERRORS as error:
-        raise MissingInputError(f"{path} is missing or unreadable") from error
     if schema is None:
         return stored
     require_columns(stored, schema.names, path)
@@ -60,10 +79,8 @@ def read_csv_text(spark: SparkSession, path: str, required: Sequence[str], **opt
 
     The required columns may stand in any order and among others.
     """
-    try:
+    with unreadable_as_missing(path):
         header = spark.read.options(**CSV_DIALECT).csv(path)
-    except READ_ERRORS as error:
-        raise MissingInputError(f"{path} is missing or unreadable") from error
     require_columns(header, required, path)
     names = [*header.columns, *filter(None, [options.get("columnNameOfCorruptRecord")])]
     return spark.read.schema(text_schema(names)).options(**CSV_DIALECT, enforceSchema=False, **options).csv(path)

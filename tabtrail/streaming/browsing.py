@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabtrail.operators.categories import Categorizer
-from tabtrail.operators.changes import regroup_sessions, replaced_sessions, session_cells, session_days
+from tabtrail.operators.changes import days_around, regroup_sessions, replaced_sessions, session_cells, session_days
 from tabtrail.operators.sessions import activity_spans, threshold_micros
 from tabtrail.operators.skew import join_lookup
 from tabtrail.operators.timeline import cell_column, with_cell
 from tabtrail.operators.versions import earliest_rows
 from tabtrail.sources import schemas
-from tabtrail.sources.scratch import materialize
+from tabtrail.sources.scratch import materialize, session_setting
 from tabtrail.sources.store import Batch, Store, Table
-from tabtrail.streaming.runner import feed_store, state_partitions
+from tabtrail.streaming.runner import feed_store
 
 _SAME_VIEW = ["device_id", "event_time", "url"]
 _COUNT_PARTITIONS = 8
 
 VIEWS = Table("views", schemas.BROWSER_HISTORY, time="event_time")
 DOMAIN_SPANS = Table("domain_spans", schemas.DOMAIN_SPANS, time="span_start")
-SESSIONS = Table("sessions", schemas.LIVE_SESSIONS, key=("device_id", "session_start"), time="session_start")
+SESSIONS = Table(
+    "sessions", schemas.LIVE_SESSIONS, key=("device_id", "session_start"), time="session_start", until="session_end"
+)
 ACTIVITY = Table("activity", schemas.CATEGORY_ACTIVITY, key=("window_start", "category"), time="window_start")
 
 
@@ -46,12 +48,12 @@ def _measure_sessions(sessions: DataFrame, spans: DataFrame, categorizer: Catego
     cells = sessions.select(*session, session_cells(width))
     views = with_cell(spans, "span_start", width).withColumnRenamed("event_count", "views")
     domains = (
-        join_lookup(views, cells, ["device_id", cell_column(width)], "domain")
+        join_lookup(views, cells, ["device_id", cell_column(width)])
         .groupBy(*session, "domain")
         .agg(F.sum("views").alias("views"))
     )
     return (
-        categorizer.categorize(domains, "session_start")
+        categorizer.categorize(domains)
         .groupBy(*session, "category")
         .agg(F.sum("views").alias("views"), F.count("domain").alias("domains"))
         .groupBy(*session)
@@ -77,9 +79,9 @@ def track_sessions(
     width = threshold_micros(inactivity_minutes)
 
     def update(batch: Batch, events: DataFrame) -> None:
-        spans = batch.write(DOMAIN_SPANS, activity_spans(events, inactivity_minutes, ["device_id", "domain"])).rows
-        before = batch.read(SESSIONS, matching=spans.select("device_id"))
-        sessions = materialize(regroup_sessions(before, spans, inactivity_minutes))
+        spans = batch.write(DOMAIN_SPANS, activity_spans(events, inactivity_minutes, ["device_id", "domain"]))
+        before = batch.read(SESSIONS, days_around(spans.days, 2 * width), spans.rows.select("device_id"))
+        sessions = materialize(regroup_sessions(before, spans.rows, inactivity_minutes))
         changed = sessions.where("has_new_events")
         measured = _measure_sessions(changed, batch.read(DOMAIN_SPANS, session_days(changed)), categorizer, width)
         batch.write(SESSIONS, measured, deleted=replaced_sessions(sessions))
@@ -100,5 +102,5 @@ def count_categories(
         .agg(F.count("*").alias("event_count"))
         .selectExpr("window.start AS window_start", "category", "event_count")
     )
-    with state_partitions(history.sparkSession, _COUNT_PARTITIONS):
+    with session_setting(history.sparkSession, "spark.sql.shuffle.partitions", _COUNT_PARTITIONS):
         return feed_store(counts, store, lambda batch, changed: batch.write(ACTIVITY, changed), interval, "update")

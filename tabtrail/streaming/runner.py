@@ -7,20 +7,19 @@ grow. A micro-batch changes its tables in one commit under its own id, which mak
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabtrail.sources.memory_log import MALFORMED_LINE
+from tabtrail.sources.memory_log import LOGGER_FILES, MALFORMED_LINE, has_device_folders, logger_lines
 from tabtrail.sources.schemas import RAM_LOG
 from tabtrail.sources.store import Batch, Store
 from tabtrail.sources.tables import CSV_DIALECT, text_schema
 
 
-def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
@@ -35,24 +34,17 @@ def watch_parquet(
 def watch_memory_logs(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, multiline: bool = False
 ) -> DataFrame:
-    """The lines of memory log files as they land. A file with another header fails the stream."""
+    """The lines of memory log files as they land. A file with another header fails the stream.
+
+    To watch the loggers' own files, at least one of their ``device_id=N`` folders must be there at the start.
+    """
+    if has_device_folders(spark, folder):
+        return logger_lines(_reader(spark, LOGGER_FILES, files_per_batch).text(folder, wholetext=True))
     options = {"enforceSchema": False, "multiLine": multiline, "columnNameOfCorruptRecord": MALFORMED_LINE}
     schema = text_schema([*RAM_LOG.names, MALFORMED_LINE])
     return _reader(spark, schema, files_per_batch).options(**CSV_DIALECT, **options).csv(folder)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Streams first started inside the block keep their state in ``count`` parts, not one per shuffle partition."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 def feed_store(
     stream: DataFrame,
     store: Store,

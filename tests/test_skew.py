@@ -1,8 +1,9 @@
-"""Lanes and salts really split hot groups, and change no result."""
+"""Lanes and lookups really split hot groups, and change no result."""
 
 from __future__ import annotations
 
 import random
+from contextlib import ExitStack
 from itertools import groupby
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabtrail.operators import quantiles, skew
-from tabtrail.sources.scratch import materialize
+from tabtrail.sources.scratch import materialize, session_setting
 from tabtrail.sources.tables import small_table
 from tests.comparison import assert_rows
 
@@ -28,8 +29,8 @@ def lopsided(spark):
     return materialize(small_table(spark, rows, "key string, time bigint, id bigint, value bigint").repartition(3))
 
 
-def test_small_input_is_not_cut(lopsided):
-    assert skew.Lanes.find(lopsided, ["key"], ["time", "id"]) is None
+def test_groups_that_fit_a_task_are_not_cut(lopsided):
+    assert skew.Lanes.find(lopsided, ["key"], ["time", "id"]).cuts is None
 
 
 @pytest.mark.usefixtures("tiny_lanes")
@@ -48,7 +49,9 @@ def test_lanes_are_short_runs_in_order_and_leave_small_groups_whole(lopsided):
 def test_lanes_grow_when_the_cuts_are_capped(lopsided, monkeypatch):
     monkeypatch.setattr(skew, "MAX_CUTS", 5)
     lanes = skew.Lanes.find(lopsided, ["key"], ["time", "id"])
-    assert lanes.cuts.count() == 5
+    sizes = dict(lanes.assign(lopsided).where("key = 'hot'").groupBy(skew.LANE).count().collect())
+    assert 2 < lanes.cuts.count() <= 5
+    assert len({sizes[lane] for lane in range(1, lanes.most_cuts)}) == 1
     assert lanes.assign(lopsided).count() == 3_000
 
 
@@ -68,14 +71,28 @@ def test_running_sums_equal_a_plain_window(lopsided, keys):
     assert_rows(skew.with_running_sums(lopsided, keys, ["id"], ["time"]), expected)
 
 
-@pytest.mark.usefixtures("tiny_lanes")
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join(spark, lopsided, how, capsys):
+def test_a_lookup_equals_a_plain_join(spark, lopsided, how):
     lookup = small_table(spark, [("hot", 1), ("hot", 2), ("cold-3", 3), ("absent", 4)], "key string, found int")
-    joined = skew.join_lookup(lopsided, lookup, ["key"], "id", how)
-    joined.explain()
-    assert "_salt" in capsys.readouterr().out
-    assert_rows(joined, lopsided.join(lookup, "key", how))
+    assert_rows(skew.join_lookup(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
+
+
+def test_any_number_of_hot_keys_is_split_even_between_two_aggregations(spark):
+    eager_splitting = {
+        "autoBroadcastJoinThreshold": -1,
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.skewJoin.skewedPartitionFactor": 0,
+    }
+    rows = spark.range(0, 240_000, 1, 4).selectExpr("id", "id % 1200 AS key")
+    with ExitStack() as settings:
+        for name, value in eager_splitting.items():
+            settings.enter_context(session_setting(spark, f"spark.sql.{name}", value))
+        joined = skew.join_lookup(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+        spread = joined.groupBy("key").agg(F.size(F.collect_set("task")), F.sum("count"), F.max("id")).collect()
+    assert len(spread) == 1_200
+    assert {(tasks, total) for _, tasks, total, _ in spread} == {(4, 200 * 200)}
 
 
 @pytest.mark.usefixtures("tiny_lanes")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sqlite3
 from contextlib import closing
 from pathlib import Path
@@ -14,12 +13,16 @@ from pyspark.sql.types import StructType
 
 from tabtrail.errors import DataValidationError, MissingInputError, SettingError, TabtrailError
 from tabtrail.functions.times import BROWSER_EPOCH_OFFSET
+from tabtrail.plans.ingest import ingest_uploads
+from tabtrail.plans.lake import UPLOAD_QUARANTINE
 from tabtrail.sources import files, schemas, scratch, store
 from tabtrail.sources.inputs import Inputs
 from tabtrail.sources.memory_log import parse_lines, quarantined_lines, read_memory_log, valid_readings
 from tabtrail.sources.site_list import site_lookup
 from tabtrail.sources.store import Store, Table
 from tabtrail.sources.tables import read_table, small_table, write_csv
+from tabtrail.streaming import memory
+from tabtrail.streaming.runner import watch_memory_logs
 from tests.comparison import assert_rows
 from tests.fleet import DAY, at
 
@@ -65,14 +68,23 @@ def test_every_log_line_is_either_read_or_quarantined(spark, tmp_path):
     assert_rows(set_aside, [("2", lines[2]), ("3", lines[3]), ("x", None), ("5", lines[5])])
 
 
-def test_files_straight_from_a_logger_take_their_device_from_the_folder(spark, tmp_path):
-    header = "timestamp,total_mb,used_mb,available_mb,usage_percent\n"
-    for device in (1, 2):
-        (tmp_path / f"device_id={device}").mkdir()
-        (tmp_path / f"device_id={device}/log.csv").write_text(header + "2025-03-03 00:00:01,8,4,4,50\n" * device)
-    readings = valid_readings(parse_lines(read_memory_log(spark, str(tmp_path)))).collect()
-    assert sorted(row.device_id for row in readings) == [1, 2, 2]
-    assert len({row.line_id for row in readings}) == 3
+def test_logger_lines_keep_their_ids_as_files_arrive_in_batch_and_stream_alike(spark, tmp_path):
+    def land(device: int, *lines: str) -> list:
+        (logs / f"device_id={device}").mkdir(parents=True)
+        header = "total_mb,timestamp,used_mb,available_mb,usage_percent"
+        (logs / f"device_id={device}/log.csv").write_text("\r\n".join([header, *lines, ""]))
+        return valid_readings(parse_lines(read_memory_log(spark, str(logs)))).collect()
+
+    logs, line = tmp_path / "logs", "8,2025-03-03 00:00:01,4,4,50"
+    first = land(1, line)
+    readings = land(2, line, line + ",made-up surplus field", line)
+    assert_rows([row[1:] for row in readings], [(device, at(1), 8.0, 4.0, 4.0, 50.0) for device in (1, 2, 2)])
+    assert len({row.line_id for row in readings}) == 3 and set(first) < set(readings)
+
+    streamed = Store(spark, f"{tmp_path}/store")
+    memory.ingest_logs(watch_memory_logs(spark, str(logs)), streamed).awaitTermination()
+    assert_rows(streamed.read(memory.READINGS), readings)
+    assert streamed.read(memory.QUARANTINE).count() == 1
 
 
 def test_a_missing_log_file_or_column_is_named(spark, tmp_path):
@@ -83,29 +95,43 @@ def test_a_missing_log_file_or_column_is_named(spark, tmp_path):
         read_memory_log(spark, f"{tmp_path}/log.csv")
 
 
-def _write_database(path: Path, uploaded_at: int, title: str, visits: list[tuple[int, int, float]]) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with closing(sqlite3.connect(path, isolation_level=None)) as database:
-        database.execute("PRAGMA journal_mode = WAL")
-        database.execute("CREATE TABLE urls (id, url, title, visit_count)")
+def test_a_table_in_both_forms_is_refused(spark, tmp_path):
+    for kind in ("csv", "parquet"):
+        (tmp_path / f"ram_log.{kind}").mkdir()
+    with pytest.raises(DataValidationError, match="both as CSV and as Parquet"):
+        Inputs(spark, tmp_path).memory_log()
+
+
+def _database(title: str | None, visits: list[tuple[int, int, float | None]], alteration: str = "") -> bytes:
+    with closing(sqlite3.connect(":memory:", isolation_level=None)) as database:
+        database.execute("CREATE TABLE urls (title, id, url, visit_count)")
         database.execute("CREATE TABLE visits (id, url, visit_time)")
-        database.executemany("INSERT INTO urls VALUES (?, ?, ?, 3)", [(1, "https://A.example/x", title), (2, None, "")])
+        database.executemany("INSERT INTO urls VALUES (?, ?, ?, 3)", [(title, 1, "https://A.example/x"), ("", 2, None)])
         for visit, url, seconds in visits:
-            ticks = int(at(seconds).timestamp()) * 10**6 + BROWSER_EPOCH_OFFSET
+            ticks = 2**63 - 1 if seconds is None else int(at(seconds).timestamp()) * 10**6 + BROWSER_EPOCH_OFFSET
             database.execute("INSERT INTO visits VALUES (?, ?, ?)", (visit, url, ticks))
-    os.utime(path, (uploaded_at, uploaded_at))
-
-
-def test_browser_databases_give_each_visit_once_as_last_uploaded(spark, tmp_path):
-    uploads = tmp_path / "browser_databases"
-    _write_database(uploads / "device_id=1/monday", 1_000, "old", [(1, 1, 10), (2, 1, 20)])
-    _write_database(uploads / "device_id=1/tuesday", 2_000, "new", [(2, 1, 21), (3, 2, 30), (4, 9, 40)])
-    _write_database(uploads / "device_id=2/monday", 1_000, "other", [(1, 1, 50)])
-    _write_database(uploads / "device_id=3/monday", 1_000, "unused", [])
-    visits = [(1, 1, 10, "old"), (2, 1, 21, "new"), (1, 2, 50, "other")]
+        database.execute(alteration)
+        return database.serialize()
+
+
+def test_uploads_give_each_visit_once_as_last_uploaded_and_bad_files_are_set_aside(spark, lake):
+    old = _database("old", [(1, 1, 10), (2, 1, 20), (3, 1, 30)])
+    new = _database(None, [(2, 1, 20), (1, 1, 25), (3, 2, 30), (4, 9, 40), (5, 1, None)])
+    uploads = [(9, 1, at(1), old), (8, 1, at(2), _database("tied", [(2, 1, 20)])), (10, 1, at(2), new)]
+    uploads += [(1, 2, at(1), _database("other", [(1, 1, 10)])), (2, 3, at(1), _database("unused", []))]
+    # Made-up broken uploads.
+    broken = [None, b"", b"<html>502</html>", old[:-100], old[:4096], old[:50], old[:4096] + bytes(8192)]
+    broken += [_database("", [(7, 1, 70)], change) for change in ("DROP TABLE urls", "ALTER TABLE urls DROP title")]
+    uploads += [(100 + number, 1, at(3), content) for number, content in enumerate(broken)]
+
+    history = ingest_uploads(lake, small_table(spark, uploads, schemas.HISTORY_UPLOADS))
+    visits = [(1, 1, 10, "old"), (1, 2, 20, None), (1, 1, 25, None), (1, 3, 30, "old"), (2, 1, 10, "other")]
     url = "https://A.example/x"
-    expected = [(visit, device, at(time), url, title, "A.example", 3) for visit, device, time, title in visits]
-    assert_rows(Inputs(spark, tmp_path).exported_history, expected)
+    assert_rows(history, [(*visit, at(time), url, title, "A.example", 3) for *visit, time, title in visits])
+    refused = lake.read(UPLOAD_QUARANTINE).where("reason <> ''").drop("reason")
+    assert_rows(refused, [(100 + number, 1) for number in range(len(broken))])
+    nothing = ingest_uploads(lake, small_table(spark, [], schemas.HISTORY_UPLOADS))
+    assert (nothing.columns, nothing.count()) == (history.columns, 0)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -172,25 +198,33 @@ def test_a_second_writer_cannot_undo_a_commit(spark, tmp_path, notes):
     assert one.read(notes).count() == 3
 
 
-def test_reads_by_day_skip_the_other_folders(spark, tmp_path, notes):
-    target = Store(spark, str(tmp_path))
-    put(target, notes, "a", {1: "early"})
+def test_one_of_thirty_days_is_read_alone_also_after_merges_that_revive_nothing(spark, tmp_path, notes, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_AFTER", 3)
+    target, days = Store(spark, str(tmp_path)), {int(at(9 * DAY).timestamp()) // DAY}
+    put(target, notes, "base", dict.fromkeys(range(30), "base"))
+    base_files = set(target.read(notes).inputFiles())
 
     def look(batch):
-        written = batch.write(notes, small_table(spark, [(at(9 * DAY), "late")], notes.schema))
-        assert batch.read(notes, written.days).inputFiles() == written.rows.inputFiles()
+        folders = {Path(file).parent for file in batch.read(notes, days).inputFiles()}
+        assert {folder.name for folder in folders} == {f"part={day}" for day in days} and len(folders) <= 3
 
-    target.apply("b", look)
+    for edit in range(6):
+        put(target, notes, f"edit-{edit}", {9: f"edit {edit}"} | ({} if edit > 3 else {20: "doomed"}), deleted=(20,))
+        target.apply(f"look-{edit}", look)
+    current = target.read(notes)
+    assert_rows(current.groupBy("text").count(), [("edit 5", 1), ("base", 28)])
+    assert len(base_files & set(current.inputFiles())) == 28
 
 
-def test_small_folders_are_merged_without_reviving_deleted_rows(spark, tmp_path, notes, monkeypatch):
-    monkeypatch.setattr(store, "MERGE_AFTER", 3)
-    target = Store(spark, str(tmp_path))
-    put(target, notes, "base", dict.fromkeys(range(50), "base"))
-    base_files = set(target.read(notes).inputFiles())
-    for day in range(6):
-        put(target, notes, f"edit-{day}", {day: "edited"}, deleted=(49 - day,))
-    current = target.read(notes)
-    assert_rows(current.groupBy("text").count(), [("edited", 6), ("base", 38)])
-    assert base_files <= set(current.inputFiles())
-    assert len({Path(file).parent for file in current.inputFiles()}) <= 3
+def test_a_lookup_by_key_reads_one_bucket_whatever_the_setting_has_become(spark, tmp_path):
+    numbers = Table("numbers", StructType.fromDDL("id bigint"), key=("id",), bucket="id")
+    spark.conf.set(store.BUCKETS_SETTING, "5")
+    Store(spark, str(tmp_path)).apply("all", lambda batch: batch.write(numbers, spark.range(100)))
+    spark.conf.unset(store.BUCKETS_SETTING)
+
+    def look(batch):
+        found = batch.read(numbers, matching=spark.range(42, 43))
+        assert_rows(found, [(42,)])
+        assert (len(found.inputFiles()), len(batch.read(numbers).inputFiles())) == (1, 5)
+
+    Store(spark, str(tmp_path)).apply("look", look)

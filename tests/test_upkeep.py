@@ -23,7 +23,7 @@ from tabtrail.sources.store import Store
 from tabtrail.sources.tables import CSV_DIALECT, small_table
 from tabtrail.streaming import browsing, jobs, memory, recommendations
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.fleet import at
+from tests.fleet import DAY, at
 
 
 @pytest.fixture
@@ -43,6 +43,45 @@ def test_exports_may_come_in_any_order_and_twice(store, fleet, fleet_dir):
     assert not history_sync.sync_export(store, "export-1", *exports[1])
     assert_matches_sql(store.read(history_sync.HISTORY), COLLECTED_HISTORY_SQL, fleet_dir)
 
+    stored = store.spark.read.parquet(f"{store.root}/{history_sync.HISTORY.name}", recursiveFileLookup=True)
+    versions = stored.groupBy("visit_id").agg(F.sort_array(F.collect_list(F.struct("_version", "_deleted"))))
+    for _, changes in versions.collect():
+        assert len({version for version, _ in changes}) == len(changes)
+        assert not changes[0]["_deleted"]
+
+
+def test_rows_delivered_again_under_another_name_count_once(store, fleet, fleet_dir):
+    events, samples = scattered(fleet.history, 3), scattered(fleet.samples, 3)
+    first, overlapping = ([parts[n].union(parts[n + 1]) for parts in (events, samples)] for n in (0, 1))
+    incremental.sync_features(store, "first", *first, fleet.categorizer)
+    before = set(store.read(incremental.FEATURES).inputFiles())
+    assert incremental.sync_features(store, "first, renamed", *first, fleet.categorizer)
+    assert set(store.read(incremental.FEATURES).inputFiles()) == before
+    incremental.sync_features(store, "half new", *overlapping, fleet.categorizer)
+    assert_matches_sql(store.read(incremental.FEATURES), SESSION_FEATURES_SQL, fleet_dir)
+
+
+def test_a_delivery_needs_only_its_own_days_and_sessions_that_reach_them(spark, store, fleet):
+    def deliver(name, views):
+        rows = [(time * 10 + device, device, at(time), "news.example", 1) for device, time in views]
+        feeds = small_table(spark, rows, schemas.EVENTS), small_table(spark, [], schemas.SAMPLES)
+        incremental.sync_features(store, name, *feeds, fleet.categorizer)
+
+    endless = [(3, time) for time in range(26 * DAY, 30 * DAY, 600)]
+    deliver("thirty days", [(1, day * DAY + 3_600) for day in range(30)] + [(2, 0), (2, DAY)] + endless)
+    needed_from = int(at(25 * DAY).timestamp()) // DAY
+    by_day = [*Path(store.root).glob("events/*/*/*.parquet"), *Path(store.root).glob("session_features/*/*/*.parquet")]
+    old = {file: file.read_bytes() for file in by_day if int(file.parent.name.removeprefix("part=")) < needed_from}
+    assert len(old) == 2 * 25
+    for file in old:
+        file.write_text("made unreadable for the test")
+    deliver("one day", [(1, 30 * DAY + 3_600), (2, 30 * DAY), (3, 30 * DAY)])
+    for file, content in old.items():
+        file.write_bytes(content)
+
+    latest = store.read(incremental.FEATURES).where(F.col("session_end") >= at(30 * DAY))
+    assert_rows(latest.select("device_id", "session_id", "event_count"), [(1, 31, 1), (2, 3, 1), (3, 1, 577)])
+
 
 def test_incremental_features_equal_a_full_build(store, fleet, fleet_dir):
     events, samples = scattered(fleet.history), scattered(fleet.samples)
