@@ -20,15 +20,27 @@ DEFAULT_SEARCH_SPACE = {
 
 @dataclass(frozen=True)
 class SegmentSettings:
-    """Which numbers of segments to try, and how hard."""
+    """Which numbers of segments to try, on which features, and how hard.
+
+    A fit has settled when no centre is further than ``tolerance`` from the mean of its members. Starting centres
+    come from ``seeding_rounds`` draws over all sessions. Silhouettes are estimated within ``silhouette_error``.
+    """
 
     min_clusters: int = 2
     max_clusters: int = 10
     starts: int = 10
     variance_kept: float = 0.95
     seed: int = 42
+    exclude: tuple[str, ...] = ("hour", "day_of_week_num")
+    tolerance: float = 0.02
+    seeding_rounds: int = 3
+    silhouette_error: float = 0.02
 
     def __post_init__(self) -> None:
+        require_setting(not isinstance(self.exclude, str), "exclude must be a list of feature names")
+        object.__setattr__(self, "exclude", tuple(self.exclude))
+        for name in ("tolerance", "seeding_rounds", "silhouette_error"):
+            require_setting(getattr(self, name) > 0, f"{name} must be positive")
         require_setting(self.min_clusters >= 2, "min_clusters must be at least 2")
         require_setting(self.max_clusters >= self.min_clusters, "max_clusters must not be below min_clusters")
         require_setting(self.starts >= 1, "starts must be at least 1")
@@ -37,7 +49,11 @@ class SegmentSettings:
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """Shape and training schedule of the next-session forecaster."""
+    """Shape and training schedule of the next-session forecaster. None of it follows from the size of the data.
+
+    Tasks train on blocks of about ``block_rows`` examples. The weights of up to ``blocks_per_step`` blocks are
+    averaged at a time, and ``block_momentum`` carries a share of each such step into the next.
+    """
 
     architecture: str = "dense"
     hidden_size: int = 128
@@ -49,12 +65,17 @@ class ForecastSettings:
     epochs: int = 50
     patience: int = 10
     seed: int = 42
+    block_rows: int = 1_024
+    blocks_per_step: int = 4_096
+    block_momentum: float = 0.6
 
     def __post_init__(self) -> None:
         require_setting(self.architecture in ("dense", "lstm"), "architecture must be 'dense' or 'lstm'")
         require_setting(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
         require_setting(self.classification_weight >= 0, "classification_weight must not be negative")
-        for name in ("hidden_size", "num_layers", "learning_rate", "batch_size", "epochs", "patience"):
+        require_setting(0 <= self.block_momentum < 1, "block_momentum must be at least 0 and below 1")
+        schedule = ("learning_rate", "batch_size", "epochs", "patience", "block_rows", "blocks_per_step")
+        for name in ("hidden_size", "num_layers", *schedule):
             require_setting(getattr(self, name) > 0, f"{name} must be positive")
 
 

@@ -2,26 +2,34 @@
 
 Inertia and the Davies-Bouldin and Calinski-Harabasz indices are exact. The silhouette would take all pairs
 of vectors, so it is estimated in two parts. Every vector gets a stand-in silhouette from its root mean
-square distance to each group, which follows exactly from the group's mean and variance. A bounded number of
-probe vectors get their true silhouette against all vectors, and their mean difference from the stand-in
-corrects it. The result is exact wherever all members of a group are probes.
+square distance to each group, which follows exactly from the group's mean and variance. Probes drawn from
+each group get their true silhouette against all vectors, and their mean difference from the stand-in corrects
+it. More probes are drawn until three standard errors of every group are within the allowed error. The result is
+exact wherever all members of a group are probes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabtrail.errors import ModelError
-from tabtrail.models.passes import Batch, Passes, Sums, lot, to_batch
+from tabtrail.models.passes import Batch, Passes, Sums, lot
 from tabtrail.operators.sessions import SESSION_KEY
 from tabtrail.sources.tables import small_table
 
-PROBES = 1_024
+SILHOUETTE_ERROR = 0.02
+
+_STANDARD_ERRORS = 3
+_PROBES_AT_ONCE = 256
+
+# The first draw allows for differences that spread this widely, which is several times the usual.
+_FIRST_SPREAD = 0.15
 
 # A mean of equal vectors may miss them in the last bits; distances this small count as none.
 _FLOAT_NOISE = 1e-12
@@ -78,6 +86,7 @@ class Quality:
     davies_bouldin: float | None
     calinski_harabasz: float | None
     silhouette: float | None = None
+    silhouette_standard_error: float | None = None
     group_silhouettes: list[float] | None = None
 
 
@@ -107,39 +116,65 @@ def _exact_measures(grouping: Grouping, distances: np.ndarray, squares: np.ndarr
     return Quality(inertia, davies_bouldin, calinski_harabasz)
 
 
-def _group_silhouettes(grouping: Grouping, probes: Batch, stand_ins: np.ndarray, to_probes: np.ndarray) -> np.ndarray:
-    """Each group's mean stand-in silhouette, corrected by the mean error that its probes show."""
-    sizes, labels = grouping.sizes, grouping.label(probes)
-    errors = silhouettes(to_probes, labels, sizes) - grouping.stand_in_silhouettes(probes["features"], labels)
-    corrections = np.bincount(labels, errors, len(sizes)) / np.bincount(labels, minlength=len(sizes)).clip(min=1)
-    return (stand_ins / sizes + corrections).clip(-1, 1)
-
-
-def score_groupings(passes: Passes, groupings: Sequence[Grouping], probes: Batch | None = None) -> list[Quality]:
-    """Measure several groupings of the same vectors in one pass. Silhouettes need ``probes`` and two groups."""
-
-    def measure(batch: Batch) -> Sums:
-        vectors, sums = batch["features"], {}
-        to_probes = np.sqrt(squared_distances(probes["features"], vectors)) if probes else None
-        for number, grouping in enumerate(groupings):
-            labels = grouping.label(batch)
-            members = np.eye(len(grouping.sizes))[labels]
-            squares = np.square(vectors - grouping.means[labels]).sum(axis=1)
-            sums[number, "distances"], sums[number, "squares"] = np.sqrt(squares) @ members, squares @ members
-            if probes:
-                sums[number, "stand_ins"] = grouping.stand_in_silhouettes(vectors, labels) @ members
-                sums[number, "to_probes"] = to_probes @ members
-        return sums
-
-    sums, qualities = passes.total(measure), []
+def measure_groupings(groupings: Sequence[Grouping], probes: np.ndarray | None, batch: Batch) -> Sums:
+    """One batch's share of the sums behind all measures. Distances to the probes exist one tile at a time."""
+    vectors, sums, memberships = batch["features"], {}, []
     for number, grouping in enumerate(groupings):
-        quality = _exact_measures(grouping, sums[number, "distances"], sums[number, "squares"])
-        if probes:
-            by_group = _group_silhouettes(grouping, probes, sums[number, "stand_ins"], sums[number, "to_probes"])
-            overall = float(np.average(by_group, weights=grouping.sizes))
-            quality = replace(quality, silhouette=overall, group_silhouettes=by_group.tolist())
-        qualities.append(quality)
-    return qualities
+        labels = grouping.label(batch)
+        memberships.append(members := np.eye(len(grouping.sizes))[labels])
+        squares = np.square(vectors - grouping.means[labels]).sum(axis=1)
+        sums[number, "distances"], sums[number, "squares"] = np.sqrt(squares) @ members, squares @ members
+        if probes is not None:
+            sums[number, "stand_ins"] = grouping.stand_in_silhouettes(vectors, labels) @ members
+    if probes is not None:
+        members, tiles = np.hstack(memberships), np.array_split(probes, math.ceil(len(probes) / _PROBES_AT_ONCE))
+        sums["to_probes"] = np.vstack([np.sqrt(squared_distances(tile, vectors)) @ members for tile in tiles])
+    return sums
+
+
+def _probe_tickets(groupings: Sequence[Grouping], batch: Batch) -> Sums:
+    labellings = enumerate(grouping.label(batch) for grouping in groupings)
+    return {(n, int(g)): np.where(own == g, batch["lot"], np.inf) for n, own in labellings for g in np.unique(own)}
+
+
+def _estimate(grouping: Grouping, group: int, probes: np.ndarray, distance_sums: np.ndarray) -> tuple[float, float]:
+    """By how much the probes' silhouettes exceed their stand-ins, and the standard error of that for the group."""
+    labels = np.full(len(probes), group)
+    gaps = silhouettes(distance_sums, labels, grouping.sizes) - grouping.stand_in_silhouettes(probes, labels)
+    unseen = 1 - len(probes) / grouping.sizes[group]
+    return gaps.mean(), math.sqrt(unseen * gaps.var(ddof=1) / len(probes)) if unseen > 0 else 0.0
+
+
+def _score_with_probes(passes: Passes, groupings: Sequence[Grouping], count: int) -> tuple[list[Quality], float]:
+    """The qualities, and the largest standard error of any group. Groupings share most of their probes."""
+    drawn = passes.draw(partial(_probe_tickets, groupings), count)
+    probes, places = np.unique(np.vstack(list(drawn.values())), axis=0, return_inverse=True)
+    rows = dict(zip(drawn, np.split(places, np.cumsum([len(own) for own in drawn.values()])), strict=False))
+    sums, qualities, largest = passes.total(partial(measure_groupings, groupings, probes)), [], 0.0
+    reaches = np.hsplit(sums["to_probes"], np.cumsum([len(grouping.sizes) for grouping in groupings]))
+    for number, grouping in enumerate(groupings):
+        sizes, own = grouping.sizes, (rows[number, group] for group in range(len(grouping.sizes)))
+        gaps, errors = np.array([_estimate(grouping, g, probes[at], reaches[number][at]) for g, at in enumerate(own)]).T
+        by_group, largest = (sums[number, "stand_ins"] / sizes + gaps).clip(-1, 1), max(largest, errors.max())
+        qualities.append(
+            replace(
+                _exact_measures(grouping, sums[number, "distances"], sums[number, "squares"]),
+                silhouette=float(np.average(by_group, weights=sizes)),
+                silhouette_standard_error=float(np.linalg.norm(errors * sizes) / sizes.sum()),
+                group_silhouettes=by_group.tolist(),
+            )
+        )
+    return qualities, largest
+
+
+def score_groupings(passes: Passes, groupings: Sequence[Grouping], error: float = SILHOUETTE_ERROR) -> list[Quality]:
+    """Measure several groupings, each of two or more groups, of the same ``features`` with a ``lot``."""
+    count = max(math.ceil((_STANDARD_ERRORS * _FIRST_SPREAD / error) ** 2), 2)
+    while True:
+        qualities, largest = _score_with_probes(passes, groupings, count)
+        if _STANDARD_ERRORS * largest <= error:
+            return qualities
+        count *= 2
 
 
 def _given_grouping(passes: Passes) -> tuple[list[int], Grouping]:
@@ -159,7 +194,8 @@ def segmentation_quality(labelled: DataFrame) -> DataFrame:
     """One row of exact measures for stored ``features`` grouped by ``segment_id``."""
     passes = Passes(labelled.select("segment_id", "features"))
     segments, grouping = _given_grouping(passes)
-    (quality,) = score_groupings(passes, [grouping])
+    sums = passes.total(partial(measure_groupings, [grouping], None))
+    quality = _exact_measures(grouping, sums[0, "distances"], sums[0, "squares"])
     counts = int(grouping.sizes.sum()), len(segments)
     return small_table(
         labelled.sparkSession,
@@ -168,16 +204,11 @@ def segmentation_quality(labelled: DataFrame) -> DataFrame:
     )
 
 
-def segment_silhouettes(labelled: DataFrame, probes_per_segment: int = PROBES, seed: int = 42) -> DataFrame:
-    """Each segment's size and estimated mean silhouette. Small segments get as many probes as large ones."""
-    passes = Passes(labelled.select("segment_id", "features"))
+def segment_silhouettes(labelled: DataFrame, error: float = SILHOUETTE_ERROR, seed: int = 42) -> DataFrame:
+    """Each segment's size and mean silhouette, estimated within ``error`` for small and large segments alike."""
+    passes = Passes(labelled.select("segment_id", "features", lot(SESSION_KEY, seed).alias("lot")))
     segments, grouping = _given_grouping(passes)
-    estimates = [None]
-    if len(segments) > 1:
-        rates = F.map_from_arrays(F.lit(segments), F.lit((probes_per_segment / grouping.sizes).tolist()))
-        drawn = labelled.where(lot(SESSION_KEY, seed) < F.element_at(rates, F.col("segment_id")))
-        (quality,) = score_groupings(passes, [grouping], to_batch(drawn.select("segment_id", "features").toArrow()))
-        estimates = quality.group_silhouettes
+    estimates = score_groupings(passes, [grouping], error)[0].group_silhouettes if len(segments) > 1 else [None]
     return small_table(
         labelled.sparkSession,
         zip(segments, map(int, grouping.sizes), estimates, strict=True),

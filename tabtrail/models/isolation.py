@@ -1,7 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): unusual sessions are those that few random cuts set apart.
 
-By the method's design each tree grows on a small sample. The trees grow in parallel tasks, and the forest,
-whose size is fixed, then scores every session.
+By the method's design each of the ``trees`` grows on ``tree_rows`` sessions. One pass draws those for every tree
+independently from the whole table, and the forest, whose size is fixed, then scores every session.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabtrail.errors import ModelError, require_setting
-from tabtrail.models.passes import Batch, lot, to_batch, to_numpy
+from tabtrail.models.passes import Batch, Passes, Sums, lot, redraw, to_numpy
 from tabtrail.operators.sessions import SESSION_KEY
 
 # The score at which a session takes just as many cuts as an average one.
@@ -76,24 +75,12 @@ def anomaly_scores(
     size = min(tree_rows, count)
     height = math.ceil(math.log2(size))
 
-    def grow(drawn: pa.Table) -> pa.Table:
-        tree = drawn["tree"][0].as_py()
-        points = to_numpy(drawn.sort_by("lot")["features"])[:size]
-        nodes = _grow(points, height, np.random.default_rng([seed, tree]))
-        return pa.table({"tree": pa.array([tree], pa.int32()), **{name: [values] for name, values in nodes.items()}})
-
-    # Each tree draws about twice its rows from a pool of bounded size, and keeps the lowest lots.
-    pool = min(count, 2 * trees * size)
-    draws = (
-        vectors.where(lot(SESSION_KEY, seed) < pool / count)
-        .selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree")
-        .withColumn("lot", lot([*SESSION_KEY, "tree"], seed))
-        .where(F.col("lot") < 2 * size / pool)
-    )
-    grown = draws.groupBy("tree").applyInArrow(
-        grow, "tree int, feature array<int>, threshold array<double>, depth array<double>"
-    )
-    forest = to_batch(grown.toArrow().sort_by("tree"))
+    def tickets(batch: Batch) -> Sums:
+        return {tree: redraw(batch["lot"], tree) for tree in range(trees)}
+
+    drawn = Passes(vectors.select("features", lot(SESSION_KEY, seed).alias("lot"))).draw(tickets, size)
+    grown = [_grow(drawn[tree], height, np.random.default_rng([seed, tree])) for tree in range(trees)]
+    forest = {name: np.stack([nodes[name] for nodes in grown]) for name in grown[0]}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -1,7 +1,8 @@
 """K-means over all sessions, with every start of every k sharing the same passes.
 
 A sweep over nine values of k with ten starts each is ninety fits. Run one after another they would read the
-data a few thousand times; here one pass advances all the fits that have not settled yet.
+data a few thousand times; here one pass advances all the fits that have not settled yet. The starts are
+seeded from the whole table by k-means|| (Bahmani et al., 2012), in shared passes too.
 """
 
 from __future__ import annotations
@@ -9,29 +10,27 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabtrail.config import SegmentSettings
 from tabtrail.errors import ModelError
-from tabtrail.functions.vectors import distance, elements
-from tabtrail.models.cluster_quality import PROBES, Grouping, Quality, score_groupings, squared_distances, with_moments
-from tabtrail.models.passes import Batch, Passes, Sums, lot, to_batch, to_numpy
+from tabtrail.models.cluster_quality import Grouping, Quality, score_groupings, squared_distances, with_moments
+from tabtrail.models.passes import Batch, Passes, Sums, lot, redraw
 from tabtrail.operators.sessions import SESSION_KEY
 
 MAX_PASSES = 300
-SEEDING_ROWS = 2_048
-
-# How far a centre may still lie from the mean of its members: while starts are compared, and in the end.
-RIVAL_SHIFT = 0.06
-SETTLED_SHIFT = 0.02
 
+# Each seeding round draws this many candidates per start for every centre of the largest k.
+_OVERSAMPLING = 10
 _SEEDING_STEPS = 25
 
+# Squared distances come from a matrix product, which leaves equal vectors this far apart at most.
+_SAME_VECTOR = 1e-9
+
 # A fit is named by its k and the number of its start.
 _FitId = tuple[int, int]
 _Fits = dict[_FitId, np.ndarray]
@@ -63,32 +62,36 @@ def _label(centres: np.ndarray, batch: Batch) -> np.ndarray:
     return nearest_centre(batch["features"], centres)
 
 
-def _draw(vectors: DataFrame, width: int, settings: SegmentSettings) -> tuple[np.ndarray, np.ndarray, Batch]:
-    """Distinct weighted points to choose starting centres from, and uniform probes for the silhouette.
+def _seeding_tickets(pools: Sums, first_draw: int, batch: Batch) -> Sums:
+    """Exponential tickets, so that the lowest are a draw in proportion to the squared distance from the pool."""
+    tickets = {}
+    for start, pool in pools.items():
+        waits = -np.log(redraw(batch["lot"], first_draw + start))
+        pull = squared_distances(batch["features"], pool).min(axis=1) if len(pool) else np.ones(len(waits))
+        tickets[start] = np.divide(waits, pull, out=np.full(len(waits), np.inf), where=pull > _SAME_VECTOR)
+    return tickets
 
-    The points are a lightweight coreset (Bachem, Lucic and Krause, 2018): half the draws go by squared length,
-    so the few far-out sessions that dominate inertia are not missed. Its expected size is fixed.
-    """
-    measured = vectors.select("features", lot(SESSION_KEY, settings.seed).alias("lot")).withColumn(
-        "energy", distance(elements("features", width), [0.0] * width) ** 2
-    )
-    count, energy = measured.agg(F.count("*"), F.sum("energy")).first()
-    if not count:
-        raise ModelError("there are no sessions to segment")
-    chance = F.least(SEEDING_ROWS / 2 * (1 / count + F.col("energy") / (energy or 1.0)), F.lit(1.0))
-    chosen = measured.withColumn("chance", chance).where(F.col("lot") < F.greatest("chance", F.lit(PROBES / count)))
-    drawn = to_batch(chosen.toArrow().sort_by("lot"))
-    in_coreset = drawn["lot"] < drawn["chance"]
-    points, weights = drawn["features"][in_coreset], 1 / drawn["chance"][in_coreset]
-    if len(np.unique(points, axis=0)) <= settings.max_clusters:
-        rare = to_numpy(vectors.select("features").distinct().limit(settings.max_clusters + 1).toArrow()["features"])
-        points, weights = np.vstack([points, rare]), np.append(weights, np.ones(len(rare)))
-    points, copy_of = np.unique(points, axis=0, return_inverse=True)
-    return points, np.bincount(copy_of, weights), {"features": drawn["features"][drawn["lot"] < PROBES / count]}
+
+def _pool_sizes(pools: Sums, batch: Batch) -> Sums:
+    return {start: np.bincount(_label(pool, batch), minlength=len(pool)) for start, pool in pools.items()}
+
+
+def _candidate_pools(passes: Passes, width: int, settings: SegmentSettings) -> Sums:
+    """Distinct candidate centres for each start. Rounds go on while there are too few and more can be found."""
+    pools = {start: np.empty((0, width)) for start in range(settings.starts)}
+    for number in count():
+        size = _OVERSAMPLING * settings.max_clusters if number else 1
+        drawn = passes.draw(partial(_seeding_tickets, pools, number * settings.starts), size)
+        if not any(map(len, drawn.values())):
+            break
+        pools = {start: np.unique(np.vstack([pool, drawn[start]]), axis=0) for start, pool in pools.items()}
+        if number >= settings.seeding_rounds and min(map(len, pools.values())) > settings.max_clusters:
+            break
+    return pools
 
 
 def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ on the coreset, then a few steps on it that save as many passes over the table."""
+    """Reduce weighted candidates to k centres: greedy k-means++, then a few steps among the candidates."""
     centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
     closest = squared_distances(points, centres)[:, 0]
     while len(centres) < k:
@@ -116,8 +119,14 @@ def _move(moments: np.ndarray, spare_points: np.ndarray) -> np.ndarray:
 
 
 def _moments_of_fits(fits: _Fits, batch: Batch) -> Sums:
-    moments = with_moments(batch["features"])
-    return {fit: _group_sums(_label(centres, batch), len(centres), moments) for fit, centres in fits.items()}
+    """The centres of all fits are stacked, so that a batch takes two matrix products however many there are."""
+    vectors, centres = batch["features"], np.vstack(list(fits.values()))
+    scores = np.square(centres).sum(axis=1) / 2 - vectors @ centres.T
+    bounds = np.cumsum([0, *map(len, fits.values())])
+    members = np.zeros_like(scores)
+    for first, end in pairwise(bounds):
+        members[np.arange(len(vectors)), first + scores[:, first:end].argmin(axis=1)] = 1
+    return dict(zip(fits, np.split(members.T @ with_moments(vectors), bounds[1:-1]), strict=True))
 
 
 def _settle(passes: Passes, fits: _Fits, shift: float, spare_points: np.ndarray) -> dict[_FitId, _Settled]:
@@ -142,24 +151,23 @@ def sweep(vectors: DataFrame, width: int, settings: SegmentSettings) -> dict[int
     ``vectors`` is a stored table of session keys and standardised ``features`` of ``width`` numbers. Centres
     are ordered from the largest segment to the smallest.
     """
-    points, weights, probes = _draw(vectors, width, settings)
-    sizes = range(settings.min_clusters, min(settings.max_clusters, len(points) - 1) + 1)
-    if not sizes:
-        raise ModelError(f"{len(points)} distinct sessions are too few for {settings.min_clusters} segments")
-    starts = {
-        (k, start): _starting_centres(points, weights, k, np.random.default_rng([settings.seed, k, start]))
-        for k in sizes
-        for start in range(settings.starts)
-    }
-    with Passes(vectors.select("features")) as passes:
-        rivals = _settle(passes, starts, RIVAL_SHIFT, points)
-        winners = [
-            min(fits, key=lambda fit: rivals[fit].grouping.inertia)
-            for _, fits in groupby(sorted(rivals), key=lambda fit: fit[0])
-        ]
-        best = _settle(passes, {fit: rivals[fit].grouping.means for fit in winners}, SETTLED_SHIFT, points)
-        qualities = score_groupings(passes, [best[fit].grouping for fit in winners], probes)
-    return {fit[0]: Candidate(best[fit].centres, quality) for fit, quality in zip(winners, qualities, strict=True)}
+    with Passes(vectors.select("features", lot(SESSION_KEY, settings.seed).alias("lot"))) as passes:
+        pools = _candidate_pools(passes, width, settings)
+        distinct = min(map(len, pools.values()))
+        sizes = range(settings.min_clusters, min(settings.max_clusters, distinct - 1) + 1)
+        if not sizes:
+            raise ModelError(f"{distinct} distinct sessions are too few for {settings.min_clusters} segments")
+        weights = passes.total(partial(_pool_sizes, pools))
+        starts = {
+            (k, start): _starting_centres(pool, weights[start], k, np.random.default_rng([settings.seed, k, start]))
+            for k in sizes
+            for start, pool in pools.items()
+        }
+        fits = _settle(passes, starts, settings.tolerance, pools[0])
+        by_size = groupby(sorted(fits), key=lambda fit: fit[0])
+        best = {k: min(map(fits.get, rivals), key=lambda fit: fit.grouping.inertia) for k, rivals in by_size}
+        qualities = score_groupings(passes, [fit.grouping for fit in best.values()], settings.silhouette_error)
+    return {k: Candidate(fit.centres, quality) for (k, fit), quality in zip(best.items(), qualities, strict=True)}
 
 
 def best_size(candidates: dict[int, Candidate]) -> int:

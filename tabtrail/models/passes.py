@@ -7,6 +7,7 @@ tree, so no task, and not the application either, receives more than ``FAN_IN``
 from __future__ import annotations
 
 import math
+import operator
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
@@ -16,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FAN_IN = 32
+TILE_ROWS = 2_048
 
 Batch = dict[str, np.ndarray]
 Sums = dict[Hashable, np.ndarray]
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _LOTS = 2**53
 
@@ -28,6 +31,14 @@ def lot(key: Sequence[str], seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(_LOTS)) / _LOTS
 
 
+def redraw(lots: np.ndarray, draw: int) -> np.ndarray:
+    """Fresh uniform numbers in (0, 1) for the numbered draw, fixed by each row's ``lot``. This is SplitMix64."""
+    state = (lots * _LOTS).astype(np.uint64) + (draw + 1) * 0x9E3779B97F4A7C15 % 2**64
+    state = (state ^ state >> 30) * 0xBF58476D1CE4E5B9
+    state = (state ^ state >> 27) * 0x94D049BB133111EB
+    return (((state ^ state >> 31) >> 11) | 1) / _LOTS
+
+
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column as an array, with one more axis for each level of equally long lists."""
     if isinstance(column, pa.ChunkedArray):
@@ -49,24 +60,26 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def _add(parts: Iterable[Sums]) -> Sums:
+def _combine(parts: Iterable[Sums], combine: Combine) -> Sums:
     sums: Sums = {}
     for part in parts:
         for name, value in part.items():
-            sums[name] = sums[name] + value if name in sums else value
+            sums[name] = combine(sums[name], value) if name in sums else value
     return sums
 
 
-def _sum_per_task(rows: DataFrame, measure: Callable[[Batch], Sums]) -> DataFrame:
+def _sum_per_task(rows: DataFrame, measure: Callable[[Batch], Sums], combine: Combine) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _add(measure(to_batch(batch)) for batch in batches if batch.num_rows)
-        yield pa.record_batch({"sums": [pickle.dumps(sums)]})
+        tiles = (batch.slice(start, TILE_ROWS) for batch in batches for start in range(0, batch.num_rows, TILE_ROWS))
+        yield pa.record_batch({"sums": [pickle.dumps(_combine(map(measure, map(to_batch, tiles)), combine))]})
 
     return rows.mapInArrow(task, "sums binary")
 
 
-def _merge(batch: Batch) -> Sums:
-    return _add(map(pickle.loads, batch["sums"]))
+def _lowest(tickets: np.ndarray, count: int) -> np.ndarray:
+    """The places of the lowest finite tickets, in their order."""
+    finite = np.flatnonzero(np.isfinite(tickets))
+    return finite[np.argsort(tickets[finite], kind="stable")[:count]]
 
 
 class Passes:
@@ -83,11 +96,30 @@ class Passes:
     def __exit__(self, *_: object) -> None:
         self._rows.unpersist()
 
-    def total(self, measure: Callable[[Batch], Sums]) -> Sums:
-        """The key-wise sum of ``measure`` over all batches of the table."""
-        sums, tasks = _sum_per_task(self._rows, measure), self._tasks
+    def total(self, measure: Callable[[Batch], Sums], combine: Combine = operator.add) -> Sums:
+        """The key-wise sum of ``measure`` over all batches of the table, which have ``TILE_ROWS`` rows at most."""
+
+        def merge(batch: Batch) -> Sums:
+            return _combine(map(pickle.loads, batch["sums"]), combine)
+
+        sums, tasks = _sum_per_task(self._rows, measure, combine), self._tasks
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             numbered = sums.withColumn("task", F.spark_partition_id())
-            sums = _sum_per_task(numbered.repartitionById(tasks, "task"), _merge)
-        return _add(pickle.loads(row.sums) for row in sums.collect())
+            sums = _sum_per_task(numbered.repartitionById(tasks, "task"), merge, combine)
+        return _combine((pickle.loads(row.sums) for row in sums.collect()), combine)
+
+    def draw(self, tickets: Callable[[Batch], Sums], count: int) -> Sums:
+        """Several samples of the whole table in one pass: the ``features`` of the ``count`` rows with the lowest
+        ticket under each key. A row with an infinite ticket is never drawn.
+        """
+
+        def best(batch: Batch) -> Sums:
+            chosen = ((name, own, _lowest(own, count)) for name, own in tickets(batch).items())
+            return {name: np.column_stack([own[rows], batch["features"][rows]]) for name, own, rows in chosen}
+
+        def keep_best(*drawn: np.ndarray) -> np.ndarray:
+            rows = np.vstack(drawn)
+            return rows[_lowest(rows[:, 0], count)]
+
+        return {name: rows[:, 1:] for name, rows in self.total(best, keep_best).items()}

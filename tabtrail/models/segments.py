@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabtrail.errors import ModelError
 from tabtrail.functions.vectors import distance, scaled
 from tabtrail.models.scaling import Scaler
-from tabtrail.operators.features import SEGMENT_FEATURES
+from tabtrail.operators.features import NUMERIC_FEATURES
 from tabtrail.operators.validation import require_columns
 from tabtrail.sources.schemas import SEGMENT_MODEL
 from tabtrail.sources.tables import small_table
@@ -39,10 +39,10 @@ class SegmentModel:
     terms: list[Term]
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> SegmentModel:
-        """Load the rows that name a segment feature; others are ignored."""
+    def from_table(cls, table: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> SegmentModel:
+        """Load the rows that name one of the session ``features``; others are ignored."""
         require_columns(table, Term._fields, "the segment model")
-        usable = table.select(*Term._fields).where(F.col("feature").isin(*SEGMENT_FEATURES))
+        usable = table.select(*Term._fields).where(F.col("feature").isin(*features))
         rows = usable.limit(MAX_MODEL_ROWS + 1).collect()
         if not rows:
             raise ModelError("the segment model has no usable row")

@@ -17,6 +17,7 @@ from tabtrail.errors import MissingInputError
 from tabtrail.models.examples import Examples
 from tabtrail.models.forecaster import Forecaster
 from tabtrail.models.training import Trainer
+from tabtrail.operators.features import segment_features
 from tabtrail.operators.sequences import latest_windows
 from tabtrail.plans import lake as datasets
 from tabtrail.plans.forecasting import prediction_stage, sequence_stage, training_stage, tuning_stage
@@ -24,6 +25,7 @@ from tabtrail.plans.ingest import (
     ingest_history,
     ingest_memory_log,
     ingest_site_list,
+    ingest_uploads,
     readings_as_samples,
     visits_as_events,
 )
@@ -51,15 +53,23 @@ DELIVERED = (
 )
 
 
-def run_stages(lake: Lake, history: DataFrame, samples: DataFrame, site_list: DataFrame, settings: Settings) -> None:
-    """Align, categorise, cut sessions, build and publish features, segment, window, forecast and recommend."""
+def build_features(
+    lake: Lake, history: DataFrame, samples: DataFrame, site_list: DataFrame, settings: Settings
+) -> DataFrame:
+    """The first five stages: align, categorise, cut sessions, and build and publish the features."""
     lake.record("run", asdict(settings))
     lookup = ingest_site_list(lake, site_list, settings.strict)
     aligned = align_stage(lake, history, samples, settings.tolerance_seconds)
     categorized = categorize_stage(lake, aligned, lookup)
     sessionized = session_stage(lake, categorized, settings.inactivity_minutes)
-    features = publish_stage(lake, feature_stage(lake, sessionized))
-    segment_stage(lake, screen_sessions(lake, features, settings.strict), settings.segments)
+    return publish_stage(lake, feature_stage(lake, sessionized))
+
+
+def run_stages(lake: Lake, history: DataFrame, samples: DataFrame, site_list: DataFrame, settings: Settings) -> None:
+    """Build the features, then segment, window, forecast and recommend."""
+    features = build_features(lake, history, samples, site_list, settings)
+    usable = screen_sessions(lake, features, settings.strict, segment_features(settings.segments.exclude))
+    segment_stage(lake, usable, settings.segments)
     examples = prepare_examples(sequence_stage(lake, features, settings.window_length), settings)
     forecasts = prediction_stage(lake, examples, training_stage(lake, Trainer(examples), settings.forecast).model)
     recommendation_stage(lake, forecasts, features, "target_session_id", settings.top_k, settings.min_catalog_sessions)
@@ -94,10 +104,18 @@ def run_from_exports(spark: SparkSession, config: RunConfig) -> Lake:
     return lake
 
 
+def run_upload_ingest(spark: SparkSession, config: RunConfig) -> DataFrame:
+    """Store the raw history in the uploaded database files of the input folder."""
+    with scratch_scope(spark):
+        return ingest_uploads(Lake(spark, config.locations), Inputs(spark, config.input_dir).uploads)
+
+
 def run_tuning(spark: SparkSession, config: RunConfig) -> Lake:
     """Tune the forecaster on the stored sequences, and replace the model and its predictions with the best."""
     lake, settings = Lake(spark, config.locations), config.settings
-    tuning_stage(lake, prepare_examples(lake.read(datasets.SEQUENCES), settings), settings.forecast, settings.tuning)
+    with scratch_scope(spark):
+        examples = prepare_examples(lake.read(datasets.SEQUENCES), settings)
+        tuning_stage(lake, examples, settings.forecast, settings.tuning)
     return lake
 
 

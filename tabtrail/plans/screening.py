@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -12,13 +14,15 @@ from tabtrail.operators.sessions import SESSION_KEY
 from tabtrail.plans.lake import INCOMPLETE_SESSIONS, Lake
 
 
-def screen_sessions(lake: Lake, features: DataFrame, strict: bool = False) -> DataFrame:
-    """Return the complete sessions of a stored feature table, and store the others with their null columns.
+def screen_sessions(
+    lake: Lake, features: DataFrame, strict: bool = False, needed: Sequence[str] = NUMERIC_FEATURES
+) -> DataFrame:
+    """Return the stored sessions that have all ``needed`` features, and store the others with their null columns.
 
     With ``strict``, an incomplete session is an error that names those columns.
     """
-    complete = complete_sessions(features)
-    names = ", ".join(f"if({is_finite(name)}, NULL, '{name}')" for name in NUMERIC_FEATURES)
+    complete = complete_sessions(features, needed)
+    names = ", ".join(f"if({is_finite(name)}, NULL, '{name}')" for name in needed)
     seen = Observation()
     judged = features.selectExpr(*SESSION_KEY, f"concat_ws(', ', {names}) AS null_columns").observe(
         seen,
@@ -28,7 +32,7 @@ def screen_sessions(lake: Lake, features: DataFrame, strict: bool = False) -> Da
     )
     lake.write(INCOMPLETE_SESSIONS, judged.where("null_columns <> ''"))
     sessions, incomplete, patterns = (seen.get[name] for name in ("sessions", "incomplete", "patterns"))
-    null_columns = [name for name in NUMERIC_FEATURES if any(name in pattern.split(", ") for pattern in patterns)]
+    null_columns = [name for name in needed if any(name in pattern.split(", ") for pattern in patterns)]
     if not sessions:
         raise DataValidationError("the feature table is empty")
     if incomplete == sessions or (strict and incomplete):

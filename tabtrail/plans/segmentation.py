@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tabtrail.models import kmeans
 from tabtrail.models.pca import Components
 from tabtrail.models.scaling import Scaler
 from tabtrail.models.segments import SegmentModel
-from tabtrail.operators.features import SEGMENT_FEATURES
+from tabtrail.operators.features import SEGMENT_FEATURES, segment_features
 from tabtrail.operators.validation import require_rows
 from tabtrail.plans.lake import COMPONENTS, SCALER, SEGMENT_MODEL, SEGMENT_PROFILE, SEGMENTS, Lake
 from tabtrail.reports.segments import readable_profile, segment_profile
@@ -21,9 +22,9 @@ from tabtrail.sources.tables import small_table, write_csv
 _MEASURES = ("inertia", "silhouette", "davies_bouldin", "calinski_harabasz")
 
 
-def scaling_stage(lake: Lake, sessions: DataFrame) -> Scaler:
+def scaling_stage(lake: Lake, sessions: DataFrame, names: Sequence[str] = SEGMENT_FEATURES) -> Scaler:
     """Fit and save the scaling of the segment features, and return it as reloaded."""
-    Scaler.fit(sessions, SEGMENT_FEATURES).save(lake.spark, lake.path(SCALER))
+    Scaler.fit(sessions, names).save(lake.spark, lake.path(SCALER))
     return Scaler.load(lake.spark, lake.path(SCALER))
 
 
@@ -47,15 +48,15 @@ def _save_and_reload(lake: Lake, model: SegmentModel) -> SegmentModel:
 
 def segment_stage(lake: Lake, sessions: DataFrame, settings: SegmentSettings) -> DataFrame:
     """Choose the number of segments by silhouette, and store the model, the labelled sessions and the profile."""
-    scaler = scaling_stage(lake, sessions)
+    scaler = scaling_stage(lake, sessions, segment_features(settings.exclude))
     vectors = sessions.withColumn("features", scaler.vector())
     component_stage(lake, vectors, settings.variance_kept)
-    candidates = kmeans.sweep(vectors, len(SEGMENT_FEATURES), settings)
+    candidates = kmeans.sweep(vectors, len(scaler.names), settings)
     chosen = kmeans.best_size(candidates)
     model = SegmentModel.from_centres(scaler, dict(enumerate(candidates[chosen].centres)))
     segments = assign_stage(lake, sessions, _save_and_reload(lake, model))
     profile_stage(lake, segments)
-    quality = {k: {name: getattr(fit.quality, name) for name in _MEASURES} for k, fit in candidates.items()}
+    quality = {k: asdict(fit.quality) for k, fit in candidates.items()}
     lake.record("segments", asdict(settings), chosen_k=chosen, quality_by_k=quality)
     return segments
 

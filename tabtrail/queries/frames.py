@@ -51,7 +51,7 @@ class Frames(Inputs):
 
     @cached_property
     def categorized_sessions(self) -> DataFrame:
-        """Sessions with their start and dominant category."""
+        """Sessions with their bounds and dominant category."""
         return dominant_categories(self.categorized)
 
     @cached_property
@@ -73,7 +73,7 @@ class Frames(Inputs):
     @cached_property
     def segmentation(self) -> SegmentModel:
         """The stored segment model."""
-        return SegmentModel.from_table(self.segment_model)
+        return SegmentModel.from_table(self.segment_model, SEGMENT_FEATURES)
 
     @cached_property
     def segments(self) -> DataFrame:

@@ -11,10 +11,10 @@ from tabtrail.models.cluster_quality import segment_silhouettes, segmentation_qu
 from tabtrail.models.device_silhouette import device_silhouettes
 from tabtrail.models.isolation import anomaly_scores
 from tabtrail.models.pca import Components
-from tabtrail.operators.features import SEGMENT_FEATURES
+from tabtrail.operators.features import MEMORY_FEATURES, SEGMENT_FEATURES, segment_features
 from tabtrail.operators.sessions import SESSION_KEY
 from tabtrail.plans import segmentation
-from tabtrail.plans.lake import Lake
+from tabtrail.plans.lake import SEGMENT_MODEL, Lake
 from tabtrail.plans.screening import screen_sessions
 from tabtrail.queries.frames import Frames
 from tabtrail.queries.preparation import COMPLETE_SESSIONS_SQL
@@ -77,6 +77,15 @@ def segment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.segment_stage(lake, sessions, SegmentSettings()).select(*SESSION_KEY, *_LABEL)
 
 
+def segment_feature_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a segmentation that ignores the clock and memory, and return it with each segment's size."""
+    lake, settings = Lake.scratch(spark), SegmentSettings(exclude=(*SegmentSettings.exclude, *MEMORY_FEATURES))
+    needed = segment_features(settings.exclude)
+    sessions = screen_sessions(lake, Frames(spark, data_dir).stored_features, needed=needed)
+    sizes = segmentation.segment_stage(lake, sessions, settings).groupBy("segment_id").count()
+    return lake.read(SEGMENT_MODEL).join(sizes.withColumnRenamed("count", "session_count"), "segment_id")
+
+
 def segment_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and store sessions with a stored segmentation, without fitting again."""
     frames, lake = Frames(spark, data_dir), Lake.scratch(spark)

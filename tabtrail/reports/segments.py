@@ -24,16 +24,19 @@ SCATTER_COLUMNS = ("session_duration_seconds", "avg_usage_percent", "event_count
 
 
 def segment_profile(segments: DataFrame) -> DataFrame:
-    """Each segment's size, share, commonest dominant category and mean features."""
+    """Each segment's size, share, commonest dominant category and mean features, nulls aside."""
     require_columns(segments, ["segment_id", "dominant_category", *PROFILE_COLUMNS], "the segmented sessions")
     profile = (
         segments.groupBy("segment_id", "dominant_category")
-        .agg(F.count("*").alias("sessions"), *(F.expr(f"sum(double({name})) AS {name}") for name in PROFILE_COLUMNS))
+        .agg(
+            F.count("*").alias("sessions"),
+            *(F.expr(f"(sum(double({name})) AS total, count({name}) AS n) AS {name}") for name in PROFILE_COLUMNS),
+        )
         .groupBy("segment_id")
         .agg(
             F.sum("sessions").alias("session_count"),
             F.expr("min_by(dominant_category, (-sessions, dominant_category)) AS dominant_category"),
-            *(F.expr(f"sum({name}) / sum(sessions) AS {name}") for name in PROFILE_COLUMNS),
+            *(F.expr(f"try_divide(sum({name}.total), sum({name}.n)) AS {name}") for name in PROFILE_COLUMNS),
         )
     )
     share = (100 * F.col("session_count") / F.sum("session_count").over(Window.partitionBy())).alias("share_pct")

@@ -29,7 +29,7 @@ from tabtrail.sources.tables import small_table
 from tests.comparison import assert_rows, run_sql
 from tests.fleet import at
 
-QUICK = ForecastSettings(hidden_size=16, learning_rate=0.02, dropout=0.1, epochs=8, patience=8)
+QUICK = ForecastSettings(hidden_size=16, learning_rate=0.02, dropout=0.1, epochs=8, patience=8, block_rows=320)
 NAMES = ["signal", "noise"]
 
 
@@ -46,7 +46,7 @@ def echoes(spark):
 
 @pytest.fixture(scope="module")
 def trainer(echoes) -> Trainer:
-    return Trainer(Examples.prepare(echoes, 3, names=NAMES), block_rows=(320, 320))
+    return Trainer(Examples.prepare(echoes, 3, names=NAMES))
 
 
 @pytest.fixture(scope="module")
@@ -102,17 +102,28 @@ def test_training_stops_after_the_set_number_of_epochs_without_improvement(train
 
 
 def test_an_epoch_of_several_steps_learns_too(trainer):
-    training = Trainer(trainer.examples, block_rows=(110, 110), blocks_per_step=2).train(replace(QUICK, epochs=4))
+    training = trainer.train(replace(QUICK, epochs=4, block_rows=110, blocks_per_step=2))
     assert training.history[-1].train_loss < training.history[0].train_loss / 2
     validation_loss = training.model.loss(trainer.examples.split("validation"))
     assert validation_loss == pytest.approx(training.kept.validation_loss, rel=1e-5)
 
 
+def test_averaging_sixty_four_blocks_still_beats_the_naive_guesses(trainer):
+    examples = trainer.examples
+    assert examples.sizes["train"] == 64 * 10
+    model = trainer.train(replace(QUICK, block_rows=10, batch_size=2)).model
+    train, test = examples.split("train").toPandas(), model.evaluate(examples.split("test")).toPandas()
+    actual = np.stack(test.actual_features)
+    assert test.category_correct.mean() > 0.2 + np.mean(test.actual_category == train.target_category.mode()[0])
+    naive_error = abs(actual - np.stack(train.target_features).mean(axis=0)).mean()
+    assert abs(actual - np.stack(test.predicted_features)).mean() < naive_error / 2
+
+
 def test_weights_depend_neither_on_partitions_nor_on_test_rows(echoes, trainer):
     is_test = F.col("target_session_id") >= 720
     targets = F.when(is_test, F.lit([9e9, 9e9])).otherwise(F.col("target_features"))
     altered = echoes.withColumn("target_features", targets)
-    other = Trainer(Examples.prepare(materialize(altered.repartition(5)), 3, names=NAMES), block_rows=(320, 320))
+    other = Trainer(Examples.prepare(materialize(altered.repartition(5)), 3, names=NAMES))
     brief = replace(QUICK, epochs=2)
     assert other.train(brief).model.weights == pytest.approx(trainer.train(brief).model.weights, abs=1e-5)
 

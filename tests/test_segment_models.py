@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabtrail.config import SegmentSettings
 from tabtrail.errors import ModelError, SettingError
-from tabtrail.models import kmeans, passes
-from tabtrail.models.cluster_quality import segment_silhouettes, segmentation_quality
+from tabtrail.models import cluster_quality, kmeans, passes
+from tabtrail.models.cluster_quality import Grouping, measure_groupings, segment_silhouettes, segmentation_quality
 from tabtrail.models.device_silhouette import device_silhouettes
 from tabtrail.models.isolation import anomaly_scores
+from tabtrail.models.passes import redraw
 from tabtrail.models.pca import Components
 from tabtrail.models.scaling import Scaler
 from tabtrail.models.segments import SegmentModel
-from tabtrail.operators.features import SEGMENT_FEATURES
+from tabtrail.operators.features import MEMORY_FEATURES, NUMERIC_FEATURES, SEGMENT_FEATURES, segment_features
 from tabtrail.queries import segments
+from tabtrail.queries.preparation import SESSION_FEATURES_SQL
 from tabtrail.sources.scratch import materialize
 from tabtrail.sources.tables import small_table
 from tests.comparison import assert_rows, run_sql
@@ -94,6 +99,20 @@ def test_sums_are_merged_in_a_tree(spark, monkeypatch):
     assert sums == {"sum": 105}
 
 
+def test_draws_come_from_the_whole_table_whatever_its_partitions(spark):
+    def tickets(batch):
+        return {draw: redraw(batch["lot"], draw) for draw in range(40)}
+
+    def drawn(partitions):
+        rows = spark.range(0, 100_000, 1, partitions).select(F.array("id").alias("features"), passes.lot(["id"], 1))
+        return np.hstack(list(passes.Passes(rows.toDF("features", "lot")).draw(tickets, 100).values()))
+
+    ids = drawn(1)
+    assert np.array_equal(ids, drawn(7))
+    assert len(np.unique(ids)) > 3_850
+    assert np.histogram(ids, 4, (0, 100_000))[0] == pytest.approx(1_000, abs=120)
+
+
 def test_scaler_gives_unit_variance_and_zeros_for_constants(spark, tmp_path):
     values = [(1.0, 0.1, True), (2.0, 0.1, False), (6.0, 0.1, False)]
     rows = small_table(spark, values, "x double, flat double, flag boolean")
@@ -155,10 +174,34 @@ def test_undefined_measures_are_null(spark):
 def test_estimated_silhouettes_hold_for_large_small_and_single_segments(spark):
     vectors, labels = blobs([4_000, 2_000, 12, 1], spread=3.0)
     scores = exact_silhouettes(vectors, labels)
-    estimates = segment_silhouettes(vector_table(spark, vectors, labels), probes_per_segment=200).toPandas()
+    estimates = segment_silhouettes(vector_table(spark, vectors, labels), error=0.03).toPandas()
     assert list(estimates.approx_silhouette) == pytest.approx([scores[labels == n].mean() for n in range(4)], abs=0.005)
 
 
+def test_fifty_segments_are_estimated_within_the_error_in_bounded_memory(spark):
+    vectors, labels = blobs([900] * 5 + [60] * 45, spread=2.0)
+    scores = exact_silhouettes(vectors, labels)
+    estimates = segment_silhouettes(vector_table(spark, vectors, labels)).toPandas()
+    assert list(estimates.approx_silhouette) == pytest.approx([scores[labels == n].mean() for n in range(50)], abs=0.02)
+
+    probes = np.random.default_rng(0).normal(size=(50 * 507, 26))
+    batch = {"features": probes[: passes.TILE_ROWS], "segment_id": np.arange(passes.TILE_ROWS) % 50}
+    moments = np.eye(50)[batch["segment_id"]].T @ cluster_quality.with_moments(batch["features"])
+    tracemalloc.start()
+    measure_groupings([Grouping(lambda rows: rows["segment_id"], moments)], probes, batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
+def test_more_probes_are_drawn_until_the_error_is_met(spark, monkeypatch):
+    monkeypatch.setattr(cluster_quality, "_FIRST_SPREAD", 0.002)
+    vectors, labels = blobs([700, 700], spread=3.0)
+    scores = exact_silhouettes(vectors, labels)
+    estimates = segment_silhouettes(vector_table(spark, vectors, labels), error=0.001).toPandas()
+    assert list(estimates.approx_silhouette) == pytest.approx([scores[labels == n].mean() for n in (0, 1)], abs=0.001)
+
+
 def test_device_silhouettes_do_not_depend_on_the_tile_size(spark):
     vectors, labels = blobs([40, 25, 1], spread=3.0)
     expected = [
@@ -203,7 +246,7 @@ def test_sweep_and_segmentation_agree_with_independent_fits(spark, fleet_dir, la
     assert result.distance_to_centroid.to_numpy() == pytest.approx(from_means, abs=0.05)
 
 
-def test_sweep_finds_planted_groups_in_more_rows_than_it_seeds_from(spark):
+def test_sweep_finds_planted_groups_of_very_different_sizes(spark):
     vectors, labels = blobs([3_000, 1_500, 500])
     candidates = kmeans.sweep(vector_table(spark, vectors), 6, SegmentSettings(max_clusters=5, starts=3))
     assert kmeans.best_size(candidates) == 3
@@ -218,6 +261,26 @@ def test_sweep_tries_only_k_below_the_number_of_distinct_vectors(spark):
         kmeans.sweep(vector_table(spark, [[0.0], [1.0], [1.0]]), 1, SegmentSettings())
 
 
+def test_a_model_on_chosen_features_counts_sessions_that_lack_the_others(spark, fleet_dir):
+    assert segment_features(SegmentSettings().exclude) == segment_features(["hour", "day_of_week_num", "Hour"])
+    assert segment_features(SegmentSettings().exclude) == SEGMENT_FEATURES
+    with pytest.raises(SettingError, match="no feature"):
+        segment_features(NUMERIC_FEATURES)
+
+    model = segments.segment_feature_choice(spark, fleet_dir).toPandas()
+    names = sorted(set(SEGMENT_FEATURES) - set(MEMORY_FEATURES))
+    chosen = f"FROM (SELECT {', '.join(names)} FROM ({SESSION_FEATURES_SQL})) WHERE COLUMNS(*) IS NOT NULL"
+    values = np.array(run_sql(chosen, fleet_dir)[1], float)
+    wide = model.pivot(index="segment_id", columns="feature")
+    assert len(names) == 20 and list(wide.centroid.columns) == names
+    assert wide.feature_mean.iloc[0].to_numpy() == pytest.approx(values.mean(axis=0))
+    vectors = (values - values.mean(axis=0)) / np.where(np.ptp(values, axis=0), values.std(axis=0), 1)
+    labels = kmeans.nearest_centre(vectors, wide.centroid.to_numpy())
+    assert list(np.bincount(labels)) == list(wide.session_count[names[0]])
+    for segment, centre in wide.centroid.iterrows():
+        assert np.linalg.norm(vectors[labels == segment].mean(axis=0) - centre) <= 0.05
+
+
 @pytest.mark.parametrize("bounds", [(1, 5), (4, 3)])
 def test_impossible_ranges_of_k_are_rejected(bounds):
     with pytest.raises(SettingError):
