@@ -19,6 +19,7 @@ from tabtrail.plans import batch, deliveries
 from tabtrail.plans.dashboard import headline_figures
 from tabtrail.plans.lake import Lake
 from tabtrail.plans.resume import run_to_gold
+from tabtrail.plans.scoring import run_scoring
 from tabtrail.session import build_session
 from tabtrail.sources.scratch import scratch_scope
 from tabtrail.streaming.jobs import JOBS, start_job
@@ -49,6 +50,8 @@ _BATCH_COMMANDS: dict[str, Callable[[SparkSession, RunConfig], object]] = {
     "run": batch.run_from_feeds,
     "run-exports": batch.run_from_exports,
     "to-gold": run_to_gold,
+    "uploads": batch.run_upload_ingest,
+    "score": run_scoring,
     "tune": batch.run_tuning,
     "forecast": batch.run_latest_forecast,
     "status": _show_status,

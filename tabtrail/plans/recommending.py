@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tabtrail.errors import DataValidationError
@@ -13,14 +15,20 @@ from tabtrail.sources.scratch import materialize
 
 
 def recommendation_stage(
-    lake: Lake, forecasts: DataFrame, sessions: DataFrame, forecast_id: str, top_k: int = 5, min_sessions: int = 3
+    lake: Lake,
+    forecasts: DataFrame,
+    sessions: DataFrame,
+    forecast_id: str,
+    top_k: int = 5,
+    min_sessions: int = 3,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Store ranked categories for each forecast, and record how the scores fall and how many were skipped.
 
     ``sessions`` give each device's habits by their ``dominant_category``. Repeated forecasts count once. Those
-    without a category, or whose device has no habits yet, are skipped.
+    without a category, or whose device has no habits yet, are skipped. The columns in ``carry`` are kept.
     """
-    columns = ["device_id", forecast_id, "predicted_category"]
+    columns = ["device_id", forecast_id, "predicted_category", *carry]
     require_columns(forecasts, columns, "the forecasts")
     asked = forecasts.select(*(name for name in forecasts.columns if name in columns)).distinct()
     count = asked.count()

@@ -75,6 +75,22 @@ FROM ({HOURLY_LOAD_SQL}) GROUP BY device_id
 """
 
 
+def fleet_activity_ram_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure over all devices together whether busier hours of the day go with higher memory use."""
+    return memory.activity_correlation(Frames(spark, data_dir).aligned, keys=())
+
+
+FLEET_CORRELATION_SQL = f"""
+SELECT count(*) AS hour_count,
+    CASE WHEN regr_sxx(views, pressure) > 1e-20 AND regr_syy(views, pressure) > 0 THEN corr(views, pressure) END
+        AS correlation
+FROM (
+    SELECT count(*) AS views, avg(usage_percent) AS pressure FROM ({ALIGNED_EVENTS_SQL})
+    GROUP BY hour({UTC_EVENT_TIME_SQL}) HAVING pressure IS NOT NULL
+)
+"""
+
+
 def event_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of the memory values and time gaps of all page views."""
     return memory.describe_events(Frames(spark, data_dir).aligned)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabtrail.operators import advice
-from tabtrail.operators.recommend import FORECAST_REASON, HABIT_REASON
+from tabtrail.operators.recommend import FORECAST_REASON, HABIT_REASON, replay_recommendations
 from tabtrail.plans.lake import Lake
 from tabtrail.plans.recommending import recommendation_stage
 from tabtrail.queries.distributions import HISTOGRAM_SQL
 from tabtrail.queries.frames import Frames
 from tabtrail.queries.ingestion import NORMALIZED_DOMAIN_SQL
-from tabtrail.queries.outcomes import SERVED_FORECASTS_SQL
+from tabtrail.queries.outcomes import OUTCOMES_SQL, SERVED_FORECASTS_SQL
 from tabtrail.queries.preparation import DOMINANT_CATEGORIES_SQL, SESSION_FEATURES_SQL
 from tabtrail.reports import forecasts
+from tabtrail.sources.scratch import materialize
 
 
 def category_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,51 @@ FROM ({RECOMMENDATIONS_SQL})
 """
 
 
+def forecast_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the recommendations and the forecasts behind them spread over the predicted categories."""
+    return forecasts.rows_by_forecast(Frames(spark, data_dir).recommendations)
+
+
+FORECAST_CATEGORIES_SQL = f"""
+SELECT predicted_category, count(*) AS recommendation_count, count(DISTINCT forecast_id) AS forecast_count,
+    forecast_count / sum(forecast_count) OVER () AS forecast_share
+FROM ({RECOMMENDATIONS_SQL}) GROUP BY predicted_category
+"""
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the recommender with only the habits known at each forecast, and compare it with habits alone."""
+    frames = Frames(spark, data_dir)
+    return forecasts.hit_rates(replay_recommendations(frames.forecast_log, materialize(frames.categorized_sessions)))
+
+
+HIT_RATES_SQL = f"""
+WITH asked AS (SELECT o.*, issued_at FROM ({OUTCOMES_SQL}) o JOIN ({SERVED_FORECASTS_SQL}) USING (forecast_id)),
+habits AS (
+    SELECT forecast_id, dominant_category AS category, count(*) AS n, n / sum(n) OVER (PARTITION BY forecast_id) AS part
+    FROM asked JOIN ({SESSION_FEATURES_SQL}) USING (device_id)
+    WHERE epoch_us(issued_at) - epoch_us(session_end) > 900e6 GROUP BY forecast_id, category HAVING n >= 3
+), candidates AS (
+    SELECT forecast_id, category, max(n) AS n, max(part) AS part FROM (
+        FROM habits
+        UNION ALL SELECT forecast_id, predicted_category, 0, 0 FROM asked SEMI JOIN habits USING (forecast_id)
+    ) GROUP BY forecast_id, category
+), hits AS (
+    SELECT forecast_id, row_number() OVER (
+            PARTITION BY forecast_id ORDER BY part + (category = predicted_category)::INT DESC, n DESC, category
+        ) AS place,
+        if(n > 0, row_number() OVER (PARTITION BY forecast_id ORDER BY n DESC, category), NULL) AS habit_place
+    FROM candidates JOIN asked USING (forecast_id) QUALIFY category = actual_category
+)
+SELECT model_version, k::INT AS top_k, count(*) FILTER (is_scored) AS scored_count,
+    count(*) - scored_count AS skipped_count,
+    count(*) FILTER (place <= k) AS hit_count, count(*) FILTER (habit_place <= k) AS habit_hit_count,
+    hit_count / nullif(scored_count, 0) AS hit_rate, habit_hit_count / nullif(scored_count, 0) AS habit_hit_rate
+FROM (SELECT *, forecast_id IN (SELECT forecast_id FROM habits) AS is_scored, unnest(range(1, 6)) AS k FROM asked)
+LEFT JOIN hits USING (forecast_id) GROUP BY model_version, k
+"""
+
+
 def advice_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise advice for sessions with heavy memory use, late-night social browsing or fragmented attention."""
     return advice.advice_cards(Frames(spark, data_dir).features)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tabtrail.config import RunConfig
+from tabtrail.config import ForecastSettings, RunConfig
+from tabtrail.models.training import Trainer
 from tabtrail.operators.features import complete_sessions
 from tabtrail.operators.outcomes import forecast_outcomes
 from tabtrail.plans.batch import run_from_feeds
 from tabtrail.plans.dashboard import headline_figures
-from tabtrail.plans.lake import CATEGORIZED, PREDICTIONS, RECOMMENDATIONS, Lake
+from tabtrail.plans.forecasting import training_stage
+from tabtrail.plans.lake import CATEGORIZED, PREDICTIONS, RECOMMENDATIONS, SEGMENT_MODEL, Lake
 from tabtrail.plans.resume import run_to_gold
+from tabtrail.plans.scoring import run_scoring
 from tabtrail.plans.segmentation import assign_stage
 from tabtrail.queries.frames import Frames
 from tabtrail.queries.ingestion import COLLECTED_HISTORY_SQL, READINGS_SQL
@@ -32,6 +37,15 @@ def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_from_feeds(spark, RunConfig(data_dir, Lake.scratch(spark).locations)).read(RECOMMENDATIONS)
 
 
+def fleet_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both models apart, then take the raw feeds through them to each device's segment and recommendations."""
+    frames, trained = Frames(spark, data_dir), Lake.scratch(spark)
+    trained.write(SEGMENT_MODEL, frames.segmentation.to_table(spark))
+    training_stage(trained, Trainer(frames.examples), ForecastSettings())
+    locations = replace(Lake.scratch(spark).locations, models=trained.locations.models)
+    return run_scoring(spark, RunConfig(data_dir, locations))
+
+
 def exports_to_gold_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take exports and logs to gold features in two sittings; the second picks up after categorisation."""
     config = RunConfig(data_dir, Lake.scratch(spark).locations)

@@ -110,8 +110,32 @@ def score_histogram(recommendations: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def rows_by_forecast(recommendations: DataFrame) -> DataFrame:
-    """How many recommendations each predicted category led to."""
-    return recommendations.groupBy("predicted_category").agg(F.count("*").alias("recommendation_count"))
+    """How the recommendations, and the forecasts behind their first ranks, spread over the predicted categories."""
+    counts = recommendations.groupBy("predicted_category").agg(
+        F.count("*").alias("recommendation_count"), F.expr("count_if(recommendation_rank = 1) AS forecast_count")
+    )
+    # The unpartitioned window sees one row per category.
+    return counts.selectExpr("*", "forecast_count / sum(forecast_count) OVER () AS forecast_share")
+
+
+def hit_rates(replayed: DataFrame, top_k: int = 5) -> DataFrame:
+    """Per model version and list length: how often the ``replayed`` rankings held what really came next."""
+    ranks = replayed.groupBy("model_version", "rank", "habit_rank").count()
+
+    def forecasts(condition: str, name: str) -> Column:
+        return F.expr(f"sum(if({condition}, count, 0)) AS {name}")
+
+    return (
+        ranks.selectExpr("*", f"explode(sequence(1, {top_k})) AS top_k")
+        .groupBy("model_version", "top_k")
+        .agg(
+            forecasts("rank IS NOT NULL", "scored_count"),
+            forecasts("rank IS NULL", "skipped_count"),
+            forecasts("rank BETWEEN 1 AND top_k", "hit_count"),
+            forecasts("habit_rank BETWEEN 1 AND top_k", "habit_hit_count"),
+        )
+        .withColumns({f"{kind}_rate": F.try_divide(f"{kind}_count", "scored_count") for kind in ("hit", "habit_hit")})
+    )
 
 
 def recommendation_summary(recommendations: DataFrame) -> DataFrame:

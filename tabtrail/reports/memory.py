@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,23 +67,26 @@ def usage_by_hour(aligned: DataFrame) -> DataFrame:
     return on_axis(statistics, "hour", HOURS, ["event_count"])
 
 
-def hourly_load(aligned: DataFrame) -> DataFrame:
+def hourly_load(aligned: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
     """Per device and hour of the day in which it browsed: its page views, and its mean and peak pressure."""
-    return aligned.groupBy("device_id", utc_hour("event_time").alias("hour")).agg(
+    return aligned.groupBy(*keys, utc_hour("event_time").alias("hour")).agg(
         F.count("*").alias("event_count"),
         F.avg("usage_percent").alias("avg_usage_percent"),
         F.max("usage_percent").alias("max_usage_percent"),
     )
 
 
-def activity_correlation(aligned: DataFrame) -> DataFrame:
-    """Per device, the correlation of views and mean pressure over its hours; null if either is constant."""
-    pairs = hourly_load(aligned).selectExpr(
-        "device_id", "if(avg_usage_percent IS NULL, NULL, event_count) AS views", "avg_usage_percent AS usage"
+def activity_correlation(aligned: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
+    """Per device, or with no ``keys`` for the fleet, how views and mean pressure correlate over the hours.
+
+    It is null if either is constant.
+    """
+    pairs = hourly_load(aligned, keys).selectExpr(
+        *keys, "if(avg_usage_percent IS NULL, NULL, event_count) AS views", "avg_usage_percent AS usage"
     )
     both_vary = f"max(views) > min(views) AND max(usage) - min(usage) > {_FLOAT_NOISE} * max(abs(usage))"
     pearson = "try_divide(covar_pop(views, usage), stddev_pop(views) * stddev_pop(usage))"
-    return pairs.groupBy("device_id").agg(
+    return pairs.groupBy(*keys).agg(
         F.count("usage").alias("hour_count"),
         F.expr(f"if({both_vary}, greatest(-1D, least(1D, {pearson})), NULL) AS correlation"),
     )

@@ -8,29 +8,34 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabtrail import cli
 from tabtrail.config import ForecastSettings, Locations, RunConfig, SegmentSettings, Settings, load_config
-from tabtrail.errors import DataValidationError, MissingInputError, SettingError
+from tabtrail.errors import DataValidationError, MissingInputError, ModelError, SettingError
 from tabtrail.models.segments import SegmentModel
 from tabtrail.operators.recommend import category_catalog, recommend
-from tabtrail.plans import batch, ingest, preparation, resume
+from tabtrail.plans import batch, dashboard, ingest, preparation, resume
 from tabtrail.plans import lake as datasets
 from tabtrail.plans.dashboard import headline_figures
 from tabtrail.plans.forecasting import sequence_stage
 from tabtrail.plans.lake import Lake
 from tabtrail.plans.recommending import recommendation_stage
+from tabtrail.plans.scoring import run_scoring
 from tabtrail.plans.screening import screen_sessions
 from tabtrail.plans.segmentation import profile_stage
 from tabtrail.queries.ingestion import SITE_LOOKUP_SQL
 from tabtrail.queries.preparation import SESSION_FEATURES_SQL
-from tabtrail.queries.runs import full_batch_run
+from tabtrail.queries.runs import fleet_scoring_run, full_batch_run
+from tabtrail.queries.segments import ASSIGNED_SEGMENTS_SQL
 from tabtrail.queries.sequences import SEQUENCES_SQL, SPLIT_SEQUENCES_SQL
+from tabtrail.reports.segments import PROFILE_COLUMNS
 from tabtrail.sources.history import collect_history
-from tabtrail.sources.schemas import COLLECTED_HISTORY
-from tabtrail.sources.tables import is_written
+from tabtrail.sources.schemas import COLLECTED_HISTORY, EVENTS, MEMORY_COLUMNS, SAMPLES
+from tabtrail.sources.tables import is_written, small_table
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.fleet import at
 
 BRIEF = Settings(segments=SegmentSettings(max_clusters=3, starts=2), forecast=ForecastSettings(hidden_size=8, epochs=2))
 
@@ -53,6 +58,11 @@ def shifted(rows, column: str, seconds: int):
     return rows.withColumn(column, F.timestamp_micros(F.unix_micros(column) + seconds * 10**6))
 
 
+def in_stored_order(rows, time: str) -> list[float]:
+    stored = rows.orderBy("_metadata.file_name", "_metadata.row_index").collect()
+    return [row[time].timestamp() - at(0).timestamp() for row in stored]
+
+
 def test_empty_exports_give_an_empty_history(lake, fleet):
     history = ingest.ingest_history(lake, collect_history(fleet.visits.limit(0), fleet.urls.limit(0)))
     assert (history.columns, history.count()) == (COLLECTED_HISTORY.names, 0)
@@ -116,6 +126,74 @@ def test_unfit_events_and_features_are_rejected(lake, fleet):
             attempt()
 
 
+def test_a_rejected_build_leaves_the_stored_features_as_they_were(lake, fleet):
+    features = fleet.stored_features
+    preparation.store_features(lake, features)
+    for unfit in (features.union(features), features.limit(0)):
+        with pytest.raises(DataValidationError):
+            preparation.store_features(lake, unfit)
+        assert_rows(lake.read(datasets.SILVER_FEATURES), features)
+
+
+@pytest.mark.usefixtures("tiny_lanes")
+def test_aligning_a_hot_cell_reads_each_feed_at_most_three_times_and_a_little(spark, lake):
+    size, seen = 2_000, {feed: spark.sparkContext.accumulator(0) for feed in ("event", "sample")}
+
+    def feed(name):
+        counter = seen[name]
+
+        def count(batches):
+            for rows in batches:
+                counter.add(rows.num_rows)
+                yield rows
+
+        columns = [f"id AS {name}_id", "1L AS device_id", f"timestamp_seconds(60) AS {name}_time"]
+        rows = spark.range(0, size, 1, 4).selectExpr(*columns, *(f"1D AS {value}" for value in MEMORY_COLUMNS))
+        return rows.mapInArrow(count, rows.schema)
+
+    assert preparation.align_stage(lake, feed("event").drop(*MEMORY_COLUMNS), feed("sample")).count() == size
+    assert all(2 * size < counter.value <= 3.25 * size for counter in seen.values())
+
+
+def test_stages_record_what_they_found_and_publish_in_time_order(spark, lake, fleet):
+    sites = ["news.example", "m.news.example", "unlisted.example", "code.example"]
+    times = [(2, 0), (2, 60), (2, 5_000), (1, 100)]
+    views = [(n, device, at(time), sites[n], 1) for n, (device, time) in enumerate(times)]
+    samples = small_table(spark, [(1, 2, at(62), 8.0, 4.0, 4.0, 50.0)], SAMPLES)
+    gold = batch.build_features(lake, small_table(spark, views, EVENTS), samples, fleet.site_list, Settings())
+    assert in_stored_order(gold, "session_start") == [0, 100, 5_000]
+    assert lake.metrics["align"] == {"events": 4, "matched": 1, "match_rate": 0.25}
+    coverage = lake.metrics["categorize"]
+    assert [coverage[name] for name in ("exact_matches", "parent_matches", "coverage_percent")] == [2, 1, 75.0]
+    assert sorted(lake.metrics["sessions"].values()) == pytest.approx([0, 4 / 3, 2, 3])
+    assert lake.runs().where("stage = 'align'").first().metrics["match_rate"] == "0.25"
+
+    times = in_stored_order(ingest.ingest_history(lake, fleet.exported_history), "event_time")
+    assert times == sorted(times)
+
+
+def test_recommending_records_skipped_forecasts_and_the_scores(spark, lake):
+    sessions = small_table(spark, [(1, "News")] * 9 + [(1, "Work")] * 3, "device_id long, dominant_category string")
+    asked = [(1, 1, "Work"), (1, 1, "Work"), (1, 2, None), (2, 3, "News")]
+    forecasts = small_table(spark, asked, "device_id long, forecast_id long, predicted_category string")
+    recommendation_stage(lake, forecasts, sessions, "forecast_id")
+    found = lake.metrics["recommendations"]
+    assert (found["forecasts"], found["skipped_forecasts"], found["mean_score_by_rank"]) == (3, 2, {1: 1.25, 2: 0.75})
+    assert [entry["recommendation_count"] for entry in found["score_histogram"]] == [1, *[0] * 18, 1]
+    assert_rows(lake.read(datasets.ROWS_BY_FORECAST), [("Work", 2, 1, 1.0)])
+
+
+def test_the_profile_file_is_ordered_and_rounded(spark, lake):
+    labelled = spark.range(3).selectExpr("if(id = 0, 7, 2) AS segment_id", "'News' AS dominant_category", "id")
+    profile_stage(lake, labelled.withColumns(dict.fromkeys(PROFILE_COLUMNS, F.expr("(id + 1) / 7"))))
+    (file,) = Path(lake.path(datasets.SEGMENT_PROFILE)).glob("*.csv")
+    assert [line.split(",")[:5] for line in file.read_text().splitlines()] == [
+        ["segment_id", "session_count", "share_pct", "dominant_category", "hour"],
+        ["2", "2", "66.67", "News", "0.3571"],
+        ["7", "1", "33.33", "News", "0.1429"],
+    ]
+
+
 def test_incomplete_sessions_are_set_aside_with_their_null_columns(lake, fleet):
     complete = screen_sessions(lake, fleet.stored_features)
     aside = lake.read(datasets.INCOMPLETE_SESSIONS)
@@ -133,6 +211,14 @@ def test_the_dashboard_counts_missing_and_damaged_tables_as_empty(lake, fleet):
     assert_rows(headline_figures(lake), [(3, 0, 0, 0, None)])
 
 
+def test_the_dashboard_does_not_hide_other_failures_behind_zeros(lake, fleet, monkeypatch):
+    lake.write(datasets.CATEGORIZED, fleet.history)
+    failing = fleet.history.where("raise_error('made-up loss of a disk') IS NULL")
+    monkeypatch.setattr(dashboard, "read_table", lambda *_: failing)
+    with pytest.raises(PySparkException, match="loss of a disk"):
+        headline_figures(lake)
+
+
 def test_the_command_line_runs_tunes_and_forecasts(spark, fleet_dir, tmp_path, capsys):
     config = tmp_path / "run.toml"
     locations = f'[locations]\nroot = "{tmp_path}/lake"\ngold = "{tmp_path}/out"'
@@ -182,6 +268,23 @@ def test_the_full_run_recommends_for_every_held_out_session(spark, fleet, fleet_
     assert_rows(stored, recommend(forecasts, category_catalog(fleet.stored_features), "target_session_id"))
 
 
+def test_scoring_serves_each_device_with_enough_sessions_and_reports_the_rest(spark, fleet, fleet_dir):
+    stored = fleet_scoring_run(spark, fleet_dir)
+    forecasts = stored.select(stored.columns[:5]).distinct()
+    latest = f"""SELECT device_id, max(session_id), max_by(segment_id, session_id) FROM ({ASSIGNED_SEGMENTS_SQL})
+        GROUP BY device_id HAVING count(*) >= 5"""
+    assert_rows(forecasts.select("device_id", "last_session_id", "segment_id"), run_sql(latest, fleet_dir)[1])
+    assert_rows(stored, recommend(forecasts, category_catalog(fleet.stored_features), "last_session_id"))
+    lake = Lake(spark, Locations.under(stored.inputFiles()[0].split(f"/{datasets.RECOMMENDATIONS}")[0]))
+    assert_rows(lake.read(datasets.SKIPPED_DEVICES), [(device, "too_few_sessions") for device in (-11, 7, 9, 10)])
+
+
+def test_scoring_without_models_writes_nothing(spark, fleet_dir, tmp_path):
+    with pytest.raises(ModelError, match="missing"):
+        run_scoring(spark, RunConfig(fleet_dir, Locations.under(str(tmp_path))))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_second_run_from_exports_reuses_the_converted_log_and_replaces_the_rest(spark, fleet_dir, tmp_path):
     without_log = shutil.copytree(fleet_dir, tmp_path / "input", ignore=shutil.ignore_patterns("ram_log*"))
     config = RunConfig(fleet_dir, Locations.under(f"{tmp_path}/lake"), BRIEF)

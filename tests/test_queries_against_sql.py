@@ -92,6 +92,9 @@ STATEMENTS = {
     recommendations.dominant_site_advice: recommendations.DOMINANT_SITES_SQL,
     runs.exports_to_gold_resume: runs.EXPORT_FEATURES_SQL,
     runs.dashboard_kpis: runs.HEADLINE_FIGURES_SQL,
+    memory.fleet_activity_ram_correlation: memory.FLEET_CORRELATION_SQL,
+    recommendations.forecast_category_distribution: recommendations.FORECAST_CATEGORIES_SQL,
+    recommendations.recommendation_backtest: recommendations.HIT_RATES_SQL,
     runs.eda_summary: runs.HISTORY_OVERVIEW_SQL,
 }
 
@@ -103,6 +106,7 @@ ONE_OF_EACH_KIND = [
     segments.segment_profile,
     sequences.behavior_sequences_build,
     recommendations.category_recommendations,
+    recommendations.recommendation_backtest,
     runs.eda_summary,
 ]
 

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabtrail.errors import SettingError
-from tabtrail.operators import quantiles, sequences
+from tabtrail.operators import advice, quantiles, sequences
 from tabtrail.operators.recommend import FORECAST_REASON, HABIT_REASON, category_catalog, recommend
 from tabtrail.operators.tallies import histogram
 from tabtrail.queries.activity import approx_distinct_counts
 from tabtrail.queries.memory import approx_ram_quantiles
-from tabtrail.reports import activity, forecasts, memory, quality, sketches
+from tabtrail.reports import activity, forecasts, memory, quality, segments, sketches
 from tabtrail.sources import schemas
 from tabtrail.sources.tables import small_table
 from tests.comparison import assert_rows, run_sql
@@ -122,3 +122,39 @@ def test_estimated_quantiles_are_own_values_of_nearly_the_right_rank(spark, requ
 def test_frequent_urls_survive_a_long_tail(spark):
     url = "CASE WHEN id % 500 = 0 THEN 'just' WHEN id % 501 = 1 AND id > 2000 THEN 'nearly' ELSE string(id) END AS url"
     assert_rows(sketches.frequent_urls(spark.range(0, 100_000, 1, 7).selectExpr(url)), [("just", 200, 100_000)])
+
+
+def test_advice_starts_exactly_at_its_borders(spark):
+    sessions = [(75.0, 21, "Social Media", 9), (75.01, 22, "News", 10), (None, 22, "Social Media", 0)]
+    columns = """device_id long, session_id long, session_start timestamp, max_usage_percent double, hour long,
+        dominant_category string, category_switch_count long"""
+    cards = advice.advice_cards(small_table(spark, [(1, n, at(0), *own) for n, own in enumerate(sessions)], columns))
+    expected = [(1, "heavy_ram", "high", 75.01), (1, "task_fragmentation", "medium", 10.0)]
+    assert_rows(cards.drop("device_id", "session_start"), [*expected, (2, "late_night_social", "medium", 22.0)])
+
+    views = [(1, "a.example")] * 3 + [(1, None)] * 7 + [(2, "a.example"), (2, "WWW.a.example")] * 2 + [(2, None)] * 9
+    dominant = advice.dominant_sites(small_table(spark, views, "device_id long, domain string"))
+    assert_rows(dominant, [(2, "a.example", 4, 13, 4 / 13, "low")])
+
+
+def test_what_sets_segments_apart_by_hand(spark):
+    means = dict.fromkeys(segments.PROFILE_COLUMNS, F.lit(0.0)) | {"event_count": F.expr("24D + 48 * segment_id")}
+    profile = spark.range(2).toDF("segment_id").withColumns(means | {"hour": F.expr("6D - 2 * segment_id")})
+    expected = [(0, 1, "event_count", -24.0), (0, 2, "hour", 1.0), (1, 1, "event_count", 24.0), (1, 2, "hour", -1.0)]
+    assert_rows(segments.distinguishing_features(profile, 2), expected)
+    scores = segments.profile_zscores(profile).where("segment_id = 0").select("mean_value", "z_score")
+    assert_rows(scores, [(24.0, 23 / math.sqrt(24))] + [(0.0, -1 / math.sqrt(24))] * 23)
+
+
+def test_baselines_and_served_errors_by_hand(spark):
+    targets = [("train", "B"), ("train", "A"), ("validation", "B"), ("test", "B"), ("test", "B"), ("test", "A")]
+    columns = "device_id long, end_time timestamp, split_name string, target_category string"
+    examples = small_table(spark, [(1, at(n), *target) for n, target in enumerate(targets)], columns)
+    assert_rows(forecasts.naive_baselines(examples), [("majority", "A", 3, 1, 1 / 3), ("persistence", None, 2, 1, 0.5)])
+
+    guess = dict(zip(schemas.SERVED_FEATURES, [13.0, 6.0, None, 10.0], strict=True))
+    served = [(1, 1, at(0), "v", "A", 0.5, guess), (2, 1, at(1), "v", "B", 0.5, None), (3, 1, at(5), "v", "A", 1, None)]
+    session = small_table(spark, [(1, at(5), "A")], "device_id long, session_start timestamp, dominant_category string")
+    features = session.withColumns(dict.fromkeys(schemas.SERVED_FEATURES, F.lit(10.0)))
+    metrics = forecasts.model_metrics(small_table(spark, served, schemas.FORECAST_LOG), features)
+    assert_rows(metrics, [("v", 2, 0.5, 3, 25 / 3, math.sqrt(25 / 3), 7 / 3)])
