@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, filterfalse, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -27,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.errors import MissingInputError, require_setting
-from tabtrail.llm.batches import lists, slices, strings
+from tabtrail.llm.batches import lists, slices, strings, utf8
 from tabtrail.llm.columns import texts_of
 
-# The split into pre-tokens that byte-level vocabularies of about 50,000 ids are trained with.
-PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The split into pre-tokens that byte-level vocabularies of about 50,000 ids are trained with. Letters come first
+# because they are the commonest case, and no other alternative can match where they do.
+PRE_TOKEN = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 LOOKAHEAD = 2
 
 LEAF_SIZE = 1024
@@ -40,6 +43,12 @@ MAX_VOCABULARY_BYTES = 32 << 20
 _CACHED_PRE_TOKENS = 500_000
 _CACHED_LENGTH = 64
 _ID_BYTES = 4
+_NO_PAIR = 2**31 - 1
+
+
+def split(text: str) -> list[str]:
+    """The pre-tokens of a text. The interpreter lock is kept, since releasing it for each match is slow."""
+    return PRE_TOKEN.findall(text, concurrent=False)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,12 +78,48 @@ class PieceEncoder(dict[str, bytes]):
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         ids = array("i", [self._ranks[data]] if data in self._ranks else self.merge(data)).tobytes()
-        if len(self) >= _CACHED_PRE_TOKENS:
-            self.clear()
-        if len(piece) <= _CACHED_LENGTH:
+        if len(piece) <= _CACHED_LENGTH and len(self) < 2 * _CACHED_PRE_TOKENS:
             self[piece] = ids
         return ids
 
+    @cached_property
+    def _pairs(self) -> tuple[pd.Index, np.ndarray]:
+        """Every two ids whose bytes together are a token, and its rank. The last rank is that of all other pairs."""
+        ranks = self._ranks
+        joined = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        return pd.Index(joined, dtype=np.int64), np.array([*joined.values(), _NO_PAIR])
+
+    def learn(self, groups: Iterable[list[str]]) -> None:
+        """Do what ``merge`` does for all unknown short pre-tokens at once, ahead of looking them up.
+
+        Those of one length are the rows of a matrix. Each merges its best pair and joins the next shorter ones.
+        """
+        if len(self) >= _CACHED_PRE_TOKENS:
+            self.clear()
+        unknown = filterfalse(self.__contains__, set().union(*groups))
+        pieces = [piece for piece in unknown if len(piece) <= _CACHED_LENGTH and piece.encode() not in self._ranks]
+        (pairs, pair_ranks), (data, offsets) = self._pairs, utf8(pa.array(pieces, pa.string()))
+        single = np.array([self._ranks[bytes([byte])] for byte in range(256)])[data]
+        names, sizes = np.array(pieces, object), np.diff(offsets)
+        rows, ids = np.empty(0, np.int64), np.empty((0, sizes.max(initial=0)), np.int64)
+        for width in range(ids.shape[1], 0, -1):
+            entering = np.flatnonzero(sizes == width)
+            rows, ids = np.append(rows, entering), np.vstack([ids, single[offsets[entering, None] + np.arange(width)]])
+            ranks = np.full_like(ids, _NO_PAIR)
+            ranks[:, :-1].flat = pair_ranks[pairs.get_indexer((ids[:, :-1] << 32 | ids[:, 1:]).ravel())]
+            best = ranks.argmin(axis=1, keepdims=True)
+            merged = np.take_along_axis(ranks, best, axis=1)
+            done = merged[:, 0] == _NO_PAIR
+            packed = ids[done].astype(np.int32).view(f"V{width * _ID_BYTES}").ravel()
+            self.update(zip(names[rows[done]].tolist(), packed.tolist(), strict=True))
+            np.put_along_axis(ids, best, merged, axis=1)
+            rows, ids = rows[~done], np.where(np.arange(width - 1) <= best, ids[:, :-1], ids[:, 1:])[~done]
+
     def count(self, pieces: Sequence[str]) -> int:
         """The number of tokens in several pre-tokens."""
         return len(b"".join(map(self.__getitem__, pieces))) // _ID_BYTES
@@ -109,13 +154,13 @@ def _resplit(tail: list[str], right: list[str]) -> tuple[list[str], int]:
     seam, width = sum(map(len, tail)), 2
     while width < len(right):
         window = "".join(tail + right[:width])
-        fresh = PRE_TOKEN.findall(window)
+        fresh = split(window)
         old_ends = {end: count for count, end in enumerate(accumulate(map(len, right[:width]), initial=seam))}
         for count, end in enumerate(accumulate(map(len, fresh)), 1):
             if end in old_ends and end + LOOKAHEAD <= len(window):
                 return fresh[:count], old_ends[end]
         width *= 2
-    return PRE_TOKEN.findall("".join(tail + right)), len(right)
+    return split("".join(tail + right)), len(right)
 
 
 class TreeCodec:
@@ -128,16 +173,23 @@ class TreeCodec:
             self._bytes[rank] = token
         self._known = np.not_equal(self._bytes, None)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. Strings that look like special tokens are ordinary text."""
-        return np.frombuffer(b"".join(self.reduce(text).ids), np.int32)
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text. Strings that look like special tokens are ordinary text."""
+        trees = list(map(self.leaves, texts))
+        self._pieces.learn(chain.from_iterable(trees))
+        return [np.frombuffer(b"".join(self.reduce(leaves).ids), np.int32) for leaves in trees]
 
-    def reduce(self, text: str) -> Encoded:
-        """Encode the halves and join them."""
+    def leaves(self, text: str) -> list[list[str]]:
+        """Halve a text until the parts are short, and split each as if it stood alone."""
         if len(text) <= self._leaf_size:
-            pieces = PRE_TOKEN.findall(text)
-            return Encoded(pieces, list(map(self._pieces.__getitem__, pieces)))
-        return self.join(self.reduce(text[: len(text) // 2]), self.reduce(text[len(text) // 2 :]))
+            return [split(text)]
+        return self.leaves(text[: len(text) // 2]) + self.leaves(text[len(text) // 2 :])
+
+    def reduce(self, leaves: list[list[str]]) -> Encoded:
+        """Encode the halves and join them."""
+        if len(leaves) == 1:
+            return Encoded(leaves[0], list(map(self._pieces.__getitem__, leaves[0])))
+        return self.join(self.reduce(leaves[: len(leaves) // 2]), self.reduce(leaves[len(leaves) // 2 :]))
 
     def join(self, left: Encoded, right: Encoded) -> Encoded:
         """The associative operation, with the empty text as its identity."""
@@ -189,7 +241,7 @@ def encode_documents(docs: DataFrame, vocabulary: Broadcast, leaf_size: int = LE
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(vocabulary.value, leaf_size)
         for batch in slices(batches):
-            ids = [codec.encode(text) for text in strings(batch["text"])]
+            ids = codec.encode(strings(batch["text"]))
             column = lists(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": column})
 

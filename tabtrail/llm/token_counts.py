@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.llm.batches import slices, strings
-from tabtrail.llm.bpe import LOOKAHEAD, PRE_TOKEN, PieceEncoder
+from tabtrail.llm.bpe import LOOKAHEAD, PRE_TOKEN, PieceEncoder, split
 from tabtrail.llm.columns import texts_of
 
 LEAF_PIECES = 64
@@ -51,9 +51,9 @@ class SegmentTree:
         self.chars, self.tokens = chars, tokens
 
     @classmethod
-    def build(cls, text: str, encoder: PieceEncoder) -> SegmentTree:
-        """Count a whole text."""
-        leaves = list(batched(PRE_TOKEN.findall(text), LEAF_PIECES))
+    def build(cls, pieces: Sequence[str], encoder: PieceEncoder) -> SegmentTree:
+        """Count all the pre-tokens of a text."""
+        leaves = list(batched(pieces, LEAF_PIECES))
         return cls(_sums([len("".join(leaf)) for leaf in leaves]), _sums(list(map(encoder.count, leaves))))
 
     @property
@@ -152,7 +152,9 @@ def count_tokens(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
         encoder = PieceEncoder(vocabulary.value)
         for batch in slices(batches):
             texts = strings(batch["text"])
-            yield _tree_batch(batch["doc_id"], texts, [SegmentTree.build(text, encoder) for text in texts])
+            pieces = list(map(split, texts))
+            encoder.learn(pieces)
+            yield _tree_batch(batch["doc_id"], texts, [SegmentTree.build(own, encoder) for own in pieces])
 
     return texts_of(docs).mapInArrow(build, _TREES)
 

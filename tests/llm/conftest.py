@@ -7,10 +7,12 @@ import os
 import pytest
 import tiktoken
 
-from tabtrail.llm.bpe import PRE_TOKEN
 from tabtrail.llm.queries import multilingual_vocabulary
 from tests.llm.corpora import read_rows
 
+# The split pattern as it is published with the vocabulary.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="session")
 def documents(data_dir) -> list[tuple[int, str]]:
@@ -25,5 +27,5 @@ def vocabulary(spark):
 @pytest.fixture(scope="session")
 def tiktoken_ids(vocabulary):
     """Encodes a text with the tiktoken library."""
-    encoding = tiktoken.Encoding("test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=vocabulary.value, special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")

@@ -23,8 +23,8 @@ def test_the_corpus(spark, data_dir, documents, tiktoken_ids):
 def test_no_cut_changes_the_ids(vocabulary, tiktoken_ids, leaf_size):
     codec, rng = TreeCodec(vocabulary.value, leaf_size), random.Random(leaf_size)
     runs = ["a" * 333, " " * 130 + "x", "=" * 257, "ab" * 99 + "c", "1234567890" * 20, "語" * 75]
-    for text in runs + [awkward_text(rng, rng.randrange(40)) for _ in range(400)]:
-        ids = codec.encode(text)
+    texts = runs + [awkward_text(rng, rng.randrange(40)) for _ in range(400)]
+    for text, ids in zip(texts, codec.encode(texts), strict=True):
         assert ids.tolist() == tiktoken_ids(text), text
         assert codec.decode(ids) == text.encode()
 
@@ -33,8 +33,8 @@ def test_joining_is_associative_with_the_empty_text_as_identity(vocabulary):
     codec, rng = TreeCodec(vocabulary.value), random.Random(0)
     for _ in range(500):
         texts = [awkward_text(rng, rng.randrange(4)) for _ in range(3)]
-        a, b, c = map(codec.reduce, texts)
-        assert codec.join(codec.join(a, b), c) == codec.join(a, codec.join(b, c)) == codec.reduce("".join(texts))
+        a, b, c, whole = (codec.reduce(codec.leaves(text)) for text in (*texts, "".join(texts)))
+        assert codec.join(codec.join(a, b), c) == codec.join(a, codec.join(b, c)) == whole
 
 
 def test_odd_rows_and_empty_tables(spark, vocabulary, tiktoken_ids):

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tabtrail.llm import token_counts
-from tabtrail.llm.bpe import PieceEncoder
+from tabtrail.llm.bpe import PieceEncoder, split
 from tabtrail.llm.queries import tokens_after_line_dedup
 from tabtrail.llm.token_counts import Edit, SegmentTree, apply_edits, count_tokens, splice
 from tests.comparison import assert_rows
@@ -29,7 +29,7 @@ def test_random_rounds_of_edits(monkeypatch, vocabulary, tiktoken_ids, leaf_piec
     encoder, rng = PieceEncoder(vocabulary.value), random.Random(leaf_pieces)
     for _ in range(300):
         text = awkward_text(rng, rng.choice([0, 1, 10, 150]))
-        tree = SegmentTree.build(text, encoder)
+        tree = SegmentTree.build(split(text), encoder)
         for _ in range(6):
             starts = [rng.randrange(-1, len(text) + 2) for _ in range(rng.randrange(1, 5))]
             sizes = [0, 0, 1, 2, 40]
