@@ -6,6 +6,8 @@ return the columns that they were given, whatever those are called, and an empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,30 +17,36 @@ from tabtrail.llm.line_dedup import remove_repeated_lines
 from tabtrail.llm.quality_rules import apply_quality_rules
 from tabtrail.llm.queries import corpus_table, multilingual_vocabulary
 from tabtrail.llm.simhash import simhash_groups
-from tabtrail.sources.scratch import materialize
+from tabtrail.session import build_session
+from tabtrail.sources.scratch import materialize, scratch_scope
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The id and the text, with the whole row beside them where no operator's result can replace a column."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """The id and the text, with the rest of the row in a struct where no operator's result can replace a column."""
+    whole = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return whole.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
+def _unboxed(boxed: DataFrame) -> DataFrame:
+    return boxed.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, null and empty texts among them. Each row is judged alone."""
-    return apply_quality_rules(_boxed(docs)).where("kept").select("row.*")
+    return _unboxed(apply_quality_rules(_boxed(docs)).where("kept"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the three-line windows that occur earlier in the corpus, and drop the documents that this empties.
 
-    ``n_chars``, if there is such a column, follows the text. Null texts, null ids and repeated rows stay.
+    ``n_chars``, if there is such a column, follows the text. Null texts, null ids and repeated rows are no
+    reason to go.
     """
     removed = F.col("n_removed_lines")
-    cleaned = remove_repeated_lines(_boxed(docs)).where((removed == 0) | (removed < F.col("n_lines")))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(row.alias("row")).select("row.*")
+    cleaned = _unboxed(remove_repeated_lines(_boxed(docs)).where((removed == 0) | (removed < F.col("n_lines"))))
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     keepers = materialize(simhash_groups(docs).where(~F.col("is_duplicate")).select("doc_id"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    kept = _boxed(docs).drop("text").join(keepers, "doc_id", "left_semi").withColumn("text", F.col("row.text"))
-    return kept.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    return _unboxed(_boxed(docs).join(keepers, "doc_id", "left_semi").withColumn("place", place).where("place = 1"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +87,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    arguments, spark = parser.parse_args(argv), SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -14,13 +14,14 @@ from tests.llm.test_simhash import by_all_pairs
 FILTERS = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir, documents, tiktoken_ids):
+def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir, documents, tiktoken_ids, tmp_path):
     good = {row.doc_id for row in quality_verdicts(spark, data_dir).where("kept").collect()}
     docs = {doc_id: text for doc_id, text, _ in sequentially([doc for doc in documents if doc[0] in good]) if text}
     docs = {doc_id: docs[doc_id] for doc_id, *_, is_duplicate in by_all_pairs(docs.items()) if not is_duplicate}
     scanned = by_scanning(docs.items(), read_rows(data_dir, "benchmark", "item_id", "text"))
     encoded = [(doc_id, tiktoken_ids(docs[doc_id])) for doc_id, _, hit, _ in scanned if not hit]
-    assert_rows(corpus_pipeline.run(spark, data_dir), [(doc_id, ids, len(ids)) for doc_id, ids in encoded])
+    corpus_pipeline.main([data_dir, f"{tmp_path}/tokens"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/tokens"), [(doc_id, ids, len(ids)) for doc_id, ids in encoded])
 
 
 def test_every_stage_takes_odd_rows_and_returns_their_columns_unharmed(spark, data_dir):
