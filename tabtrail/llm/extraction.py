@@ -132,7 +132,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     groups first, and then across the groups. Pages without a host share one wrapper.
     """
     partial = _unify_by_host(_with_host(pages), "html", lambda html: wrappers.describe(parse(html)))
-    salted = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))).repartition("host", "salt")
+    salted = partial.withColumn("salt", F.spark_partition_id() % _SALTS).repartition("host", "salt")
     merged = _unify_by_host(salted.sortWithinPartitions("host", "wrapper"), "wrapper", wrappers.loads)
     return _unify_by_host(merged.repartition("host").sortWithinPartitions("host", "wrapper"), "wrapper", wrappers.loads)
 
