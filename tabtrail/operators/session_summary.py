@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabtrail.operators.sessions import SESSION_KEY
@@ -36,7 +36,11 @@ def summarize_sessions(events: DataFrame, measures: Measures) -> DataFrame:
     size = min(BLOCK_EVENTS, lane_rows(events.sparkSession))
     blocks = _pack(events, measures, size)
     unfinished = F.expr(f"if(block = 0 AND event_count < {size}, NULL, (block, domain_list, gap_list, categories))")
-    stored = materialize(_finish_in_place(blocks.withColumn("unfinished", unfinished), [*merges, "unfinished"]))
+    summaries = _finish_in_place(blocks.withColumn("unfinished", unfinished), [*merges, "unfinished"])
+    seen = Observation()
+    stored = materialize(summaries.observe(seen, F.count("unfinished").alias("long_blocks")))
+    if not seen.get["long_blocks"]:
+        return stored.drop("unfinished")
     long_blocks = stored.where("unfinished.block IS NOT NULL").select(*SESSION_KEY, *merges, "unfinished.*")
     return stored.where("unfinished.block IS NULL").drop("unfinished").unionByName(_merge_blocks(long_blocks, merges))
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from tabtrail.errors import DataValidationError, SettingError
+from tabtrail.operators import session_summary
 from tabtrail.operators.categories import Categorizer
 from tabtrail.operators.features import events_from_feeds, session_features
 from tabtrail.operators.nearest import align_nearest, has_any_match
@@ -15,6 +16,7 @@ from tabtrail.operators.outcomes import with_next_session
 from tabtrail.operators.sequences import behavior_sequences
 from tabtrail.operators.sessions import session_bounds, sessionize
 from tabtrail.sources import schemas
+from tabtrail.sources.scratch import materialize
 from tabtrail.sources.site_list import site_lookup
 from tabtrail.sources.tables import small_table
 from tests.comparison import assert_rows
@@ -170,8 +172,16 @@ def test_alignment_is_one_shuffle_and_categories_none(fleet, capsys):
     assert "device_id" in keys and "_cell" in keys
 
 
-def test_features_read_samples_once_and_never_read_urls(fleet, capsys):
-    plan = plan_of(fleet.features, capsys)
+def test_features_read_samples_once_and_never_read_urls(fleet, capsys, monkeypatch):
+    plans = []
+
+    def explain_and_store(rows):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(session_summary, "materialize", explain_and_store)
+    features = session_features(events_from_feeds(fleet.history, fleet.samples, fleet.categorizer))
+    plan = "".join([*plans, plan_of(features, capsys)])
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert sum("sample_id" in columns for columns in scans) == 1
     assert not any("url" in columns or "title" in columns for columns in scans)
