@@ -9,7 +9,8 @@ An anchor that occurs very often would overload its route. Its windows are excha
 their bytes, and those that repeat are routed to their own first stretch. So the distinct passages of a route are
 bounded whatever the corpus holds. Hashes only steer: a collision adds a passage and loses none.
 
-Documents travel in blocks, and each block sends a key once, in one row per bucket of keys.
+Documents travel in blocks, long ones in overlapping parts, and each block sends a key once, in one row per
+bucket of keys.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.llm.batches import ODD_MULTIPLIER, lists, mix, ranges, run_bounds, utf8
-from tabtrail.llm.columns import document_key, or_empty
+from tabtrail.llm.columns import document_key, let, or_empty
 
 BLOCK_BYTES = 4 << 20
+PART_BYTES = 1 << 18
 STRETCH_BYTES = 512
 CROWDED_ANCHOR = 256
 
@@ -91,7 +93,7 @@ class _Runs(NamedTuple):
 
 @dataclass(frozen=True)
 class _Block:
-    """Some documents end to end, in an order that does not depend on how they arrived."""
+    """Some parts of documents end to end, in an order that does not depend on how they arrived."""
 
     docs: pa.Table
     data: np.ndarray
@@ -101,7 +103,7 @@ class _Block:
 
     @classmethod
     def of(cls, rows: pa.Table, length: int, buckets: int) -> _Block:
-        docs = rows.sort_by([("id", "ascending"), ("version", "ascending")])
+        docs = rows.sort_by([(name, "ascending") for name in ("id", "version", "skipped")])
         return cls(docs, *utf8(docs["text"].combine_chunks()), length, buckets)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
@@ -110,7 +112,7 @@ class _Block:
         return ((mixed >> 32) % self.buckets << 32 | mixed & 0xFFFFFFFF).view(np.int64)
 
     def anchors(self) -> _Runs:
-        """All windows that lie inside one document, by anchor."""
+        """All windows that lie inside one part, by anchor."""
         width = 1 << (2 * self.length // 3).bit_length() - 1
         owners, parts = np.repeat(np.arange(self.docs.num_rows, dtype=np.int32), np.diff(self.offsets)), []
         for start in range(0, len(self.data) - self.length + 1, _HASHED_AT_ONCE):
@@ -137,8 +139,9 @@ class _Block:
         bounds = run_bounds(routes, starts - (np.cumsum(sizes) - sizes))
         firsts, lasts = bounds[:-1], bounds[1:] - 1
         rows = np.searchsorted(self.offsets, starts[firsts], "right") - 1
-        owners = (self.docs[name].to_numpy()[rows] for name in ("id", "version"))
-        found = np.stack([routes[firsts], starts[firsts], starts[lasts] + sizes[lasts], self.offsets[rows], *owners])
+        skipped, *owners = (self.docs[name].to_numpy()[rows] for name in ("skipped", "id", "version"))
+        ends, origins = starts[lasts] + sizes[lasts], self.offsets[rows] - skipped
+        found = np.stack([routes[firsts], starts[firsts], ends, origins, *owners])
         text, holders = self.data.tobytes(), defaultdict(list)
         for route, first, end, offset, doc_id, version in found.T.tolist():
             for start in range(first, end, _LONGEST_PASSAGE):
@@ -205,16 +208,28 @@ def group_count(rows: DataFrame, column: str, group_bytes: int) -> int:
     return max(math.ceil((total or 0) / group_bytes), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _in_parts(docs: DataFrame, length: int) -> DataFrame:
+    """Each text as parts that hold every window once, with the document's key and the bytes ``skipped`` before."""
+
+    def parts(data: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.length(data), F.lit(PART_BYTES))
+        return F.transform(starts, lambda start: F.substring(data, start + 1, PART_BYTES + length - 1))
+
+    cut = docs.select(document_key().alias("doc"), let(or_empty().cast("binary"), parts).alias("parts"))
+    numbered = cut.select("doc", F.posexplode("parts").alias("number", "text"))
+    return numbered.select("doc.*", (F.col("number") * PART_BYTES).alias("skipped"), "text")
+
+
 def routed_passages(docs: DataFrame, length: int, crowded_from: int = CROWDED_ANCHOR) -> DataFrame:
     """Passages such that all occurrences of a repeated ``length``-byte string lie in passages of one ``route``.
 
     One row per block and distinct ``passage``, with its ``digest``, its ``holders`` (document key and byte
     offset) and the least id among them, ``first_id``.
     """
-    keyed = docs.select(document_key().alias("doc"), or_empty().alias("text")).select("doc.*", "text")
-    block_count = group_count(keyed, "text", BLOCK_BYTES)
+    block_count = group_count(docs, "text", BLOCK_BYTES)
     buckets = math.ceil(block_count / _BLOCKS_PER_BUCKET)
-    blocks = keyed.withColumn("block", F.pmod(F.xxhash64("id", "version"), F.lit(block_count))).groupBy("block")
+    number = F.pmod(F.xxhash64("id", "version", "skipped"), F.lit(block_count))
+    blocks = _in_parts(docs, length).withColumn("block", number).groupBy("block")
 
     def sight_anchors(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         return _sightings(key[0].as_py(), _Block.of(rows, length, buckets).anchors())

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from tabtrail.llm import passages
 from tabtrail.llm.burrows_wheeler import common_prefixes, sort_rotations
 from tabtrail.llm.passages import CROWDED_ANCHOR, routed_passages
 from tabtrail.llm.queries import deduplicated_substrings
@@ -44,7 +45,8 @@ def test_odd_rows_the_exact_threshold_and_empty_tables(spark):
 
 
 @pytest.mark.parametrize(("length", "crowded_from"), [(9, 3), (13, 256), (2, 2)])
-def test_random_texts_of_few_letters(spark, length, crowded_from):
+def test_random_texts_of_few_letters_in_several_parts(spark, monkeypatch, length, crowded_from):
+    monkeypatch.setattr(passages, "PART_BYTES", 37)
     rng = random.Random(length)
     docs = [(number, "".join(rng.choices("aabé", k=rng.randrange(120)))) for number in range(120)]
     assert_rows(remove_repeated_substrings(table(spark, docs), length, crowded_from), by_dictionary(docs, length))
