@@ -87,12 +87,12 @@ class Chain(NamedTuple):
 
 def _buckets(distinct: DataFrame, distance: int, bucket_rows: int) -> tuple[DataFrame, list[Chain]]:
     """Fingerprints in buckets of bounded size, such that every close pair shares one; and the chains they name."""
-    chains, settled = [Chain(0)], []
-    crowded, open_chains = distinct.withColumn("chain", F.lit(0)), [0]
+    chains, settled = [], []
+    crowded, open_chains = distinct.withColumn("chain", F.lit(-1)), {-1: Chain(0)}
     while open_chains:
         branches = []
-        for parent in open_chains:
-            children = chains[parent].refine(distance)
+        for parent, chain in open_chains.items():
+            children = chain.refine(distance)
             numbered = (
                 F.struct(F.lit(number).alias("chain"), F.lit(np.uint64(child.equal).view(np.int64)).alias("equal"))
                 for number, child in enumerate(children, len(chains))
@@ -106,7 +106,7 @@ def _buckets(distinct: DataFrame, distance: int, bucket_rows: int) -> tuple[Data
         sizes = rows.groupBy(*_BUCKET, "equal").count().where(F.col("count") > 1)
         shared = materialize(sizes.select(*_BUCKET, splits.alias("splits")))
         settled.append(rows.join(shared.where(~F.col("splits")), _BUCKET, "left_semi").drop("equal"))
-        open_chains = sorted(row.chain for row in shared.where("splits").select("chain").distinct().collect())
+        open_chains = {n: chains[n] for (n,) in sorted(shared.where("splits").select("chain").distinct().collect())}
         if open_chains:
             crowded = materialize(rows.join(shared.where("splits"), _BUCKET, "left_semi"))
     return reduce(DataFrame.unionByName, settled), chains
@@ -127,8 +127,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _close_pairs(rows: pa.RecordBatch, chains: Sequence[Chain], distance: int) -> Iterator[tuple[int, int]]:
     """Compare each row with the first, second and further row after it, for all buckets at once."""
     chain, key, bits, nodes = (rows[name].to_numpy() for name in (*_BUCKET, "bits", "node"))
-    prefixes = np.array([(0, 0)] * len(chains[-1].prefixes) + [p for own in chains for p in own.prefixes], np.uint64)
-    masks, budgets = prefixes.reshape(len(chains), len(chains[-1].prefixes), 2).T
+    masks, budgets = np.array([own.prefixes for own in chains], np.uint64).reshape(len(chains), -1, 2).T
     bounds = run_bounds(chain, key)
     bucket_end = np.repeat(bounds[1:], np.diff(bounds))
     active, gap = np.arange(rows.num_rows), 1
