@@ -46,8 +46,9 @@ def _read_database(content: bytes | None) -> list[tuple]:
         # Header bytes 18 and 19 may announce a write-ahead log, which a database in memory cannot have.
         database.deserialize(content[:18] + b"\x01\x01" + content[20:])
         database.text_factory = lambda text: text.decode(errors="replace")
-        page_size, pages, verdict = (
-            database.execute(f"PRAGMA {name}").fetchone()[0] for name in ("page_size", "page_count", "quick_check")
+        # The page size is the file's own only once a statement has read the header.
+        verdict, pages, page_size = (
+            database.execute(f"PRAGMA {name}").fetchone()[0] for name in ("quick_check", "page_count", "page_size")
         )
         if len(content) < page_size * pages or verdict != "ok":
             raise sqlite3.DatabaseError("cut short or damaged")

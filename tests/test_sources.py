@@ -104,6 +104,7 @@ def test_a_table_in_both_forms_is_refused(spark, tmp_path):
 
 def _database(title: str | None, visits: list[tuple[int, int, float | None]], alteration: str = "") -> bytes:
     with closing(sqlite3.connect(":memory:", isolation_level=None)) as database:
+        database.execute("PRAGMA page_size = 1024")
         database.execute("CREATE TABLE urls (title, id, url, visit_count)")
         database.execute("CREATE TABLE visits (id, url, visit_time)")
         database.executemany("INSERT INTO urls VALUES (?, ?, ?, 3)", [(title, 1, "https://A.example/x"), ("", 2, None)])
@@ -120,7 +121,7 @@ def test_uploads_give_each_visit_once_as_last_uploaded_and_bad_files_are_set_asi
     uploads = [(9, 1, at(1), old), (8, 1, at(2), _database("tied", [(2, 1, 20)])), (10, 1, at(2), new)]
     uploads += [(1, 2, at(1), _database("other", [(1, 1, 10)])), (2, 3, at(1), _database("unused", []))]
     # Made-up broken uploads.
-    broken = [None, b"", b"<html>502</html>", old[:-100], old[:4096], old[:50], old[:4096] + bytes(8192)]
+    broken = [None, b"", b"<html>502</html>", old[:-100], old[:1024], old[:50], old[:1024] + bytes(2048)]
     broken += [_database("", [(7, 1, 70)], change) for change in ("DROP TABLE urls", "ALTER TABLE urls DROP title")]
     uploads += [(100 + number, 1, at(3), content) for number, content in enumerate(broken)]
 
