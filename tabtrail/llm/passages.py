@@ -43,7 +43,7 @@ _SHORT_MAX = 2**15 - 1
 _UNIQUE, _CROWDED = -1, -2
 
 _SIGHTINGS = "bucket long, source long, keys array<int>, stretches array<short>, counts array<short>"
-_ROUTES = "block long, whole boolean, keys array<long>, routes array<long>"
+_ROUTES = "block long, whole boolean, crowded boolean, keys array<long>, routes array<long>"
 _PASSAGES = (
     "route long, digest binary, passage binary, first_id long,"
     " holders array<struct<id:long,version:long,start:long>>"
@@ -188,12 +188,14 @@ def _routes(sightings: DataFrame, crowded_from: int | None) -> DataFrame:
         routes = np.select([counts == 1, counts >= (crowded_from or np.inf)], [_UNIQUE, _CROWDED], routes)
         routes = np.repeat(routes, np.diff(bounds))
         told = np.flatnonzero(routes != _UNIQUE)
-        told = told[np.argsort(blocks[told])]
-        replies = run_bounds(blocks[told])
+        told = told[np.argsort(2 * blocks[told] + (routes[told] == _CROWDED))]
+        replies = run_bounds(blocks[told], routes[told] == _CROWDED)
+        heads = told[replies[:-1]]
         return pa.table(
             {
-                "block": blocks[told][replies[:-1]],
-                "whole": np.full(len(replies) - 1, crowded_from is None),
+                "block": blocks[heads],
+                "whole": np.full(len(heads), crowded_from is None),
+                "crowded": routes[heads] == _CROWDED,
                 "keys": lists(replies, keys[told]),
                 "routes": lists(replies, routes[told]),
             }
@@ -245,5 +247,6 @@ def routed_passages(docs: DataFrame, length: int, crowded_from: int = CROWDED_AN
         return block.passages(_Runs.concat([runs.only(runs.keys >= 0) for runs in both]))
 
     by_anchor = _routes(blocks.applyInArrow(sight_anchors, _SIGHTINGS), crowded_from)
-    by_window = _routes(blocks.cogroup(by_anchor.groupBy("block")).applyInArrow(sight_windows, _SIGHTINGS), None)
+    crowded = by_anchor.where("crowded").groupBy("block")
+    by_window = _routes(blocks.cogroup(crowded).applyInArrow(sight_windows, _SIGHTINGS), None)
     return blocks.cogroup(by_anchor.unionByName(by_window).groupBy("block")).applyInArrow(cut, _PASSAGES)
