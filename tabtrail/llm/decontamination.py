@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tabtrail.errors import require_setting
 from tabtrail.llm.batches import slices
+from tabtrail.llm.bitmaps import bitmap_of, marked
 from tabtrail.llm.columns import (
     ascii_lower,
     covered,
@@ -41,17 +42,13 @@ SHINGLE_WORDS = 3
 # Digits, a to z and everything beyond ASCII: the words that ``Words.scan`` finds, as a pattern.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-MAX_SIEVE_BITS = 2**28
 _SIEVE_BITS_PER_TOKEN = 2**12
 _PROBES = "doc_id long, doc struct<id:long,version:long>, n_words long, token long, position long, context binary"
 
 
 @dataclass(frozen=True)
 class Sieve:
-    """A bitmap of at most 32 MB that keeps most shingles without a join partner from leaving their task.
-
-    It has no false negatives. A huge benchmark only fills it up and leaves more work to the join.
-    """
+    """Keeps most shingles that no benchmark window has from leaving their task."""
 
     bitmap: Broadcast
     widths: tuple[int, ...]
@@ -59,20 +56,16 @@ class Sieve:
     @classmethod
     def of(cls, shingles: DataFrame) -> Sieve:
         """The sieve for a stored table with ``token`` and ``width``."""
-        count, widths = shingles.agg(F.count("*"), F.collect_set("width")).first()
-        size = min(_SIEVE_BITS_PER_TOKEN << count.bit_length(), MAX_SIEVE_BITS)
-        cells = shingles.groupBy(F.expr(f"(token & {size - 1}) >> 6")).agg(F.expr("bit_or(1L << int(token & 63))"))
-        places, values = (column.to_numpy() for column in cells.toArrow().columns)
-        bitmap = np.zeros(size // 64, np.int64)
-        bitmap[places] = values
+        (widths,) = shingles.agg(F.collect_set("width")).first()
+        bitmap = bitmap_of(shingles, F.col("token"), _SIEVE_BITS_PER_TOKEN)
         return cls(shingles.sparkSession.sparkContext.broadcast(bitmap), tuple(widths))
 
     def sift(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the token of the shingles that may have a partner."""
         found = [np.empty((2, 0), np.int64)]
         for firsts, hashes in map(words.ngrams, self.widths):
-            tokens, bitmap = hashes.view(np.int64), self.bitmap.value
-            passed = np.flatnonzero(bitmap[(tokens >> 6) & (len(bitmap) - 1)] >> (tokens & 63) & 1)
+            tokens = hashes.view(np.int64)
+            passed = marked(self.bitmap.value, tokens)
             found.append(np.stack([firsts[passed], tokens[passed]]))
         firsts, tokens = np.concatenate(found, axis=1)
         return firsts, tokens

@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.llm.batches import slices, strings
+from tabtrail.llm.bitmaps import bitmap_of, is_marked
 from tabtrail.llm.bpe import LOOKAHEAD, PRE_TOKEN, PieceEncoder, split
 from tabtrail.llm.columns import texts_of
+from tabtrail.sources.scratch import materialize
 
 LEAF_PIECES = 64
 
 _MAX_LEAF_GROWTH = 4
-_TREES = "doc_id long, text string, n_tokens long, char_sums array<int>, token_sums array<int>"
+_BITS_PER_EDITED_ID = 64
+_TREE = "n_tokens long, char_sums array<int>, token_sums array<int>"
 
 
 class Edit(NamedTuple):
@@ -130,15 +133,12 @@ def splice(text: str, requested: Iterable[Edit]) -> tuple[str, list[Edit]]:
     return "".join([*parts, text[position:]]), edits
 
 
-def _tree_batch(doc_ids: pa.Array, texts: list[str], trees: list[SegmentTree], **more: pa.Array) -> pa.RecordBatch:
-    columns = {
-        "doc_id": doc_ids,
-        "text": pa.array(texts, pa.string()),
+def _tree_columns(trees: list[SegmentTree]) -> dict[str, pa.Array]:
+    return {
         "n_tokens": pa.array([tree.n_tokens for tree in trees], pa.int64()),
         "char_sums": pa.array([tree.chars for tree in trees], pa.list_(pa.int32())),
         "token_sums": pa.array([tree.tokens for tree in trees], pa.list_(pa.int32())),
     }
-    return pa.record_batch(columns | more)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -148,22 +148,23 @@ def count_tokens(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     null ids pass through; other columns are ignored.
     """
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(_TREE)
+    def build(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(vocabulary.value)
-        for batch in slices(batches):
-            texts = strings(batch["text"])
-            pieces = list(map(split, texts))
+        for batch in slices(pa.record_batch({"text": own}) for own in texts):
+            pieces = list(map(split, strings(batch["text"])))
             encoder.learn(pieces)
-            yield _tree_batch(batch["doc_id"], texts, [SegmentTree.build(own, encoder) for own in pieces])
+            yield pa.record_batch(_tree_columns([SegmentTree.build(own, encoder) for own in pieces])).to_struct_array()
 
-    return texts_of(docs).mapInArrow(build, _TREES)
+    return texts_of(docs).withColumn("tree", build("text")).select("doc_id", "text", "tree.*")
 
 
 def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Edit the texts of a table from ``count_tokens``, or from an earlier call, and bring its counts up to date.
 
     ``edits`` has ``doc_id``, ``start``, ``end`` and ``replacement``; offsets count code points of the text before
-    any of these edits. Adds ``n_tokens_before``, ``n_edits`` and ``n_reencoded_chars``.
+    any of these edits. Adds ``n_tokens_before``, ``n_edits`` and ``n_reencoded_chars``. Documents that surely
+    have no edit are not shuffled.
 
     Offsets are clipped to the text, and of two overlapping edits the later starts where the earlier ends. Edits
     at one place go in the order of their replacements, and repeated edits count once. A null replacement
@@ -181,11 +182,15 @@ def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Broadcast) ->
                     texts[row], own = splice(texts[row], (Edit(**edit) for edit in requested))
                     applied[row], reencoded[row] = len(own), trees[row].update(texts[row], own, encoder)
             work = {"n_edits": pa.array(applied), "n_reencoded_chars": pa.array(reencoded)}
-            yield _tree_batch(batch["doc_id"], texts, trees, n_tokens_before=batch["n_tokens"], **work)
+            document = {"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())}
+            yield pa.record_batch(document | _tree_columns(trees) | {"n_tokens_before": batch["n_tokens"]} | work)
 
     edit = F.struct("start", "end", F.coalesce("replacement", F.lit("")).alias("replacement"))
-    by_document = edits.dropna(subset=["start", "end"]).groupBy("doc_id").agg(F.collect_set(edit).alias("edits"))
-    stored = counted.select("doc_id", "text", "n_tokens", "char_sums", "token_sums")
-    return stored.join(by_document, "doc_id", "left").mapInArrow(
-        update, f"{_TREES}, n_tokens_before long, n_edits long, n_reencoded_chars long"
-    )
+    usable = edits.dropna(subset=["doc_id", "start", "end"])
+    by_document = materialize(usable.groupBy("doc_id").agg(F.collect_set(edit).alias("edits")))
+    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    may_change = is_marked(counted.sparkSession, bitmap_of(by_document, hashed, _BITS_PER_EDITED_ID), hashed)
+    trees = counted.select("doc_id", "text", "n_tokens", "char_sums", "token_sums")
+    schema = f"doc_id long, text string, {_TREE}, n_tokens_before long, n_edits long, n_reencoded_chars long"
+    updated = trees.where(may_change).join(by_document, "doc_id", "left").mapInArrow(update, schema)
+    return updated.union(trees.where(~may_change).selectExpr("*", "n_tokens", "0L", "0L"))

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tabtrail.llm import token_counts
+from tabtrail.llm import bitmaps, token_counts
 from tabtrail.llm.bpe import PieceEncoder, split
 from tabtrail.llm.queries import tokens_after_line_dedup
 from tabtrail.llm.token_counts import Edit, SegmentTree, apply_edits, count_tokens, splice
@@ -23,6 +23,14 @@ def test_the_corpus_before_and_after_line_dedup(spark, data_dir, documents, tikt
     assert_rows(tokens_after_line_dedup(spark, data_dir).select("doc_id", "n_tokens", "n_tokens_after"), expected)
 
 
+def test_a_full_bitmap_of_edited_ids_changes_no_result(spark, monkeypatch, vocabulary, tiktoken_ids):
+    monkeypatch.setattr(bitmaps, "MAX_BITS", 64)
+    counted = count_tokens(table(spark, [(number, "one two") for number in range(300)]), vocabulary)
+    edited = apply_edits(counted, table(spark, [(number, 3, 7, None) for number in range(100)], EDITS), vocabulary)
+    expected = [(number, len(tiktoken_ids("one" if number < 100 else "one two"))) for number in range(300)]
+    assert_rows(edited.select("doc_id", "n_tokens"), expected)
+
+
 @pytest.mark.parametrize("leaf_pieces", [1, 3, 64])
 def test_random_rounds_of_edits(monkeypatch, vocabulary, tiktoken_ids, leaf_pieces):
     monkeypatch.setattr(token_counts, "LEAF_PIECES", leaf_pieces)
