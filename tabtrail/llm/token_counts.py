@@ -192,5 +192,6 @@ def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Broadcast) ->
     may_change = is_marked(counted.sparkSession, bitmap_of(by_document, hashed, _BITS_PER_EDITED_ID), hashed)
     trees = counted.select("doc_id", "text", "n_tokens", "char_sums", "token_sums")
     schema = f"doc_id long, text string, {_TREE}, n_tokens_before long, n_edits long, n_reencoded_chars long"
-    updated = trees.where(may_change).join(by_document, "doc_id", "left").mapInArrow(update, schema)
+    # Edits are never broadcast: replacements may compress so well that their stored size says little about memory.
+    updated = trees.where(may_change).join(by_document.hint("merge"), "doc_id", "left").mapInArrow(update, schema)
     return updated.union(trees.where(~may_change).selectExpr("*", "n_tokens", "0L", "0L"))
