@@ -110,8 +110,9 @@ class Passes:
         return _combine((pickle.loads(row.sums) for row in sums.collect()), combine)
 
     def draw(self, tickets: Callable[[Batch], Sums], count: int) -> Sums:
-        """Several samples of the whole table in one pass: the ``features`` of the ``count`` rows with the lowest
-        ticket under each key. A row with an infinite ticket is never drawn.
+        """Draw several samples from the whole table in one pass.
+
+        Under each key come the ``features`` of the ``count`` rows with the lowest finite tickets.
         """
 
         def best(batch: Batch) -> Sums:
