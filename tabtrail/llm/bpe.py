@@ -23,7 +23,6 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +30,7 @@ from pyspark.sql import functions as F
 from tabtrail.errors import MissingInputError, require_setting
 from tabtrail.llm.batches import lists, slices, strings, utf8
 from tabtrail.llm.columns import texts_of
-
-# The split into pre-tokens that byte-level vocabularies of about 50,000 ids are trained with. Letters come first
-# because they are the commonest case, and no other alternative can match where they do.
-PRE_TOKEN = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
-LOOKAHEAD = 2
+from tabtrail.llm.pre_tokens import LOOKAHEAD, split
 
 LEAF_SIZE = 1024
 MAX_VOCABULARY_BYTES = 32 << 20
@@ -46,11 +41,6 @@ _ID_BYTES = 4
 _NO_PAIR = 2**31 - 1
 
 
-def split(text: str) -> list[str]:
-    """The pre-tokens of a text. The interpreter lock is kept, since releasing it for each match is slow."""
-    return PRE_TOKEN.findall(text, concurrent=False)
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one token in base64 and its id per line. Every single byte must be a token."""
     file = Path(path)

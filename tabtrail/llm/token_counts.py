@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tabtrail.llm.batches import slices, strings
 from tabtrail.llm.bitmaps import bitmap_of, is_marked
-from tabtrail.llm.bpe import LOOKAHEAD, PRE_TOKEN, PieceEncoder, split
+from tabtrail.llm.bpe import PieceEncoder
 from tabtrail.llm.columns import texts_of
+from tabtrail.llm.pre_tokens import LOOKAHEAD, PRE_TOKEN, split, with_stand_ins
 from tabtrail.sources.scratch import materialize
 
 LEAF_PIECES = 64
@@ -100,12 +101,12 @@ class SegmentTree:
         A scan starts at the last leaf boundary that an edit cannot have moved. It takes in the further edits
         that it runs into, and stops where a pre-token ends on an old leaf boundary again.
         """
-        pending, shift, reencoded = deque(edits), 0, 0
+        plain, pending, shift, reencoded = with_stand_ins(edited), deque(edits), 0, 0
         while pending:
             first, begins = self.locate(max(pending[0].start + shift - LOOKAHEAD, 0)) if self.chars[1] else (0, 0)
             pieces, growth, unchanged_from = [], 0, None
-            for match in PRE_TOKEN.finditer(edited, begins):
-                pieces.append(match[0])
+            for match in PRE_TOKEN.finditer(plain, begins):
+                pieces.append(edited[match.start() : match.end()])
                 while pending and pending[0].start + shift + growth < match.end() + LOOKAHEAD:
                     edit = pending.popleft()
                     growth += len(edit.replacement) - (edit.end - edit.start)

@@ -29,6 +29,7 @@ def prose(seed: int, words: int, per_line: int = 12) -> str:
 def awkward_text(rng: random.Random, parts: int) -> str:
     """Fragments that change how their neighbours split into pre-tokens."""
     fragments = ["'", "l", "ll", "s", "'re", "v", "e", "the", "ing", "7", "42", "!", "é", "語", "😀"]
+    fragments += ["\U00020000", "\U0001d7d8", "\ua7ce", "\U000323b0"]
     return "".join(rng.choices([*fragments, " ", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85"], k=parts))
 
 

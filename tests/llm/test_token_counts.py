@@ -7,7 +7,8 @@ import random
 import pytest
 
 from tabtrail.llm import bitmaps, token_counts
-from tabtrail.llm.bpe import PieceEncoder, split
+from tabtrail.llm.bpe import PieceEncoder
+from tabtrail.llm.pre_tokens import split
 from tabtrail.llm.queries import tokens_after_line_dedup
 from tabtrail.llm.token_counts import Edit, SegmentTree, apply_edits, count_tokens, splice
 from tests.comparison import assert_rows
