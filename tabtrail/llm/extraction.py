@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabtrail.llm import wrappers
 from tabtrail.llm.batches import slices, strings
 from tabtrail.llm.columns import or_empty
-from tabtrail.llm.markup import FURNITURE_MARK, HEADINGS, TEXT, Node, parse
+from tabtrail.llm.markup import ANY_NAME, FURNITURE_MARK, HEADINGS, TEXT, Node, parse, with_any_name
 from tabtrail.llm.url_filter import url_host
 from tabtrail.llm.wrappers import Term
 from tabtrail.sources.scratch import materialize
@@ -44,6 +44,7 @@ class Role:
     has_title: bool
     has_landmark: bool
     children: dict[str, Role]
+    seen_once: bool = False
 
     @classmethod
     def of(cls, term: Term, label: str = "body", repeated: bool = False, inside: frozenset[str] = frozenset()) -> Role:
@@ -55,7 +56,8 @@ class Role:
         tag, children, prose = label.removesuffix(FURNITURE_MARK).partition(".")[0], {}, 0.0
         for group in term.body:
             for name, member in group.terms.items():
-                recurs = group.repeated and (len(group.terms) == 1 or member.occurrences > term.occurrences)
+                repeats_itself = len(group.terms) == 1 and ANY_NAME not in name
+                recurs = group.repeated and (repeats_itself or member.occurrences > term.occurrences)
                 children[name] = cls.of(member, name, recurs, inside | {tag})
                 prose += children[name].prose * member.occurrences / term.occurrences
         has_title = any(child.has_title for child in children.values())
@@ -64,16 +66,27 @@ class Role:
         # Some sites put a whole page inside a form, or in a layout that is named after its sidebar.
         holds_article = has_title and (has_landmark or prose >= MIN_ARTICLE_CHARS)
         if not prose or (label.endswith(FURNITURE_MARK) and not holds_article):
-            return cls(0.0, repeated, False, False, children)
-        return cls(prose, repeated, has_title, has_landmark, children)
+            return cls(0.0, repeated, False, False, children, term.occurrences == 1)
+        return cls(prose, repeated, has_title, has_landmark, children, term.occurrences == 1)
+
+    def _roles_for(self, child: Node) -> list[Role]:
+        """The roles under the child's own name and under any name. One seen once shows no template and goes last."""
+        own, general = self.children.get(child.label), self.children.get(with_any_name(child.label))
+        if own is None or general is None or own is general:
+            return [own or general] if own or general else []
+        return [general, own] if own.seen_once else [own, general]
+
+    def _role_of(self, child: Node) -> Role:
+        first, *other = self._roles_for(child)
+        return other[0] if other and not first.matches(child) else first
 
     def matches(self, node: Node) -> bool:
         """Whether every tag and text of the node has its term here."""
-        return all(own.label in self.children and self.children[own.label].matches(own) for own in node.children)
+        return all(any(role.matches(child) for role in self._roles_for(child)) for child in node.children)
 
     def content(self, node: Node) -> list[tuple[Node, Role]]:
         """The children of a matching node that hold content."""
-        return [(child, role) for child in node.children if (role := self.children[child.label]).prose]
+        return [(child, role) for child in node.children if (role := self._role_of(child)).prose]
 
 
 def _article(node: Node, role: Role) -> tuple[Node, Role]:

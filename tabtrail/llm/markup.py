@@ -8,6 +8,7 @@ from html import unescape
 
 TEXT = "#text"
 FURNITURE_MARK = "!"
+ANY_NAME = ".*"
 
 # Deeper tags still end a block of text but nest no further, as in browsers.
 MAX_DEPTH = 64
@@ -48,8 +49,10 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?:\s|=|$)|display:\s*none|aria-hidden=["']?true""")
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
+_HIDDEN = re.compile(
+    r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?(?<![\w=-])hidden(?:\s|=|$)|display:\s*none|aria-hidden=["']?true"""
+)
 _LETTERS = re.compile(r"[a-z]+")
 
 
@@ -65,9 +68,12 @@ class Node:
 
 
 def _label(tag: str, attributes: str, in_article: bool) -> str:
-    """The tag and its first name, marked if the markup itself calls it furniture. Numbered names differ by page."""
+    """The tag and its first name, marked if the markup itself calls it furniture.
+
+    Numbered names differ by page, and a heading's id only repeats its words, so neither tells a role.
+    """
     attributes = attributes.lower()
-    names = " ".join(map("".join, _NAMES.findall(attributes)))
+    names = " ".join("".join(own) for kind, *own in _NAMES.findall(attributes) if kind != "id" or tag not in HEADINGS)
     words = {*_LETTERS.findall(names), *tag.split("-")}
     is_furniture = (
         tag in FURNITURE_TAGS
@@ -79,6 +85,14 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
     return tag + name + (FURNITURE_MARK if is_furniture else "")
 
 
+def with_any_name(label: str) -> str:
+    """The label for all named elements of one tag, or all custom ones. Furniture stays apart from the rest."""
+    tag, name, _ = label.partition(".")
+    if not name and "-" not in tag:
+        return label
+    return ("custom-tag" if "-" in tag else tag) + ANY_NAME + (FURNITURE_MARK if label.endswith(FURNITURE_MARK) else "")
+
+
 class _Builder:
     def __init__(self) -> None:
         self.open = [Node("body", "body")]

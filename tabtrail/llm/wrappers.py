@@ -3,20 +3,24 @@
 A page is a wrapper that matches only itself. Aligning two wrappers resolves their mismatches: differing texts
 become a slot, what only one side has becomes optional, and a tag that comes round again closes a repeated group.
 Blocks that come in any order end as ``(a? b? c?)+``, which still needs no union. A label stands once among its
-siblings, so a wrapper grows with the site's distinct tag paths, not with its pages, and matching never backtracks.
+siblings, and where pages keep bringing names of their own, the rare ones become one term for any name. So a
+wrapper grows with the site's distinct tag paths, not with its pages.
 """
 
 from __future__ import annotations
 
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import xxhash
 
-from tabtrail.llm.markup import FURNITURE_MARK, TEXT, Node
+from tabtrail.llm.markup import FURNITURE_MARK, TEXT, Node, with_any_name
+
+# Among more sibling labels than this, at most half as many keep their names.
+CROWDED_LABELS = 64
 
 
 class Group(NamedTuple):
@@ -79,7 +83,7 @@ def _align(left: Iterable[Group], right: Iterable[Group]) -> Iterator[Group]:
             yield (theirs if awaited else ours).popleft()._replace(optional=True)
 
 
-def _fold(groups: Iterable[Group]) -> tuple[Group, ...]:
+def _close_repeats(groups: Iterable[Group]) -> tuple[Group, ...]:
     """Where a label comes again, everything since its first place is one repeated group."""
     folded: list[Group] = []
     seen: set[str] = set()
@@ -94,6 +98,22 @@ def _fold(groups: Iterable[Group]) -> tuple[Group, ...]:
     return tuple(folded)
 
 
+def _without_rare_names(groups: tuple[Group, ...]) -> Iterator[Group]:
+    """The same groups, in which only the labels that recur most often still have their names."""
+    seen = Counter({label: term.occurrences for group in groups for label, term in group.terms.items()})
+    common = {label for label, occurrences in seen.most_common(CROWDED_LABELS // 2) if occurrences > 1}
+    for group in groups:
+        members = ({label if label in common else with_any_name(label): term} for label, term in group.terms.items())
+        yield reduce(_merge, (group._replace(terms=member) for member in members))
+
+
+def _fold(groups: Iterable[Group]) -> tuple[Group, ...]:
+    """The groups with each label once, and with few labels."""
+    folded = _close_repeats(groups)
+    is_crowded = sum(len(group.terms) for group in folded) > CROWDED_LABELS
+    return _close_repeats(_without_rare_names(folded)) if is_crowded else folded
+
+
 def _main_text(node: Node, is_furniture: bool = False) -> tuple[bool, int, str]:
     """The longest text, last in the tuple, and if possible one outside the furniture."""
     inner = (_main_text(child, is_furniture or child.label.endswith(FURNITURE_MARK)) for child in node.children)
@@ -128,7 +148,7 @@ def loads(stored: str) -> Term:
 
 
 def pattern(wrapper: Term) -> str:
-    """The expression for people to read. ``#text`` is a slot, and ``#fixed`` a text that never varied."""
+    """The expression for people to read. ``#text`` is a slot, ``#fixed`` never varied, and ``.*`` is any name."""
 
     def show(label: str, term: Term) -> str:
         if label == TEXT:

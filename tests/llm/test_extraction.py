@@ -8,7 +8,7 @@ from functools import reduce
 from html import unescape
 
 from tabtrail.llm import wrappers
-from tabtrail.llm.extraction import extract_main_text, infer_wrappers
+from tabtrail.llm.extraction import Role, extract_main_text, infer_wrappers
 from tabtrail.llm.markup import TEXT, parse
 from tabtrail.llm.queries import main_texts
 from tests.comparison import assert_rows
@@ -73,6 +73,36 @@ def test_stored_wrappers_serve_new_pages_and_do_not_depend_on_partitioning(spark
         assert extract_main_text(new, known).first().text == text.replace("\n", "\nFirst quote\n", 1)
 
 
+def test_names_that_every_page_makes_up_do_not_grow_the_wrapper(spark):
+    rows, expected = [], []
+    for number in range(600):
+        title, heading, body = prose(number, 4), prose(1000 + number, 2), prose(2000 + number, 40, per_line=40)
+        slug = "".join(random.Random(number).choices("klmnop", k=12))
+        parts = {"aside": prose(3000 + number, 6), "menu": MENU.format(n=number), "n": number, "title": title}
+        html = LAYOUTS["named"].format(body=f'<section id="{slug}"><h2>{heading}</h2><p>{body}</section>', **parts)
+        rows.append((number, "https://slugs.test/", html.replace('class="col', f'id="{slug}" class="col')))
+        expected.append((number, "https://slugs.test/", f"{title}\n{heading}\n{body}"))
+    for partitions in (1, 5):
+        pages = table(spark, rows, PAGES).repartition(partitions)
+        known = infer_wrappers(pages)
+        assert known.first().pattern.count("<h1>") <= wrappers.CROWDED_LABELS
+        assert_rows(extract_main_text(pages, known), expected)
+
+
+def test_a_wrapper_without_its_rare_names_still_matches_all_its_pages(monkeypatch):
+    monkeypatch.setattr(wrappers, "CROWDED_LABELS", 4)
+    rng = random.Random(1)
+
+    def markup(depth):
+        tags = rng.choices(["div", "ul", "nav", "x-a", "x-b"], k=rng.randrange(7) if depth else 0)
+        return "t" + "".join(f"<{tag} id={rng.choice('abc')}>{markup(depth - 1)}</{tag}>" for tag in tags)
+
+    for _ in range(100):
+        pages = [markup(3) for _ in range(4)]
+        role = Role.of(wrapper_of(*pages))
+        assert all(role.matches(parse(html)) for html in pages)
+
+
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = wrapper_of(
         "<h1>Books</h1><ul><li>One</ul><dl><dt>a<dd>b</dl>",
@@ -110,6 +140,7 @@ def test_odd_pages_and_empty_tables(spark):
         ("no  markup &lt;at&gt;\n all, 1 < 2", "no markup <at> all, 1 < 2"),
         ("<P title='a>b'>in<B>line</B>&nbsp;&#233;&amp;lt;<br/>next<!-- <p>no --><script>'</p>'", "inline é&lt;\nnext"),
         ("<p>shown<p hidden>not<p style='display: none'>not</div></p><p>cut <a href=", "shown\ncut"),
+        ("<h2 id='related-work'>Related work</h2><p title='a hidden gem'>shown", "Related work\nshown"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("<p>" + long_text.replace("\n", "<p>"), long_text),
     ]
