@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabtrail.llm.bpe import encode_documents
+from tabtrail.llm.columns import LAST_ID, or_empty
 from tabtrail.llm.decontamination import find_contamination
 from tabtrail.llm.line_dedup import remove_repeated_lines
 from tabtrail.llm.quality_rules import apply_quality_rules
@@ -31,6 +32,11 @@ def _unboxed(boxed: DataFrame) -> DataFrame:
     return boxed.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _known_as() -> Column:
+    """The id. A row without one goes by a hash of its text above 2**62, so it is judged alone and ranks last."""
+    return F.coalesce(F.col("doc_id").cast("long"), LAST_ID - F.shiftrightunsigned(F.xxhash64(or_empty()), 2))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, null and empty texts among them. Each row is judged alone."""
     return _unboxed(apply_quality_rules(_boxed(docs)).where("kept"))
@@ -52,18 +58,24 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, the one with the least id.
 
-    Null and empty texts form a group. Of rows that share an id one stays, and rows without an id go.
+    Null and empty texts form a group. Of rows that share an id one stays. A row without an id stays only for
+    a group in which no row has one.
     """
-    keepers = materialize(simhash_groups(docs).where(~F.col("is_duplicate")).select("doc_id"))
+    named = _boxed(docs).withColumn("doc_id", _known_as())
+    keepers = materialize(simhash_groups(named).where(~F.col("is_duplicate")).select("doc_id"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return _unboxed(_boxed(docs).join(keepers, "doc_id", "left_semi").withColumn("place", place).where("place = 1"))
+    return _unboxed(named.join(keepers, "doc_id", "left_semi").withColumn("place", place).where("place = 1"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of a benchmark item. Rows that share an id, or have none, go together."""
-    found = find_contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a window of a benchmark item.
+
+    Null and empty texts stay. Rows that share an id go together, and a row without an id is judged alone.
+    """
+    named = _boxed(docs).withColumn("doc_id", _known_as())
+    found = find_contamination(named, corpus_table(spark, sf_dir, "benchmark"))
     leaks = materialize(found.where("contaminated").select("doc_id"))
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    return _unboxed(named.join(leaks, "doc_id", "left_anti"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

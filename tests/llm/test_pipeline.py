@@ -43,6 +43,15 @@ def test_every_stage_takes_odd_rows_and_returns_their_columns_unharmed(spark, da
     assert corpus_pipeline.encode_tokens(spark, docs, data_dir).count() == len(rows)
 
 
+def test_rows_without_an_id_go_only_for_their_own_faults(spark, data_dir):
+    clean, copy, leak = prose(6, 60), prose(7, 60), read_rows(data_dir, "benchmark", "text")[0][0]
+    docs = table(spark, [(None, clean), (None, clean), (1, copy), (None, copy), (None, leak)])
+    distinct = corpus_pipeline.drop_near_duplicates(spark, docs, data_dir)
+    assert_rows(distinct.select("doc_id", "text"), [(None, clean), (1, copy), (None, leak)])
+    unseen = corpus_pipeline.drop_contaminated(spark, docs, data_dir)
+    assert_rows(unseen.select("doc_id", "text"), [(None, clean), (None, clean), (1, copy), (None, copy)])
+
+
 def test_an_empty_table_passes_all_stages(spark, data_dir):
     docs = table(spark, [])
     for _, stage in corpus_pipeline.STAGES:
