@@ -1,13 +1,15 @@
 """Ready-made ``(spark, data_dir)`` queries that run each corpus operator over a whole table.
 
 The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
-and ``pages`` (page_id, url, html), each as ``NAME.parquet``.
+and ``pages`` (page_id, url, html), each as ``NAME.parquet``. The DuckDB statement after a query gives the same
+rows by the plain definition, for tables in which an id names one text.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import string
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tabtrail.errors import require_setting
 from tabtrail.llm.bpe import decode_documents, encode_documents, load_vocabulary
 from tabtrail.llm.columns import or_empty, texts_of
-from tabtrail.llm.decontamination import find_contamination
+from tabtrail.llm.decontamination import PLAIN_WORD, find_contamination
 from tabtrail.llm.extraction import extract_main_text
 from tabtrail.llm.importance import fit_log_ratios, resample, target_documents
 from tabtrail.llm.line_dedup import remove_repeated_lines, repeated_line_edits
@@ -51,9 +53,10 @@ def multilingual_vocabulary(spark: SparkSession, folder: str | None = None) -> B
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's importance weight towards good, harmless text, and whether resampling keeps it.
+    """Each document's importance weight towards good text, and whether resampling keeps it.
 
-    The sample is as large a share of the corpus as good documents are of the labelled ones.
+    The sample is as large a share of the corpus as good documents are of the labelled ones. Toxic documents are
+    left out of the target, but this is no toxicity filter: a few insults hardly lower the weight of fluent text.
     """
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     target = target_documents(docs, labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)))
@@ -69,11 +72,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the three-line windows that occur earlier in the corpus."""
+    """Each document without the three-line windows that occur earlier in the corpus. A null text becomes empty."""
     cleaned = remove_repeated_lines(texts_of(corpus_table(spark, data_dir, "documents")))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT DISTINCT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), windows AS (
+    SELECT *, line || chr(10) || lead(line, 1) OVER own || chr(10) || lead(line, 2) OVER own AS three
+    FROM lines WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+), ranked AS (
+    SELECT *, regexp_matches(coalesce(three, ''), '[^\pZ\x09-\x0D\x1C-\x1F\x85]')
+        AND row_number() OVER (PARTITION BY three ORDER BY doc_id NULLS LAST, place) > 1 AS is_later
+    FROM windows
+), remaining AS (
+    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') AS rest,
+        count(*) AS n_lines, count(*) FILTER (removed) AS n_removed_lines
+    FROM (SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS removed FROM ranked)
+    GROUP BY doc_id
+)
+SELECT d.doc_id, rest AS text, if(d.text <> '', n_lines, 0) AS n_lines, n_removed_lines
+FROM documents d JOIN remaining r ON d.doc_id IS NOT DISTINCT FROM r.doc_id
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the least id that it reaches in steps of at most two bits."""
     return simhash_groups(corpus_table(spark, data_dir, "documents"))
@@ -132,6 +157,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_LOWER_CASE_SQL = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_PLAIN_WORDS_SQL = f"regexp_extract_all({_LOWER_CASE_SQL}, '{PLAIN_WORD}')"
+_TEN_WORDS_SQL = """
+SELECT id, n_words, place, list(word) OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) ten
+FROM (SELECT DISTINCT id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM {})
+"""
+
+CONTAMINATION_SQL = f"""
+WITH docs AS (SELECT doc_id AS id, {_PLAIN_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id AS id, {_PLAIN_WORDS_SQL} AS words FROM benchmark),
+windows AS (
+    SELECT id AS item_id, len(ten) AS size, array_to_string(ten, ' ') AS phrase
+    FROM ({_TEN_WORDS_SQL.format("items")}) WHERE len(ten) = least(n_words, 10)
+), stretches AS (
+    SELECT id AS doc_id, place, array_to_string(ten[:size], ' ') AS phrase
+    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM ({_TEN_WORDS_SQL.format("docs")}))
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
+    FROM (SELECT *, unnest(range(place, place + size)) AS word FROM stretches JOIN windows USING (phrase))
+    GROUP BY doc_id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(h.n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, h.n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits h ON id IS NOT DISTINCT FROM h.doc_id
+"""
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without its site's menus, adverts and other furniture."""
     extracted = extract_main_text(corpus_table(spark, data_dir, "pages"))
