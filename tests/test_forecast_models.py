@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tabtrail.config import DEFAULT_SEARCH_SPACE, ForecastSettings, TuningSettings
 from tabtrail.errors import DataValidationError, ModelError, SettingError
+from tabtrail.models import passes
 from tabtrail.models.examples import Examples
 from tabtrail.models.forecaster import Forecaster
 from tabtrail.models.network import Network
-from tabtrail.models.training import Trainer
+from tabtrail.models.training import Trainer, _descend, _Progress
 from tabtrail.models.tuning import run_study
 from tabtrail.plans.forecasting import prediction_stage, training_stage
 from tabtrail.plans.lake import PREDICTIONS
@@ -28,6 +29,7 @@ from tabtrail.sources.scratch import materialize
 from tabtrail.sources.tables import small_table
 from tests.comparison import assert_rows, run_sql
 from tests.fleet import at
+from tests.measuring import with_peak_bytes
 
 QUICK = ForecastSettings(hidden_size=16, learning_rate=0.02, dropout=0.1, epochs=8, patience=8, block_rows=320)
 NAMES = ["signal", "noise"]
@@ -96,6 +98,34 @@ def test_networks_learn_and_reload_with_their_best_validation_loss(lake, trainer
     assert {"actual_signal", "predicted_noise"} <= set(lake.read(PREDICTIONS).columns)
 
 
+def random_block(rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    chance = np.random.default_rng(0)
+    windows, targets = (chance.normal(size=shape).astype(np.float32) for shape in ((rows, 5, 32), (rows, 32)))
+    return windows, targets, chance.integers(17, size=rows)
+
+
+def test_descent_is_plain_adam_without_temporary_copies_of_the_weights():
+    network, block = Network(ForecastSettings(hidden_size=256, batch_size=4), 5, 32, 17), random_block(12)
+    start, chance = _Progress.start(network).state, np.random.default_rng(1)
+    weights, trend, power = start.weights, 0, 0
+    for number, rows in enumerate(np.split(chance.permutation(12), 3), start=1):
+        gradient = network.loss_and_gradient(weights, *(part[rows] for part in block), chance)[1]
+        trend, power = 0.9 * trend + 0.1 * gradient, 0.999 * power + 0.001 * gradient**2
+        weights = weights - 0.001 * (1 - 0.999**number) ** 0.5 / (1 - 0.9**number) * trend / (power**0.5 + 1e-8)
+    (end, _), peak = with_peak_bytes(lambda: _descend(network, start, block, np.random.default_rng(1)))
+    assert abs(end.weights - weights).max() < 1e-6
+    assert peak < 5 * weights.nbytes
+
+
+def test_large_weights_are_merged_before_they_are_fetched(trainer, monkeypatch):
+    brief, frame = replace(QUICK, epochs=1), type(trainer.examples.rows)
+    expected, collect, fetched = trainer.train(brief).model.weights, frame.collect, []
+    monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", expected.nbytes)
+    monkeypatch.setattr(frame, "collect", lambda rows: fetched.append(collect(rows)) or fetched[-1])
+    assert trainer.train(brief).model.weights == pytest.approx(expected, abs=1e-6)
+    assert len(fetched[0]) == 1
+
+
 def test_training_stops_after_the_set_number_of_epochs_without_improvement(trainer):
     training = trainer.train(replace(QUICK, learning_rate=0.3, epochs=50, patience=2))
     assert len(training.history) == training.kept.epoch + 2 < 50
