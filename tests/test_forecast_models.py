@@ -117,6 +117,24 @@ def test_descent_is_plain_adam_without_temporary_copies_of_the_weights():
     assert peak < 5 * weights.nbytes
 
 
+def test_the_lstm_judges_a_block_without_holding_the_states_of_all_its_windows():
+    network, (windows, targets, labels) = Network(ForecastSettings("lstm"), 5, 32, 17), random_block(1_000)
+    weights = network.initial_weights()
+    features, chances = network.predict(weights, windows)
+    expected = np.square(features - targets).mean() - 0.5 * np.log(chances[np.arange(1_000), labels]).mean()
+    loss, peak = with_peak_bytes(lambda: network.loss(weights, windows, targets, labels))
+    assert loss == pytest.approx(expected, rel=1e-6)
+    assert peak < 10 * windows.nbytes
+
+
+def test_a_window_of_one_session_leaves_the_recurrent_weights_alone():
+    network, (windows, *answers) = Network(ForecastSettings("lstm", 4, 1), 1, 32, 17), random_block(8)
+    weights = network.initial_weights()
+    gradient = np.full_like(weights, np.nan)
+    network.loss_and_gradient(weights, windows[:, :1], *answers, np.random.default_rng(1), gradient)
+    assert np.isfinite(gradient).all() and not gradient[32 * 16 : 36 * 16].any()
+
+
 def test_large_weights_are_merged_before_they_are_fetched(trainer, monkeypatch):
     brief, frame = replace(QUICK, epochs=1), type(trainer.examples.rows)
     expected, collect, fetched = trainer.train(brief).model.weights, frame.collect, []
