@@ -12,6 +12,10 @@ from tabtrail.functions.times import DAY, epoch_day
 from tabtrail.operators.sessions import SESSION_KEY, merge_spans, number_spans, threshold_micros
 from tabtrail.operators.skew import join_lookup
 from tabtrail.operators.timeline import cell_column, cells_between, with_cell
+from tabtrail.sources.scratch import materialize
+
+# The number of 64-bit words in a ``CellFilter``, which bounds what is broadcast for a batch of any size.
+FILTER_WORDS = 2**18
 
 
 def touched_cells(rows: DataFrame, first: str, last: str, width: int, margin: int = 0) -> DataFrame:
@@ -19,16 +23,33 @@ def touched_cells(rows: DataFrame, first: str, last: str, width: int, margin: in
     return rows.select("device_id", cells_between(F.unix_micros(first) - margin, F.unix_micros(last) + margin, width))
 
 
-def widened(cells: DataFrame, width: int) -> DataFrame:
-    """The cells and their neighbours on both sides."""
-    cell = F.col(cell_column(width))
-    return cells.select("device_id", cells_between(cell - width, cell + width, width))
-
-
 def within_cells(rows: DataFrame, time: str, cells: DataFrame, width: int) -> DataFrame:
-    """The rows that fall into one of the ``touched_cells``."""
+    """The rows that fall into one of the ``touched_cells``.
+
+    Stored cells compress so well that Spark would take millions of them for a table to broadcast, hence the hint.
+    """
     keys = ["device_id", cell_column(width)]
-    return join_lookup(with_cell(rows, time, width), cells.distinct(), keys).select(*rows.columns)
+    return join_lookup(with_cell(rows, time, width), cells.hint("merge"), keys, "left_semi").select(*rows.columns)
+
+
+class CellFilter:
+    """``touched_cells`` hashed into a bitmap of bounded size, which thins out rows without shuffling them.
+
+    Every row in one of the cells passes. So do some others, and more of them the more cells there are.
+    """
+
+    def __init__(self, cells: DataFrame, width: int):
+        place = F.xxhash64(F.col("device_id").cast("bigint"), cell_column(width))
+        self._word = F.pmod(F.shiftright(place, 6), F.lit(FILTER_WORDS))
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+        self._words = materialize(cells.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bit).alias("_bits")))
+        self._width = width
+
+    def thin(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows whose ``time`` may fall into one of the cells."""
+        placed = with_cell(rows, time, self._width).withColumns({"_own_word": self._word, "_bit": self._bit})
+        is_set = F.expr("_own_word = _word AND (_bits & _bit) <> 0")
+        return placed.join(F.broadcast(self._words), is_set, "left_semi").select(*rows.columns)
 
 
 def days_around(days: Collection[int], margin: int) -> set[int]:

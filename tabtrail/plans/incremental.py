@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tabtrail.functions.times import MINUTE, epoch_day
 from tabtrail.operators.categories import Categorizer
 from tabtrail.operators.changes import (
+    CellFilter,
     days_around,
     regroup_sessions,
     replaced_sessions,
     session_cells,
     session_days,
     touched_cells,
-    widened,
     within_cells,
 )
 from tabtrail.operators.features import events_from_feeds, session_features
@@ -46,7 +46,7 @@ def _store_new(batch: Batch, table: Table, rows: DataFrame, row_id: str) -> Writ
     """Append the rows that are not stored yet, so that delivering a row again changes nothing."""
     identity, rows = ["device_id", row_id], rows.select(*table.schema.names)
     stored = batch.read(table, table.days_of(rows))
-    return batch.write(table, rows.dropDuplicates(identity).join(stored, identity, "left_anti"))
+    return batch.write(table, rows.dropDuplicates(identity).join(stored.hint("merge"), identity, "left_anti"))
 
 
 def _store_feeds(batch: Batch, events: DataFrame, samples: DataFrame) -> tuple[Written, Written]:
@@ -61,9 +61,10 @@ def update_matches(batch: Batch, events: DataFrame, samples: DataFrame, toleranc
     days = days_around(new_events.days | new_samples.days, width + 2 * tolerance)
     with_events = touched_cells(new_events.rows, "event_time", "event_time", width)
     near_samples = touched_cells(new_samples.rows, "sample_time", "sample_time", width, tolerance)
-    reached = materialize(with_events.union(near_samples).distinct())
-    affected = within_cells(batch.read(EVENTS, days), "event_time", reached, width)
-    candidates = within_cells(batch.read(SAMPLES, days), "sample_time", widened(reached, width), width)
+    reached = with_events.union(near_samples).distinct()
+    affected = materialize(within_cells(batch.read(EVENTS, days), "event_time", reached, width))
+    in_reach = CellFilter(touched_cells(affected, "event_time", "event_time", width, tolerance), width)
+    candidates = in_reach.thin(batch.read(SAMPLES, days), "sample_time")
     batch.write(MATCHES, align_nearest(affected, candidates, tolerance_seconds, ["sample_id", *schemas.MEMORY_COLUMNS]))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabtrail import cli
 from tabtrail.config import Locations, RunConfig, Settings
+from tabtrail.operators import changes as reach
 from tabtrail.operators.nearest import align_nearest
 from tabtrail.plans import deliveries, history_sync, incremental, recategorize
 from tabtrail.plans.lake import FEATURES, Lake
@@ -19,7 +20,7 @@ from tabtrail.queries.recommendations import RECOMMENDATIONS_SQL
 from tabtrail.sources import files, schemas
 from tabtrail.sources.memory_log import parse_lines, valid_readings
 from tabtrail.sources.site_list import site_lookup
-from tabtrail.sources.store import Store
+from tabtrail.sources.store import Batch, Store
 from tabtrail.sources.tables import CSV_DIALECT, small_table
 from tabtrail.streaming import browsing, jobs, memory, recommendations
 from tests.comparison import assert_matches_sql, assert_rows
@@ -36,6 +37,31 @@ def scattered(rows, parts: int = 2):
     return [rows.where(F.pmod(F.hash(*rows.columns), F.lit(parts)) == part) for part in range(parts)]
 
 
+@pytest.fixture
+def write_plans(monkeypatch, capsys) -> dict[str, str]:
+    """The plan of the latest write to each table of a store."""
+    plans, write = {}, Batch.write
+
+    def explained(batch, table, rows, **options):
+        rows.explain()
+        plans[table.name] = capsys.readouterr().out
+        return write(batch, table, rows, **options)
+
+    monkeypatch.setattr(Batch, "write", explained)
+    return plans
+
+
+def test_matching_broadcasts_only_a_bitmap_and_stays_exact_when_that_is_crowded(store, fleet, write_plans, monkeypatch):
+    monkeypatch.setattr(reach, "FILTER_WORDS", 4)
+    first = scattered(fleet.history)[0], scattered(fleet.samples)[0]
+    store.apply("half", lambda batch: incremental.update_matches(batch, *first))
+    store.apply("all", lambda batch: incremental.update_matches(batch, fleet.history, fleet.samples))
+    joins = [line for plan in write_plans.values() for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert joins and all("_word" in join for join in joins)
+    expected = align_nearest(fleet.history, fleet.samples, values=["sample_id", *schemas.MEMORY_COLUMNS])
+    assert_rows(store.read(incremental.MATCHES), expected.select(*schemas.MATCHES.names))
+
+
 def test_exports_may_come_in_any_order_and_twice(store, fleet, fleet_dir):
     exports = list(zip(scattered(fleet.visits, 3), scattered(fleet.urls, 3), strict=True))
     for number, export in enumerate([*exports, exports[0]]):
