@@ -42,11 +42,18 @@ FEATURES = Table(
 SESSION_COUNTS = Table("session_counts", schemas.SESSION_COUNTS, key=("device_id",))
 
 
+def _may_repeat(keys: DataFrame) -> bool:
+    """False only if all rows differ. Just their hashes are shuffled."""
+    return keys.groupBy(F.xxhash64(*keys.columns)).count().where("count > 1").count() > 0
+
+
 def _store_new(batch: Batch, table: Table, rows: DataFrame, row_id: str) -> Written:
     """Append the rows that are not stored yet, so that delivering a row again changes nothing."""
     identity, rows = ["device_id", row_id], rows.select(*table.schema.names)
-    stored = batch.read(table, table.days_of(rows))
-    return batch.write(table, rows.dropDuplicates(identity).join(stored.hint("merge"), identity, "left_anti"))
+    stored = batch.read(table, table.days_of(rows)).select(*identity)
+    if _may_repeat(stored.union(rows.select(*identity))):
+        rows = rows.dropDuplicates(identity).join(stored.hint("merge"), identity, "left_anti")
+    return batch.write(table, rows)
 
 
 def _store_feeds(batch: Batch, events: DataFrame, samples: DataFrame) -> tuple[Written, Written]:
@@ -112,11 +119,12 @@ def _update_features(
     sessions = materialize(_renumber(_mark_changed(regrouped, sampled, width), before, batch.read(SESSION_COUNTS)))
     changed = sessions.where("is_changed")
     days = session_days(changed)
+    covered = CellFilter(touched_cells(changed, "session_start", "session_end", width, tolerance), width)
 
     def stored(table: Table, margin: int) -> DataFrame:
-        covered = touched_cells(changed, "session_start", "session_end", width, margin)
-        return materialize(within_cells(batch.read(table, days_around(days, margin)), table.time, covered, width))
+        return covered.thin(batch.read(table, days_around(days, margin)), table.time)
 
+    # Other events that pass the filter form fragments of unchanged sessions, which the join below leaves out.
     feeds = stored(EVENTS, 0), stored(SAMPLES, tolerance)
     measured = session_features(events_from_feeds(*feeds, categorizer, tolerance_seconds, inactivity_minutes))
     after = materialize(

@@ -162,7 +162,7 @@ class Batch(Snapshot):
             rows.withColumn("part", table.partition(self._buckets))
             .hint("rebalance", "part")
             .observe(seen, F.collect_set(F.array("part", reach)).alias("extents"))
-            .sortWithinPartitions("part", *(table.key or filter(None, [table.bucket, table.time])))
+            .sortWithinPartitions("part", *(table.key or filter(None, [table.bucket])))
             .write.parquet(f"{self._root}/{folder}", partitionBy="part")
         )
         return {number: [_Part(folder, merges, last)] for number, last in sorted(seen.get["extents"])}

@@ -62,6 +62,17 @@ def test_matching_broadcasts_only_a_bitmap_and_stays_exact_when_that_is_crowded(
     assert_rows(store.read(incremental.MATCHES), expected.select(*schemas.MATCHES.names))
 
 
+def test_fresh_rows_are_stored_as_they_are_and_a_full_filter_changes_no_session(
+    store, fleet, fleet_dir, write_plans, monkeypatch
+):
+    monkeypatch.setattr(reach, "FILTER_WORDS", 1)
+    for name, share in (("most", "% 50 <> 0"), ("late", "% 50 = 0")):
+        feeds = fleet.history.where(f"event_id {share}"), fleet.samples.where(f"sample_id {share}")
+        incremental.sync_features(store, name, *feeds, fleet.categorizer)
+        assert "Exchange" not in write_plans["events"] + write_plans["samples"]
+    assert_matches_sql(store.read(incremental.FEATURES), SESSION_FEATURES_SQL, fleet_dir)
+
+
 def test_exports_may_come_in_any_order_and_twice(store, fleet, fleet_dir):
     exports = list(zip(scattered(fleet.visits, 3), scattered(fleet.urls, 3), strict=True))
     for number, export in enumerate([*exports, exports[0]]):
