@@ -119,14 +119,20 @@ def _move(moments: np.ndarray, spare_points: np.ndarray) -> np.ndarray:
 
 
 def _moments_of_fits(fits: _Fits, batch: Batch) -> Sums:
-    """The centres of all fits are stacked, so that a batch takes two matrix products however many there are."""
+    """The centres of all fits are stacked, so that a batch takes two matrix products however many there are.
+
+    Each centre has a contiguous row of scores, which is overwritten with the marks of its members.
+    """
     vectors, centres = batch["features"], np.vstack(list(fits.values()))
-    scores = np.square(centres).sum(axis=1) / 2 - vectors @ centres.T
+    members, halves = centres @ vectors.T, np.square(centres).sum(axis=1, keepdims=True) / 2
     bounds = np.cumsum([0, *map(len, fits.values())])
-    members = np.zeros_like(scores)
     for first, end in pairwise(bounds):
-        members[np.arange(len(vectors)), first + scores[:, first:end].argmin(axis=1)] = 1
-    return dict(zip(fits, np.split(members.T @ with_moments(vectors), bounds[1:-1]), strict=True))
+        scores = np.subtract(halves[first:end], members[first:end], out=members[first:end])
+        is_nearest = scores == scores.min(axis=0)
+        if np.count_nonzero(is_nearest) != len(vectors):
+            is_nearest = scores.argmin(axis=0) == np.arange(end - first)[:, None]
+        scores[:] = is_nearest
+    return dict(zip(fits, np.split(members @ with_moments(vectors), bounds[1:-1]), strict=True))
 
 
 def _settle(passes: Passes, fits: _Fits, shift: float, spare_points: np.ndarray) -> dict[_FitId, _Settled]:
