@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -19,13 +20,13 @@ from tabtrail.models import passes
 from tabtrail.models.examples import Examples
 from tabtrail.models.forecaster import Forecaster
 from tabtrail.models.network import Network
-from tabtrail.models.training import Trainer, _descend, _Progress
+from tabtrail.models.training import Trainer, _descend, _Progress, _store_blocks
 from tabtrail.models.tuning import run_study
 from tabtrail.plans.forecasting import prediction_stage, training_stage
 from tabtrail.plans.lake import PREDICTIONS
 from tabtrail.queries import forecasting
 from tabtrail.queries.sequences import LATEST_WINDOWS_SQL, SPLIT_SEQUENCES_SQL
-from tabtrail.sources.scratch import materialize
+from tabtrail.sources.scratch import materialize, session_setting
 from tabtrail.sources.tables import small_table
 from tests.comparison import assert_rows, run_sql
 from tests.fleet import at
@@ -144,6 +145,14 @@ def test_large_weights_are_merged_before_they_are_fetched(trainer, monkeypatch):
     assert len(fetched[0]) == 1
 
 
+def test_blocks_are_dealt_evenly_to_the_cores_however_files_are_split(spark, trainer):
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        (blocks,) = _store_blocks(trainer.examples, 10, 4_096)
+        loads = blocks.total(lambda batch: {TaskContext.get().partitionId(): batch["is_training"].sum()}).values()
+    assert len(loads) == min(72, spark.sparkContext.defaultParallelism)
+    assert sum(loads) == 64 and max(loads) - min(loads) <= 1
+
+
 def test_training_stops_after_the_set_number_of_epochs_without_improvement(trainer):
     training = trainer.train(replace(QUICK, learning_rate=0.3, epochs=50, patience=2))
     assert len(training.history) == training.kept.epoch + 2 < 50
