@@ -29,7 +29,12 @@ def url_domain(url: Column | str) -> Column:
 
 def normalize_domain(domain: Column | str) -> Column:
     """The lower-case site without scheme, trailing slashes, port and one ``www.``; null if nothing is left."""
-    return null_if_empty(F.regexp_extract(F.lower(domain), _SITE, 1))
+    text = F.lower(domain)
+    # Most domains have no scheme, port, slash or outer white space, and so can do without the costly pattern.
+    is_trimmed = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
+    is_plain = is_trimmed & ~text.contains(":") & ~text.contains("/") & (text != "www.")
+    without_www = F.when(text.startswith("www."), F.substr(text, F.lit(5))).otherwise(text)
+    return F.when(is_plain, without_www).otherwise(null_if_empty(F.regexp_extract(text, _SITE, 1)))
 
 
 def has_query(url: Column | str) -> Column:

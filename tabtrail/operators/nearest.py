@@ -99,12 +99,17 @@ def has_any_match(events: DataFrame, samples: DataFrame, tolerance_seconds: floa
     Trying a few events almost always settles it without a shuffle; otherwise all of them are aligned.
     """
     tolerance = tolerance_micros(tolerance_seconds)
-    at, measured_at = F.col("event_micros"), F.unix_micros("sample_time")
+    at, measured_at = F.col("event_micros"), F.col("sample_micros")
     first_events = events.select("device_id", F.unix_micros("event_time")).take(_TRIAL_EVENTS)
+    times = [micros for _, micros in first_events if micros is not None]
+    period = min(times, default=0) - tolerance, max(times, default=0) + tolerance
+    meanwhile = samples.where(F.col("sample_time").between(*(F.timestamp_micros(F.lit(end)) for end in period)))
+    instants = meanwhile.selectExpr("device_id", "unix_micros(sample_time) AS sample_micros")
     few = small_table(events.sparkSession, first_events, "event_device bigint, event_micros bigint")
     few = few.select("*", cells_between(at - tolerance, at + tolerance, tolerance))
     in_reach = floor_to(measured_at, tolerance) == F.col(cell_column(tolerance))
     is_near = F.expr("device_id = event_device") & in_reach & (F.abs(measured_at - at) <= tolerance)
-    if not samples.join(F.broadcast(few), is_near, "left_semi").isEmpty():
+    # Unlike isEmpty, take stops at the first partition that holds a match.
+    if instants.join(F.broadcast(few), is_near, "left_semi").take(1):
         return True
     return not align_nearest(events, samples, tolerance_seconds, ["sample_id"]).dropna(subset="sample_id").isEmpty()

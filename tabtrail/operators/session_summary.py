@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tabtrail.operators.sessions import SESSION_KEY
-from tabtrail.operators.skew import lane_rows
+from tabtrail.operators.skew import join_lookup, lane_rows
 from tabtrail.sources.scratch import materialize
 
 BLOCK_EVENTS = 1_024
@@ -22,6 +22,7 @@ BLOCK_EVENTS = 1_024
 Measures = Mapping[str, tuple[str, str]]
 
 _TALLIED = ("domain", "category")
+_BANDS_PER_DOUBLING = 16
 
 
 def summarize_sessions(events: DataFrame, measures: Measures) -> DataFrame:
@@ -98,15 +99,39 @@ def _with_switches_between(blocks: DataFrame) -> DataFrame:
     return blocks.join(left_off, [*SESSION_KEY, "block"], "left").withColumn("category_switches", switches)
 
 
-def _merge_blocks(blocks: DataFrame, merges: Mapping[str, str]) -> DataFrame:
-    """Tally values across blocks. Each block's measures ride along on one extra row of their own."""
+def _middle_gaps(blocks: DataFrame) -> DataFrame:
+    """Per session, a narrow range from ``low_gap`` to ``high_gap`` that holds its one or two middle gaps.
+
+    It is found by counting gaps in a few hundred bands, each about 4% wide.
+    """
+    bands = (
+        blocks.select(*SESSION_KEY, F.explode("gap_list").alias("gap"))
+        .groupBy(*SESSION_KEY, F.floor(F.log2("gap") * _BANDS_PER_DOUBLING))
+        .agg(F.count("*").alias("n"), F.min("gap").alias("low"), F.max("gap").alias("high"))
+    )
+    session = Window.partitionBy(*SESSION_KEY)
+    return (
+        bands.withColumns({"reached": F.sum("n").over(session.orderBy("low")), "total": F.sum("n").over(session)})
+        .where("2 * (reached - n) <= total AND total <= 2 * reached")
+        .groupBy(*SESSION_KEY)
+        .agg(F.min("low").alias("low_gap"), F.max("high").alias("high_gap"))
+    )
+
+
+def _tally(blocks: DataFrame, merges: Mapping[str, str]) -> DataFrame:
+    """Tally values across blocks. Each block's measures ride along on one extra row of their own.
+
+    A gap outside the middle range counts as the nearer end of it, which leaves the median as it is. Looking up
+    that range may bring a session's blocks together, so they are spread again before they are unpacked.
+    """
     items = """concat(
         array(('measures' AS kind, string(NULL) AS value, double(NULL) AS gap)),
-        transform(gap_list, x -> ('gap' AS kind, string(NULL) AS value, x AS gap)),
+        transform(gap_list, x -> ('gap' AS kind, string(NULL) AS value, least(greatest(x, low_gap), high_gap) AS gap)),
         transform(domain_list, x -> ('domain' AS kind, x AS value, double(NULL) AS gap)),
         transform(array_compact(categories), x -> ('category' AS kind, x AS value, double(NULL) AS gap)))"""
-    tallies = (
-        _with_switches_between(blocks)
+    return (
+        join_lookup(_with_switches_between(blocks), _middle_gaps(blocks), SESSION_KEY, "left")
+        .repartition(*SESSION_KEY, "block")
         .selectExpr(*SESSION_KEY, *merges, f"inline({items})")
         .groupBy(*SESSION_KEY, "kind", "value", "gap")
         .agg(
@@ -114,6 +139,10 @@ def _merge_blocks(blocks: DataFrame, merges: Mapping[str, str]) -> DataFrame:
             *(F.expr(f"{how}(if(kind = 'measures', {name}, NULL)) AS {name}") for name, how in merges.items()),
         )
     )
+
+
+def _merge_blocks(blocks: DataFrame, merges: Mapping[str, str]) -> DataFrame:
+    """Roll the tallies of each session's blocks up into its summary."""
     summaries = [
         f"{aggregate} FILTER (WHERE kind = '{x}') AS {x}_{name}"
         for x in _TALLIED
@@ -124,8 +153,8 @@ def _merge_blocks(blocks: DataFrame, merges: Mapping[str, str]) -> DataFrame:
             ("bits", "sum(n * log2(n))"),
         )
     ]
-    # The exact median holds one entry per distinct gap. Gaps are whole microseconds that add up to the
-    # session's length D, so at most sqrt(2 D) + 1 of them differ: about 400,000 for a whole day.
+    # The exact median holds one entry per distinct gap in the middle range. Gaps are whole microseconds that add up
+    # to at most the session's length D, so about sqrt(D / 11) of them differ at worst: 90,000 for a whole day.
     median = "percentile(gap, 0.5, n) AS median_gap"
     merged = [f"{how}({name}) AS {name}" for name, how in merges.items()]
-    return tallies.groupBy(*SESSION_KEY).agg(*map(F.expr, [*merged, *summaries, median]))
+    return _tally(blocks, merges).groupBy(*SESSION_KEY).agg(*map(F.expr, [*merged, *summaries, median]))

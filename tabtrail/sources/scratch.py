@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DoubleType, StructType, TimestampType
 
 from tabtrail.errors import require_setting
 from tabtrail.sources import files
@@ -16,6 +17,12 @@ from tabtrail.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
+_METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+# The JVM only interprets longer methods, which is far slower than the operators that Spark fused into them.
+_MAX_COMPILED_BYTES = 8_000
+
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
@@ -47,6 +54,32 @@ def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
         spark.conf.set(name, usual)
 
 
+def _times_and_measurements(schema: StructType) -> Iterator[str]:
+    """Parquet's names for the columns of times and doubles, also inside arrays."""
+    for column in schema:
+        name, kind = column.name, column.dataType
+        while isinstance(kind, ArrayType):
+            name, kind = f"{name}.list.element", kind.elementType
+        if isinstance(kind, TimestampType | DoubleType):
+            yield name
+
+
+def write_parquet(
+    rows: DataFrame, path: str, mode: str | None = None, partition_by: str | None = None, **options: int
+) -> None:
+    """Compute the rows in code that the JVM compiles, and write them with plain times and measurements.
+
+    By default each time is converted to twelve bytes, and each value looked up in a dictionary. Times and
+    measurements seldom repeat, so that costs much and saves little space.
+    """
+    plain = {f"parquet.enable.dictionary#{name}": False for name in _times_and_measurements(rows.schema)}
+    with (
+        session_setting(rows.sparkSession, _TIMESTAMP_SETTING, "TIMESTAMP_MICROS"),
+        session_setting(rows.sparkSession, _METHOD_BYTES_SETTING, _MAX_COMPILED_BYTES),
+    ):
+        rows.write.options(**plain, **options).parquet(path, mode, partition_by)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None, **write_options: int) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
@@ -56,7 +89,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None, **write_option
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     with session_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
-        rows.write.options(**write_options).parquet(path, partitionBy=partition_by)
+        write_parquet(rows, path, partition_by=partition_by, **write_options)
     _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 

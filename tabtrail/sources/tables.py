@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tabtrail.errors import DataValidationError, MissingInputError
 from tabtrail.operators.validation import require_columns
 from tabtrail.sources import files
+from tabtrail.sources.scratch import write_parquet
 
 # Spark's error conditions for a path that is absent, holds no table, or holds a damaged file.
 _UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
@@ -65,7 +66,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    write_parquet(rows, path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -45,6 +45,17 @@ def test_normalize_domain_applies_each_step_once(spark):
     check(spark, urls.normalize_domain, cases)
 
 
+def test_plain_domains_and_their_near_misses_are_normalized_alike(spark):
+    near_misses = ["a.example\u2003", "\x85a.example", "a.example\n", "www.a.example/", "a.example:1"]
+    cases = {
+        **dict.fromkeys(["a.example", "A.Example", "WWW.a.example", *near_misses], "a.example"),
+        **{site: site for site in ("a", "~a~", "a b.example", "a\nb", "wwwa.example", "bücher.example", "a.é")},
+        "www. a": " a",
+        "WWW.": None,
+    }
+    check(spark, urls.normalize_domain, cases)
+
+
 def test_origin_drops_user_info_and_everything_after_the_host(spark):
     # The user name and password are made up.
     cases = {

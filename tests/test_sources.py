@@ -7,6 +7,7 @@ from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +21,7 @@ from tabtrail.sources.inputs import Inputs
 from tabtrail.sources.memory_log import parse_lines, quarantined_lines, read_memory_log, valid_readings
 from tabtrail.sources.site_list import site_lookup
 from tabtrail.sources.store import Store, Table
-from tabtrail.sources.tables import read_table, small_table, write_csv
+from tabtrail.sources.tables import read_table, small_table, write_csv, write_table
 from tabtrail.streaming import memory
 from tabtrail.streaming.runner import watch_memory_logs
 from tests.comparison import assert_rows
@@ -45,6 +46,19 @@ def test_narrower_types_zoneless_times_and_extra_columns_are_accepted(spark, tmp
     assert_rows(read_table(spark, f"{tmp_path}/table", declared), [(1, at(5), 0.5, "x")])
 
 
+def test_tables_hold_plain_times_and_measurements_and_leave_the_session_as_it_was(spark, tmp_path):
+    rows = [(at(n % 2 + 0.000001), 0.5, [[0.5]], "x", 7) for n in range(100)]
+    schema = "time timestamp, share double, vectors array<array<double>>, name string, device_id long"
+    table = small_table(spark, rows, schema).coalesce(1)
+    with scratch.session_setting(spark, "spark.sql.parquet.outputTimestampType", "INT96"):
+        assert_rows(write_table(table, str(tmp_path / "table")), rows)
+        assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    (file,) = (tmp_path / "table").glob("*.parquet")
+    columns = map(pq.read_metadata(file).row_group(0).column, range(5))
+    layout = [(column.physical_type, column.has_dictionary_page) for column in columns]
+    assert layout == [("INT64", False), ("DOUBLE", False), ("DOUBLE", False), ("BYTE_ARRAY", True), ("INT64", True)]
+
+
 def test_the_site_list_is_the_same_from_csv(spark, fleet, tmp_path):
     write_csv(fleet.site_list.select("category", "domain"), f"{tmp_path}/domain_category_map.csv")
     assert_rows(site_lookup(Inputs(spark, tmp_path).site_list), site_lookup(fleet.site_list))

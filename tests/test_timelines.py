@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import timedelta
+from statistics import median
 
 import pytest
 
@@ -71,6 +72,12 @@ def test_a_single_late_match_is_found(spark):
     assert not has_any_match(views, samples(spark, (39_906, 1.0)))
 
 
+def test_an_early_match_leaves_the_other_partitions_of_samples_unread(spark):
+    time = f"if(id < 10, timestamp_seconds({at(0).timestamp():.0f} + id), raise_error('read too far'))"
+    readings = spark.range(0, 40, 1, 4).selectExpr("id AS sample_id", "id % 2 AS device_id", f"{time} AS sample_time")
+    assert has_any_match(events(spark, (0, None)), readings)
+
+
 def test_a_pause_of_exactly_the_threshold_is_no_break(spark):
     views = events(spark, (1_800.000001, None), (900, None), (0, None), (0, None))
     cut = sessionize(views).select("event_id", "session_id", "session_event_index", "session_start", "gap_seconds")
@@ -110,6 +117,39 @@ def test_features_of_a_worked_example(spark):
     assert_rows(features, [busy, lone])
 
 
+def sessions_with(spark, gaps_by_device):
+    """One session per device, whose events follow each other after the given gaps."""
+    rows = [
+        (device, 1, index, gap, "a.example", "Work")
+        for device, gaps in gaps_by_device.items()
+        for index, gap in enumerate([None, *gaps])
+    ]
+    columns = "device_id long, session_id long, session_event_index long, gap_seconds double"
+    return small_table(spark, rows, f"{columns}, domain string, category string")
+
+
+def test_long_sessions_have_exact_median_gaps(spark):
+    gaps = {
+        1: [n * 37 % 3_001 / 64 for n in range(3_001)],
+        2: [n * 37 % 3_001 / 64 for n in range(3_000)],
+        3: [0.0, 800.0] * 700,
+        4: [0.0] * 1_500 + [3.0] * 10,
+        5: [0.000001, 2.5, 2.5, 900.0] * 300,
+        None: [n / 8 for n in range(1_023)],
+    }
+    summaries = session_summary.summarize_sessions(sessions_with(spark, gaps), {})
+    found = dict(summaries.select("device_id", "median_gap").collect())
+    assert found == {device: median(own) for device, own in gaps.items()}
+
+
+def test_only_the_middle_gaps_of_a_long_session_are_gathered(spark):
+    session = sessions_with(spark, {1: [n / 1_000 for n in range(10_000)]})
+    blocks = session_summary._pack(session, {}, session_summary.BLOCK_EVENTS)
+    tallies = session_summary._tally(blocks, {}).where("kind = 'gap'").collect()
+    assert sum(tally.n for tally in tallies) == 10_000
+    assert len(tallies) < 500
+
+
 @pytest.mark.parametrize(("length", "windows"), [(1, 6), (3, 4), (6, 1), (7, 0)])
 def test_windows_of_any_length_skip_incomplete_sessions(spark, fleet, length, windows):
     hours = [hour * 3_600 for hour in range(8)]
