@@ -48,12 +48,19 @@ def _may_repeat(keys: DataFrame) -> bool:
 
 
 def _store_new(batch: Batch, table: Table, rows: DataFrame, row_id: str) -> Written:
-    """Append the rows that are not stored yet, so that delivering a row again changes nothing."""
+    """Append the rows that are not stored yet, so that delivering a row again changes nothing.
+
+    Repeats are rare, so the rows are written as they come and their ids are checked in the store. Only a delivery
+    with repeats is read and written a second time.
+    """
     identity, rows = ["device_id", row_id], rows.select(*table.schema.names)
-    stored = batch.read(table, table.days_of(rows)).select(*identity)
-    if _may_repeat(stored.union(rows.select(*identity))):
-        rows = rows.dropDuplicates(identity).join(stored.hint("merge"), identity, "left_anti")
-    return batch.write(table, rows)
+    written, take_back = batch.try_write(table, rows)
+    days = table.days_of(written)
+    if not _may_repeat(batch.read(table, days).select(*identity)):
+        return written
+    take_back()
+    stored = batch.read(table, days).select(*identity)
+    return batch.write(table, rows.dropDuplicates(identity).join(stored.hint("merge"), identity, "left_anti"))
 
 
 def _store_feeds(batch: Batch, events: DataFrame, samples: DataFrame) -> tuple[Written, Written]:
@@ -110,22 +117,19 @@ def _update_features(
     if not new_events.days and not new_samples.days:
         return
     since = min(days_around(new_events.days | new_samples.days, max(width, tolerance)))
-    devices = new_events.rows.select("device_id").union(new_samples.rows.select("device_id"))
-    recent = batch.read(FEATURES, {max(day, since) for day in batch.days(FEATURES)}, devices)
+    spans = materialize(_feed_spans(new_events.rows, new_samples.rows, inactivity_minutes))
+    recent = batch.read(FEATURES, {max(day, since) for day in batch.days(FEATURES)}, spans.select("device_id"))
     before = materialize(recent.where(epoch_day("session_end") >= since))
 
-    regrouped = regroup_sessions(before, activity_spans(new_events.rows, inactivity_minutes), inactivity_minutes)
-    sampled = touched_cells(new_samples.rows, "sample_time", "sample_time", width, tolerance)
+    regrouped = regroup_sessions(before, spans.where("is_event"), inactivity_minutes)
+    sampled = touched_cells(spans.where("NOT is_event"), "span_start", "span_end", width, tolerance)
     sessions = materialize(_renumber(_mark_changed(regrouped, sampled, width), before, batch.read(SESSION_COUNTS)))
-    changed = sessions.where("is_changed")
-    days = session_days(changed)
-    covered = CellFilter(touched_cells(changed, "session_start", "session_end", width, tolerance), width)
-
-    def stored(table: Table, margin: int) -> DataFrame:
-        return covered.thin(batch.read(table, days_around(days, margin)), table.time)
+    in_reach = _widened(sessions.where("is_changed"), tolerance)
+    days = session_days(in_reach)
+    covered = CellFilter(touched_cells(in_reach, "session_start", "session_end", width), width)
 
     # Other events that pass the filter form fragments of unchanged sessions, which the join below leaves out.
-    feeds = stored(EVENTS, 0), stored(SAMPLES, tolerance)
+    feeds = (covered.thin(batch.read(table, days), table.time) for table in (EVENTS, SAMPLES))
     measured = session_features(events_from_feeds(*feeds, categorizer, tolerance_seconds, inactivity_minutes))
     after = materialize(
         measured.selectExpr("*", "true AS is_changed")
@@ -138,6 +142,19 @@ def _update_features(
     batch.write(SESSION_COUNTS, sessions.groupBy("device_id").agg(F.max("session_id").alias("session_count")))
 
 
+def _feed_spans(events: DataFrame, samples: DataFrame, inactivity_minutes: float) -> DataFrame:
+    """The ``activity_spans`` of both feeds, told apart by ``is_event``. They show which sessions the rows reach."""
+    views = events.selectExpr("device_id", "event_time", "true AS is_event")
+    readings = samples.selectExpr("device_id", "sample_time AS event_time", "false AS is_event")
+    return activity_spans(views.union(readings), inactivity_minutes, ["device_id", "is_event"])
+
+
+def _widened(sessions: DataFrame, margin: int) -> DataFrame:
+    """The sessions with both bounds moved outwards by ``margin`` microseconds."""
+    shifts = {"session_start": -margin, "session_end": margin}
+    return sessions.withColumns({name: F.timestamp_micros(F.unix_micros(name) + by) for name, by in shifts.items()})
+
+
 def _renumber(sessions: DataFrame, before: DataFrame, counts: DataFrame) -> DataFrame:
     """Continue each device's session ids after those of its sessions that are too old to be in ``before``."""
     older = before.selectExpr("device_id", "session_id - 1 AS session_count").unionByName(counts)

@@ -48,9 +48,12 @@ class Table:
     until: str | None = None
     bucket: str | None = None
 
-    def days_of(self, rows: DataFrame) -> set[int]:
-        """The days on which rows meant for this table fall. The calendar bounds their number."""
-        return self.partitions_of(rows, 1)
+    def days_of(self, rows: DataFrame | Written) -> set[int]:
+        """The days on which rows meant for this table fall. The calendar bounds their number.
+
+        Finding them takes a scan, unless the rows have just been written.
+        """
+        return set(rows.days) if isinstance(rows, Written) else self.partitions_of(rows, 1)
 
     def partitions_of(self, rows: DataFrame, buckets: int) -> set[int]:
         """The partitions that some rows belong to."""
@@ -75,6 +78,10 @@ class _Part(NamedTuple):
 _Partitions = dict[int, list[_Part]]
 
 
+def _folders(partitions: _Partitions) -> set[str]:
+    return {part.folder for parts in partitions.values() for part in parts}
+
+
 def _newest(table: Table, rows: DataFrame) -> DataFrame:
     if not table.key:
         return rows
@@ -154,6 +161,23 @@ class Batch(Snapshot):
         self._merge_recent(table, partitions, 0)
         return Written(_live(table, self._scan(table, written)), frozenset(written if table.time else ()))
 
+    def try_write(self, table: Table, rows: DataFrame) -> tuple[Written, Callable[[], None]]:
+        """``write``, and a function that takes it back as long as it is the table's latest write.
+
+        That removes the uncommitted folders which this very write created, and nothing else.
+        """
+        before = dict(self._tables.get(table.name, {}))
+        written = self.write(table, rows)
+        created = _folders(self._tables[table.name]) - _folders(before)
+
+        def take_back() -> None:
+            self._tables[table.name] = before
+            for folder in created:
+                file_system, own_folder = files.locate(self.spark, f"{self._root}/{folder}")
+                file_system.delete(own_folder, True)
+
+        return written, take_back
+
     def _store(self, table: Table, rows: DataFrame, merges: int) -> _Partitions:
         """Rebalancing gives each partition few files, and still spreads a large one over many tasks."""
         folder, seen = f"{table.name}/{self._version:010d}-{uuid.uuid4().hex}", Observation()

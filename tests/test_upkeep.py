@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -37,6 +38,43 @@ def scattered(rows, parts: int = 2):
     return [rows.where(F.pmod(F.hash(*rows.columns), F.lit(parts)) == part) for part in range(parts)]
 
 
+def counted(rows):
+    """The same rows, and a counter of how many of them Spark reads."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
+def small_feeds(spark, views=(), samples=()):
+    """Both feeds from made-up triples of id, device and second. A sample's ``used_mb`` is its id."""
+
+    def stamped(rows):
+        return [(number, device, None if time is None else at(time)) for number, device, time in rows]
+
+    return (
+        small_table(spark, [(*row, "news.example", 1) for row in stamped(views)], schemas.EVENTS),
+        small_table(spark, [(*row, 8.0, float(row[0]), 4.0, 50.0) for row in stamped(samples)], schemas.SAMPLES),
+    )
+
+
+@contextmanager
+def unreadable(store, table, time):
+    """Fails whatever reads a table's rows of the day of ``time`` inside the block."""
+    day = int(at(time).timestamp()) // DAY
+    saved = {file: file.read_bytes() for file in Path(store.root, table.name).glob(f"*/part={day}/*.parquet")}
+    assert saved
+    for file in saved:
+        file.write_text("made unreadable for the test")
+    yield
+    for file, content in saved.items():
+        file.write_bytes(content)
+
+
 @pytest.fixture
 def write_plans(monkeypatch, capsys) -> dict[str, str]:
     """The plan of the latest write to each table of a store."""
@@ -73,6 +111,43 @@ def test_fresh_rows_are_stored_as_they_are_and_a_full_filter_changes_no_session(
     assert_matches_sql(store.read(incremental.FEATURES), SESSION_FEATURES_SQL, fleet_dir)
 
 
+def test_a_fresh_delivery_is_read_once_and_needs_samples_only_from_days_in_reach(spark, store, fleet):
+    samples = [(1, 1, DAY - 2), (2, 1, DAY + 3_600), (3, 1, 2 * DAY + 2)]
+    incremental.sync_features(store, "samples", *small_feeds(spark, [(1, 1, 2 * DAY - 3)], samples), fleet.categorizer)
+    feeds, counters = zip(*map(counted, small_feeds(spark, [(2, 1, DAY + 3_601)], [(4, 2, DAY + 60)])), strict=True)
+    with unreadable(store, incremental.SAMPLES, 0), unreadable(store, incremental.SAMPLES, 2 * DAY):
+        incremental.sync_features(store, "by day", *feeds, fleet.categorizer)
+    assert [counter.value for counter in counters] == [1, 1]
+
+    incremental.sync_features(store, "at midnight", *small_feeds(spark, [(3, 1, DAY + 3)]), fleet.categorizer)
+    assert_rows(store.read(incremental.FEATURES).select("session_id", "max_used_mb"), [(1, 1.0), (2, 2.0), (3, 3.0)])
+
+
+def test_repeated_null_and_missing_rows_neither_add_sessions_nor_leave_files(spark, store, fleet):
+    views, samples = [(1, 1, 0), (1, 1, 0), (2, None, 0), (3, 1, None)], [(1, 1, 4), (2, None, 0), (3, 1, None)]
+    for name, rows in {"odd": (views, samples), "empty": (), "late": (views[:1], [(1, 1, 4), (4, 1, 1)])}.items():
+        incremental.sync_features(store, name, *small_feeds(spark, *rows), fleet.categorizer)
+    found = store.read(incremental.FEATURES).select("device_id", "session_id", "event_count", "max_used_mb")
+    # The view without a time uses up the first session id.
+    assert_rows(found, [(1, 2, 1, 4.0)])
+    for table, size in ((incremental.EVENTS, 3), (incremental.SAMPLES, 4)):
+        assert spark.read.parquet(f"{store.root}/{table.name}", recursiveFileLookup=True).count() == size
+
+
+def test_taking_back_a_write_that_merged_folders_keeps_the_earlier_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("tabtrail.sources.store.MERGE_AFTER", 2)
+    (kept, _), (dropped, _) = small_feeds(spark, [(1, 1, 0)]), small_feeds(spark, [(2, 1, 60), (3, 1, DAY)])
+
+    def write_and_take_back(batch):
+        _, take_back = batch.try_write(incremental.EVENTS, dropped)
+        take_back()
+
+    store.apply("kept", lambda batch: batch.write(incremental.EVENTS, kept))
+    store.apply("taken back", write_and_take_back)
+    assert_rows(store.read(incremental.EVENTS), kept)
+    assert len(list(Path(store.root, incremental.EVENTS.name).iterdir())) == 1
+
+
 def test_exports_may_come_in_any_order_and_twice(store, fleet, fleet_dir):
     exports = list(zip(scattered(fleet.visits, 3), scattered(fleet.urls, 3), strict=True))
     for number, export in enumerate([*exports, exports[0]]):
