Search only the stored rows a batch can change (stream_ram_align)

Symptom: Live matching read about 14 rows for every row that arrived.
Evidence: Each micro-batch was scanned six times. New page views were then shuffled and joined against their own minutes, even in an empty store, and samples were read twice from both neighbouring days whether or not a view reached them.
Fix: New views go straight to the alignment and only earlier ones are searched for; samples are read only from the days within the tolerance of a view. Storing each delivery in one read, the previous change, cuts the six scans to two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1100 -> 1008 s, shuffle 5.36 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 13.22 -> 8.82 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4970 -> 4344 s, shuffle 38.02 -> 35.13 GB, spill 0.00 -> 0.00 GB, read 80.88 -> 54.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1135 -> 945 s, shuffle 5.11 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 8.93 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabtrail.functions.times import MINUTE, epoch_day
@@ -67,18 +67,32 @@ def _store_feeds(batch: Batch, events: DataFrame, samples: DataFrame) -> tuple[W
     return _store_new(batch, EVENTS, events, "event_id"), _store_new(batch, SAMPLES, samples, "sample_id")
 
 
+def _shifted(time: str, micros: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + micros)
+
+
+def _with_days_in_reach(events: DataFrame, tolerance: int) -> tuple[DataFrame, set[int]]:
+    """The events, computed once, and the days within the tolerance of any. The calendar bounds their number."""
+    seen = Observation()
+    days = F.sequence(*(epoch_day(_shifted("event_time", micros)) for micros in (-tolerance, tolerance)))
+    stored = materialize(events.observe(seen, F.flatten(F.collect_set(days)).alias("days")))
+    return stored, set(seen.get["days"])
+
+
 def update_matches(batch: Batch, events: DataFrame, samples: DataFrame, tolerance_seconds: float = 5) -> None:
-    """Store new rows of both feeds, and match again only the events in the minutes that they reach."""
+    """Store new rows of both feeds, and match the new events and the earlier ones in the minutes that they reach."""
     tolerance = tolerance_micros(tolerance_seconds)
-    width = max(MINUTE, tolerance)
+    width, earlier = max(MINUTE, tolerance), batch.snapshot()
     new_events, new_samples = _store_feeds(batch, events, samples)
     days = days_around(new_events.days | new_samples.days, width + 2 * tolerance)
     with_events = touched_cells(new_events.rows, "event_time", "event_time", width)
     near_samples = touched_cells(new_samples.rows, "sample_time", "sample_time", width, tolerance)
     reached = with_events.union(near_samples).distinct()
-    affected = materialize(within_cells(batch.read(EVENTS, days), "event_time", reached, width))
+    revisited = within_cells(earlier.read(EVENTS, days), "event_time", reached, width)
+    fresh = new_events.rows.dropna(subset=["device_id", "event_time"])
+    affected, sample_days = _with_days_in_reach(fresh.unionByName(revisited), tolerance)
     in_reach = CellFilter(touched_cells(affected, "event_time", "event_time", width, tolerance), width)
-    candidates = in_reach.thin(batch.read(SAMPLES, days), "sample_time")
+    candidates = in_reach.thin(batch.read(SAMPLES, sample_days), "sample_time")
     batch.write(MATCHES, align_nearest(affected, candidates, tolerance_seconds, ["sample_id", *schemas.MEMORY_COLUMNS]))
 
 
@@ -152,7 +166,7 @@ def _feed_spans(events: DataFrame, samples: DataFrame, inactivity_minutes: float
 def _widened(sessions: DataFrame, margin: int) -> DataFrame:
     """The sessions with both bounds moved outwards by ``margin`` microseconds."""
     shifts = {"session_start": -margin, "session_end": margin}
-    return sessions.withColumns({name: F.timestamp_micros(F.unix_micros(name) + by) for name, by in shifts.items()})
+    return sessions.withColumns({bound: _shifted(bound, micros) for bound, micros in shifts.items()})
 
 
 def _renumber(sessions: DataFrame, before: DataFrame, counts: DataFrame) -> DataFrame:

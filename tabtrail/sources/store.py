@@ -147,6 +147,11 @@ class Batch(Snapshot):
         super().__init__(spark, root, buckets, tables)
         self._version = version
 
+    def snapshot(self) -> Snapshot:
+        """The tables as they are now, whatever the batch writes from here on."""
+        tables = {name: dict(partitions) for name, partitions in self._tables.items()}
+        return Snapshot(self.spark, self._root, self._buckets, tables)
+
     def write(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> Written:
         """Append or upsert ``rows``, and delete the keys in ``deleted`` that are not among them.
 

@@ -100,6 +100,34 @@ def test_matching_broadcasts_only_a_bitmap_and_stays_exact_when_that_is_crowded(
     assert_rows(store.read(incremental.MATCHES), expected.select(*schemas.MATCHES.names))
 
 
+def match_delivery(store, name, *feeds):
+    store.apply(name, lambda batch: incremental.update_matches(batch, *small_feeds(store.spark, *feeds)))
+    return store.read(incremental.MATCHES).select("event_id", "sample_id")
+
+
+def test_matching_searches_only_earlier_events_and_the_samples_of_days_in_reach(store, monkeypatch):
+    searched = []
+
+    def within_cells(rows, *arguments):
+        searched.append({row.event_id for row in rows.collect()})
+        return reach.within_cells(rows, *arguments)
+
+    monkeypatch.setattr(incremental, "within_cells", within_cells)
+    match_delivery(store, "first", [(1, 1, 2 * DAY - 3)], [(1, 1, DAY - 2), (2, 1, DAY + 3_600), (3, 1, 2 * DAY + 2)])
+    with unreadable(store, incremental.SAMPLES, 0), unreadable(store, incremental.SAMPLES, 2 * DAY):
+        match_delivery(store, "by day", [(2, 1, DAY + 3_601)])
+    assert_rows(match_delivery(store, "at midnight", [(3, 1, DAY + 3)]), [(1, 3), (2, 2), (3, 1)])
+    assert searched == [set(), {1}, {1, 2}]
+
+
+def test_matching_skips_rows_without_a_device_or_time_and_takes_repeats_once(store):
+    views, samples = [(1, 1, 0), (1, 1, 0), (2, None, 0), (3, 1, None)], [(1, 1, 4), (2, None, 0), (3, 1, None)]
+    assert_rows(match_delivery(store, "empty"), [])
+    assert_rows(match_delivery(store, "odd", views, samples), [(1, 1)])
+    assert_rows(match_delivery(store, "out of reach", [], [(4, 1, 3_600)]), [(1, 1)])
+    assert_rows(match_delivery(store, "nearer", views, [*samples, (5, 1, -1)]), [(1, 5)])
+
+
 def test_fresh_rows_are_stored_as_they_are_and_a_full_filter_changes_no_session(
     store, fleet, fleet_dir, write_plans, monkeypatch
 ):
