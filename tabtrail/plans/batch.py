@@ -18,6 +18,7 @@ from tabtrail.models.examples import Examples
 from tabtrail.models.forecaster import Forecaster
 from tabtrail.models.training import Trainer
 from tabtrail.operators.features import segment_features
+from tabtrail.operators.nearest import event_lanes
 from tabtrail.operators.sequences import latest_windows
 from tabtrail.plans import lake as datasets
 from tabtrail.plans.forecasting import prediction_stage, sequence_stage, training_stage, tuning_stage
@@ -30,13 +31,20 @@ from tabtrail.plans.ingest import (
     visits_as_events,
 )
 from tabtrail.plans.lake import Lake
-from tabtrail.plans.preparation import align_stage, categorize_stage, feature_stage, publish_stage, session_stage
+from tabtrail.plans.preparation import (
+    align_stage,
+    categorize_stage,
+    check_feeds,
+    feature_stage,
+    publish_stage,
+    session_stage,
+)
 from tabtrail.plans.recommending import recommendation_stage
 from tabtrail.plans.screening import screen_sessions
 from tabtrail.plans.segmentation import segment_stage
 from tabtrail.sources.inputs import Inputs
 from tabtrail.sources.scratch import scratch_scope
-from tabtrail.sources.tables import is_written
+from tabtrail.sources.tables import is_written, small_table
 
 DELIVERED = (
     datasets.HISTORY,
@@ -59,9 +67,10 @@ def build_features(
     """The first five stages: align, categorise, cut sessions, and build and publish the features."""
     lake.record("run", asdict(settings))
     lookup = ingest_site_list(lake, site_list, settings.strict)
-    aligned = align_stage(lake, history, samples, settings.tolerance_seconds)
+    checked = check_feeds(history, samples, settings.tolerance_seconds)
+    aligned = align_stage(lake, history, samples, settings.tolerance_seconds, checked)
     categorized = categorize_stage(lake, aligned, lookup)
-    sessionized = session_stage(lake, categorized, settings.inactivity_minutes)
+    sessionized = session_stage(lake, categorized, settings.inactivity_minutes, event_lanes(checked.lanes))
     return publish_stage(lake, feature_stage(lake, sessionized))
 
 
@@ -136,16 +145,17 @@ def manifest(lake: Lake) -> DataFrame:
     def devices(dataset: str) -> DataFrame:
         layer, name = dataset.split("/")
         stored = lake.spark.read.schema("device_id bigint, recommendation_rank int").parquet(lake.path(dataset))
-        counted = stored.where("coalesce(recommendation_rank, 1) = 1").select("device_id")
-        # The added null gives an empty table its line.
-        rows = counted.union(lake.spark.sql("SELECT NULL"))
-        return rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS dataset", "device_id")
+        counted = stored.where("coalesce(recommendation_rank, 1) = 1")
+        return counted.selectExpr(f"'{layer}' AS layer", f"'{name}' AS dataset", "device_id")
 
     present = [dataset for dataset in DELIVERED if is_written(lake.spark, lake.path(dataset))]
     if not present:
         raise MissingInputError("the lake holds no tables yet")
+    # A row without a device gives an empty table its line.
+    blanks = [(*dataset.split("/"), None) for dataset in present]
+    lines = small_table(lake.spark, blanks, "layer string, dataset string, device_id bigint").coalesce(1)
     return (
-        reduce(DataFrame.union, map(devices, present))
+        reduce(DataFrame.union, map(devices, present), lines)
         .groupBy("layer", "dataset")
         .agg(F.count("device_id").alias("row_count"), F.count_distinct("device_id").alias("device_count"))
     )

@@ -18,9 +18,12 @@ from tabtrail.plans.lake import (
 )
 from tabtrail.sources.browser_database import refused_uploads, unpack_uploads, uploaded_history
 from tabtrail.sources.memory_log import parse_lines, quarantined_lines, valid_readings
-from tabtrail.sources.scratch import materialize
+from tabtrail.sources.scratch import materialize, session_setting
 from tabtrail.sources.site_list import repeated_domains, site_lookup
 
+# A task that writes to fewer partitions than this keeps a file open for each, instead of sorting its rows.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def ingest_history(lake: Lake, visits: DataFrame) -> DataFrame:
     """Store the visits collected from browser exports in time order. Empty exports give an empty table."""
@@ -40,7 +43,9 @@ def ingest_memory_log(lake: Lake, lines: DataFrame, strict: bool = False) -> Dat
     """Store the valid lines as readings in time order and quarantine the rest, or fail on any if ``strict``."""
     seen = Observation()
     counts = F.count("*").alias("lines"), F.expr("count_if(NOT is_valid) AS invalid_lines")
-    parsed = materialize(parse_lines(lines).observe(seen, *counts))
+    # Valid and invalid lines are stored apart, so that each of the two tables reads only its own.
+    with session_setting(lake.spark, _OPEN_FILES_SETTING, 3):
+        parsed = materialize(parse_lines(lines).observe(seen, *counts), partition_by="is_valid")
     if not seen.get["lines"]:
         raise DataValidationError("the memory log is empty")
     if strict and seen.get["invalid_lines"]:
@@ -54,8 +59,10 @@ def ingest_memory_log(lake: Lake, lines: DataFrame, strict: bool = False) -> Dat
 def ingest_site_list(lake: Lake, site_list: DataFrame, strict: bool = False) -> DataFrame:
     """Store the clean lookup and a report of repeated and rejected domains, or fail on any if ``strict``."""
     require_rows(site_list, "the site list")
-    repeats = lake.write(REPEATED_DOMAINS, repeated_domains(site_list))
-    repeated, rejected, example = repeats.agg(F.count("*"), F.count_if("is_conflict"), F.min("domain")).first()
+    seen = Observation()
+    figures = "count(*) AS repeated", "count_if(is_conflict) AS rejected", "min(domain) AS example"
+    lake.write(REPEATED_DOMAINS, repeated_domains(site_list).observe(seen, *map(F.expr, figures)))
+    repeated, rejected, example = (seen.get[name] for name in ("repeated", "rejected", "example"))
     if strict and repeated:
         raise DataValidationError(f"the site list repeats {repeated} domains, such as {example}")
     lookup = lake.write(SITE_LOOKUP, site_lookup(site_list))

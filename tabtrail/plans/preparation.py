@@ -5,6 +5,8 @@ Each stage checks its input before it replaces its table.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
@@ -12,14 +14,22 @@ from tabtrail.errors import DataValidationError
 from tabtrail.operators.categories import Categorizer, coverage_figures
 from tabtrail.operators.features import session_features
 from tabtrail.operators.nearest import align_nearest, feed_lanes, has_any_match, tolerance_micros
-from tabtrail.operators.sessions import SESSION_KEY, sessionize, threshold_micros
-from tabtrail.operators.skew import is_sampled
+from tabtrail.operators.sessions import SESSION_KEY, session_cell_width, sessionize, threshold_micros
+from tabtrail.operators.skew import Lanes, is_sampled
+from tabtrail.operators.timeline import cell_column
 from tabtrail.operators.validation import require_columns, require_filled, require_rows, require_unique_key
 from tabtrail.plans.lake import ALIGNED, CATEGORIZED, FEATURES, SESSIONS, SILVER_FEATURES, Lake
 from tabtrail.reports.pacing import session_statistics
 from tabtrail.sources.scratch import materialize
 
 
+class CheckedFeeds(NamedTuple):
+    """What checking the two feeds found: the number of page views, and where hot cells are cut."""
+
+    events: int
+    lanes: Lanes
+
+
 def _survey(feed: DataFrame, row_id: str, time: str, name: str) -> tuple[Row, DataFrame]:
     """Check a feed, and return its size and period, and the sample that shows its hot cells, all from one scan.
 
@@ -34,8 +44,8 @@ def _survey(feed: DataFrame, row_id: str, time: str, name: str) -> tuple[Row, Da
     return period, found.dropna(subset="sampled").select("sampled.*")
 
 
-def align_stage(lake: Lake, history: DataFrame, samples: DataFrame, tolerance_seconds: float = 5) -> DataFrame:
-    """Store each page view with its nearest memory sample. Feeds that never meet are an error."""
+def check_feeds(history: DataFrame, samples: DataFrame, tolerance_seconds: float = 5) -> CheckedFeeds:
+    """Fail on feeds that are empty, lack ids, devices or times, or never meet."""
     tolerance_micros(tolerance_seconds)
     views, some_views = _survey(history, "event_id", "event_time", "the browser history")
     readings, some_readings = _survey(samples, "sample_id", "sample_time", "the memory feed")
@@ -43,12 +53,23 @@ def align_stage(lake: Lake, history: DataFrame, samples: DataFrame, tolerance_se
         raise DataValidationError("the browser history and the memory feed do not overlap in time")
     if not has_any_match(history, samples, tolerance_seconds):
         raise DataValidationError(f"no page view has a memory sample within {tolerance_seconds} seconds")
-
-    seen, lanes = Observation(), feed_lanes(some_views, some_readings, tolerance_seconds)
+    return CheckedFeeds(views.row_count, feed_lanes(some_views, some_readings, tolerance_seconds))
+
+
+def align_stage(
+    lake: Lake,
+    history: DataFrame,
+    samples: DataFrame,
+    tolerance_seconds: float = 5,
+    checked: CheckedFeeds | None = None,
+) -> DataFrame:
+    """Store each page view with its nearest memory sample. Runs ``check_feeds`` unless the caller has done so."""
+    events, lanes = checked or check_feeds(history, samples, tolerance_seconds)
+    seen = Observation()
     aligned = align_nearest(history, samples, tolerance_seconds, lanes=lanes)
     stored = lake.write(ALIGNED, aligned.observe(seen, F.count("usage_percent").alias("matched")))
     matched, parameters = seen.get["matched"], {"tolerance_seconds": tolerance_seconds}
-    lake.record("align", parameters, events=views.row_count, matched=matched, match_rate=matched / views.row_count)
+    lake.record("align", parameters, events=events, matched=matched, match_rate=matched / events)
     return stored
 
 
@@ -61,11 +82,18 @@ def categorize_stage(lake: Lake, events: DataFrame, lookup: DataFrame) -> DataFr
     return stored
 
 
-def session_stage(lake: Lake, events: DataFrame, inactivity_minutes: float = 15) -> DataFrame:
-    """Store the events with their sessions, and record the number, sizes and median duration of those."""
+def session_stage(
+    lake: Lake, events: DataFrame, inactivity_minutes: float = 15, lanes: Lanes | None = None
+) -> DataFrame:
+    """Store the events with their sessions, and record the number, sizes and median duration of those.
+
+    An earlier stage's ``lanes`` save the search for hot cells, if they cut the cells that this threshold needs.
+    """
     threshold_micros(inactivity_minutes)
     require_filled(events, ["event_id", "device_id", "event_time"], "the event table")
-    stored = lake.write(SESSIONS, sessionize(events, inactivity_minutes))
+    if lanes and cell_column(session_cell_width(inactivity_minutes)) not in lanes.keys:
+        lanes = None
+    stored = lake.write(SESSIONS, sessionize(events, inactivity_minutes, lanes=lanes))
     sessions = stored.groupBy(*SESSION_KEY, "session_start", "session_end").agg(F.count("*").alias("event_count"))
     lake.record("sessions", {"inactivity_minutes": inactivity_minutes}, **session_statistics(sessions).first().asDict())
     return stored

@@ -16,6 +16,8 @@ from tabtrail.config import ForecastSettings, Locations, RunConfig, SegmentSetti
 from tabtrail.errors import DataValidationError, MissingInputError, ModelError, SettingError
 from tabtrail.models.segments import SegmentModel
 from tabtrail.operators.recommend import category_catalog, recommend
+from tabtrail.operators.sessions import sessionize
+from tabtrail.operators.skew import Lanes
 from tabtrail.plans import batch, dashboard, ingest, preparation, resume
 from tabtrail.plans import lake as datasets
 from tabtrail.plans.dashboard import headline_figures
@@ -32,7 +34,7 @@ from tabtrail.queries.segments import ASSIGNED_SEGMENTS_SQL
 from tabtrail.queries.sequences import SEQUENCES_SQL, SPLIT_SEQUENCES_SQL
 from tabtrail.reports.segments import PROFILE_COLUMNS
 from tabtrail.sources.history import collect_history
-from tabtrail.sources.schemas import COLLECTED_HISTORY, EVENTS, MEMORY_COLUMNS, SAMPLES
+from tabtrail.sources.schemas import COLLECTED_HISTORY, EVENTS, MEMORY_COLUMNS, RAM_LOG, SAMPLES, SITE_LIST
 from tabtrail.sources.tables import is_written, small_table
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tests.fleet import at
@@ -81,6 +83,30 @@ def test_the_memory_log_is_stored_in_time_order_beside_its_quarantine(lake, flee
     assert lake.read(datasets.RAM_USAGE).count() == len(times)
 
 
+@pytest.mark.parametrize(("valid", "invalid"), [(2, 2), (2, 0), (0, 2)])
+def test_the_readings_and_the_quarantine_each_scan_only_their_own_lines(lake, monkeypatch, capsys, valid, invalid):
+    plans, write = {}, lake.write
+
+    def explained(dataset, rows):
+        rows.explain("formatted")
+        plans[dataset] = capsys.readouterr().out
+        return write(dataset, rows)
+
+    monkeypatch.setattr(lake, "write", explained)
+    # Made-up log lines: copies of a sound one, and copies of one that holds only nulls.
+    lines = [(1, 1, "2024-01-01 00:00:00", "8", "4", "4", "50")] * valid + [(None,) * len(RAM_LOG)] * invalid
+    readings = ingest.ingest_memory_log(lake, small_table(lake.spark, lines, RAM_LOG))
+    assert (readings.count(), lake.read(datasets.RAM_QUARANTINE).count()) == (valid, invalid)
+    for dataset in (datasets.RAM_USAGE, datasets.RAM_QUARANTINE):
+        assert any(line.startswith("PartitionFilters") and "is_valid" in line for line in plans[dataset].splitlines())
+
+
+def test_a_site_list_without_repeats_passes_the_strict_check(spark, lake):
+    sites = small_table(spark, [("news.example", "News"), (None, "Work"), (None, None)], SITE_LIST)
+    assert_rows(ingest.ingest_site_list(lake, sites, strict=True), [("news.example", "News")])
+    assert lake.metrics["site_list"] == {"repeated_domains": 0, "rejected_domains": 0}
+
+
 def test_the_site_list_reports_rejected_domains(lake, fleet, fleet_dir):
     assert_matches_sql(ingest.ingest_site_list(lake, fleet.site_list), SITE_LOOKUP_SQL, fleet_dir)
     assert_rows(lake.read(datasets.REPEATED_DOMAINS), [("both.example", 2, 2, True), ("news.example", 2, 1, False)])
@@ -155,6 +181,31 @@ def test_aligning_a_hot_cell_reads_each_feed_at_most_three_times_and_a_little(sp
     assert all(2 * size < counter.value <= 3.25 * size for counter in seen.values())
 
 
+@pytest.mark.usefixtures("tiny_lanes")
+@pytest.mark.parametrize(("minutes", "searches"), [(15, 0), (5, 1)])
+def test_sessions_reuse_the_hot_cells_of_the_alignment_where_they_fit(lake, fleet, monkeypatch, minutes, searches):
+    orders, find = [], Lanes.find
+
+    def noted(rows, keys, order):
+        orders.append(order)
+        return find(rows, keys, order)
+
+    views = [(n, 1, at(n // 2 + 400 * (n // 60)), "news.example", 1) for n in range(120)]
+    feeds = small_table(lake.spark, views, EVENTS), small_table(lake.spark, [(1, 1, at(0), *[1.0] * 4)], SAMPLES)
+    expected = sessionize(feeds[0], minutes)
+    monkeypatch.setattr(Lanes, "find", noted)
+    batch.build_features(lake, *feeds, fleet.site_list, Settings(inactivity_minutes=minutes))
+    assert orders.count(["event_time", "event_id"]) == searches
+    assert_rows(lake.read(datasets.SESSIONS).select(*expected.columns), expected)
+
+
+def test_the_manifest_lists_empty_tables_and_counts_only_rows_with_a_device(spark, lake):
+    devices = small_table(spark, [(1,), (1,), (2,), (None,)], "device_id bigint")
+    lake.write(datasets.HISTORY, devices)
+    lake.write(datasets.ALIGNED, devices.limit(0))
+    assert_rows(batch.manifest(lake), [("raw", "history", 3, 2), ("silver", "aligned", 0, 0)])
+
+
 def test_stages_record_what_they_found_and_publish_in_time_order(spark, lake, fleet):
     sites = ["news.example", "m.news.example", "unlisted.example", "code.example"]
     times = [(2, 0), (2, 60), (2, 5_000), (1, 100)]
